@@ -48,7 +48,7 @@ class _Conversion:
             pairs.append(_converted(given, source, target, json_as_text).alias(f"value_{n}"))
 
             given, value = F.col(f"given_{n}"), F.col(f"value_{n}")
-            self.originals.append(as_text(given, source).alias(spec.name))
+            self.originals.append(given.alias(spec.name))
             self.values.append(value.alias(spec.name, metadata=spec.field.metadata))
             if source != target:
                 self.failures[spec.name, BAD_VALUE] = given.isNotNull() & value.isNull()
@@ -157,7 +157,7 @@ def load_with_quarantine(
 ) -> tuple[int, int]:
     """Append the rows that meet their declaration to ``target`` and the others to ``quarantine``.
 
-    Quarantined rows keep their original text and gain ``reasons``, the ascending list of their
+    Quarantined rows keep their original values and gain ``reasons``, the ascending list of their
     failures as ``column:failure``. JSON stays text. ``df`` must give the same rows on every use,
     as a stored table or a snapshot does. Returns the number of rows sent each way.
     """

@@ -112,12 +112,13 @@ def refresh_slices(
     """
     label = label.cast("string")
     with target.change() as change, Scratch(target.spark) as scratch:
-        stored = align_by_name(change.read(), batch.schema).withColumn(STORED_FILE, label)
+        # The label is wrapped in a list, which tells a null label from no stored row.
+        stored = align_by_name(change.read(), batch.schema).withColumn(STORED_FILE, F.array(label))
         winners = scratch.keep(latest_versions(batch, versioning))
         newer = scratch.keep(_newer(winners, stored, versioning))
         added = newer.where(versioning.is_live())
-        moves = newer.select(F.col(STORED_FILE).alias("slice"), F.lit(False).alias("is_added"))
-        moves = moves.dropna().union(added.select(label, F.lit(True)))
+        moves = newer.select(F.explode(STORED_FILE).alias("slice"), F.lit(False).alias("is_added"))
+        moves = moves.union(added.select(label, F.lit(True)))
         report = (
             moves.groupBy("slice")
             .agg(F.count_if(~F.col("is_added")), F.count_if("is_added"))

@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""Spark sessions. The library works with any session, and leaves its settings as they are."""
 
 from __future__ import annotations
 
@@ -20,3 +20,11 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         return running
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("tableferry").config(map=chosen).getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some SQL settings changed, which other threads do not see."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy

@@ -111,7 +111,6 @@ class Derby(Dialect):
     repeatable_read = "SET ISOLATION REPEATABLE READ"
     lock_table = "LOCK TABLE {} IN SHARE MODE"
 
-    column_types = {**Dialect.column_types, T.TimestampType: "TIMESTAMP", T.StringType: "CLOB"}
     max_precision = 31
     max_varchar = 32_672
 
@@ -143,6 +142,10 @@ class Derby(Dialect):
         )
         return described.replace(self._standard_names, subset="data_type").drop("declaration")
 
+    def can_store(self, data_type: T.DataType) -> bool:
+        """Derby has no type for an instant."""
+        return not isinstance(data_type, T.TimestampType) and super().can_store(data_type)
+
     def column_type(self, field: T.StructField, required: bool, is_key: bool) -> str:
         """Text is a CLOB unless it is never null, as Spark sends Derby its nulls as CLOBs."""
         if not isinstance(field.dataType, T.StringType):

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import csv
+import uuid
 from abc import ABC, abstractmethod
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,18 +18,35 @@ from tableferry.errors import SchemaMismatch
 from tableferry.frames import measured
 from tableferry.functions.columns import column
 from tableferry.functions.convert import TIME_FORMATS, as_text
+from tableferry.session import session_with
 from tableferry.storage import Folder
 
 MAX_ROWS_PER_FILE = 250_000
 
+_UNUSED = "_unused_column_"
+
 
 @dataclass(frozen=True)
 class Layout:
-    """Files that can be read with one schema."""
+    """Files that can be read with one schema. Its names may differ in case alone."""
 
     schema: T.StructType
     files: tuple[str, ...]
 
+    @property
+    def columns(self) -> list[T.StructField]:
+        """The columns in use, without any metadata that their writer left."""
+        used = (field for field in self.schema if not field.name.startswith(_UNUSED))
+        return [T.StructField(field.name, field.dataType) for field in used]
+
+    def keeping(self, names: Collection[str]) -> Layout:
+        """The same files with all other columns put out of use, so that no names clash."""
+        fields = [
+            T.StructField(field.name if field.name in names else f"{_UNUSED}{n}", field.dataType)
+            for n, field in enumerate(self.schema)
+        ]
+        return Layout(T.StructType(fields), self.files)
+
 
 class FileFormat(ABC):
     """A way to store rows in files."""
@@ -68,20 +85,31 @@ class ParquetFormat(FileFormat):
     is_typed = True
 
     def layouts(self, root: Folder, files: Sequence[str]) -> list[Layout]:
-        """One layout, merged by Spark from the footers of all the files."""
-        reader = root.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-        try:
-            return [Layout(reader.parquet(*_patterns(root, files)).schema, tuple(files))]
-        except AnalysisException as error:
-            if error.getCondition() != "COLUMN_ALREADY_EXISTS":
-                raise
-            name = error.getMessageParameters()["columnName"].strip("`")
-            raise SchemaMismatch(f"column {name} occurs more than once") from error
-        except Py4JJavaError as error:
-            message = error.java_exception.getMessage() or ""
-            if "CANNOT_MERGE" not in message:
-                raise
-            raise SchemaMismatch(f"files disagree on a column's type: {message}") from error
+        """Usually one layout, merged by Spark from all footers.
+
+        Files that disagree on a column's type or spelling are halved until each part agrees.
+        """
+        # Ignoring case, Spark would merge away the second of two columns such as id and ID.
+        exact = session_with(root.spark, {"spark.sql.caseSensitive": "true"})
+
+        def merged(some: Sequence[str]) -> T.StructType | None:
+            reader = exact.read.options(mergeSchema=True, recursiveFileLookup=True)
+            try:
+                return reader.parquet(*_patterns(root, some)).schema
+            except Py4JJavaError as error:
+                if len(some) == 1 or "CANNOT_MERGE" not in str(error):
+                    raise
+                return None
+
+        def divide(some: Sequence[str]) -> list[Layout]:
+            schema = merged(some)
+            if schema is not None:
+                clashing = _clashing(schema.names)
+                if not clashing or clashing == _clashing(merged(some[:1]).names):
+                    return [Layout(schema, tuple(some))]
+            return divide(some[: len(some) // 2]) + divide(some[len(some) // 2 :])
+
+        return divide(files)
 
     def _reader(self, reader: DataFrameReader) -> DataFrameReader:
         return reader.format("parquet")
@@ -102,10 +130,6 @@ class CsvFormat(FileFormat):
     line_separator: str = "\n"
     is_typed = False
 
-    # Spark reads any value that equals its null marker as null, quoted or not. A lone surrogate
-    # cannot be decoded from UTF-8, so with this marker only empty fields are null.
-    _NO_VALUE = "\ud800"
-
     def layouts(self, root: Folder, files: Sequence[str]) -> list[Layout]:
         """One layout of text columns per distinct header line."""
         lines = root.spark.read.text(
@@ -119,16 +143,14 @@ class CsvFormat(FileFormat):
         by_header = defaultdict(list)
         for file, header in starts.groupBy("file").agg(F.min_by("value", "place")).collect():
             by_header[header.removeprefix("\ufeff")].append(file)
-        return [Layout(self._columns(line), tuple(found)) for line, found in by_header.items()]
+        return [self._layout(header, sorted(found)) for header, found in sorted(by_header.items())]
 
-    def _columns(self, header: str) -> T.StructType:
+    def _layout(self, header: str, files: Sequence[str]) -> Layout:
         if "\r" in header or "\n" in header:
             raise SchemaMismatch(f"lines do not end in the format's {self.line_separator!r}")
         names = next(csv.reader([header], delimiter=self.delimiter, quotechar=self.quote))
-        lowered = [name.lower() for name in names]
-        if repeated := {name for name in lowered if lowered.count(name) > 1}:
-            raise SchemaMismatch(f"column {min(repeated)} occurs more than once")
-        return T.StructType([T.StructField(name, T.StringType()) for name in names])
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+        return Layout(schema, tuple(files)).keeping(set(names) - {""})
 
     def _options(self) -> dict[str, object]:
         return {
@@ -144,16 +166,27 @@ class CsvFormat(FileFormat):
         }
 
     def _reader(self, reader: DataFrameReader) -> DataFrameReader:
-        strict = {"multiLine": True, "mode": "FAILFAST", "nullValue": self._NO_VALUE}
-        return reader.format("csv").options(**self._options(), **strict)
+        # Spark reads a value that equals its null marker as null even if it is quoted. With a
+        # marker that no file holds, only fields that are really empty are null.
+        strict = {"multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+        options = {**self._options(), **strict, "charToEscapeQuoteEscaping": self.quote}
+        return reader.format("csv").options(**options)
 
     def _writer(self, df: DataFrame) -> DataFrameWriter:
         texts = df.select(*[as_text(column(f.name), f.dataType).alias(f.name) for f in df.schema])
+        if len(df.columns) == 1:
+            # A lone null would be a blank line, which is skipped. Unnamed columns are not loaded.
+            texts = texts.withColumn("", F.lit(None).cast("string"))
         return texts.write.format("csv").options(**self._options(), emptyValue=self.quote * 2)
 
 
 PARQUET = ParquetFormat()
 
 
+def _clashing(names: Sequence[str]) -> set[str]:
+    """The lower-cased names that occur more than once."""
+    return {name for name, count in Counter(map(str.lower, names)).items() if count > 1}
+
+
 def _patterns(root: Folder, files: Sequence[str]) -> list[str]:
     return [(root / file).pattern for file in files]

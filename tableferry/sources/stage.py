@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.errors import ConcurrentChange
+from tableferry.errors import ConcurrentChange, SchemaMismatch
+from tableferry.functions.columns import columns
+from tableferry.functions.convert import same_type
 from tableferry.functions.lineage import SOURCE_FILE
 from tableferry.model import ALL_TABLES, Selection, TableName
 from tableferry.sources.base import select_names
@@ -134,15 +137,17 @@ class Stage:
 def scan_stage(stage: Stage, table: TableName, run_id: str | None = None) -> DataFrame:
     """All staged rows of a table, or those of one run, with their ``_etl_source_file``.
 
-    The columns are those of all files together, matched by name; a file that lacks one gives null.
+    The columns are those of all files together, matched by name in any case; a file that lacks one
+    gives null. Files that disagree on a column's type are refused.
     """
     files = stage.files(table, run_id)
     if not files:
         raise LookupError(f"the stage has no files of {table}")
-    rows, *others = (
-        stage.read(layout).withColumn(SOURCE_FILE, stage.root.relative_file())
-        for layout in stage.file_format.layouts(stage.root, files)
-    )
-    for other in others:
-        rows = rows.unionByName(other, allowMissingColumns=True)
-    return rows
+    types, frames = {}, []
+    for layout in stage.file_format.layouts(stage.root, files):
+        for field in layout.columns:
+            if not same_type(types.setdefault(field.name.lower(), field.dataType), field.dataType):
+                raise SchemaMismatch(f"{layout.files[0]}: column {field.name} has changed its type")
+        source_file = stage.root.relative_file().alias(SOURCE_FILE)
+        frames.append(stage.read(layout).select(*columns(f.name for f in layout.columns), source_file))
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
