@@ -16,7 +16,8 @@ from tableferry.errors import FerryError
 
 MAX_STEPS = 100_000
 
-_FULL_TASK_BYTES = 64 << 20
+# Spark cuts files into splits of no less than this, so smaller inputs leave cores idle.
+_LEAST_SPLIT_BYTES = 4 << 20
 _LEAST_TASK_BYTES = 128 << 10
 
 
@@ -80,4 +81,4 @@ def spread(df: DataFrame) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(df)
     tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return df.repartition(tasks) if tasks > 1 and size < cores * _FULL_TASK_BYTES else df
+    return df.repartition(tasks) if tasks > 1 and size < cores * _LEAST_SPLIT_BYTES else df

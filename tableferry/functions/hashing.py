@@ -37,6 +37,16 @@ def row_hash(fields: Iterable[T.StructField], seed: int = 0) -> Column:
     return F.xxhash64(*parts)
 
 
+def scatter(fields: Iterable[T.StructField]) -> Column:
+    """A number for dealing the rows of a hot key over many tasks.
+
+    It comes from a row's values and its input partition, so even copies of one row are split, and,
+    unlike a random number, it is the same when a task is retried.
+    """
+    values = [column(field.name) for field in fields if is_comparable(field.dataType)]
+    return F.hash(F.spark_partition_id(), *values)
+
+
 def row_digest(names: Iterable[str]) -> Column:
     """A 32-byte SHA-256 digest, which can stand in for a row of any length."""
     row = F.struct(*[column(name) for name in names])

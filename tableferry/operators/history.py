@@ -1,8 +1,9 @@
 """Making sense of a table to which every run appended a full copy.
 
-Such a table has a timestamp column that tells the runs apart. A key's rows within a run are
-copies of each other, and count once. Copies are removed before any window, so a window never
-holds more rows than there are runs.
+Such a table needs a timestamp column, without a zone, that tells the runs apart; for a loaded
+table, ``run_started_at`` derives one from the lineage. A key's rows within a run are copies of each
+other, and count once. Copies are removed before any window, so a window never holds more rows than
+there are runs.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tableferry.errors import SchemaMismatch
 from tableferry.frames import local_frame, steps_of
 from tableferry.functions.columns import as_rows, column, columns, labels_where, literal
 from tableferry.functions.convert import micros_between
@@ -22,6 +25,15 @@ from tableferry.sinks.table import Table
 
 _OPEN = "open"
 
+# Up to this many new runs end versions on so few dates that regrouping by date is not worth it.
+_FEW_RUNS = 8
+
+
+def _runs(snapshots: DataFrame, run: str) -> list[datetime]:
+    if not isinstance(snapshots.schema[run].dataType, T.TimestampNTZType):
+        raise SchemaMismatch(f"column {run} must be a timestamp without a zone")
+    return steps_of(snapshots, column(run))
+
 
 def _calendar(spark: SparkSession, runs: Sequence[datetime]) -> DataFrame:
     """Each run with the one after it. ``steps_of`` bounds the runs, so this can be broadcast."""
@@ -41,7 +53,7 @@ def snapshot_changes(snapshots: DataFrame, keys: Sequence[str], run: str = "run_
     A row shows the later values, or the earlier ones for a delete, followed by ``change_type`` and
     ``changed_columns``, the ascending names of the columns that an update changed.
     """
-    runs = steps_of(snapshots, run)
+    runs = _runs(snapshots, run)
     names = [name for name in snapshots.columns if name != run]
     by_key = Window.partitionBy(*columns(keys)).orderBy("valid_from")
     differs = {n: ~F.lag(column(n)).over(by_key).eqNullSafe(column(n)) for n in names if n not in keys}
@@ -75,7 +87,7 @@ def current_state(snapshots: DataFrame, keys: Sequence[str], run: str = "run_at"
 
     Adds ``first_run_at``, ``last_run_at``, ``run_count``, ``is_deleted`` and ``deleted_at``.
     """
-    calendar = _calendar(snapshots.sparkSession, steps_of(snapshots, run))
+    calendar = _calendar(snapshots.sparkSession, _runs(snapshots, run))
     names = [name for name in snapshots.columns if name != run]
     # A key's set of runs is no larger than the calendar, and saves a second shuffle.
     last = snapshots.groupBy(*columns(keys)).agg(
@@ -105,7 +117,7 @@ def merge_history(
     """
     with history.change() as change:
         merged = [datetime.fromisoformat(text) for text in change.notes.get("runs", [])]
-        new = sorted(set(steps_of(snapshots, run)) - set(merged))
+        new = sorted(set(_runs(snapshots, run)) - set(merged))
         if not new and change.schema:
             return []
         runs = sorted(merged + new)
@@ -124,7 +136,7 @@ def merge_history(
         else:
             versions = _versions(periods, keys)
         ended_on = F.col("valid_to").cast("date").cast("string")
-        change.add_sliced(versions, F.coalesce(ended_on, F.lit(_OPEN)))
+        change.add_sliced(versions, F.coalesce(ended_on, F.lit(_OPEN)), len(new) > _FEW_RUNS)
         change.notes["runs"] = [moment.isoformat() for moment in runs]
         return new
 
@@ -181,7 +193,7 @@ def as_of_join(
     Every fact gives exactly one row, with the run (null if none is that old), ``is_found`` and the
     snapshot's other columns. No fact is compared with more than the runs of one day.
     """
-    runs = steps_of(snapshots, run)
+    runs = _runs(snapshots, run)
     last_day = F.lit(runs[-1].date() if runs else None).cast("date")
     days = F.sequence(F.col("_run").cast("date"), F.coalesce("_next_run", "_run").cast("date"))
     # One row per run and day that it is current on: the runs plus the days they span.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tableferry.frames import measured
 from tableferry.functions.columns import column, columns
 from tableferry.functions.convert import as_text
-from tableferry.operators.joins import join_by_key
+from tableferry.operators.joins import join_by_key, rows_with_key
 from tableferry.operators.merge import Versioning, latest_versions, swap_rows
 from tableferry.scratch import materialize
 from tableferry.sinks.table import STORED_FILE, Change, Table
@@ -41,6 +41,7 @@ class _Cursor:
         self._column = column(field.name)
         self._note = f"cursor:{field.name}"
         noted = change.notes.get(self._note, {})
+        self._limits: dict[str, str] = noted.get("limits", {})
         if noted.get("version") == change.base.number:
             self.text = noted["value"]
         elif change.paths:
@@ -62,8 +63,21 @@ class _Cursor:
         """An aggregate: the cursor once the aggregated rows are in the table."""
         return as_text(F.greatest(F.max(self._column), self.value), self._type)
 
+    def paths_within(self, lookback: timedelta) -> list[str]:
+        """The table's folders, without those known to end more than ``lookback`` before the cursor."""
+        if self.text is None:
+            return []
+        start = datetime.fromisoformat(self.text) - lookback
+        limits = {path: self._limits.get(path, self.text) for path in self._change.base.paths}
+        return [path for path, limit in limits.items() if datetime.fromisoformat(limit) >= start]
+
     def note(self, text: str) -> None:
-        self._change.notes[self._note] = {"version": self._change.base.number + 1, "value": text}
+        """Record the new cursor, which is also a limit for every folder that has none yet."""
+        self._change.notes[self._note] = {
+            "version": self._change.base.number + 1,
+            "value": text,
+            "limits": {path: self._limits.get(path, text) for path in self._change.paths},
+        }
 
 
 def append_after_cursor(
@@ -96,7 +110,7 @@ def insert_with_lookback(
     """Read back to ``lookback`` before the cursor, to catch late commits, and insert what is new.
 
     A version is a key with a cursor value. Each is inserted once, from its row that is greatest in
-    ``tiebreak``. Only the target's rows inside the overlap are compared.
+    ``tiebreak``. Only the target's folders that reach into the overlap are read.
     """
     version = Versioning([*keys, cursor_column], [tiebreak])
     with target.change() as change:
@@ -104,7 +118,8 @@ def insert_with_lookback(
         cursor = _Cursor(change, source.schema[cursor_column])
         in_reach = cursor.is_passed(lookback)
         offered = latest_versions(source.where(in_reach), version, count_as="_rows")
-        stored = change.read().where(in_reach).select(*columns(version.keys))
+        recent = change.read(cursor.paths_within(lookback))
+        stored = recent.where(in_reach).select(*columns(version.keys))
         compared, measures = measured(
             join_by_key(offered, stored.withColumn("_stored", F.lit(True)), version.keys, "left"),
             read=F.sum("_rows"),
@@ -137,6 +152,6 @@ def sync_with_deletes(
             .agg(synced_by.alias("synced_by"), file.alias(STORED_FILE))
             .where(F.col("synced_by").isNotNull())
         )
-        fetched = join_by_key(source, changed, keys, "left_semi")
+        fetched = rows_with_key(source, changed.select(*columns(keys)))
         swap_rows(change, changed, latest_versions(fetched, Versioning(keys, [cursor_column])), keys)
     return changed.drop(STORED_FILE)

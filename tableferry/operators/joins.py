@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tableferry.frames import estimated_bytes
 from tableferry.functions.columns import all_true, column, columns
+from tableferry.functions.hashing import scatter
 
 # A key is split once it holds more than one in this many rows, so fewer keys than this are split.
 _SHARES = 2_000
@@ -23,29 +24,42 @@ def join_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def lookup(facts: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lookup(
+    facts: DataFrame, entries: DataFrame, keys: Sequence[str], match_nulls: bool = False
+) -> DataFrame:
     """Left-join ``facts`` to ``entries``, which has at most one row per key.
 
     Entries under the session's broadcast limit are broadcast. Beyond it, the facts of each
     frequent key, null included, are dealt over several tasks that each get a copy of its entry.
     """
-    keys = list(keys)
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return join_by_key(left, right, on, "left") if match_nulls else left.join(right, on, "left")
+
     limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if estimated_bytes(entries) <= limit:
-        return facts.join(F.broadcast(entries), keys, "left")
-
-    total = facts.agg(F.count("*")).scalar()
-    frequent = (
-        facts.groupBy(*columns(keys))
-        .agg(F.count("*").alias("_rows"))
-        .select(*columns(keys), F.ceil(F.col("_rows") * _SHARES / total).cast("int").alias("_ways"))
-        .where(F.col("_ways") > 1)
-    )
+        return join(facts, F.broadcast(entries), list(keys))
+
+    frequent = F.broadcast(_frequent_keys(facts, keys))
     ways = F.coalesce("_ways", F.lit(1))
-    dealt = join_by_key(facts, F.broadcast(frequent), keys, "left").withColumn(
-        "_salt", F.pmod(F.spark_partition_id(), ways)
+    dealt = join_by_key(facts, frequent, keys, "left").withColumn(
+        "_salt", F.pmod(scatter(facts.schema), ways)
     )
-    copied = join_by_key(entries, F.broadcast(frequent), keys, "left").withColumn(
+    copied = join_by_key(entries, frequent, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
     )
-    return dealt.drop("_ways").join(copied.drop("_ways"), [*keys, "_salt"], "left").drop("_salt")
+    return join(dealt.drop("_ways"), copied.drop("_ways"), [*keys, "_salt"]).drop("_salt")
+
+
+def rows_with_key(rows: DataFrame, wanted: DataFrame, present: bool = True) -> DataFrame:
+    """The rows whose key is, or is not, among the distinct keys in ``wanted``. Null matches null."""
+    marked = lookup(rows, wanted.withColumn("_wanted", F.lit(True)), wanted.columns, match_nulls=True)
+    return marked.where(F.isnotnull("_wanted") == present).drop("_wanted")
+
+
+def _frequent_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys to split, of which there are fewer than ``_SHARES``, each with its ``_ways``."""
+    shares = F.col("_rows") * _SHARES / facts.agg(F.count("*")).scalar()
+    counts = facts.groupBy(*columns(keys)).agg(F.count("*").alias("_rows"))
+    ways = counts.select(*columns(keys), F.ceil(shares).cast("int").alias("_ways"))
+    return ways.where(F.col("_ways") > 1)

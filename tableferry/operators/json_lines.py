@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.concurrency import side_by_side
+from tableferry.frames import local_frame
 from tableferry.functions.columns import any_true, columns
 from tableferry.functions.convert import parse_text
 from tableferry.functions.json import json_members
 from tableferry.functions.lineage import LOADED_AT, SOURCE_FILE, load_time
+from tableferry.operators.joins import rows_with_key
 from tableferry.operators.loading import LoadHistory
 from tableferry.sinks.table import Change, Table
 from tableferry.storage import Folder
@@ -45,6 +47,8 @@ def read_lines(root: Folder, files: Sequence[str]) -> DataFrame:
     Large files are still read in splits. A first pass counts the lines of each split, which gives
     every split the number of its first line.
     """
+    if not files:
+        return local_frame(root.spark, [], "file_path string, line_no int, raw_line string")
     patterns = [(root / file).pattern for file in files]
     lines = root.spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).select(
         root.relative_file().alias("file_path"),
@@ -118,7 +122,7 @@ class JsonSink:
     quarantine: Table
 
     def store(self, parsed: DataFrame, label: str, loaded_at: datetime | None = None) -> None:
-        """Store parsed lines as the slice ``label`` of both tables, replacing any earlier try."""
+        """Store parsed lines as the batch ``label`` of both tables, replacing any earlier try."""
         lineage = [
             load_time(loaded_at).alias(LOADED_AT),
             F.col("file_path").alias(SOURCE_FILE),
@@ -128,7 +132,7 @@ class JsonSink:
         rejected = parsed.where(F.col("reason").isNotNull()).select(*lineage, "raw_line", "reason")
         side_by_side(
             self.target.spark,
-            lambda load: load[0].put_slice(load[1], label),
+            lambda load: load[0].put_batch(load[1], label),
             [(self.target, accepted), (self.quarantine, rejected)],
         )
 
@@ -141,10 +145,10 @@ def load_json_lines(
     A line that is given more than once counts once. ``report`` gains one row per file.
     """
     with report.change() as change:
-        lines = lines.select(*LINE_KEY, "raw_line").distinct()
-        if report.exists():
-            lines = lines.join(report.read().select("file_path"), "file_path", "left_anti")
-        return _load(lines, sink, change, loaded_at)
+        lines = lines.select(*LINE_KEY, "raw_line")
+        if change.paths:
+            lines = rows_with_key(lines, change.read().select("file_path"), present=False)
+        return _load(lines.distinct(), sink, change, loaded_at)
 
 
 def load_json_files(

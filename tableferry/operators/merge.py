@@ -1,7 +1,7 @@
 """Applying row versions to a table by key.
 
 A merge scans only the target's key and ordering columns, and rewrites only the files in which a
-row really changes. Its cost follows the batch, not the table.
+row really changes. Stored rows are not shuffled as long as the batch's keys can be broadcast.
 """
 
 from __future__ import annotations

@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.hashing import comparable
-
-_PIECE = "_input_piece"
+from tableferry.functions.hashing import comparable, scatter
 
 
 def sort_by_first_column(df: DataFrame) -> DataFrame:
     """Ascending by the first column, nulls last. The order of ties is open.
 
-    A range sort sends equal keys to one task. Breaking ties by input partition lets a value that
-    fills much of the table spread over many tasks, and is the same when a task is retried.
+    A range sort sends equal keys to one task, so ties are broken: a value that fills much of the
+    table is then sorted and written by many tasks.
     """
     first = comparable(df.schema[0]).asc_nulls_last()
-    return df.withColumn(_PIECE, F.spark_partition_id()).orderBy(first, _PIECE).drop(_PIECE)
+    return df.withColumn("_tie", scatter(df.schema)).orderBy(first, "_tie").drop("_tie")

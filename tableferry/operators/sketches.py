@@ -7,24 +7,31 @@ from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableferry.functions.columns import as_rows, column
 from tableferry.functions.hashing import row_hash
+from tableferry.scratch import materialize
 
 # Sketches keep 2 ** 14 entries, for a standard error of about 0.8%.
 _SKETCH_BITS = 14
 
 
+def distinct_estimate(hashes: Column) -> Column:
+    """An aggregate: about how many different non-null 64-bit hashes there are."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashes, _SKETCH_BITS))
+
+
 def estimate_distinct_counts(df: DataFrame) -> DataFrame:
     """Per column: ``value_count``, its exact non-null values, and ``distinct_estimate``."""
 
-    def record(field) -> dict:
+    def record(field: T.StructField) -> dict:
         value = column(field.name)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), row_hash([field])), _SKETCH_BITS)
+        estimate = distinct_estimate(F.when(value.isNotNull(), row_hash([field])))
         return {
             "column_name": field.name,
             "value_count": F.count(value),
-            "distinct_estimate": F.least(F.hll_sketch_estimate(sketch), F.count(value)),
+            "distinct_estimate": F.least(estimate, F.count(value)),
         }
 
     return df.agg(as_rows(map(record, df.schema)))
@@ -66,21 +73,19 @@ def estimate_run_overlap(snapshots: DataFrame, run: str = "run_at") -> DataFrame
     Each run is reduced to one theta sketch, and only the sketches are compared.
     """
     content = row_hash(field for field in snapshots.schema if field.name != run)
-    sketches = (
-        snapshots.groupBy(column(run).alias("run"))
-        .agg(F.theta_sketch_agg(content, _SKETCH_BITS).alias("sketch"))
-        .withColumn("run_no", F.row_number().over(Window.orderBy("run")))
-    )
-    later = sketches.where(F.col("run_no") > 1).select(
-        F.col("run").alias("later_run_at"),
-        F.col("sketch").alias("later_sketch"),
-        F.explode(F.sequence(F.lit(1), F.col("run_no") - 1)).alias("run_no"),
+    sketch = F.theta_sketch_agg(content, _SKETCH_BITS).alias("sketch")
+    sketches = materialize(snapshots.groupBy(column(run).alias("run")).agg(sketch))
+
+    before = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = sketches.select("run", F.collect_list("run").over(before).alias("earlier"))
+    pairs = (
+        runs.select(F.explode("earlier").alias("earlier_run_at"), F.col("run").alias("later_run_at"))
+        .repartition("later_run_at")
+        .join(sketches.toDF("later_run_at", "later"), "later_run_at")
+        .join(sketches.toDF("earlier_run_at", "earlier"), "earlier_run_at")
     )
-    either = F.theta_union("sketch", "later_sketch", _SKETCH_BITS)
+    either = F.theta_union("earlier", "later", _SKETCH_BITS)
     # Narrowed to the union's own sample, equal runs give exactly 1.
-    both = F.theta_intersection(F.theta_intersection("sketch", "later_sketch"), either)
-    return sketches.join(later, "run_no").select(
-        F.col("run").alias("earlier_run_at"),
-        "later_run_at",
-        (F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)).alias("shared_fraction"),
-    )
+    both = F.theta_intersection(F.theta_intersection("earlier", "later"), either)
+    shared = F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)
+    return pairs.select("earlier_run_at", "later_run_at", shared.alias("shared_fraction"))

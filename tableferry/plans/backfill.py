@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.frames import local_frame, steps_of
+from tableferry.frames import local_frame
 from tableferry.functions.columns import column
 from tableferry.functions.convert import convert
 from tableferry.sinks.table import Table
@@ -30,21 +31,19 @@ def backfill_by_month(source: DataFrame, target: Table, time: str) -> list[str]:
     A month's rows and its entry in the progress record are published together, so after a stop it
     is either complete or absent. Rows without a time come last, under the label ``undated``.
     """
-    field = source.schema[time]
     with target.change() as change:
         change.schema = change.schema or source.schema
         progress = change.notes.get(_PROGRESS, {"attempts": 0, "finished": {}})
         attempt, finished = progress["attempts"] + 1, progress["finished"]
         change.notes[_PROGRESS] = {"attempts": attempt, "finished": finished}
 
-    months = steps_of(source, F.coalesce(month_start(field).cast("string"), F.lit(UNDATED)))
-    pending = [month for month in months if month not in finished]
-    for month in pending:
+    pending = {month: rows for month, rows in _months(source, time).items() if month not in finished}
+    for month, rows in pending.items():
         with target.change() as change:
-            change.put_slice(source.where(_lies_in(field, month)), month, kind="month")
+            change.put_slice(rows, month, kind="month")
             finished = {**finished, month: attempt}
             change.notes[_PROGRESS] = {"attempts": attempt, "finished": finished}
-    return pending
+    return list(pending)
 
 
 def backfill_progress(target: Table) -> DataFrame:
@@ -54,6 +53,23 @@ def backfill_progress(target: Table) -> DataFrame:
     return local_frame(target.spark, rows, "month_start date, attempt_no int")
 
 
+def _months(source: DataFrame, time: str) -> dict[str, DataFrame]:
+    """The rows of each month that has any, oldest first.
+
+    Spark cannot skip Parquet data by a timestamp without a zone. So for a source of files, each
+    month is also limited to the span of files in which the first pass found it.
+    """
+    field = source.schema[time]
+    try:
+        file = source.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        file = F.lit("")
+    month = F.coalesce(month_start(field).cast("string"), F.lit(UNDATED))
+    per_file = source.select(month.alias("month"), file.alias("file")).distinct()
+    spans = sorted(per_file.groupBy("month").agg(F.min("file"), F.max("file")).collect())
+    return {m: source.where(_lies_in(field, m) & file.between(lo, hi)) for m, lo, hi in spans}
+
+
 def _lies_in(field: T.StructField, month: str) -> Column:
     """A plain range on the column itself, which a source can answer without reading other months."""
     value = column(field.name)

@@ -16,6 +16,7 @@ from tableferry.concurrency import for_each_table
 from tableferry.model import ALL_TABLES, Selection, SourceTable, TableName
 from tableferry.operators.loading import load_new_files
 from tableferry.plans.report import rows_moved
+from tableferry.scratch import Scratch
 from tableferry.sinks.snapshots import DailySnapshots, write_daily_snapshot, write_run_snapshot
 from tableferry.sinks.warehouse import Warehouse
 from tableferry.sources.base import Source
@@ -26,7 +27,9 @@ def export_table(source: Source, table: SourceTable, stage: Stage, run_id: str)
     """Stage one table as of one moment, unless this run already did; return the run's rows."""
     if stage.has_run(table.name, run_id):
         return stage.run_record(table.name, run_id).get("rows")
-    return write_run_snapshot(source.scan_snapshot(table), stage, table.name, run_id)
+    with Scratch(source.spark) as scratch:
+        rows = source.scan_snapshot(table, scratch.keep)
+        return write_run_snapshot(rows, stage, table.name, run_id)
 
 
 def export_database(
@@ -96,8 +99,9 @@ def export_daily(
     tables = source.copyable(selection)
 
     def export(name: TableName) -> int:
-        snapshots = DailySnapshots(source.spark, root, name)
-        return write_daily_snapshot(source.scan_snapshot(tables[name]), snapshots, ds)
+        with Scratch(source.spark) as scratch:
+            rows = source.scan_snapshot(tables[name], scratch.keep)
+            return write_daily_snapshot(rows, DailySnapshots(source.spark, root, name), ds)
 
     return rows_moved(source.spark, for_each_table(source.spark, export, tables, max_parallel))
 

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tableferry.concurrency import for_each_table
 from tableferry.errors import BadSettings
@@ -15,6 +14,7 @@ from tableferry.frames import union_all
 from tableferry.functions.columns import column
 from tableferry.model import TableName
 from tableferry.operators.hierarchy import with_ancestors
+from tableferry.operators.joins import rows_with_key
 from tableferry.sinks.warehouse import Warehouse
 
 
@@ -49,8 +49,7 @@ def copy_subset(
     chosen = with_ancestors(tables[centre], hierarchy.key, hierarchy.column, starts)
 
     def copy(name: TableName, by: str, wanted: DataFrame) -> int:
-        rows = tables[name].join(wanted.toDF("_wanted"), column(by) == F.col("_wanted"), "left_semi")
-        return warehouse.table(name).replace(rows)
+        return warehouse.table(name).replace(rows_with_key(tables[name], wanted.toDF(by).dropna()))
 
     by_centre = {centre: hierarchy.key, **{name: link.column for name, link in inward.items()}}
     keys = chosen.select(column(hierarchy.key))

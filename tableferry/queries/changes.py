@@ -70,7 +70,7 @@ def incremental_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
     updated_at = F.col("updated_at")
     is_missed = updated_at.isNull() | (updated_at < F.col("cursor_before") - F.lit(lookback))
-    missed = updates.join(polls, "batch_no").groupBy(*polls.columns)
+    missed = updates.join(F.broadcast(polls), "batch_no").groupBy(*polls.columns)
     return missed.agg(F.count_if(is_missed).alias("rows_missed")).select(
         "batch_no", "cursor_before", "rows_read", "rows_inserted", "rows_missed", "target_rows"
     )

@@ -25,7 +25,6 @@ from tableferry.queries.sample import (
     column_report,
     per_table,
     read_table,
-    stage_accounts,
 )
 from tableferry.sources.formats import Layout
 from tableferry.sources.stage import RUN_PREFIX, run_id_at, run_prefix, scan_stage
@@ -44,18 +43,16 @@ QUOTE_SCHEMA = T.StructType(
 def load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load staged account runs, load again with nothing new, then load an old run that came late."""
     space = Workspace(spark)
-    stage = space.stage()
-    states = AccountRuns(spark, data_dir).states()
-    late_run = min(states)
-    late_state = states.pop(late_run)
+    stage, runs = space.stage(), AccountRuns(spark, data_dir)
+    late_run = run_id_at(runs.earliest)
 
     def load_on(day: int) -> None:
         loading.load_new_files(stage, ACCOUNT, space.table("account"), datetime(2025, 7, day))
 
-    stage_accounts(stage, states)
+    runs.stage(stage, without=[runs.earliest])
     load_on(1)
     load_on(2)
-    stage.publish(late_state, ACCOUNT, late_run)
+    stage.publish(runs.at(runs.earliest), ACCOUNT, late_run)
     (stage.root / run_prefix(ACCOUNT, late_run)).date_files(datetime.now(UTC) - timedelta(days=30))
     load_on(3)
     loaded = space.table("account").read()
@@ -77,7 +74,7 @@ def add_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     stage.publish(trade, name, FIRST_RUN)
     staged = stage.read(Layout(trade.schema, tuple(stage.files(name))))
     stamped = projection.add_lineage(staged, stage, datetime(2025, 7, 1))
-    folder = F.regexp_replace(SOURCE_FILE, "/[^/]*$", "").alias("source_folder")
+    folder = F.substring_index(SOURCE_FILE, "/part-", 1).alias("source_folder")
     return stamped.select(*trade.columns, LOADED_AT, folder)
 
 
@@ -92,7 +89,7 @@ def bootstrap_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the first load of a missing and of a predefined target, twice, and describe both."""
     space = Workspace(spark)
     stage = space.stage()
-    stage_accounts(stage, AccountRuns(spark, data_dir).states())
+    AccountRuns(spark, data_dir).stage(stage)
     predefined = f"id bigint, balance decimal(14,2), region_code string, {SOURCE_FILE} string"
     targets = {"fresh": space.table("fresh"), "existing": space.table("existing").create(predefined)}
     for target in 2 * list(targets.values()):
@@ -211,7 +208,7 @@ def expire_old_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     def rows_by_folder(rows: DataFrame) -> dict[str, int]:
         return dict(rows.groupBy(SOURCE_FILE).count().groupBy(run_folder()).sum("count").collect())
 
-    stage_accounts(stage, runs.states())
+    runs.stage(stage)
     loading.load_new_files(stage, ACCOUNT, target)
     before = rows_by_folder(target.read())
     expired = maintenance.expire_runs(stage, ACCOUNT, target, keep=3)

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from tableferry.concurrency import side_by_side
 from tableferry.frames import steps_of, union_all
-from tableferry.functions.columns import as_rows, column, literal
+from tableferry.functions.columns import any_true, as_rows, column, literal
+from tableferry.functions.lineage import run_id_of
 from tableferry.model import TableName
 from tableferry.scratch import scratch_folder
 from tableferry.sinks.table import Table
 from tableferry.sinks.warehouse import Warehouse
 from tableferry.sources.database import Database
 from tableferry.sources.formats import PARQUET, FileFormat
-from tableferry.sources.stage import Stage, run_id_at
+from tableferry.sources.stage import Stage
 
 DATABASE_SETTING = "spark.tableferry.workspace.jdbcUrl"
 
@@ -111,14 +112,11 @@ class AccountRuns:
         """The account table as it stood at one run."""
         return self.of_run(run_at).drop("run_at")
 
-    def states(self) -> dict[str, DataFrame]:
-        """Each copy by its run id, oldest first."""
-        return {run_id_at(run_at): self.at(run_at) for run_at in self.times}
-
-
-def stage_accounts(stage: Stage, states: Mapping[str, DataFrame]) -> None:
-    """Publish copies of the account table under their run ids."""
-    side_by_side(stage.spark, lambda run_id: stage.publish(states[run_id], ACCOUNT, run_id), states)
+    def stage(self, stage: Stage, without: Iterable[datetime] = ()) -> None:
+        """Publish each copy, except those of some runs, in the folder of its run."""
+        run_at = F.col("run_at")
+        rows = self.rows.where(~any_true(run_at == literal(moment) for moment in without))
+        stage.publish_runs(rows.withColumn("run_at", run_id_of(run_at)), ACCOUNT, "run_at")
 
 
 def table_facts_sql(tables: Iterable[str]) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tableferry.frames import estimated_bytes
 from tableferry.functions.convert import wall_micros
 from tableferry.functions.lineage import SOURCE_FILE
 from tableferry.operators.json_lines import JsonSink
@@ -20,12 +21,16 @@ from tableferry.streaming.runner import StreamRun
 
 VERSION_COLUMNS = [*TRADE_COLUMNS, "is_deleted"]
 
+_BYTES_PER_PARTITION = 1 << 30
+
 
 class Replay:
     """All rows of a table as a file stream, arriving in two halves of the numeric ``order``."""
 
     def __init__(self, space: Workspace, rows: DataFrame, order: Column):
-        self.run = StreamRun(space.location("checkpoint"))
+        cores = space.spark.sparkContext.defaultParallelism
+        partitions = max(cores, estimated_bytes(rows) // _BYTES_PER_PARTITION)
+        self.run = StreamRun(space.location("checkpoint"), state_partitions=partitions)
         self._inbox = space.location("inbox")
         self._rows = rows
         self._order = order
@@ -76,13 +81,10 @@ def stream_notified_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each quote file when the first notice of its creation arrives."""
     space = Workspace(spark)
     target = space.table("quote_line")
-
-    def start(notices: DataFrame, run: StreamRun) -> StreamingQuery:
-        return ingest.ingest_on_notice(
-            notices, lambda: read_table(spark, data_dir, "quote_lines"), target, run
-        )
-
-    _notices(space, data_dir).through(start)
+    stage = ingest.lines_in_table(lambda: read_table(spark, data_dir, "quote_lines"))
+    _notices(space, data_dir).through(
+        lambda notices, run: ingest.ingest_on_notice(notices, stage, target, run)
+    )
     return target.read().select(SOURCE_FILE, "line_no", "feed", "raw_line")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from tableferry.storage import Folder, OwnFolder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# Computes a frame once and returns its stored rows: `materialize` or a scratch's `keep`.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""

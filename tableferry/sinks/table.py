@@ -24,6 +24,9 @@ from tableferry.storage import Folder, OwnFolder, folder_name, name_of_folder, p
 
 STORED_FILE = "_stored_file"
 
+# The kind of slice that only makes an append safe to repeat, and means nothing afterwards.
+BATCH = "batch"
+
 # A check that runs after rows have been written and before they are published. It refuses by raising.
 Audit = Callable[[], None]
 
@@ -142,10 +145,10 @@ class Table:
             change.schema = df.schema
             return change.add(df, audit=audit)
 
-    def put_slice(self, df: DataFrame, label: str) -> int:
-        """Make ``df`` the content of one slice. Unlike an append, this is safe to repeat."""
+    def put_batch(self, df: DataFrame, label: str) -> int:
+        """Append a batch of rows, in the place of an earlier try with the same label."""
         with self.change() as change:
-            return change.put_slice(df, label)
+            return change.put_slice(df, label, BATCH)
 
     def tidy(self, keep_versions: int = 1) -> None:
         """Remove the folders that this object wrote and that the newest versions no longer use.
@@ -209,13 +212,15 @@ class Change:
             audit()
         return rows
 
-    def add_sliced(self, df: DataFrame, label: Column, regroup: bool = True) -> int:
+    def add_sliced(self, df: DataFrame, label: Column | str, regroup: bool = True) -> int:
         """Write rows into one folder per value of ``label``, such as their date.
 
-        Regrouping gives a small slice one file and a large one many tasks. Turn it off to save the
-        shuffle when the rows are already grouped.
+        ``label`` is an expression, or the name of an extra column that is not stored. Regrouping
+        gives a small slice one file and a large one many tasks; turn it off to save the shuffle
+        when the rows are already grouped.
         """
-        df = df.withColumn(_SLICE, label)
+        is_name = isinstance(label, str)
+        df = df.withColumnRenamed(label, _SLICE) if is_name else df.withColumn(_SLICE, label)
         return self._write(df.hint("rebalance", _SLICE) if regroup else df, self._root)
 
     def rewrite(self, files: Collection[str], df: DataFrame) -> int:

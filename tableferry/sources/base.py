@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tableferry.concurrency import side_by_side
 from tableferry.frames import local_frame
 from tableferry.model import ALL_TABLES, ColumnSpec, Selection, SourceTable, TableName
+from tableferry.scratch import Keep, materialize
 
 
 class Source(ABC):
@@ -28,8 +29,11 @@ class Source(ABC):
         """All rows and columns of a table, read in parallel where that is possible."""
 
     @abstractmethod
-    def scan_snapshot(self, table: SourceTable) -> DataFrame:
-        """A table as of one moment. Every use of the frame gives the same rows."""
+    def scan_snapshot(self, table: SourceTable, keep: Keep = materialize) -> DataFrame:
+        """A table as of one moment. Every use of the frame gives the same rows.
+
+        If the rows must be stored for that, ``keep`` stores them, and so decides for how long.
+        """
 
     @abstractmethod
     def key_bounds(self, table: SourceTable, key: str) -> DataFrame:

@@ -36,12 +36,16 @@ class Database:
 
     def read(self, **options: object) -> DataFrame:
         """A JDBC scan. Timestamps without a zone keep their wall time."""
-        chosen = {"fetchsize": FETCH_SIZE, "preferTimestampNTZ": True, **self.options, **options}
-        return self.spark.read.load(format="jdbc", url=self.url, **chosen)
+        return self.spark.read.load(format="jdbc", url=self.url, **self._read_options(options))
 
     def read_table(self, table: TableName, **options: object) -> DataFrame:
         return self.read(dbtable=qualified(table), **options)
 
+    def read_parts(self, table: TableName, conditions: list[str], **options: object) -> DataFrame:
+        """A scan with one task per SQL condition. Each row must meet exactly one of them."""
+        chosen = self._read_options(options)
+        return self.spark.read.jdbc(self.url, qualified(table), predicates=conditions, properties=chosen)
+
     def create_schema(self, schema: str) -> None:
         """Create a schema unless it exists."""
         with self._schema_lock, self.transaction() as transaction:
@@ -68,6 +72,10 @@ class Database:
         finally:
             connection.close()
 
+    def _read_options(self, options: dict[str, object]) -> dict[str, str]:
+        chosen = {"fetchsize": FETCH_SIZE, "preferTimestampNTZ": "true", **self.options, **options}
+        return {name: str(value) for name, value in chosen.items()}
+
     def _connect(self):
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()

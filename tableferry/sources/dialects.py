@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,7 +126,7 @@ class Derby(Dialect):
 
     def standard_columns(self, rows: DataFrame) -> DataFrame:
         """Take apart declarations such as ``DECIMAL(12,2) NOT NULL``."""
-        declaration = F.lower("declaration")
+        declaration = F.translate("declaration", ascii_uppercase, ascii_lowercase)
         name = F.regexp_replace(declaration, r" ?\(.*\)| not null", "")
         size, scale = (
             F.regexp_extract(declaration, r"\((\d+),?(\d*)\)", group).try_cast("int")

@@ -62,6 +62,10 @@ class FileFormat(ABC):
         self._writer(df).option("maxRecordsPerFile", max_rows_per_file).save(uri)
         return measures["rows"]
 
+    def write_split(self, df: DataFrame, uri: str, by: str, max_rows_per_file: int) -> None:
+        """Write size-capped files, without column ``by``, to one ``<by>=<value>`` folder per value."""
+        self._writer(df, by).option("maxRecordsPerFile", max_rows_per_file).save(uri, partitionBy=by)
+
     def read(self, root: Folder, layout: Layout) -> DataFrame:
         reader = self._reader(root.spark.read).schema(layout.schema)
         return reader.load(_patterns(root, layout.files), recursiveFileLookup=True)
@@ -74,7 +78,7 @@ class FileFormat(ABC):
     def _reader(self, reader: DataFrameReader) -> DataFrameReader: ...
 
     @abstractmethod
-    def _writer(self, df: DataFrame) -> DataFrameWriter: ...
+    def _writer(self, df: DataFrame, *unstored: str) -> DataFrameWriter: ...
 
 
 @dataclass(frozen=True)
@@ -114,7 +118,7 @@ class ParquetFormat(FileFormat):
     def _reader(self, reader: DataFrameReader) -> DataFrameReader:
         return reader.format("parquet")
 
-    def _writer(self, df: DataFrame) -> DataFrameWriter:
+    def _writer(self, df: DataFrame, *unstored: str) -> DataFrameWriter:
         return df.write.format("parquet").option("compression", self.compression)
 
 
@@ -172,9 +176,9 @@ class CsvFormat(FileFormat):
         options = {**self._options(), **strict, "charToEscapeQuoteEscaping": self.quote}
         return reader.format("csv").options(**options)
 
-    def _writer(self, df: DataFrame) -> DataFrameWriter:
+    def _writer(self, df: DataFrame, *unstored: str) -> DataFrameWriter:
         texts = df.select(*[as_text(column(f.name), f.dataType).alias(f.name) for f in df.schema])
-        if len(df.columns) == 1:
+        if len(df.columns) - len(unstored) == 1:
             # A lone null would be a blank line, which is skipped. Unnamed columns are not loaded.
             texts = texts.withColumn("", F.lit(None).cast("string"))
         return texts.write.format("csv").options(**self._options(), emptyValue=self.quote * 2)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -22,6 +23,7 @@ RUN_PREFIX = "run_"
 _SCHEMAS = "db-data/schemas"
 _RUN_RECORD = "_run.json"
 _EXPIRED = "_expired"
+_RUN_ID = "ferry_run_id"
 
 
 def run_id_at(moment: datetime | None = None) -> str:
@@ -74,8 +76,7 @@ class Stage:
 
     def runs(self, table: TableName) -> list[str]:
         """The ids of a table's published runs, oldest first."""
-        names = set((self.root / table_prefix(table)).names()) - self._expired(table)
-        return sorted(name.removeprefix(RUN_PREFIX) for name in names if name.startswith(RUN_PREFIX))
+        return sorted(_run_ids(self.root / table_prefix(table)) - self._expired(table))
 
     def has_run(self, table: TableName, run_id: str) -> bool:
         return (self.root / run_prefix(table, run_id)).exists()
@@ -88,7 +89,7 @@ class Stage:
     def files(self, table: TableName, run_id: str | None = None) -> list[str]:
         """The data files of a table, or of one of its runs, relative to the root."""
         prefix = table_prefix(table) if run_id is None else run_prefix(table, run_id)
-        expired = tuple(f"{table_prefix(table)}/{name}/" for name in self._expired(table))
+        expired = tuple(f"{run_prefix(table, run)}/" for run in self._expired(table))
         files = (f"{prefix}/{file}" for file in (self.root / prefix).data_files())
         return [file for file in files if not file.startswith(expired)]
 
@@ -100,38 +101,68 @@ class Stage:
         self, df: DataFrame, table: TableName, run_id: str, notes: Mapping | None = None
     ) -> int:
         """Write ``df`` as a new run, in the order it has, and return its number of rows."""
-        if self.has_run(table, run_id) or RUN_PREFIX + run_id in self._expired(table):
-            raise ConcurrentChange(f"run {run_id} of {table} has been published before")
-        draft = (self.root / table_prefix(table)).fresh("_draft")
-        try:
+        self._require_new(table, run_id)
+        with self._draft(table) as draft:
             rows = self.file_format.write(df, draft.uri, self.max_rows_per_file)
             draft.publish_record(_RUN_RECORD, {**(notes or {}), "rows": rows})
-            published = draft.publish_as(self.root / run_prefix(table, run_id))
-            if published is None:
-                raise ConcurrentChange(f"run {run_id} of {table} was published by another job")
-        except Exception:
-            draft.discard()
-            raise
-        self._written[table, run_id] = published
+            self._reveal(draft, table, run_id)
         return rows
 
+    def publish_runs(self, df: DataFrame, table: TableName, run_id: str) -> list[str]:
+        """Stage many runs in one pass over ``df``, whose column ``run_id`` names each row's run."""
+        with self._draft(table) as draft:
+            rows = df.withColumnRenamed(run_id, _RUN_ID)
+            self.file_format.write_split(rows, draft.uri, _RUN_ID, self.max_rows_per_file)
+            runs = {name_of_folder(name.partition("=")[2]): name for name in draft.names()}
+            for run in runs:
+                self._require_new(table, run)
+            for run, name in runs.items():
+                self._reveal(draft.part(name), table, run)
+            draft.discard()
+        return list(runs)
+
     def expire(self, table: TableName, run_id: str) -> None:
         """Take a run out of the stage, so that no scan or load finds it again.
 
         Its folder is removed if this object wrote it. The folders of earlier jobs stay on storage
         and are listed by :meth:`expired_folders`.
         """
-        (self.root / table_prefix(table) / _EXPIRED).publish_record(RUN_PREFIX + run_id, {})
+        marks = self.root / table_prefix(table) / _EXPIRED
+        marks.publish_record(folder_name(RUN_PREFIX + run_id), {})
         if written := self._written.pop((table, run_id), None):
             written.discard()
 
     def expired_folders(self, table: TableName) -> list[str]:
         """The URIs of expired runs that still take up storage."""
-        folders = (self.root / table_prefix(table) / name for name in sorted(self._expired(table)))
+        folders = (self.root / run_prefix(table, run) for run in sorted(self._expired(table)))
         return [folder.uri for folder in folders if folder.exists()]
 
+    def _require_new(self, table: TableName, run_id: str) -> None:
+        if self.has_run(table, run_id) or run_id in self._expired(table):
+            raise ConcurrentChange(f"run {run_id} of {table} has been published before")
+
+    @contextmanager
+    def _draft(self, table: TableName) -> Iterator[OwnFolder]:
+        draft = (self.root / table_prefix(table)).fresh("_draft")
+        try:
+            yield draft
+        except Exception:
+            draft.discard()
+            raise
+
+    def _reveal(self, draft: OwnFolder, table: TableName, run_id: str) -> None:
+        published = draft.publish_as(self.root / run_prefix(table, run_id))
+        if published is None:
+            raise ConcurrentChange(f"run {run_id} of {table} was published by another job")
+        self._written[table, run_id] = published
+
     def _expired(self, table: TableName) -> set[str]:
-        return set((self.root / table_prefix(table) / _EXPIRED).names())
+        return _run_ids(self.root / table_prefix(table) / _EXPIRED)
+
+
+def _run_ids(folder: Folder) -> set[str]:
+    names = map(name_of_folder, folder.names())
+    return {name.removeprefix(RUN_PREFIX) for name in names if name.startswith(RUN_PREFIX)}
 
 
 def scan_stage(stage: Stage, table: TableName, run_id: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from tableferry.errors import BadSettings
 from tableferry.frames import empty_frame, local_frame
 from tableferry.functions.columns import column
 from tableferry.model import ALL_TABLES, ColumnSpec, Selection, SourceTable, TableName
+from tableferry.scratch import Keep, materialize
 from tableferry.sources.base import Source, read_catalog, select_names
 from tableferry.storage import Folder, folder_name
 
@@ -26,7 +27,7 @@ CATALOG_COLUMNS = "catalog_columns"
 
 
 class _StoredSource(Source):
-    def scan_snapshot(self, table: SourceTable) -> DataFrame:
+    def scan_snapshot(self, table: SourceTable, keep: Keep = materialize) -> DataFrame:
         return self.scan_partitioned(table)
 
     def key_bounds(self, table: SourceTable, key: str) -> DataFrame:
@@ -69,6 +70,7 @@ class ParquetSource(_StoredSource):
     def __init__(self, spark: SparkSession, schema: str, locations: Mapping[str, str]):
         self.spark = spark
         self._locations = {TableName(schema, name): path for name, path in locations.items()}
+        self._schemas: dict[TableName, T.StructType] = {}
 
     @classmethod
     def in_folder(
@@ -84,10 +86,10 @@ class ParquetSource(_StoredSource):
         return {table.name: table for table in tables}
 
     def scan_partitioned(self, table: SourceTable) -> DataFrame:
-        return self.spark.read.parquet(self._locations[table.name])
+        return self.spark.read.load(self._locations[table.name], "parquet", self._schemas.get(table.name))
 
     def _describe(self, name: TableName) -> SourceTable:
-        schema = self.spark.read.parquet(self._locations[name]).schema
+        schema = self._schemas[name] = self.spark.read.parquet(self._locations[name]).schema
         return SourceTable(name, tuple(ColumnSpec.of_field(field) for field in schema))
 
 

@@ -73,6 +73,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.client.exists(self._path())
 
+    def is_file(self) -> bool:
+        return self._files.client.isFile(self._path())
+
     def create(self) -> None:
         self._files.client.mkdirs(self._path())
 
@@ -101,8 +104,10 @@ class Folder:
 
     def relative_file(self) -> Column:
         """For a scan of files below this folder, each row's file relative to the folder."""
-        start = len(self._path().toUri().toString().rstrip("/")) + 2
-        return percent_decoded(F.substr(F.col("_metadata.file_path"), F.lit(start)))
+        start = len(self._path().toUri().toString().rstrip("/").encode()) + 2
+        # Cut as bytes: finding a character offset in every row would cost ten times as much.
+        path = F.col("_metadata.file_path").cast("binary")
+        return percent_decoded(F.substr(path, F.lit(start)).cast("string"))
 
     def read_record(self, name: str) -> Any:
         """The content of the JSON file ``name`` in this folder."""

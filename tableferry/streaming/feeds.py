@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.functions.columns import as_rows
 from tableferry.functions.convert import micros_between, wall_micros, wall_time_at
+from tableferry.operators.joins import lookup
 from tableferry.operators.json_lines import LINE_KEY
 from tableferry.operators.merge import swap_rows, upsert
 from tableferry.operators.reconcile import is_announcement
@@ -87,7 +88,7 @@ def track_feed_sessions(
             F.max("written_at").alias("last_written_at"),
             F.count("*").alias("line_count"),
         )
-        activity.put_slice(spans, label)
+        activity.put_batch(spans, label)
         _refresh_sessions(sessions, activity, label, gap)
         sessions.tidy(KEPT_VERSIONS)
 
@@ -100,20 +101,17 @@ def _refresh_sessions(sessions: Table, activity: Table, label: str, gap: timedel
         if not change.paths:
             change.add(_sessions_of(activity.read(), gap))
             return
-        arrived = activity.read_slices([label]).select("feed", "first_written_at")
-        reach = arrived.groupBy("feed").agg((F.min("first_written_at") - F.lit(gap)).alias("reach"))
-        reopened = scratch.keep(
-            change.read(with_file=True)
-            .join(reach, "feed")
-            .where(F.col("last_written_at") >= F.col("reach"))
-        )
-        starts = (
-            arrived.unionByName(reopened.select(*arrived.columns))
-            .groupBy("feed")
-            .agg(F.min("first_written_at").alias("since"))
-        )
-        spans = activity.read().join(starts, "feed").where(F.col("first_written_at") >= F.col("since"))
-        swap_rows(change, reopened, _sessions_of(spans, gap), ["feed", "first_written_at"])
+        start = F.col("first_written_at")
+        arrived = activity.read_slices([label]).groupBy("feed").agg(F.min(start).alias("since"))
+        arrived = scratch.keep(arrived)
+        is_reached = F.col("last_written_at") >= F.col("since") - F.lit(gap)
+        stored = lookup(change.read(with_file=True), arrived, ["feed"])
+        reopened = scratch.keep(stored.where(is_reached))
+
+        starts = arrived.union(reopened.select("feed", start)).groupBy("feed")
+        spans = lookup(activity.read(), starts.agg(F.min("since").alias("since")), ["feed"])
+        recomputed = _sessions_of(spans.where(start >= F.col("since")), gap)
+        swap_rows(change, reopened, recomputed, ["feed", "first_written_at"])
 
 
 def _sessions_of(spans: DataFrame, gap: timedelta) -> DataFrame:

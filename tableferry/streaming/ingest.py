@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tableferry.concurrency import side_by_side
 from tableferry.functions.lineage import LOADED_AT, SOURCE_FILE, load_time
-from tableferry.operators.json_lines import LINE_KEY, JsonSink, parse_lines
+from tableferry.operators.joins import rows_with_key
+from tableferry.operators.json_lines import LINE_KEY, JsonSink, parse_lines, read_lines
 from tableferry.operators.reconcile import is_announcement
 from tableferry.scratch import Scratch
 from tableferry.sinks.table import Table
+from tableferry.storage import Folder
 from tableferry.streaming.runner import StreamRun
 
+# Gives the lines, with `file_path` and `line_no`, of the files in a frame of distinct paths.
+StagedLines = Callable[[DataFrame], DataFrame]
+
 
 def ingest_json_lines(lines: DataFrame, sink: JsonSink, run: StreamRun) -> StreamingQuery:
     """Load a stream of JSON lines into a typed table, each line once however late it is repeated.
@@ -35,20 +42,40 @@ def ingest_json_lines(lines: DataFrame, sink: JsonSink, run: StreamRun) -> Strea
 
 
 def ingest_on_notice(
-    notices: DataFrame, stage_lines: Callable[[], DataFrame], target: Table, run: StreamRun
+    notices: DataFrame, stage: StagedLines, target: Table, run: StreamRun
 ) -> StreamingQuery:
     """Load a file's lines when the first notice of its creation arrives.
 
-    ``stage_lines`` gives the stage's present content, with ``file_path`` and ``line_no``; it is
-    called for every batch. Further notices and other events do nothing, nor does a path without
-    lines. The stream's state holds one entry per file.
+    Further notices and other events do nothing, nor does a path without lines. The stream's state
+    holds one entry per file.
     """
 
     def write(paths: DataFrame, label: str) -> None:
         with Scratch(target.spark) as scratch:
-            lines = stage_lines().join(scratch.keep(paths), "file_path", "left_semi")
-            lines = lines.dropDuplicates(list(LINE_KEY))
+            lines = stage(scratch.keep(paths))
             stamped = lines.withColumns({LOADED_AT: load_time(), SOURCE_FILE: F.col("file_path")})
-            target.put_slice(stamped.drop("file_path"), label)
+            target.put_batch(stamped.drop("file_path"), label)
 
     return run.start(notices.where(is_announcement()).select("file_path").distinct(), write)
+
+
+def lines_in_folder(root: Folder) -> StagedLines:
+    """A stage of text files. Only the files that a batch announces are opened."""
+
+    def is_staged(path: str) -> bool:
+        try:
+            return (root / path).is_file()
+        except ValueError:
+            return False
+
+    def lines_of(paths: DataFrame) -> DataFrame:
+        announced = [path for (path,) in paths.toLocalIterator()]
+        found = side_by_side(root.spark, is_staged, announced)
+        return read_lines(root, list(compress(announced, found)))
+
+    return lines_of
+
+
+def lines_in_table(read: Callable[[], DataFrame]) -> StagedLines:
+    """A stage whose lines are rows of a growing table, which ``read`` opens anew for each batch."""
+    return lambda paths: rows_with_key(read(), paths).dropDuplicates(list(LINE_KEY))

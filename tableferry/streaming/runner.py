@@ -30,11 +30,13 @@ class StreamRun:
 
     ``checkpoint`` must be on shared storage; starting again with it resumes the stream. With
     ``every``, such as ``"1 minute"``, the stream runs until it is stopped. Without, it processes
-    what has arrived and ends.
+    what has arrived and ends. ``state_partitions`` replaces the session's shuffle partitions for
+    the stream's state; Spark fixes that number at the first start, so size it for growth.
     """
 
     checkpoint: str
     every: str | None = None
+    state_partitions: int | None = None
 
     def start(
         self,
@@ -47,25 +49,36 @@ class StreamRun:
         A batch may be replayed after a stop. It then has the same rows and the same label, which no
         other batch of any stream has.
         """
-        checkpoint = Folder(rows.sparkSession, self.checkpoint)
+        spark = rows.sparkSession
+        checkpoint = Folder(spark, self.checkpoint)
 
         def write_batch(batch: DataFrame, number: int) -> None:
             write(batch, f"{checkpoint.read_record('metadata')['id']}-{number}")
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
-        with _starting, _defaults(rows.sparkSession, _STATE_ON_DISK):
+        with _starting, _applied(spark, self._settings(spark)):
             return writer.start(checkpointLocation=checkpoint.uri)
 
+    def _settings(self, spark: SparkSession) -> dict[str, str]:
+        """What this stream needs, apart from the choices that the session has already made."""
+        settings = {n: value for n, value in _STATE_ON_DISK.items() if not spark.conf.get(n, None)}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings
+
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just long enough for a stream to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the session just long enough for a starting stream to copy them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

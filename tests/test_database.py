@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry import ColumnSpec, JdbcSource, Selection, SourceTable, TableName
-from tableferry.errors import RowsRefused
+from tableferry.errors import BadSettings, RowsRefused
 from tableferry.operators.conform import enforce_declaration
 from tableferry.operators.refresh import append_table, truncate_reload
 from tableferry.sinks import database as sink
@@ -100,8 +100,17 @@ def test_the_database_evaluates_queries_and_bounds(frame, people, source):
     assert values(total, "total") == [-1]
 
 
-def test_a_snapshot_ignores_later_writes(frame, database, people, source):
+def test_given_cuts_isolate_a_frequent_key(frame, people, source):
+    keys = [None, 1, 2, 5, 5, 5, 5, 6, 2**40]
+    people.replace(frame("id bigint", keys))
+    scan = source.scan_ranges(PEOPLE, "id", [1, 5, 5, 6])
+    assert bag(scan.select(F.spark_partition_id(), "id")) == bag(zip([0, 1, 2, 3, 3, 3, 3, 4, 5], keys))
+
+
+@pytest.mark.parametrize("may_copy", [False, True])
+def test_a_snapshot_ignores_later_writes(frame, database, people, may_copy):
     people.replace(frame("id int", [1, 2]))
+    source = JdbcSource(database, may_copy=may_copy)
     snapshot = source.scan_snapshot(source.describe(PEOPLE))
     database.execute(f"DROP TABLE {qualified(PEOPLE)}")
     assert values(snapshot, "id") == [1, 2]
@@ -125,13 +134,15 @@ def test_tables_are_read_as_of_one_moment_while_money_moves(frame, database, sou
     with ThreadPoolExecutor(1) as pool:
         writer = pool.submit(move_money)
         try:
-            snapshot = source.scan_consistent(tables)
+            snapshot = JdbcSource(database, may_copy=True).scan_consistent(tables)
         finally:
             done.set()
     writer.result()
     paid, received = (sum(values(snapshot[name], "cash")) for name in names)
     assert paid + received == 0 and received < len(transfers)
     assert list(source.discover()) == names
+    with pytest.raises(BadSettings, match="may_copy"):
+        source.scan_consistent(tables)
 
 
 def test_every_range_joins_an_exported_snapshot(frame, database, people, source):

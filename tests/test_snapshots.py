@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry import Stage, TableName
-from tableferry.errors import ConcurrentChange
-from tableferry.functions.lineage import run_folder
+from tableferry.errors import ConcurrentChange, SchemaMismatch
+from tableferry.functions.lineage import run_folder, run_id_of, run_started_at
 from tableferry.operators.ordering import sort_by_first_column
 from tableferry.sinks import snapshots
 from tableferry.sources.stage import run_id_at, scan_stage
@@ -81,6 +81,22 @@ def test_a_failed_export_shows_nothing_and_can_be_repeated(spark, stage):
     assert stage.publish(spark.range(1_000), PEOPLE, "1") == 1_000
 
 
+def test_many_runs_are_staged_in_one_pass_and_keep_their_times(frame, stage):
+    times = [datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2, 30, 0, 120_000)]
+    rows = frame("at timestamp_ntz", times * 2).withColumn("run", run_id_of(F.col("at")))
+    assert stage.publish_runs(rows, PEOPLE, "run") == stage.runs(PEOPLE) == [*map(run_id_at, times)]
+    assert bag(scan_stage(stage, PEOPLE).select("at", run_started_at())) == bag(zip(*[times * 2] * 2))
+    with pytest.raises(ConcurrentChange):
+        stage.publish_runs(rows, PEOPLE, "run")
+
+
+def test_a_scan_refuses_runs_that_disagree_on_a_type(frame, stage):
+    stage.publish(frame("id bigint", [1]), PEOPLE, "1")
+    stage.publish(frame("id double", [1.5]), PEOPLE, "2")
+    with pytest.raises(SchemaMismatch, match="run_2.*column id"):
+        scan_stage(stage, PEOPLE)
+
+
 def test_a_scan_has_the_columns_of_all_runs(frame, stage):
     stage.publish(frame("NAME string, id int", [("b", 2)]), PEOPLE, "2")
     stage.publish(frame("id int, name string", [(1, "a")]), PEOPLE, "1")

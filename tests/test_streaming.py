@@ -11,6 +11,7 @@ from tableferry import TableName
 from tableferry.operators.json_lines import JsonSink
 from tableferry.operators.merge import Versioning
 from tableferry.sinks.database import DatabaseTable
+from tableferry.storage import Folder
 from tableferry.streaming import changes, feeds, ingest
 from tableferry.streaming.runner import StreamRun
 from tests.support import bag, session_settings, values
@@ -60,7 +61,8 @@ def test_a_file_is_loaded_on_its_first_notice_only(deliver, frame, open_table):
     staged = [("a", 1), ("a", 1), ("a", 2), ("b", 1), ("unannounced", 1)]
 
     def start(notices, run):
-        return ingest.ingest_on_notice(notices, lambda: frame("file_path string, line_no int", staged), open_table(), run)
+        stage = ingest.lines_in_table(lambda: frame("file_path string, line_no int", staged))
+        return ingest.ingest_on_notice(notices, stage, open_table(), run)
 
     def notify(*events):
         deliver(start, "file_path string, event_name string", events)
@@ -72,6 +74,21 @@ def test_a_file_is_loaded_on_its_first_notice_only(deliver, frame, open_table):
     assert notify(("a", "created"), ("a", "removed"), ("b", "created"), ("c", "created")) == list("aabc")
 
 
+def test_notices_load_only_files_inside_the_stage_folder(spark, deliver, tmp_path, open_table):
+    (tmp_path / "stage/feed").mkdir(parents=True)
+    for name in ("stage/feed/a", "stage/feed/unannounced", "outside"):
+        (tmp_path / name).write_text("first\nsecond\n")
+    stage = ingest.lines_in_folder(Folder(spark, str(tmp_path / "stage")))
+    for paths in (["absent", "feed", "../outside"], ["feed/a"]):
+        deliver(
+            lambda notices, run: ingest.ingest_on_notice(notices, stage, open_table(), run),
+            "file_path string, event_name string",
+            [(path, "created") for path in paths],
+        )
+    loaded = open_table().read().drop("_etl_loaded_timestamp")
+    assert bag(loaded) == bag([(1, "first", "feed/a"), (2, "second", "feed/a")])
+
+
 def test_the_mirror_never_goes_back_to_an_older_version(deliver, open_table):
     def start(rows, run):
         return changes.mirror_versions(rows, open_table(), Versioning(["id"], ["at"]), run)

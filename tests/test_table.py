@@ -49,7 +49,8 @@ def test_slices_take_any_label(frame, target):
     assert set(target.current().slices()) == set(labels)
     for label in labels:
         assert values(target.read_slices([label]), "label") == [label]
-    target.put_slice(frame("label string", ["new"]), "a/b")
+    with target.change() as change:
+        change.put_slice(frame("label string", ["new"]), "a/b")
     assert values(target.read_slices(["a/b"]), "label") == ["new"]
 
 
