@@ -1,6 +1,7 @@
 """Replicate relational databases into analytics tables with PySpark."""
 
 from tableferry.model import ColumnSpec, Selection, SourceTable, TableName
+from tableferry.sinks.catalog import CatalogTarget
 from tableferry.sinks.database import DatabaseTarget
 from tableferry.sinks.table import Table
 from tableferry.sinks.warehouse import Warehouse
@@ -11,6 +12,7 @@ from tableferry.sources.stage import Stage
 from tableferry.sources.stored import DumpSource, ParquetSource
 
 __all__ = [
+    "CatalogTarget",
     "ColumnSpec",
     "CsvFormat",
     "Database",

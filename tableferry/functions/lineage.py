@@ -40,14 +40,7 @@ def run_folder() -> Column:
     return F.substring_index(up_to_run, "/", -1)
 
 
-def run_id_of(started_at: Column) -> Column:
-    """The id of the run that started at a timestamp without a zone."""
-    whole_seconds = F.date_part(F.lit("second"), started_at) % 1 == 0
-    text = F.translate(started_at.cast("string"), " .-:", "__")
-    return F.when(whole_seconds, text).otherwise(F.rpad(text, len("yyyyMMdd_HHmmss_SSSSSS"), "0"))
-
-
 def run_started_at() -> Column:
-    """When a row's run started, in UTC without a zone; null if the run's id is not a time."""
-    pattern = r"^run_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)(?:_(\d{6}))?.*"
-    return F.regexp_replace(run_folder(), pattern, "$1-$2-$3 $4:$5:$6.$7").try_cast("timestamp_ntz")
+    """When a row's run started, in UTC without a zone; null unless its id begins with a time."""
+    pattern = r"^run_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d).*"
+    return F.regexp_replace(run_folder(), pattern, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")

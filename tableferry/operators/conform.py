@@ -16,7 +16,7 @@ from tableferry.functions.convert import as_text, convert
 from tableferry.functions.json import is_json
 from tableferry.model import ColumnSpec
 from tableferry.operators.projection import present_columns
-from tableferry.sinks.table import Audit, Table
+from tableferry.sinks.base import Audit, Target
 
 MISSING = "missing"
 TOO_LONG = "too_long"
@@ -153,7 +153,7 @@ def check_constraints(df: DataFrame, declared: Iterable[ColumnSpec]) -> DataFram
 
 
 def load_with_quarantine(
-    df: DataFrame, declared: Sequence[ColumnSpec], target: Table, quarantine: Table
+    df: DataFrame, declared: Sequence[ColumnSpec], target: Target, quarantine: Target
 ) -> tuple[int, int]:
     """Append the rows that meet their declaration to ``target`` and the others to ``quarantine``.
 

@@ -18,7 +18,7 @@ from tableferry.operators.evolution import evolve_to_fit
 from tableferry.operators.joins import join_by_key
 from tableferry.operators.projection import align_by_name
 from tableferry.scratch import Scratch
-from tableferry.sinks.table import STORED_FILE, Change, Table
+from tableferry.sinks.table import STORED_FILE, Change, Table, files_of
 
 
 @dataclass(frozen=True)
@@ -96,11 +96,6 @@ def swap_rows(change: Change, removed: DataFrame, added: DataFrame, keys: Sequen
     change.add(join_by_key(change.read(files), removed, keys, "left_anti").unionByName(added))
 
 
-def files_of(rows: DataFrame) -> list[str]:
-    """The stored files that hold some rows: at most as many names as the table has files."""
-    return [file for (file,) in rows.select(STORED_FILE).dropna().distinct().collect()]
-
-
 def refresh_slices(
     batch: DataFrame, target: Table, versioning: Versioning, label: Column
 ) -> DataFrame:

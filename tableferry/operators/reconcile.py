@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import as_rows, column, columns
 from tableferry.functions.hashing import comparable, row_hash
+from tableferry.operators.joins import rows_with_key
+from tableferry.scratch import Scratch
+from tableferry.sinks.table import Table, files_of
 
 RANGE_WIDTHS = (65_536, 4_096, 256, 16)
 
@@ -16,13 +20,18 @@ RANGE_WIDTHS = (65_536, 4_096, 256, 16)
 _SEEDS = (1, 2)
 
 
-def fingerprint(df: DataFrame) -> str:
-    """A short text that is equal for tables with the same rows, each as often, in any order.
+class Fingerprint(NamedTuple):
+    """Equal for tables with the same rows, each as often, in any order."""
 
-    It is built from sums of row hashes, so it takes one pass and shuffles no rows.
-    """
+    rows: int
+    content: str
+
+
+def fingerprint(df: DataFrame) -> Fingerprint:
+    """A table's fingerprint, from sums of row hashes: one pass that shuffles no rows."""
     sums = [F.sum(row_hash(df.schema, seed).cast("decimal(20,0)")) for seed in _SEEDS]
-    return ":".join(str(part or 0) for part in df.agg(F.count("*"), *sums).first())
+    rows, *totals = df.agg(F.count("*"), *sums).first()
+    return Fingerprint(rows, ":".join(str(total or 0) for total in totals))
 
 
 def _both_sides(source: DataFrame, replica: DataFrame) -> DataFrame:
@@ -85,6 +94,24 @@ def differing_ranges(
     return per_range.where("differs").drop("differs")
 
 
+def repair_ranges(source: DataFrame, replica: Table, key: str, width: int = 4_096) -> None:
+    """Bring a replica in line with its source by copying only the key ranges that differ.
+
+    Only the replica's files that hold rows of those ranges are rewritten, all in one step.
+    """
+    range_no = _floor_div(column(key).cast("bigint"), width)
+    with replica.change() as change, Scratch(replica.spark) as scratch:
+        found = differing_ranges(source, change.read(), key, [width])
+        ranges = scratch.keep(found.select(F.col("range_no").alias("_range")))
+
+        def in_ranges(rows: DataFrame, present: bool = True) -> DataFrame:
+            return rows_with_key(rows.withColumn("_range", range_no), ranges, present).drop("_range")
+
+        files = files_of(in_ranges(change.read(with_file=True)))
+        change.drop_files(files)
+        change.add(in_ranges(change.read(files), present=False).unionByName(in_ranges(source)))
+
+
 def _floor_div(value: Column, divisor: int) -> Column:
     """Exact for any 64-bit value, unlike a division through doubles."""
     towards_zero = F.call_function("div", value, F.lit(divisor))

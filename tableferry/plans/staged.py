@@ -13,14 +13,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tableferry.concurrency import for_each_table
+from tableferry.frames import local_frame
+from tableferry.functions.columns import columns
+from tableferry.functions.lineage import LOADED_AT, SOURCE_FILE
 from tableferry.model import ALL_TABLES, Selection, SourceTable, TableName
 from tableferry.operators.loading import load_new_files
+from tableferry.operators.projection import align_by_name, match_columns
+from tableferry.operators.reconcile import fingerprint
 from tableferry.plans.report import rows_moved
 from tableferry.scratch import Scratch
 from tableferry.sinks.snapshots import DailySnapshots, write_daily_snapshot, write_run_snapshot
 from tableferry.sinks.warehouse import Warehouse
 from tableferry.sources.base import Source
-from tableferry.sources.stage import Stage, run_id_at
+from tableferry.sources.stage import Stage, is_from_run, run_id_at, scan_stage
 
 
 def export_table(source: Source, table: SourceTable, stage: Stage, run_id: str) -> int:
@@ -92,6 +97,34 @@ def replicate_concurrent(
     return rows_moved(source.spark, for_each_table(source.spark, replicate, tables, max_parallel))
 
 
+def verify_run(stage: Stage, warehouse: Warehouse, run_id: str, max_parallel: int = 1) -> DataFrame:
+    """Check that each table of a run reached its target with no row lost, doubled or altered.
+
+    The run's files and the target's rows of that run are compared by fingerprint, on the columns
+    that both have, so no rows are shuffled. Returns ``staged_rows``, ``loaded_rows`` and ``is_whole``
+    for each table.
+    """
+
+    def verify(name: TableName) -> tuple[int, int, bool]:
+        staged, target = scan_stage(stage, name, run_id), warehouse.table(name)
+        if not target.exists():
+            return staged.count(), 0, False
+        loaded = target.read().where(is_from_run(name, run_id)).drop(LOADED_AT, SOURCE_FILE)
+        loaded = loaded.select(*columns(match_columns(staged.schema, loaded.schema)))
+        sent = fingerprint(align_by_name(staged, loaded.schema, convert_types=True))
+        arrived = fingerprint(loaded)
+        return sent.rows, arrived.rows, sent == arrived
+
+    tables = [name for name in stage.tables() if run_id in stage.runs(name)]
+    verdicts = for_each_table(stage.spark, verify, tables, max_parallel)
+    return local_frame(
+        stage.spark,
+        [(*name, *verdict) for name, verdict in verdicts.items()],
+        "table_schema string, table_name string, staged_rows bigint, loaded_rows bigint,"
+        " is_whole boolean",
+    )
+
+
 def export_daily(
     source: Source, root: str, ds: date, selection: Selection = ALL_TABLES, max_parallel: int = 1
 ) -> DataFrame:

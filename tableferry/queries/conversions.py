@@ -13,6 +13,7 @@ from tableferry.operators import conform, projection, semistructured
 from tableferry.operators.profiling import name_columns
 from tableferry.queries.sample import (
     CELLS_AS_TEXT_SQL,
+    DATA_COLUMNS_SQL,
     DATA_TABLES,
     Workspace,
     read_table,
@@ -139,12 +140,14 @@ SELECT *, sum(null_violations + length_violations) OVER (PARTITION BY table_sche
               AS table_passes
 FROM (
     SELECT table_schema, table_name, column_name, is_required,
-           count(*) FILTER (is_required AND cell IS NULL) AS null_violations,
+           if(is_required, row_count - count(cell), 0) AS null_violations,
            count(*) FILTER (length(cell) > character_maximum_length) AS length_violations,
-           count(*) AS row_count
+           row_count
     FROM (SELECT *, upper(is_nullable) IS DISTINCT FROM 'YES' AS is_required FROM catalog_columns)
-    JOIN ({CELLS_AS_TEXT_SQL}) USING (table_name, column_name)
-    WHERE table_schema IN ('employees', 'market') GROUP BY ALL
+    JOIN ({DATA_COLUMNS_SQL}) USING (table_name, column_name)
+    LEFT JOIN ({CELLS_AS_TEXT_SQL}) USING (table_name, column_name)
+    WHERE table_schema IN ('employees', 'market')
+    GROUP BY table_schema, table_name, column_name, is_required, row_count
 )
 """
 

@@ -113,9 +113,9 @@ WITH defined(target_name, column_no, column_name, column_type) AS (VALUES
                  false AS _etl_source_file FROM account_runs)
     UNPIVOT (is_null FOR column_name IN (COLUMNS(*)))
 )
-SELECT target_name, column_name, column_no, column_type, count(*) AS row_count,
+SELECT target_name, column_name, column_no, column_type, count(is_null) AS row_count,
        count(*) FILTER (is_null) AS null_count
-FROM defined JOIN cells USING (column_name) GROUP BY ALL
+FROM defined LEFT JOIN cells USING (column_name) GROUP BY ALL
 """
 
 
@@ -203,7 +203,8 @@ FROM ({PARSED_QUOTES_SQL}) GROUP BY file_path
 def expire_old_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all account runs, keep the newest three, and count what is left of each run."""
     space = Workspace(spark)
-    stage, target, runs = space.stage(), space.table("account"), AccountRuns(spark, data_dir)
+    stage, target = space.stage(), space.table("account")
+    runs = AccountRuns(spark, data_dir, exact_ids=True)
 
     def rows_by_folder(rows: DataFrame) -> dict[str, int]:
         return dict(rows.groupBy(SOURCE_FILE).count().groupBy(run_folder()).sum("count").collect())
@@ -215,10 +216,13 @@ def expire_old_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     loading.load_new_files(stage, ACCOUNT, target)
     counts = (before, rows_by_folder(scan_stage(stage, ACCOUNT)), rows_by_folder(target.read()))
 
-    ids = {run_at: run_id_at(run_at) for run_at in runs.times}
+    report = [
+        (run_at, run_id not in expired, *(rows.get(RUN_PREFIX + run_id, 0) for rows in counts))
+        for run_at, run_id in runs.ids.items()
+    ]
     return local_frame(
         spark,
-        [(at, ids[at] not in expired, *(c.get(RUN_PREFIX + ids[at], 0) for c in counts)) for at in ids],
+        report,
         "run_at timestamp_ntz, is_kept boolean, rows_before bigint, staged_rows bigint,"
         " target_rows bigint",
     )

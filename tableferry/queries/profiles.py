@@ -12,6 +12,7 @@ from tableferry.queries import conversions as shapes
 from tableferry.queries.conversions import TRADE_DOCUMENTS_SQL, json_kind_sql, strict_cast_sql
 from tableferry.queries.sample import (
     CELLS_AS_TEXT_SQL,
+    DATA_COLUMNS_SQL,
     DATA_TABLES,
     TRADE_COLUMNS,
     AccountRuns,
@@ -51,7 +52,8 @@ WITH fitting AS (
         count({strict_cast_sql("cell", shapes.INSTANT_SHAPE, "TIMESTAMPTZ")}),
         count(*) FILTER (cell[1] IN ('[', '{{') AND json_valid(cell)),
         count(cell)] AS fits
-    FROM (SELECT column_name, nullif(trim(cell, ' '), '') AS cell FROM ({CELLS_AS_TEXT_SQL})
+    FROM (SELECT column_name, nullif(trim(cell, ' '), '') AS cell
+          FROM ({DATA_COLUMNS_SQL}) LEFT JOIN ({CELLS_AS_TEXT_SQL}) USING (table_name, column_name)
           WHERE table_name = 'instrument' AND column_name <> 'id')
     GROUP BY column_name
 ), chosen AS (
@@ -79,6 +81,7 @@ SELECT lower(key) AS column_name, {json_kind_sql("type")} AS json_kind,
        list_sort(list(DISTINCT key)) AS spellings,
        min(written_at) AS first_seen, max(written_at) AS last_seen
 FROM quote_lines, json_each(if(json_valid(raw_line) AND ltrim(raw_line)[1] = '{{', raw_line, NULL))
+WHERE list_unique(json_keys(json)) = len(json_keys(json))
 GROUP BY ALL
 """
 
@@ -117,7 +120,8 @@ FROM (
            if(regexp_full_match(cell, ' *[+-]?\d+(\.\d+)? *'), trim(cell), NULL) AS number,
            length(regexp_extract(number, '^[+-]?0*(\d*)', 1)) AS whole,
            length(regexp_extract(number, '\.(\d*?)0*$', 1)) AS fraction
-    FROM ({CELLS_AS_TEXT_SQL}) WHERE column_name IN ('amount', 'price', 'par_value', 'split_ratio')
+    FROM ({DATA_COLUMNS_SQL}) LEFT JOIN ({CELLS_AS_TEXT_SQL}) USING (table_name, column_name)
+    WHERE column_name IN ('amount', 'price', 'par_value', 'split_ratio')
 ) GROUP BY ALL
 """
 

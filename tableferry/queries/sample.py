@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.concurrency import side_by_side
-from tableferry.frames import steps_of, union_all
-from tableferry.functions.columns import any_true, as_rows, column, literal
-from tableferry.functions.lineage import run_id_of
+from tableferry.frames import local_frame, steps_of, union_all
+from tableferry.functions.columns import as_rows, column, literal
 from tableferry.model import TableName
 from tableferry.scratch import scratch_folder
 from tableferry.sinks.table import Table
 from tableferry.sinks.warehouse import Warehouse
 from tableferry.sources.database import Database
 from tableferry.sources.formats import PARQUET, FileFormat
-from tableferry.sources.stage import Stage
+from tableferry.sources.stage import Stage, run_id_at
 
 DATABASE_SETTING = "spark.tableferry.workspace.jdbcUrl"
 
@@ -97,11 +96,16 @@ class Workspace:
 
 
 class AccountRuns:
-    """The account table as each of the full copies in ``account_runs`` found it."""
+    """The account table as each of the full copies in ``account_runs`` found it.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Run ids go down to the second, or with ``exact_ids`` to the microsecond.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, exact_ids: bool = False):
         self.rows = read_table(spark, data_dir, "account_runs")
+        self.schema = self.rows.drop("run_at").schema
         self.times: list[datetime] = steps_of(self.rows, "run_at")
+        self.ids = {at: run_id_at(at) + (f"_{at:%f}" if exact_ids else "") for at in self.times}
         self.earliest = min(self.times, default=None)
         self.latest = max(self.times, default=None)
 
@@ -112,11 +116,15 @@ class AccountRuns:
         """The account table as it stood at one run."""
         return self.of_run(run_at).drop("run_at")
 
-    def stage(self, stage: Stage, without: Iterable[datetime] = ()) -> None:
+    def stage(self, stage: Stage, without: Collection[datetime] = ()) -> None:
         """Publish each copy, except those of some runs, in the folder of its run."""
-        run_at = F.col("run_at")
-        rows = self.rows.where(~any_true(run_at == literal(moment) for moment in without))
-        stage.publish_runs(rows.withColumn("run_at", run_id_of(run_at)), ACCOUNT, "run_at")
+        wanted = [(at, run_id) for at, run_id in self.ids.items() if at not in without]
+        ids = local_frame(stage.spark, wanted, "run_at timestamp_ntz, run_id string")
+        rows = self.rows.join(F.broadcast(ids), "run_at").drop("run_at")
+        stage.publish_runs(rows, ACCOUNT, "run_id")
+        if not self.times:
+            # Without any run, an empty one still tells loads the table's columns.
+            stage.publish(self.at(None), ACCOUNT, FIRST_RUN)
 
 
 def table_facts_sql(tables: Iterable[str]) -> str:
@@ -153,6 +161,11 @@ CELLS_AS_TEXT_SQL = " UNION ALL ".join(
     for table in DATA_TABLES
 )
 
+DATA_COLUMNS_SQL = f"""
+SELECT table_name, unnest(column_names) AS column_name, row_count
+FROM ({table_facts_sql(DATA_TABLES)})
+"""
+
 RUN_CALENDAR_SQL = """
 SELECT run_at, row_number() OVER in_order AS run_no, lag(run_at) OVER in_order AS previous_run,
        lead(run_at) OVER in_order AS next_run

@@ -118,6 +118,20 @@ FROM compared GROUP BY ALL HAVING bool_or(source IS DISTINCT FROM replica)
 """
 
 
+def repair_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the account run before the latest, and repair it by copying the ranges that differ."""
+    runs = AccountRuns(spark, data_dir)
+    replica = Workspace(spark).table("account")
+    replica.replace(runs.at(max(runs.times[:-1], default=None)).distinct())
+    reconcile.repair_ranges(runs.at(runs.latest).distinct(), replica, "id", width=16)
+    return replica.read()
+
+
+DISTINCT_LATEST_ACCOUNTS_SQL = f"""
+SELECT DISTINCT {ACCOUNT_LIST} FROM account_runs QUALIFY run_at = max(run_at) OVER ()
+"""
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, repeats, growth, spacing and freshness of each account run."""
     return history.audit_runs(read_table(spark, data_dir, "account_runs"), ["id"], "updated_at")

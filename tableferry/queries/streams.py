@@ -16,6 +16,7 @@ from tableferry.operators.json_lines import JsonSink
 from tableferry.queries.changes import TRADE_VERSIONS
 from tableferry.queries.loads import PARSED_QUOTES_SQL, QUOTE_SCHEMA
 from tableferry.queries.sample import TRADE_COLUMNS, TRADE_LIST, Workspace, read_table
+from tableferry.sinks.table import Table
 from tableferry.streaming import changes, feeds, ingest
 from tableferry.streaming.runner import StreamRun
 
@@ -123,8 +124,7 @@ def stream_dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 DISTINCT_VERSIONS_SQL = f"SELECT DISTINCT {TRADE_LIST}, is_deleted FROM trade_updates"
 
 
-def stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicate trade versions within a day's delay, and return them with their ``destination``."""
+def _split_by_lateness(spark: SparkSession, data_dir: str) -> tuple[Table, Table]:
     space = Workspace(spark)
     target, late = space.table("trade_change"), space.table("trade_change_late")
 
@@ -135,13 +135,26 @@ def stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     _updates(space, data_dir).through(start)
+    return target, late
+
+
+def stream_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicate trade versions within a day's delay, then bring in those that were set aside."""
+    target, late = _split_by_lateness(spark, data_dir)
+    changes.repair_late_rows(target, late, VERSION_COLUMNS, "updated_at")
+    return target.read()
+
+
+def stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicate trade versions within a day's delay; return all with their ``destination``."""
+    target, late = _split_by_lateness(spark, data_dir)
     on_time = target.read().withColumn("destination", F.lit("target"))
     return on_time.unionByName(late.read().withColumn("destination", F.lit("late")))
 
 
 VERSIONS_BY_LATENESS_SQL = f"""
 WITH halves AS (
-    SELECT *, batch_no * 2 <= min(batch_no) OVER () + max(batch_no) OVER () AS is_early
+    SELECT *, batch_no <= min(batch_no) OVER () / 2 + max(batch_no) OVER () / 2 AS is_early
     FROM trade_updates
 ), judged AS (
     SELECT {TRADE_LIST}, is_deleted, updated_at IS NULL OR NOT is_early

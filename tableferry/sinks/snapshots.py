@@ -36,7 +36,7 @@ def write_run_if_changed(df: DataFrame, stage: Stage, table: TableName, run_id:
     The comparison takes one pass over ``df`` and none over the stage, because each run is
     published together with its fingerprint. ``df`` must give the same rows on every use.
     """
-    content = {"schema": df.schema.simpleString(), "fingerprint": fingerprint(df)}
+    content = {"schema": df.schema.simpleString(), **fingerprint(df)._asdict()}
     for newest in stage.runs(table)[-1:]:
         if content.items() <= stage.run_record(table, newest).items():
             return newest

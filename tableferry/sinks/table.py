@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tableferry.errors import ConcurrentChange, SchemaMismatch
 from tableferry.frames import empty_frame, measured
 from tableferry.functions.convert import same_type
+from tableferry.sinks.base import Audit
 from tableferry.storage import Folder, OwnFolder, folder_name, name_of_folder, percent_decoded
 
 STORED_FILE = "_stored_file"
@@ -27,9 +28,6 @@ STORED_FILE = "_stored_file"
 # The kind of slice that only makes an append safe to repeat, and means nothing afterwards.
 BATCH = "batch"
 
-# A check that runs after rows have been written and before they are published. It refuses by raising.
-Audit = Callable[[], None]
-
 _VERSIONS = "_versions"
 _SLICE = "ferry_slice"
 _NO_LABEL = "__HIVE_DEFAULT_PARTITION__"
@@ -59,6 +57,11 @@ def slice_of(path: str) -> str | None:
     return name_of_folder(found[1]) if found and found[1] != _NO_LABEL else None
 
 
+def files_of(rows: DataFrame) -> list[str]:
+    """The distinct ``_stored_file`` of some rows: at most as many names as their table has files."""
+    return [file for (file,) in rows.select(STORED_FILE).dropna().distinct().collect()]
+
+
 class Table:
     """The table stored at ``location``. It takes one writer at a time and any number of readers."""
 

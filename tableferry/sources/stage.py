@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableferry.errors import ConcurrentChange, SchemaMismatch
 from tableferry.functions.columns import columns
@@ -28,10 +29,8 @@ _RUN_ID = "ferry_run_id"
 
 def run_id_at(moment: datetime | None = None) -> str:
     """The id of a run started at ``moment`` (default: now, in UTC). Ids sort in time order."""
-    moment = moment or datetime.now(UTC).replace(microsecond=0)
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(UTC)
-    return moment.strftime("%Y%m%d_%H%M%S" + ("_%f" if moment.microsecond else ""))
+    moment = moment or datetime.now(UTC)
+    return f"{moment.astimezone(UTC) if moment.tzinfo else moment:%Y%m%d_%H%M%S}"
 
 
 def table_prefix(table: TableName) -> str:
@@ -44,6 +43,11 @@ def run_prefix(table: TableName, run_id: str) -> str:
     return f"{table_prefix(table)}/{folder_name(RUN_PREFIX + run_id)}"
 
 
+def is_from_run(table: TableName, run_id: str) -> Column:
+    """Whether a loaded row's source file lies in the folder of a run."""
+    return F.col(SOURCE_FILE).startswith(f"{run_prefix(table, run_id)}/")
+
+
 class Stage:
     """A root folder with a file format.
 

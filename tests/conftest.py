@@ -16,7 +16,8 @@ from tableferry.session import get_session
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = get_session(
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that tests can see what a retry leaves behind.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,17 @@ def failing(df: DataFrame, condition: str) -> DataFrame:
     return df.where(F.assert_true(~F.expr(condition), "the source went away").isNull())
 
 
+def flaky(df: DataFrame) -> DataFrame:
+    """``df`` as read by tasks that each pass on all their rows and then die, once."""
+
+    def die_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor was lost")
+
+    return df.mapInArrow(die_once, df.schema)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -9,9 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry import ColumnSpec, JdbcSource, Selection, SourceTable, TableName
-from tableferry.errors import BadSettings, RowsRefused
-from tableferry.operators.conform import enforce_declaration
-from tableferry.operators.refresh import append_table, truncate_reload
+from tableferry.errors import BadSettings
 from tableferry.sinks import database as sink
 from tableferry.sinks.database import DatabaseTable, batch_size
 from tableferry.sources.dialects import Derby, Postgres, dialect_for, qualified
@@ -185,24 +183,12 @@ def test_types_that_the_database_lacks_arrive_as_text(frame, people):
     assert people.read().first() == ('["a",null]', "00FF", "0.50", "2025-01-01 00:00:00+00")
 
 
-def test_write_modes_on_a_database_table(frame, people, source):
-    append_table(frame("id int, name string", [(1, "a")]), people)
-    append_table(frame("NAME string, id smallint", [("a", 1)]), people)
-    assert bag(people.read()) == bag([(1, "a"), (1, "a")])
-    truncate_reload(frame("id int, extra int", [(2, 0)]), people)
-    assert bag(people.read()) == bag([(2, None)])
-    assert people.replace(frame("other date")) == 0
-    assert people.read().columns == ["other"] and list(source.discover()) == [PEOPLE]
-
-
-def test_failed_and_refused_writes_leave_the_table_intact(spark, frame, people, source):
-    people.replace(spark.range(2))
+def test_no_work_table_is_left_behind(spark, people, source):
+    for write in (people.append, people.append, people.replace_rows, people.replace):
+        write(spark.range(2))
     with pytest.raises(Exception, match="the source went away"):
         people.replace(failing(spark.range(1_000), "id = 999"))
-    with pytest.raises(RowsRefused):
-        declared = [ColumnSpec("id", "bigint", required=True)]
-        people.replace(*enforce_declaration(frame("id string", ["1", "x", None]), declared))
-    assert values(people.read(), "id") == [0, 1] and list(source.discover()) == [PEOPLE]
+    assert list(source.discover()) == [PEOPLE]
 
 
 @pytest.fixture

@@ -101,6 +101,16 @@ def test_each_run_adds_one_copy_and_repeating_a_run_adds_none(source, stage, war
     assert {name: warehouse.table(name).read().count() / 2 for name in warehouse.names()} == rows
 
 
+def test_verification_finds_missing_and_altered_rows(source, stage, warehouse):
+    staged.export_database(source, stage, "1")
+    staged.load_tables(stage, warehouse, [HR_A, HR_B, HR_EMPTY])
+    altered = warehouse.table(HR_B)
+    altered.replace(altered.read().fillna("", ["code"]))
+    assert bag(staged.verify_run(stage, warehouse, "1")) == bag(
+        [(*HR_A, 3, 3, True), (*HR_B, 2, 2, False), (*HR_EMPTY, 0, 0, True), (*SALES_A, 3, 0, False)]
+    )
+
+
 def test_a_direct_copy_stops_at_the_first_refused_table(source, warehouse):
     with pytest.raises(TableFailed, match=r"hr\.b.*code:missing.*code:too_long"):
         direct.replicate_direct(source, warehouse)

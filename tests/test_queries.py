@@ -21,6 +21,7 @@ from tests.support import assert_matches_sql, bag, data_dir, run_sql
 
 EXPECTED = {
     replication.replicate_staged: replication.ROWS_PER_TABLE_AND_RUN_SQL,
+    replication.verify_loaded_run: replication.WHOLE_LOADS_SQL,
     replication.export_database: replication.EXPORTED_FOLDERS_SQL,
     replication.replicate_concurrent: replication.SALES_TABLE_COUNTS_SQL,
     replication.replicate_and_query: replication.ORDERS_BY_STATUS_SQL,
@@ -76,12 +77,14 @@ EXPECTED = {
     snapshots.snapshot_history: snapshots.ACCOUNT_VERSIONS_SQL,
     snapshots.snapshot_as_of_join: snapshots.TRADES_WITH_ACCOUNT_STATE_SQL,
     snapshots.range_diff: snapshots.DIFFERING_RANGES_SQL,
+    snapshots.repair_replica: snapshots.DISTINCT_LATEST_ACCOUNTS_SQL,
     snapshots.load_audit: snapshots.RUN_STATISTICS_SQL,
     streams.stream_json_ingest: streams.ACCEPTED_QUOTES_SQL,
     streams.stream_notified_ingest: streams.ANNOUNCED_LINES_SQL,
     streams.stream_merge: streams.NEWEST_VERSIONS_SQL,
     streams.stream_dedup_rows: streams.DISTINCT_VERSIONS_SQL,
     streams.stream_late_cutoff: streams.VERSIONS_BY_LATENESS_SQL,
+    streams.stream_late_repair: streams.DISTINCT_VERSIONS_SQL,
     streams.stream_ingest_metrics: streams.NOTICES_PER_HOUR_SQL,
     streams.stream_feed_sessions: streams.FEED_SESSIONS_SQL,
 }

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tableferry import Stage, TableName
 from tableferry.errors import ConcurrentChange, SchemaMismatch
-from tableferry.functions.lineage import run_folder, run_id_of, run_started_at
+from tableferry.functions.lineage import run_folder, run_started_at
 from tableferry.operators.ordering import sort_by_first_column
 from tableferry.sinks import snapshots
 from tableferry.sources.stage import run_id_at, scan_stage
-from tests.support import bag, failing, session_settings, values
+from tests.support import bag, failing, flaky, session_settings, values
 
 PEOPLE = TableName("hr", "people")
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -23,8 +23,9 @@ MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 def test_run_ids_are_utc_and_sort_in_time_order():
     noon = datetime(2025, 7, 1, 12, tzinfo=UTC)
     assert run_id_at(noon.astimezone(timezone(timedelta(hours=2)))) == "20250701_120000"
-    ids = [run_id_at(noon + timedelta(seconds=s)) for s in (0, 0.5, 1)]
+    ids = [run_id_at(noon + timedelta(seconds=s)) for s in (0, 1, 60, 86_400)]
     assert ids == sorted(set(ids))
+    assert run_id_at(noon + timedelta(seconds=0.9)) == "20250701_120000"
 
 
 @pytest.mark.parametrize("rows", [0, 10, 11, 25])
@@ -81,11 +82,18 @@ def test_a_failed_export_shows_nothing_and_can_be_repeated(spark, stage):
     assert stage.publish(spark.range(1_000), PEOPLE, "1") == 1_000
 
 
+def test_retried_tasks_leave_each_row_in_a_run_once(spark, stage):
+    rows = flaky(spark.range(0, 400, 1, 2).select((F.col("id") % 3).alias("k")))
+    assert snapshots.write_run_snapshot(rows, stage, PEOPLE, "sorted") == 400
+    assert stage.publish(rows, PEOPLE, "unsorted") == 400
+    assert scan_stage(stage, PEOPLE).count() == 800
+
+
 def test_many_runs_are_staged_in_one_pass_and_keep_their_times(frame, stage):
-    times = [datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2, 30, 0, 120_000)]
-    rows = frame("at timestamp_ntz", times * 2).withColumn("run", run_id_of(F.col("at")))
+    times = [datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2, 30, 1)]
+    rows = frame("at timestamp_ntz, run string", 2 * [(at, run_id_at(at)) for at in times])
     assert stage.publish_runs(rows, PEOPLE, "run") == stage.runs(PEOPLE) == [*map(run_id_at, times)]
-    assert bag(scan_stage(stage, PEOPLE).select("at", run_started_at())) == bag(zip(*[times * 2] * 2))
+    assert bag(scan_stage(stage, PEOPLE).select("at", run_started_at())) == {(at, at): 2 for at in times}
     with pytest.raises(ConcurrentChange):
         stage.publish_runs(rows, PEOPLE, "run")
 
