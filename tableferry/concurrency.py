@@ -43,10 +43,13 @@ def side_by_side(
             failed.set()
             raise
 
-    with ThreadPoolExecutor(max_parallel) as pool:
+    pool = ThreadPoolExecutor(max_parallel)
+    try:
         # Wrapped once per item: each needs its own copy of the caller's job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(attempt), item) for item in items]
-    return [future.result() for future in futures]
+        return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def for_each_table(

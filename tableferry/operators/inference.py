@@ -13,8 +13,8 @@ from tableferry.functions.columns import column, columns, evaluate_once
 from tableferry.functions.convert import parse_text
 from tableferry.functions.json import is_json, json_elements, json_entries, json_kind, parse_variant
 
-_NODES = "array<struct<path:string,value:variant>>"
-_FINDINGS = "array<struct<json_path:string,json_kind:string>>"
+_FINDING = "struct<json_path:string,json_kind:string>"
+_NODES = f"array<struct<finding:{_FINDING},value:variant>>"
 
 
 def infer_column_types(df: DataFrame, names: Sequence[str], min_percent: int = 95) -> DataFrame:
@@ -120,36 +120,37 @@ def profile_json_paths(df: DataFrame, text: str) -> DataFrame:
 
 def _walk(text: Column) -> Column:
     """The path and kind of every value in a document, gathered level by level."""
-    root = F.filter(F.array(_node(F.lit("$"), parse_variant(text))), lambda n: n["value"].isNotNull())
+    root = F.transform(F.array(parse_variant(text)), lambda value: _node(F.lit("$"), value))
     # A document is at most as deep as it has opening brackets.
-    depth = F.length(text) - F.length(F.translate(text, "[{", ""))
+    depth = sum(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(b))) for b in "[{")
 
-    def descend(state: Column, _level: Column) -> Column:
-        found = F.transform(
-            state["level"],
-            lambda n: F.struct(n["path"].alias("json_path"), json_kind(n["value"]).alias("json_kind")),
-        )
-        deeper = F.struct(
-            F.flatten(F.transform(state["level"], _children)).alias("level"),
-            F.concat(state["found"], found).alias("found"),
-        )
-        return F.when(F.size(state["level"]) > 0, deeper).otherwise(state)
+    def state(level: Column, found: Column) -> Column:
+        return F.struct(level.alias("level"), found.alias("found"))
+
+    def descend(above: Column, _depth: Column) -> Column:
+        level = above["level"]
+        below = F.flatten(F.transform(level, _children))
+        deeper = state(below, F.concat(above["found"], level["finding"]))
+        return F.when(F.size(level) > 0, deeper).otherwise(above)
 
-    start = F.struct(root.cast(_NODES).alias("level"), F.array().cast(_FINDINGS).alias("found"))
-    return F.aggregate(F.sequence(F.lit(0), depth), start, descend, lambda state: state["found"])
+    valid = F.filter(root, lambda node: node["value"].isNotNull())
+    start = state(valid.cast(_NODES), F.array().cast(f"array<{_FINDING}>"))
+    return F.aggregate(F.sequence(F.lit(0), depth), start, descend, lambda last: last["found"])
 
 
 def _node(path: Column, value: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"))
+    finding = F.struct(path.alias("json_path"), json_kind(value).alias("json_kind"))
+    return F.struct(finding.alias("finding"), value.alias("value"))
 
 
 def _children(node: Column) -> Column:
-    path, value = node["path"], node["value"]
+    path, kind, value = node["finding"]["json_path"], node["finding"]["json_kind"], node["value"]
     members = F.transform(
         json_entries(value), lambda m: _node(F.concat(path, F.lit("."), m["key"]), m["value"])
     )
     elements = F.transform(json_elements(value), lambda e: _node(F.concat(path, F.lit("[]")), e))
-    return F.coalesce(members, elements, F.array().cast(_NODES))
+    below = F.when(kind == "object", members).when(kind == "array", elements)
+    return below.otherwise(F.array().cast(_NODES))
 
 
 def _marked_first(items: Column, by: str | None = None) -> Column:

@@ -40,7 +40,9 @@ def lookup(
     if estimated_bytes(entries) <= limit:
         return join(facts, F.broadcast(entries), list(keys))
 
-    frequent = F.broadcast(_frequent_keys(facts, keys))
+    frequent = _frequent_keys(facts, keys)
+    if frequent is None:
+        return join(facts, entries, list(keys))
     ways = F.coalesce("_ways", F.lit(1))
     dealt = join_by_key(facts, frequent, keys, "left").withColumn(
         "_salt", F.pmod(scatter(facts.schema), ways)
@@ -57,9 +59,13 @@ def rows_with_key(rows: DataFrame, wanted: DataFrame, present: bool = True) -> D
     return marked.where(F.isnotnull("_wanted") == present).drop("_wanted")
 
 
-def _frequent_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys to split, of which there are fewer than ``_SHARES``, each with its ``_ways``."""
-    shares = F.col("_rows") * _SHARES / facts.agg(F.count("*")).scalar()
-    counts = facts.groupBy(*columns(keys)).agg(F.count("*").alias("_rows"))
-    ways = counts.select(*columns(keys), F.ceil(shares).cast("int").alias("_ways"))
-    return ways.where(F.col("_ways") > 1)
+def _frequent_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys to split, each with its number of ``_ways``; None if there are none.
+
+    There are fewer than ``_SHARES``. They are fetched once, so both sides of a join agree on them.
+    """
+    share = max(facts.count() / _SHARES, 1)
+    counts = facts.groupBy(*columns(keys)).agg(F.ceil(F.count("*") / share).alias("_ways"))
+    frequent = counts.where(F.col("_ways") > 1)
+    found = frequent.toArrow()
+    return F.broadcast(facts.sparkSession.createDataFrame(found, frequent.schema)) if found else None

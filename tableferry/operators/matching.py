@@ -8,36 +8,45 @@ Histograms have a fixed number of cells, so a profile stays small whatever the s
 from __future__ import annotations
 
 from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.frames import local_frame, spread
-from tableferry.functions.columns import as_rows, column, columns
+from tableferry.frames import local_frame
+from tableferry.functions.columns import as_rows, column, columns, evaluate_once
 from tableferry.functions.convert import as_text
 
+_CHARACTERS = ascii_uppercase + ascii_lowercase + digits
+_CLASSES = "A" * len(ascii_uppercase) + "a" * len(ascii_lowercase) + "9" * len(digits)
+
 _CELLS = 1_024
 _HISTOGRAMS = 3
 _PROPOSALS = "source_column string, target_column string, similarity double, margin double"
 
 
 def learn_profiles(df: DataFrame) -> DataFrame:
-    """The profile of each column, as rows of ``column_name``, ``cell`` and ``share``."""
-    texts = spread(df).select(
+    """The profile of each column, as rows of ``column_name``, ``cell`` and ``share``.
+
+    A value weighs the logarithm of its count, so that one very frequent value cannot hide the rest.
+    """
+    texts = df.select(
         as_rows(
             {"column_name": field.name, "text": as_text(column(field.name), field.dataType)}
             for field in df.schema
         )
     )
-    counts = (
+    weights = (
         texts.dropna()
-        .select("column_name", F.explode(_cells(F.col("text"))).alias("cell"))
+        .groupBy("column_name", "text")
+        .agg(F.log1p(F.count("*")).alias("weight"))
+        .select("column_name", "weight", F.explode(_cells(F.col("text"))).alias("cell"))
         .groupBy("column_name", "cell")
-        .count()
+        .agg(F.sum("weight").alias("weight"))
     )
     histogram = Window.partitionBy("column_name", F.floor(F.col("cell") / _CELLS))
-    share = F.col("count") / F.sum("count").over(histogram)
-    return counts.select("column_name", "cell", share.alias("share"))
+    share = F.col("weight") / F.sum("weight").over(histogram)
+    return weights.select("column_name", "cell", share.alias("share"))
 
 
 def _cells(text: Column) -> Column:
@@ -46,14 +55,16 @@ def _cells(text: Column) -> Column:
     def cell(histogram: int, feature: Column) -> Column:
         return F.pmod(F.hash(feature), F.lit(_CELLS)) + histogram * _CELLS
 
-    shape = text
-    for characters, symbol in ((r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), (r"\d+", "9")):
-        shape = F.regexp_replace(shape, characters, symbol)
-    length = F.round(F.log2(F.length(text) + 1) * 4)
-    pairs = F.regexp_extract_all(F.concat(F.lit(" "), text, F.lit(" ")), F.lit("(?s)(?=(..))."))
-    return F.concat(
-        F.array(cell(0, shape), cell(1, length)), F.transform(pairs, lambda pair: cell(2, pair))
-    )
+    classes = F.translate(text, _CHARACTERS, _CLASSES)
+    shape = F.regexp_replace(classes, r"([Aa9])\1++", "$1")
+    padded = F.concat(F.lit(" "), text, F.lit(" ")).cast("binary")
+
+    def pair_cells(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(data) - 1)
+        return F.transform(starts, lambda start: cell(2, F.substr(data, start, F.lit(2))))
+
+    length = F.floor(F.log2(F.length(text) + 1) * 4)
+    return F.concat(F.array(cell(0, shape), cell(1, length)), evaluate_once(padded, pair_cells))
 
 
 def propose_renames(

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableferry.frames import local_frame
 from tableferry.functions.columns import column, columns
@@ -18,7 +19,7 @@ from tableferry.operators.evolution import evolve_to_fit
 from tableferry.operators.joins import join_by_key
 from tableferry.operators.projection import align_by_name
 from tableferry.scratch import Scratch
-from tableferry.sinks.table import STORED_FILE, Change, Table, files_of
+from tableferry.sinks.table import STORED_FILE, Change, Table, files_of, slice_label
 
 
 @dataclass(frozen=True)
@@ -83,17 +84,16 @@ def upsert(rows: DataFrame, target: Table, keys: Sequence[str]) -> None:
             change.add(rows)
             return
         rows = scratch.keep(rows)
-        replaced = join_by_key(change.read(with_file=True), rows, keys, "left_semi")
-        files = files_of(replaced)
-        change.drop_files(files)
-        change.add(join_by_key(change.read(files), rows, keys, "left_anti").unionByName(rows))
+        files = files_of(join_by_key(change.read(with_file=True), rows, keys, "left_semi"))
+        kept = join_by_key(change.read(files), rows, keys, "left_anti")
+        change.replace_files(files, kept.unionByName(rows))
 
 
 def swap_rows(change: Change, removed: DataFrame, added: DataFrame, keys: Sequence[str]) -> None:
-    """Take out the keys of ``removed``, which names their ``_stored_file``, and put in ``added``."""
+    """Take out the keys of ``removed``, which names their ``_stored_file``; put in ``added``."""
     files = files_of(removed)
-    change.drop_files(files)
-    change.add(join_by_key(change.read(files), removed, keys, "left_anti").unionByName(added))
+    kept = join_by_key(change.read(files), removed, keys, "left_anti")
+    change.replace_files(files, kept.unionByName(added))
 
 
 def refresh_slices(
@@ -107,19 +107,18 @@ def refresh_slices(
     """
     label = label.cast("string")
     with target.change() as change, Scratch(target.spark) as scratch:
-        # The label is wrapped in a list, which tells a null label from no stored row.
-        stored = align_by_name(change.read(), batch.schema).withColumn(STORED_FILE, F.array(label))
         winners = scratch.keep(latest_versions(batch, versioning))
+        # Ordering columns that the table does not store count as null, so the batch wins ties.
+        compared = T.StructType([*batch.schema, T.StructField(STORED_FILE, T.StringType())])
+        stored = align_by_name(change.read(with_file=True), compared)
         newer = scratch.keep(_newer(winners, stored, versioning))
-        added = newer.where(versioning.is_live())
-        moves = newer.select(F.explode(STORED_FILE).alias("slice"), F.lit(False).alias("is_added"))
-        moves = moves.union(added.select(label, F.lit(True)))
-        report = (
-            moves.groupBy("slice")
-            .agg(F.count_if(~F.col("is_added")), F.count_if("is_added"))
-            .collect()
-        )
+        removed, added = newer.where(F.isnotnull(STORED_FILE)), newer.where(versioning.is_live())
+
+        moves = removed.select(slice_label().alias("slice"), F.lit(False).alias("is_added"))
+        per_slice = moves.union(added.select(label, F.lit(True))).groupBy("slice")
+        report = per_slice.agg(F.count_if(~F.col("is_added")), F.count_if("is_added")).collect()
         touched = [row.slice for row in report]
+
         kept = join_by_key(target.read_slices(touched), newer, versioning.keys, "left_anti")
         change.drop_slices(touched)
         change.add_sliced(kept.unionByName(align_by_name(added, change.schema)), label)

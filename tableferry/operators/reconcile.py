@@ -62,7 +62,7 @@ def differing_ranges(
     """The ranges of an integer key, at each width, in which two tables differ.
 
     Returns ``range_width``, ``range_no`` and each side's number of keys in the range. Only keys and
-    row hashes are shuffled, once for all widths. Copies of a row count once.
+    row hashes are shuffled, once for all widths. Rows that share a key must be copies; they count once.
     """
     both = _both_sides(source, replica)
     fields = [both.schema[name] for name in source.columns]
@@ -108,8 +108,8 @@ def repair_ranges(source: DataFrame, replica: Table, key: str, width: int = 4_09
             return rows_with_key(rows.withColumn("_range", range_no), ranges, present).drop("_range")
 
         files = files_of(in_ranges(change.read(with_file=True)))
-        change.drop_files(files)
-        change.add(in_ranges(change.read(files), present=False).unionByName(in_ranges(source)))
+        kept = in_ranges(change.read(files), present=False)
+        change.replace_files(files, kept.unionByName(in_ranges(source)))
 
 
 def _floor_div(value: Column, divisor: int) -> Column:

@@ -12,7 +12,7 @@ from tableferry.model import TableName
 from tableferry.operators.evolution import evolve_to_fit
 from tableferry.operators.ordering import sort_by_first_column
 from tableferry.operators.reconcile import fingerprint
-from tableferry.sinks.table import STORED_FILE, Table
+from tableferry.sinks.table import STORED_FILE, Table, slice_label
 from tableferry.sources.formats import MAX_ROWS_PER_FILE, PARQUET
 from tableferry.sources.stage import Stage, scan_stage, table_prefix
 from tableferry.storage import Folder
@@ -81,11 +81,9 @@ class DailySnapshots:
 
     def read(self, *dates: date) -> DataFrame:
         """The rows of the given dates, or of all, with their ``ds``."""
-        slices = self.table.current().slices()
-        labels = [ds.isoformat() for ds in dates] or slices
-        rows = self.table.read([p for ds in labels for p in slices.get(ds, ())], with_file=True)
-        ds = F.substring(STORED_FILE, len("ds=") + 1, len("yyyy-MM-dd")).cast("date")
-        return rows.withColumn("ds", ds).drop(STORED_FILE)
+        labels = [ds.isoformat() for ds in dates or self.dates()]
+        rows = self.table.read_slices(labels, with_file=True)
+        return rows.withColumn("ds", slice_label().cast("date")).drop(STORED_FILE)
 
 
 def write_daily_snapshot(df: DataFrame, snapshots: DailySnapshots, ds: date) -> int:

@@ -3,11 +3,12 @@
 Overwriting plain Parquet is not atomic, and a failed job would leave readers with half a table.
 So every change writes new files and then publishes the next record. The record also carries
 notes, such as a cursor, which therefore move together with the rows they describe.
+
+Rows may be stored in labelled slices, such as one per date, that are read and replaced on their own.
 """
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.errors import ConcurrentChange, SchemaMismatch
+from tableferry.errors import ConcurrentChange, FerryError, SchemaMismatch
 from tableferry.frames import empty_frame, measured
 from tableferry.functions.convert import same_type
 from tableferry.sinks.base import Audit
@@ -25,13 +26,10 @@ from tableferry.storage import Folder, OwnFolder, folder_name, name_of_folder, p
 
 STORED_FILE = "_stored_file"
 
-# The kind of slice that only makes an append safe to repeat, and means nothing afterwards.
-BATCH = "batch"
-
 _VERSIONS = "_versions"
 _SLICE = "ferry_slice"
+_BATCH = "batch"
 _NO_LABEL = "__HIVE_DEFAULT_PARTITION__"
-_SLICE_FOLDER = re.compile(r"(?:^|/)\w+=([^/]*)")
 
 
 @dataclass(frozen=True)
@@ -50,11 +48,26 @@ class Version:
             grouped[slice_of(path)].append(path)
         return dict(grouped)
 
+    def paths_of(self, labels: Iterable[str | None]) -> list[str]:
+        labels = set(labels)
+        return [path for path in self.paths if slice_of(path) in labels]
+
 
 def slice_of(path: str) -> str | None:
     """The label of the slice in which a stored folder or file lies."""
-    found = _SLICE_FOLDER.search(path)
-    return name_of_folder(found[1]) if found and found[1] != _NO_LABEL else None
+    label = path.partition("=")[2].partition("/")[0]
+    return None if label in ("", _NO_LABEL) else name_of_folder(label)
+
+
+def slice_label() -> Column:
+    """The label of the slice in which a row's ``_stored_file`` lies."""
+    label = F.substring_index(F.split_part(STORED_FILE, F.lit("="), F.lit(2)), "/", 1)
+    return F.when(~label.isin("", _NO_LABEL), percent_decoded(label))
+
+
+def is_batch(path: str) -> bool:
+    """Whether a path's slice only makes an append safe to repeat, and means nothing afterwards."""
+    return path.startswith(f"{_BATCH}=")
 
 
 def files_of(rows: DataFrame) -> list[str]:
@@ -107,10 +120,9 @@ class Table:
         paths = version.paths if paths is None else paths
         return _scan(self.folder, version.schema, paths, with_file)
 
-    def read_slices(self, labels: Iterable[str]) -> DataFrame:
+    def read_slices(self, labels: Iterable[str | None], with_file: bool = False) -> DataFrame:
         """The rows of some slices. Other slices' folders are not even listed."""
-        slices = self._existing().slices()
-        return self.read([path for label in labels for path in slices.get(label, ())])
+        return self.read(self._existing().paths_of(labels), with_file)
 
     @contextmanager
     def change(self) -> Iterator[Change]:
@@ -151,7 +163,7 @@ class Table:
     def put_batch(self, df: DataFrame, label: str) -> int:
         """Append a batch of rows, in the place of an earlier try with the same label."""
         with self.change() as change:
-            return change.put_slice(df, label, BATCH)
+            return change.put_slice(df, label, _BATCH)
 
     def tidy(self, keep_versions: int = 1) -> None:
         """Remove the folders that this object wrote and that the newest versions no longer use.
@@ -168,7 +180,10 @@ class Table:
             self._written.pop(path).discard()
 
     def unused_files(self) -> list[str]:
-        """The URIs of data files that the current version does not use."""
+        """The URIs of data files that the current version does not use.
+
+        These include the files of a change in progress, so ask while no job is writing.
+        """
         used = set(self.current().paths)
         files = self.folder.data_files()
         return [(self.folder / f).uri for f in files if not {f, f.rpartition("/")[0]} & used]
@@ -226,14 +241,6 @@ class Change:
         df = df.withColumnRenamed(label, _SLICE) if is_name else df.withColumn(_SLICE, label)
         return self._write(df.hint("rebalance", _SLICE) if regroup else df, self._root)
 
-    def rewrite(self, files: Collection[str], df: DataFrame) -> int:
-        """Replace ``files`` by rows read from them; each stays in its ``_stored_file``'s slice."""
-        self.drop_files(files)
-        if any(slice_of(file) is not None for file in files):
-            folder = F.regexp_extract(STORED_FILE, _SLICE_FOLDER.pattern, 1)
-            df = df.withColumn(_SLICE, percent_decoded(folder))
-        return self._write(df.drop(STORED_FILE), self._root)
-
     def put_slice(self, df: DataFrame, label: str, kind: str = _SLICE) -> int:
         """Make ``df`` the whole content of one slice, stored in the folder ``<kind>=<label>``."""
         self.drop_slices([label])
@@ -258,6 +265,13 @@ class Change:
                 paths.append(path)
         self.paths = [path for path in paths if path not in files]
 
+    def replace_files(self, files: Collection[str], df: DataFrame) -> int:
+        """Put ``df`` in the place of some files, which must not belong to a labelled slice."""
+        if any(slice_of(file) is not None and not is_batch(file) for file in files):
+            raise FerryError(f"{self._root} is stored in slices, which this change would not keep")
+        self.drop_files(files)
+        return self.add(df)
+
     def abandon(self) -> None:
         """Remove what this change wrote."""
         for draft in self._drafts:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 def folder_name(name: str) -> str:
     """A name as one path segment that Spark does not hide; ordinary names stay as they are."""
-    return re.sub(r"[%/:]|^[._]", lambda found: f"%{ord(found[0]):02X}", name)
+    return re.sub(r"[%/:=]|^[._]", lambda found: f"%{ord(found[0]):02X}", name)
 
 
 def name_of_folder(segment: str) -> str:

@@ -8,6 +8,7 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from tableferry.errors import FerryError
 from tableferry.operators import history, incremental, merge
 from tableferry.operators.incremental import Poll
 from tableferry.operators.joins import lookup
@@ -52,6 +53,13 @@ def test_a_merge_rewrites_only_files_in_which_a_row_changes(frame, target):
     assert target.current() == version
 
 
+def test_a_merge_refuses_to_take_rows_out_of_their_slices(frame, target):
+    with target.change() as change:
+        change.add_sliced(frame(VERSION_SCHEMA, [(1, 1, 1, "a", False)]), F.col("v"))
+    with pytest.raises(FerryError, match="stored in slices"):
+        merge.merge_versions(frame(VERSION_SCHEMA, [(1, 2, 2, "a", False)]), target, VERSIONS)
+
+
 def test_refreshing_rewrites_only_touched_slices(frame, target):
     stored = [(1, 5, "a"), (2, 5, "b"), (3, 5, "b"), (4, 5, "c"), (5, 5, None)]
     with target.change() as change:

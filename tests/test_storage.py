@@ -6,12 +6,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from tableferry import TableName
+from tableferry import Stage, Table, TableName
 from tableferry.concurrency import for_each_table, side_by_side
 from tableferry.errors import BadSettings, TableFailed
+from tableferry.operators.loading import load_new_files
+from tableferry.operators.maintenance import expire_runs
 from tableferry.scratch import SCRATCH_SETTING, Passes, Scratch, materialize, shared_folder
 from tableferry.storage import Folder, folder_name, name_of_folder
-from tests.support import values
+from tests.support import session_settings, values
 
 
 @pytest.mark.parametrize("root", ["plain", "a b+c%20", "é[1]{2}*?"])
@@ -27,6 +29,18 @@ def test_files_are_named_relative_to_any_folder(spark, tmp_path, root):
     assert lines.select(folder.relative_file()).first()[0] == "in +%é/x#1.txt"
 
 
+def test_tables_work_on_a_file_system_with_a_scheme_and_host(spark, frame, tmp_path):
+    with session_settings(spark, {"fs.viewfs.mounttable.lake.link./data": tmp_path.as_uri()}):
+        stage, name = Stage(spark, "viewfs://lake/data/stage"), TableName("hr", "people")
+        target = Table(spark, "viewfs://lake/data/people")
+        for run in ("1", "2"):
+            stage.publish(frame("run string", [run]), name, run)
+        load_new_files(stage, name, target)
+        expire_runs(stage, name, target, keep=1)
+        [(run, _, source_file)] = target.read().collect()
+    assert run == "2" and source_file.startswith("db-data/schemas/hr/tables/people/run_2/part-")
+
+
 def test_a_record_is_published_only_once(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     assert folder.publish_record("1.json", {"a": "é"})
