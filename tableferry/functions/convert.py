@@ -34,7 +34,9 @@ _SHAPES = {
 }
 
 _NOT_FINITE = ("NaN", "Infinity", "-Infinity")
-_NESTED = (T.ArrayType, T.MapType, T.StructType)
+
+# The types whose text form is JSON.
+JSON_TYPES = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
 
 # Writer options under which timestamps become text that `parse_text` reads back exactly.
 TIME_FORMATS = {
@@ -57,9 +59,7 @@ def parse_text(text: Column, target: T.DataType) -> Column:
     """Text as a value of ``target``, ignoring outer spaces; null where it is not one."""
     if isinstance(target, T.StringType):
         return text
-    if isinstance(target, T.VariantType):
-        return parse_variant(text)
-    if isinstance(target, _NESTED):
+    if isinstance(target, JSON_TYPES):
         return parse_variant(text).try_cast(target)
     text = F.trim(text)
     if isinstance(target, T.BinaryType):
@@ -78,7 +78,7 @@ def parse_text(text: Column, target: T.DataType) -> Column:
 
 def as_text(value: Column, source: T.DataType) -> Column:
     """Any value as text that loses nothing: JSON if it is nested, hexadecimal if it is binary."""
-    if isinstance(source, (*_NESTED, T.VariantType)):
+    if isinstance(source, JSON_TYPES):
         return F.to_json(value, {**TIME_FORMATS, "ignoreNullFields": "false"})
     if isinstance(source, T.BinaryType):
         return F.hex(value)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.functions.columns import column
-from tableferry.functions.convert import as_text
+from tableferry.functions.convert import JSON_TYPES, as_text
 
 
 def is_comparable(data_type: T.DataType) -> bool:
@@ -32,8 +32,8 @@ def row_hash(fields: Iterable[T.StructField], seed: int = 0) -> Column:
     parts = [F.lit(seed)]
     for field in fields:
         value = column(field.name)
-        is_nested = isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType))
-        parts += [value.isNull(), as_text(value, field.dataType) if is_nested else value]
+        is_flat = not isinstance(field.dataType, JSON_TYPES)
+        parts += [value.isNull(), value if is_flat else as_text(value, field.dataType)]
     return F.xxhash64(*parts)
 
 

@@ -31,7 +31,9 @@ def _enclosed(text: Column) -> Column:
 
 def _sole_value(parsed: Column, is_end_mark: Callable[[Column], Column]) -> Column:
     """The first element of ``parsed`` if the end mark follows it."""
-    return evaluate_once(parsed, lambda items: F.when(is_end_mark(F.get(items, 1)), F.get(items, 0)))
+    return evaluate_once(
+        parsed, lambda items: F.when(is_end_mark(F.get(items, 1)), F.get(items, 0))
+    )
 
 
 def is_json(text: Column) -> Column:

@@ -84,7 +84,7 @@ def conform_types(
 
 
 def enforce_declaration(df: DataFrame, declared: Sequence[ColumnSpec]) -> tuple[DataFrame, Audit]:
-    """``df`` in its declared columns and types, and an audit that refuses it if any row is at fault.
+    """``df`` in its declared columns and types, and an audit that refuses any fault.
 
     Faults are counted while the frame is written, so the source is read only once. Pass the audit
     to the sink, which calls it before publishing.

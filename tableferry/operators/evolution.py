@@ -31,12 +31,11 @@ def evolved_schema(target: T.StructType, source: T.StructType) -> T.StructType:
         if old in _INTEGERS_BY_WIDTH and new in _INTEGERS_BY_WIDTH:
             old = max(old, new, key=_INTEGERS_BY_WIDTH.index)
         elif not same_type(old, new):
-            raise SchemaMismatch(
-                f"column {field.name} cannot change from {old.simpleString()} to {new.simpleString()}"
-            )
+            types = f"from {old.simpleString()} to {new.simpleString()}"
+            raise SchemaMismatch(f"column {field.name} cannot change {types}")
         fields.append(T.StructField(field.name, old, metadata=field.metadata))
     taken = {field.name for field in matched.values()}
-    added = [T.StructField(field.name, field.dataType) for field in source if field.name not in taken]
+    added = [T.StructField(f.name, f.dataType) for f in source if f.name not in taken]
     return T.StructType(fields + added)
 
 
@@ -54,4 +53,5 @@ def append_evolving(df: DataFrame, target: Table) -> int:
     """Append an extract, adding and widening the target's columns as it needs."""
     with target.change() as change:
         evolve_to_fit(change, df)
-        return change.add(*enforce_constraints(align_by_name(df, change.schema, convert_types=True)))
+        rows, audit = enforce_constraints(align_by_name(df, change.schema, convert_types=True))
+        return change.add(rows, audit)

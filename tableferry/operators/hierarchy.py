@@ -34,7 +34,9 @@ def load_waves(df: DataFrame, key: str, parent: str) -> DataFrame:
     )
     open_before = None
     while True:
-        above = chains.select(F.col("node").alias("top"), F.struct("top", "links", "state").alias("up"))
+        above = chains.select(
+            F.col("node").alias("top"), F.struct("top", "links", "state").alias("up")
+        )
         up = F.col("up")
         extended = lookup(chains.where(F.isnull("state")), above, ["top"]).select(
             "node",
@@ -87,7 +89,9 @@ def with_ancestors(df: DataFrame, key: str, parent: str, starts: DataFrame) -> D
         nodes = (
             lookup(nodes, jumps.dropna(), ["above"])
             .join(arrivals, "node", "left")
-            .select("node", F.col("further").alias("above"), F.least("links", "arriving").alias("links"))
+            .select(
+                "node", F.col("further").alias("above"), F.least("links", "arriving").alias("links")
+            )
         )
         reach, reached_before = reach * 2, measures["reached"]
 

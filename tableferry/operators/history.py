@@ -56,7 +56,9 @@ def snapshot_changes(snapshots: DataFrame, keys: Sequence[str], run: str = "run_
     runs = _runs(snapshots, run)
     names = [name for name in snapshots.columns if name != run]
     by_key = Window.partitionBy(*columns(keys)).orderBy("valid_from")
-    differs = {n: ~F.lag(column(n)).over(by_key).eqNullSafe(column(n)) for n in names if n not in keys}
+    differs = {
+        n: ~F.lag(column(n)).over(by_key).eqNullSafe(column(n)) for n in names if n not in keys
+    }
     periods = _periods(snapshots, run, _calendar(snapshots.sparkSession, runs)).withColumns(
         {
             "_was_there": F.lag("valid_to").over(by_key).eqNullSafe(F.col("valid_from")),
@@ -66,9 +68,10 @@ def snapshot_changes(snapshots: DataFrame, keys: Sequence[str], run: str = "run_
     )
     was_there, nothing = F.col("_was_there"), F.array().cast("array<string>")
     is_new = ~was_there & (F.col("valid_from") > literal(min(runs, default=None)))
+    is_changed = was_there & (F.size("_changed") > 0)
     arrival = {
         run: F.col("valid_from"),
-        "change_type": F.when(is_new, "insert").when(was_there & (F.size("_changed") > 0), "update"),
+        "change_type": F.when(is_new, "insert").when(is_changed, "update"),
         "changed_columns": F.when(was_there, F.col("_changed")).otherwise(nothing),
     }
     departure = {
@@ -213,7 +216,7 @@ def as_of_join(
 def audit_runs(
     snapshots: DataFrame, keys: Sequence[str], updated: str, run: str = "run_at"
 ) -> DataFrame:
-    """One row per run: its rows, keys and repeats, its growth and spacing, and its newest update."""
+    """Per run: its rows, keys and repeats, its growth and spacing, and its newest update."""
     per_run = snapshots.groupBy(column(run)).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(*columns(keys)).alias("id_count"),

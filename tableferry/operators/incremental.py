@@ -64,7 +64,7 @@ class _Cursor:
         return as_text(F.greatest(F.max(self._column), self.value), self._type)
 
     def paths_within(self, lookback: timedelta) -> list[str]:
-        """The table's folders, without those known to end more than ``lookback`` before the cursor."""
+        """The table's folders that may hold rows from ``lookback`` before the cursor on."""
         if self.text is None:
             return []
         start = datetime.fromisoformat(self.text) - lookback
@@ -145,7 +145,9 @@ def sync_with_deletes(
         offered = source.select(*columns(keys), is_passed.alias("_passed"))
         stored = change.read(with_file=True).select(*columns(keys), STORED_FILE)
         passed, file = F.max("_passed"), F.max(STORED_FILE)
-        synced_by = F.when(passed, "cursor").when(passed.isNull(), "deleted").when(file.isNull(), "keys")
+        synced_by = (
+            F.when(passed, "cursor").when(passed.isNull(), "deleted").when(file.isNull(), "keys")
+        )
         changed = materialize(
             offered.unionByName(stored, allowMissingColumns=True)
             .groupBy(*columns(keys))
@@ -153,5 +155,6 @@ def sync_with_deletes(
             .where(F.col("synced_by").isNotNull())
         )
         fetched = rows_with_key(source, changed.select(*columns(keys)))
-        swap_rows(change, changed, latest_versions(fetched, Versioning(keys, [cursor_column])), keys)
+        one_per_key = latest_versions(fetched, Versioning(keys, [cursor_column]))
+        swap_rows(change, changed, one_per_key, keys)
     return changed.drop(STORED_FILE)

@@ -25,7 +25,9 @@ def infer_column_types(df: DataFrame, names: Sequence[str], min_percent: int = 9
     """
     cells = spread(df.select(*columns(names))).unpivot([], columns(names), "column_name", "text")
     # One empty cell per column keeps columns without rows in the result.
-    blanks = local_frame(df.sparkSession, [(n, None) for n in names], "column_name string, text string")
+    blanks = local_frame(
+        df.sparkSession, [(n, None) for n in names], "column_name string, text string"
+    )
     values = cells.unionByName(blanks).withColumn("text", F.nullif(F.trim("text"), F.lit("")))
 
     candidates = _candidates(F.col("text"))
@@ -92,9 +94,13 @@ def infer_json_columns(lines: DataFrame, text: str, seen_at: str) -> DataFrame:
             column(seen_at).alias("seen_at"),
         )
         .groupBy("members")
-        .agg(F.count("*").alias("lines"), F.min("seen_at").alias("lo"), F.max("seen_at").alias("hi"))
+        .agg(
+            F.count("*").alias("lines"), F.min("seen_at").alias("lo"), F.max("seen_at").alias("hi")
+        )
+    )
+    members = shapes.select(
+        "lines", "lo", "hi", F.inline(_marked_first(F.col("members"), "finding"))
     )
-    members = shapes.select("lines", "lo", "hi", F.inline(_marked_first(F.col("members"), "finding")))
     return members.groupBy("item.finding.column_name", "item.finding.json_kind").agg(
         F.sum(F.when(F.col("is_first"), F.col("lines"))).alias("line_count"),
         F.array_sort(F.collect_set("item.spelling")).alias("spellings"),

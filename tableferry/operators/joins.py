@@ -54,8 +54,9 @@ def lookup(
 
 
 def rows_with_key(rows: DataFrame, wanted: DataFrame, present: bool = True) -> DataFrame:
-    """The rows whose key is, or is not, among the distinct keys in ``wanted``. Null matches null."""
-    marked = lookup(rows, wanted.withColumn("_wanted", F.lit(True)), wanted.columns, match_nulls=True)
+    """The rows whose key is, or is not, one of the distinct ``wanted``. Null matches null."""
+    marks = wanted.withColumn("_wanted", F.lit(True))
+    marked = lookup(rows, marks, wanted.columns, match_nulls=True)
     return marked.where(F.isnotnull("_wanted") == present).drop("_wanted")
 
 
@@ -68,4 +69,6 @@ def _frequent_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     counts = facts.groupBy(*columns(keys)).agg(F.ceil(F.count("*") / share).alias("_ways"))
     frequent = counts.where(F.col("_ways") > 1)
     found = frequent.toArrow()
-    return F.broadcast(facts.sparkSession.createDataFrame(found, frequent.schema)) if found else None
+    if not found.num_rows:
+        return None
+    return F.broadcast(facts.sparkSession.createDataFrame(found, frequent.schema))

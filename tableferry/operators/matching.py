@@ -87,7 +87,9 @@ def propose_renames(
         return local_frame(spark, [], _PROPOSALS)
     unfilled = [name for lowered, name in targets.items() if lowered not in given]
 
-    offered = learn_profiles(extract.select(*columns(unknown))).toDF("source_column", "cell", "offered")
+    offered = learn_profiles(extract.select(*columns(unknown))).toDF(
+        "source_column", "cell", "offered"
+    )
     wanted = profiles.where(F.col("column_name").isin(unfilled))
     scores = (
         offered.join(wanted, "cell")

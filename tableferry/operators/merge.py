@@ -41,7 +41,9 @@ class Versioning:
         return ~column(self.deleted).eqNullSafe(True)
 
 
-def latest_versions(df: DataFrame, versioning: Versioning, count_as: str | None = None) -> DataFrame:
+def latest_versions(
+    df: DataFrame, versioning: Versioning, count_as: str | None = None
+) -> DataFrame:
     """The winning row of each key, and optionally the key's number of rows.
 
     Each task reduces its own rows first, so a key with very many versions is no bottleneck.

@@ -138,4 +138,6 @@ def _unknown_values(df: DataFrame, rules: DataFrame, rule: Row, batch: str) -> D
         known.select(F.col("value").alias("_known")), F.col("_value") == F.col("_known"), "left"
     )
     unknown = F.when(F.isnotnull("_value") & F.isnull("_known"), F.col("_rows")).otherwise(0)
-    return compared.groupBy(column(batch)).agg(as_rows([_record(rule, F.sum("_rows"), F.sum(unknown))]))
+    return compared.groupBy(column(batch)).agg(
+        as_rows([_record(rule, F.sum("_rows"), F.sum(unknown))])
+    )

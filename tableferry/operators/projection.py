@@ -82,7 +82,9 @@ def align_by_name(df: DataFrame, target: T.StructType, convert_types: bool = Fal
 
 def add_lineage(df: DataFrame, stage: Stage, loaded_at: datetime | None = None) -> DataFrame:
     """Stamp rows scanned from a stage with the load time and their file, relative to the stage."""
-    return df.withColumns({LOADED_AT: load_time(loaded_at), SOURCE_FILE: stage.root.relative_file()})
+    return df.withColumns(
+        {LOADED_AT: load_time(loaded_at), SOURCE_FILE: stage.root.relative_file()}
+    )
 
 
 def union_batches(batches: Sequence[DataFrame]) -> DataFrame:

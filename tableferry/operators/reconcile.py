@@ -62,7 +62,8 @@ def differing_ranges(
     """The ranges of an integer key, at each width, in which two tables differ.
 
     Returns ``range_width``, ``range_no`` and each side's number of keys in the range. Only keys and
-    row hashes are shuffled, once for all widths. Rows that share a key must be copies; they count once.
+    row hashes are shuffled, once for all widths. Rows that share a key must be copies of each
+    other, and count once.
     """
     both = _both_sides(source, replica)
     fields = [both.schema[name] for name in source.columns]
@@ -105,7 +106,8 @@ def repair_ranges(source: DataFrame, replica: Table, key: str, width: int = 4_09
         ranges = scratch.keep(found.select(F.col("range_no").alias("_range")))
 
         def in_ranges(rows: DataFrame, present: bool = True) -> DataFrame:
-            return rows_with_key(rows.withColumn("_range", range_no), ranges, present).drop("_range")
+            numbered = rows.withColumn("_range", range_no)
+            return rows_with_key(numbered, ranges, present).drop("_range")
 
         files = files_of(in_ranges(change.read(with_file=True)))
         kept = in_ranges(change.read(files), present=False)
@@ -170,6 +172,9 @@ def audit_stage_files(lines: DataFrame, notices: DataFrame) -> DataFrame:
     state = F.when(F.isnull("line_count"), "missing").when(F.isnull("notice_count"), "unannounced")
     counts = ["line_count", "repeated_lines", "notice_count"]
     files = present.join(announced, "file_path", "full").select(
-        "file_path", state.otherwise("ok").alias("file_state"), *columns(counts), "first_received_at"
+        "file_path",
+        state.otherwise("ok").alias("file_state"),
+        *columns(counts),
+        "first_received_at",
     )
     return files.fillna(0, counts)

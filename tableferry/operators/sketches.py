@@ -1,4 +1,4 @@
-"""Estimates from sketches: one pass over the table, and only sketches of fixed size are shuffled."""
+"""Estimates from sketches: one pass over the table that shuffles only sketches of fixed size."""
 
 from __future__ import annotations
 
@@ -79,7 +79,8 @@ def estimate_run_overlap(snapshots: DataFrame, run: str = "run_at") -> DataFrame
     before = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     runs = sketches.select("run", F.collect_list("run").over(before).alias("earlier"))
     pairs = (
-        runs.select(F.explode("earlier").alias("earlier_run_at"), F.col("run").alias("later_run_at"))
+        runs.select(F.explode("earlier"), "run")
+        .toDF("earlier_run_at", "later_run_at")
         .repartition("later_run_at")
         .join(sketches.toDF("later_run_at", "later"), "later_run_at")
         .join(sketches.toDF("earlier_run_at", "earlier"), "earlier_run_at")

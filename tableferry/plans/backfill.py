@@ -37,7 +37,9 @@ def backfill_by_month(source: DataFrame, target: Table, time: str) -> list[str]:
         attempt, finished = progress["attempts"] + 1, progress["finished"]
         change.notes[_PROGRESS] = {"attempts": attempt, "finished": finished}
 
-    pending = {month: rows for month, rows in _months(source, time).items() if month not in finished}
+    pending = {
+        month: rows for month, rows in _months(source, time).items() if month not in finished
+    }
     for month, rows in pending.items():
         with target.change() as change:
             change.put_slice(rows, month, kind="month")
@@ -71,11 +73,13 @@ def _months(source: DataFrame, time: str) -> dict[str, DataFrame]:
 
 
 def _lies_in(field: T.StructField, month: str) -> Column:
-    """A plain range on the column itself, which a source can answer without reading other months."""
+    """A plain range on the column itself, which a database can answer from an index."""
     value = column(field.name)
     if month == UNDATED:
         return value.isNull()
     first = F.lit(month).cast("date")
-    start, end = (convert(day, T.DateType(), field.dataType) for day in (first, F.add_months(first, 1)))
+    start, end = (
+        convert(day, T.DateType(), field.dataType) for day in (first, F.add_months(first, 1))
+    )
     is_last_month = date.fromisoformat(month) > date.max - timedelta(days=31)
     return (value >= start) if is_last_month else (value >= start) & (value < end)

@@ -101,8 +101,8 @@ def verify_run(stage: Stage, warehouse: Warehouse, run_id: str, max_parallel: in
     """Check that each table of a run reached its target with no row lost, doubled or altered.
 
     The run's files and the target's rows of that run are compared by fingerprint, on the columns
-    that both have, so no rows are shuffled. Returns ``staged_rows``, ``loaded_rows`` and ``is_whole``
-    for each table.
+    that both have, so no rows are shuffled. Returns ``staged_rows``, ``loaded_rows`` and
+    ``is_whole`` for each table.
     """
 
     def verify(name: TableName) -> tuple[int, int, bool]:

@@ -35,7 +35,7 @@ def copy_subset(
     starts: DataFrame,
     warehouse: Warehouse,
 ) -> DataFrame:
-    """Copy the rows around the keys in ``starts``; return the chosen keys with their ``link_count``.
+    """Copy the rows around the keys in ``starts``; return the chosen keys and ``link_count``.
 
     ``hierarchy`` is the link from the central table to itself. The slice holds the starting rows
     and all their ancestors, the rows of other tables that refer to those, and then whatever these
@@ -53,7 +53,9 @@ def copy_subset(
 
     by_centre = {centre: hierarchy.key, **{name: link.column for name, link in inward.items()}}
     keys = chosen.select(column(hierarchy.key))
-    for_each_table(warehouse.spark, lambda t: copy(t, by_centre[t], keys), by_centre, len(by_centre))
+    for_each_table(
+        warehouse.spark, lambda t: copy(t, by_centre[t], keys), by_centre, len(by_centre)
+    )
 
     referrers = {k.parent: [link for link in outward if link.parent == k.parent] for k in outward}
     order = TopologicalSorter({name: [k.child for k in links] for name, links in referrers.items()})

@@ -1,7 +1,7 @@
 """Ready-to-run jobs over the sample database of employees, trades, accounts and quote feeds.
 
-Each takes ``(spark, data_dir)``, where ``data_dir`` holds one ``<table>.parquet`` per table. It runs
-a part of the library from end to end in a workspace of its own and returns a DataFrame. Where plain
-SQL can state the result, that SQL (in DuckDB's dialect) follows the function, and the tests compare
-the two.
+Each takes ``(spark, data_dir)``, where ``data_dir`` holds one ``<table>.parquet`` per table. It
+runs a part of the library from end to end in a workspace of its own and returns a DataFrame. Where
+plain SQL can state the result, that SQL (in DuckDB's dialect) follows the function, and the tests
+compare the two.
 """

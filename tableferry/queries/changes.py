@@ -34,7 +34,9 @@ def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark)
     updates = read_table(spark, data_dir, "trade_updates")
     for visible in [rows for _, rows in _polls(updates)] or [updates]:
-        incremental.append_after_cursor(visible, space.table("trade"), "updated_at", "cursor_before")
+        incremental.append_after_cursor(
+            visible, space.table("trade"), "updated_at", "cursor_before"
+        )
     return space.table("trade").read()
 
 
@@ -45,7 +47,8 @@ FROM trade_updates GROUP BY batch_no
 """
 
 ROWS_AFTER_CURSOR_SQL = f"""
-SELECT trade_updates.*, cursor_before FROM trade_updates JOIN ({CURSOR_PER_POLL_SQL}) USING (batch_no)
+SELECT trade_updates.*, cursor_before
+FROM trade_updates JOIN ({CURSOR_PER_POLL_SQL}) USING (batch_no)
 WHERE updated_at > coalesce(cursor_before, '-infinity')
 """
 
@@ -83,7 +86,8 @@ WITH seen AS (
                AS is_read
     FROM ({CURSOR_PER_POLL_SQL}) p JOIN trade_updates u ON u.batch_no <= p.batch_no
 ), first_read AS (
-    SELECT *, min(batch_no) FILTER (is_read) OVER (PARTITION BY id, updated_at) AS first_poll FROM seen
+    SELECT *, min(batch_no) FILTER (is_read) OVER (PARTITION BY id, updated_at) AS first_poll
+    FROM seen
 )
 SELECT *, (sum(rows_inserted) OVER (ORDER BY batch_no))::BIGINT AS target_rows
 FROM (SELECT batch_no, cursor_before, count(*) FILTER (is_read) AS rows_read,

@@ -64,7 +64,8 @@ def strict_cast_sql(text: str, shape: str, sql_type: str) -> str:
 
 def project_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instrument dump reduced to its declared columns, in declared order."""
-    return projection.project_declared(read_table(spark, data_dir, "instrument"), INSTRUMENT_COLUMNS)
+    instrument = read_table(spark, data_dir, "instrument")
+    return projection.project_declared(instrument, INSTRUMENT_COLUMNS)
 
 
 DECLARED_INSTRUMENT_COLUMNS_SQL = """
@@ -116,7 +117,8 @@ def conform_fallback_types(spark: SparkSession, data_dir: str) -> DataFrame:
         ColumnSpec("skills", "ARRAY"),
         ColumnSpec("badge", "bytea"),
     ]
-    return conform.conform_types(read_table(spark, data_dir, "employee"), declared).drop("bad_values")
+    employee = read_table(spark, data_dir, "employee")
+    return conform.conform_types(employee, declared).drop("bad_values")
 
 
 EMPLOYEE_VALUES_AS_TEXT_SQL = """

@@ -41,7 +41,7 @@ QUOTE_SCHEMA = T.StructType(
 
 
 def load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load staged account runs, load again with nothing new, then load an old run that came late."""
+    """Load staged account runs, load again with nothing new, then load a run that came late."""
     space = Workspace(spark)
     stage, runs = space.stage(), AccountRuns(spark, data_dir)
     late_run = run_id_at(runs.earliest)
@@ -68,7 +68,7 @@ FROM account_runs
 
 
 def add_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage ``trade`` and read it back stamped with a load time and the folder of each row's file."""
+    """Stage ``trade`` and read it back with a load time and the folder of each row's file."""
     stage, name = Workspace(spark).stage(), TableName("market", "trade")
     trade = read_table(spark, data_dir, name.name)
     stage.publish(trade, name, FIRST_RUN)
@@ -91,7 +91,10 @@ def bootstrap_table(spark: SparkSession, data_dir: str) -> DataFrame:
     stage = space.stage()
     AccountRuns(spark, data_dir).stage(stage)
     predefined = f"id bigint, balance decimal(14,2), region_code string, {SOURCE_FILE} string"
-    targets = {"fresh": space.table("fresh"), "existing": space.table("existing").create(predefined)}
+    targets = {
+        "fresh": space.table("fresh"),
+        "existing": space.table("existing").create(predefined),
+    }
     for target in 2 * list(targets.values()):
         loading.bootstrap_table(stage, ACCOUNT, target)
     described = per_table({name: target.read() for name, target in targets.items()}, column_report)
@@ -129,7 +132,9 @@ def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
-LATEST_ACCOUNTS_SQL = f"SELECT {ACCOUNT_LIST} FROM account_runs QUALIFY run_at = max(run_at) OVER ()"
+LATEST_ACCOUNTS_SQL = (
+    f"SELECT {ACCOUNT_LIST} FROM account_runs QUALIFY run_at = max(run_at) OVER ()"
+)
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +170,7 @@ def load_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
 PARSED_QUOTES_SQL = r"""
 WITH lines AS (
     SELECT DISTINCT file_path, line_no,
-           CASE WHEN json_valid(raw_line) AND ltrim(raw_line) LIKE '{%' THEN raw_line END AS document
+           if(json_valid(raw_line) AND ltrim(raw_line) LIKE '{%', raw_line, NULL) AS document
     FROM quote_lines
 ), members AS (
     SELECT file_path, line_no, lower(key) AS name, value ->> '$' AS text,

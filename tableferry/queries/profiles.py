@@ -57,8 +57,8 @@ WITH fitting AS (
           WHERE table_name = 'instrument' AND column_name <> 'id')
     GROUP BY column_name
 ), chosen AS (
-    SELECT *, if(value_count = 0, 8, list_position([n * 100 >= value_count * 95 FOR n IN fits], true))
-                  AS place
+    SELECT *, if(value_count = 0, 8,
+                 list_position([n * 100 >= value_count * 95 FOR n IN fits], true)) AS place
     FROM fitting
 )
 SELECT column_name,
@@ -133,7 +133,9 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _PROFILED = {
-    "employee": "id birth_date first_name last_name work_mode hire_date manager_id skills badge notes",
+    "employee": (
+        "id birth_date first_name last_name work_mode hire_date manager_id skills badge notes"
+    ),
     "salary": "employee_id amount from_date to_date",
     "trade": " ".join(TRADE_COLUMNS),
 }
@@ -265,7 +267,12 @@ _RULES = [
         )
         for n in ("quantity", "price")
     ),
-    ("side", "known_value", "count(side) > 0", "side NOT IN (FROM trade SELECT side WHERE side NOTNULL)"),
+    (
+        "side",
+        "known_value",
+        "count(side) > 0",
+        "side NOT IN (FROM trade SELECT side WHERE side NOTNULL)",
+    ),
 ]
 
 RULE_VIOLATIONS_SQL = " UNION ALL ".join(

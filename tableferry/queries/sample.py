@@ -47,7 +47,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
     return dict(zip(names, frames, strict=True))
 
 
-def per_table(tables: Mapping[str, DataFrame], report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def per_table(
+    tables: Mapping[str, DataFrame], report: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The same report on several tables, led by ``table_name``."""
     spark = next(iter(tables.values())).sparkSession
     reports = zip(tables, side_by_side(spark, report, tables.values()), strict=True)

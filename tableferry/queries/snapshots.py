@@ -29,7 +29,8 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _CHANGED = ", ".join(
-    f"if(a.account.{name} IS DISTINCT FROM b.account.{name}, '{name}', NULL)" for name in ACCOUNT_COLUMNS
+    f"if(a.account.{name} IS DISTINCT FROM b.account.{name}, '{name}', NULL)"
+    for name in ACCOUNT_COLUMNS
 )
 
 ACCOUNT_CHANGES_SQL = f"""
@@ -87,7 +88,9 @@ def snapshot_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
     state = ["status", "tier", "balance"]
     accounts = runs.select(F.col("id").alias("account_id"), "run_at", *state)
     joined = history.as_of_join(trades, accounts, ["account_id"], "executed_at")
-    return joined.select(*trades.columns, "run_at", F.col("is_found").alias("account_found"), *state)
+    return joined.select(
+        *trades.columns, "run_at", F.col("is_found").alias("account_found"), *state
+    )
 
 
 TRADES_WITH_ACCOUNT_STATE_SQL = f"""
@@ -140,7 +143,8 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 RUN_STATISTICS_SQL = """
 SELECT run_at, row_count, id_count, row_count - id_count AS repeated_rows,
        id_count - lag(id_count) OVER in_order AS id_change,
-       (epoch_us(run_at) - epoch_us(lag(run_at) OVER in_order)) // 1000000 AS seconds_since_previous,
+       (epoch_us(run_at) - epoch_us(lag(run_at) OVER in_order)) // 1000000
+           AS seconds_since_previous,
        newest_update
 FROM (SELECT run_at, count(*) AS row_count, count(DISTINCT id) AS id_count,
              max(updated_at) AS newest_update FROM account_runs GROUP BY run_at)

@@ -100,14 +100,15 @@ def stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark)
     mirror = space.table("trade_mirror")
     _updates(space, data_dir).through(
-        lambda rows, run: changes.mirror_versions(rows.drop("batch_no"), mirror, TRADE_VERSIONS, run)
+        lambda rows, run: changes.mirror_versions(rows, mirror, TRADE_VERSIONS, run)
     )
     return mirror.read().select(*VERSION_COLUMNS, "extract_seq")
 
 
 NEWEST_VERSIONS_SQL = f"""
 SELECT {TRADE_LIST}, is_deleted, extract_seq FROM trade_updates
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, extract_seq DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY updated_at DESC NULLS LAST, extract_seq DESC) = 1
 """
 
 
@@ -170,7 +171,9 @@ def stream_ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts of storage notices and their delays for each feed."""
     space = Workspace(spark)
     metrics = space.table("ingest_metrics")
-    _notices(space, data_dir).through(lambda rows, run: feeds.track_notice_metrics(rows, metrics, run))
+    _notices(space, data_dir).through(
+        lambda rows, run: feeds.track_notice_metrics(rows, metrics, run)
+    )
     return metrics.read()
 
 
@@ -202,7 +205,8 @@ WITH lines AS (
 )
 SELECT feed, min(written_at) AS first_written_at, max(written_at) AS last_written_at,
        count(DISTINCT file_path) AS file_count, count(*) AS line_count
-FROM (SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY feed ORDER BY written_at) AS session
+FROM (SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY feed ORDER BY written_at)
+                    AS session
       FROM lines)
 GROUP BY feed, session
 """

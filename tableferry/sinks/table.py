@@ -4,7 +4,7 @@ Overwriting plain Parquet is not atomic, and a failed job would leave readers wi
 So every change writes new files and then publishes the next record. The record also carries
 notes, such as a cursor, which therefore move together with the rows they describe.
 
-Rows may be stored in labelled slices, such as one per date, that are read and replaced on their own.
+Rows may be stored in labelled slices, such as one per date, to be read and replaced singly.
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ def is_batch(path: str) -> bool:
 
 
 def files_of(rows: DataFrame) -> list[str]:
-    """The distinct ``_stored_file`` of some rows: at most as many names as their table has files."""
+    """The distinct ``_stored_file`` of some rows: no more names than their table has files."""
     return [file for (file,) in rows.select(STORED_FILE).dropna().distinct().collect()]
 
 
@@ -221,7 +221,8 @@ class Change:
 
     def read(self, paths: Iterable[str] | None = None, with_file: bool = False) -> DataFrame:
         """Like :meth:`Table.read`: the rows from before this change, under its schema."""
-        return _scan(self._root, self.schema, self.base.paths if paths is None else paths, with_file)
+        paths = self.base.paths if paths is None else paths
+        return _scan(self._root, self.schema, paths, with_file)
 
     def add(self, df: DataFrame, audit: Audit | None = None) -> int:
         """Write rows as new files, and return their number."""
@@ -297,9 +298,8 @@ class Change:
         if self.schema is None:
             self.schema = schema
         elif not same_type(schema, self.schema):
-            raise SchemaMismatch(
-                f"rows of {schema.simpleString()} do not fit a table of {self.schema.simpleString()}"
-            )
+            given, wanted = schema.simpleString(), self.schema.simpleString()
+            raise SchemaMismatch(f"rows of {given} do not fit a table of {wanted}")
 
 
 def _scan(root: Folder, schema: T.StructType, paths: Iterable[str], with_file: bool) -> DataFrame:

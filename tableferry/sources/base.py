@@ -60,7 +60,8 @@ class Source(ABC):
 def base_tables(tables: DataFrame, selection: Selection) -> list[TableName]:
     """The selected base tables among rows shaped like ``information_schema.tables``."""
     selected = tables.where((F.col("table_type") == "BASE TABLE") & selection.condition())
-    return sorted({TableName(*row) for row in selected.select("table_schema", "table_name").collect()})
+    rows = selected.select("table_schema", "table_name").collect()
+    return sorted({TableName(*row) for row in rows})
 
 
 def select_names(

@@ -44,7 +44,9 @@ class Database:
     def read_parts(self, table: TableName, conditions: list[str], **options: object) -> DataFrame:
         """A scan with one task per SQL condition. Each row must meet exactly one of them."""
         chosen = self._read_options(options)
-        return self.spark.read.jdbc(self.url, qualified(table), predicates=conditions, properties=chosen)
+        return self.spark.read.jdbc(
+            self.url, qualified(table), predicates=conditions, properties=chosen
+        )
 
     def create_schema(self, schema: str) -> None:
         """Create a schema unless it exists."""

@@ -62,7 +62,9 @@ class Dialect:
             return data_type.precision <= self.max_precision
         return type(data_type) in self.column_types
 
-    def create_table(self, table: TableName, schema: T.StructType, key: tuple[str, ...] = ()) -> str:
+    def create_table(
+        self, table: TableName, schema: T.StructType, key: tuple[str, ...] = ()
+    ) -> str:
         """DDL for a frame's columns, with the constraints in their metadata and a primary key."""
         lines = []
         for field in schema:

@@ -63,8 +63,9 @@ class FileFormat(ABC):
         return measures["rows"]
 
     def write_split(self, df: DataFrame, uri: str, by: str, max_rows_per_file: int) -> None:
-        """Write size-capped files, without column ``by``, to one ``<by>=<value>`` folder per value."""
-        self._writer(df, by).option("maxRecordsPerFile", max_rows_per_file).save(uri, partitionBy=by)
+        """Write size-capped files to one folder, ``<by>=<value>``, per value of column ``by``."""
+        writer = self._writer(df, by).option("maxRecordsPerFile", max_rows_per_file)
+        writer.save(uri, partitionBy=by)
 
     def read(self, root: Folder, layout: Layout) -> DataFrame:
         reader = self._reader(root.spark.read).schema(layout.schema)

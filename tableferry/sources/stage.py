@@ -184,5 +184,6 @@ def scan_stage(stage: Stage, table: TableName, run_id: str | None = None) -> Dat
             if not same_type(types.setdefault(field.name.lower(), field.dataType), field.dataType):
                 raise SchemaMismatch(f"{layout.files[0]}: column {field.name} has changed its type")
         source_file = stage.root.relative_file().alias(SOURCE_FILE)
-        frames.append(stage.read(layout).select(*columns(f.name for f in layout.columns), source_file))
+        names = [field.name for field in layout.columns if field.name.lower() != SOURCE_FILE]
+        frames.append(stage.read(layout).select(*columns(names), source_file))
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

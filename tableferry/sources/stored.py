@@ -86,7 +86,9 @@ class ParquetSource(_StoredSource):
         return {table.name: table for table in tables}
 
     def scan_partitioned(self, table: SourceTable) -> DataFrame:
-        return self.spark.read.load(self._locations[table.name], "parquet", self._schemas.get(table.name))
+        return self.spark.read.load(
+            self._locations[table.name], "parquet", self._schemas.get(table.name)
+        )
 
     def _describe(self, name: TableName) -> SourceTable:
         schema = self._schemas[name] = self.spark.read.parquet(self._locations[name]).schema

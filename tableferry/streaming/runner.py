@@ -56,9 +56,9 @@ class StreamRun:
             write(batch, f"{checkpoint.read_record('metadata')['id']}-{number}")
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
+        writer = rows.writeStream.foreachBatch(write_batch).trigger(**trigger)
         with _starting, _applied(spark, self._settings(spark)):
-            return writer.start(checkpointLocation=checkpoint.uri)
+            return writer.start(outputMode=output_mode, checkpointLocation=checkpoint.uri)
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
         """What this stream needs, apart from the choices that the session has already made."""

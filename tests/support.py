@@ -23,7 +23,9 @@ def data_dir(name: str) -> str:
 
 def bag(rows: DataFrame | Iterable) -> Counter:
     """Rows as a multiset, so that order is ignored and repeats are not."""
-    return Counter(_hashable(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows))
+    return Counter(
+        _hashable(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)
+    )
 
 
 def _hashable(value: object) -> object:

@@ -30,11 +30,19 @@ def hour(number: float) -> datetime:
 def test_merging_gives_each_keys_winner_in_any_order(frame, open_table, order):
     rng = random.Random(2)
     rows = [
-        (rng.choice([None, *range(25)]), rng.choice([None, 1, 2, 3]), seq, rng.choice([None, "x"]), seq % 3 == 0)
+        (
+            rng.choice([None, *range(25)]),
+            rng.choice([None, 1, 2, 3]),
+            seq,
+            rng.choice([None, "x"]),
+            seq % 3 == 0,
+        )
         for seq in range(90)
     ]
     for batch in order:
-        merge.merge_versions(frame(VERSION_SCHEMA, 2 * rows[batch * 30 :][:30]), open_table(), VERSIONS)
+        merge.merge_versions(
+            frame(VERSION_SCHEMA, 2 * rows[batch * 30 :][:30]), open_table(), VERSIONS
+        )
     winners = {row[0]: row for row in sorted(rows, key=lambda row: (row[1] or 0, row[2]))}.values()
     assert bag(open_table().read()) == bag(winners)
     assert bag(merge.live_rows(open_table(), VERSIONS)) == bag(row for row in winners if not row[4])
@@ -44,7 +52,9 @@ def test_a_merge_rewrites_only_files_in_which_a_row_changes(frame, target):
     for key in (1, 2, 3):
         target.append(frame("id int, at int, v string", [(key, 5, "old")]))
     files = set(target.read().inputFiles())
-    batch = frame(VERSION_SCHEMA, [(1, 5, 0, "tie", False), (2, 4, 1, "stale", True), (9, 1, 2, "", True)])
+    batch = frame(
+        VERSION_SCHEMA, [(1, 5, 0, "tie", False), (2, 4, 1, "stale", True), (9, 1, 2, "", True)]
+    )
     merge.merge_versions(batch, target, VERSIONS)
     assert len(files & set(target.read().inputFiles())) == 2
     assert values(merge.live_rows(target, VERSIONS), "v") == ["old", "old", "tie"]
@@ -65,7 +75,12 @@ def test_refreshing_rewrites_only_touched_slices(frame, target):
     with target.change() as change:
         change.add_sliced(frame("id int, at int, v string", stored), F.col("v"))
     untouched = target.read_slices(["c"]).inputFiles()
-    updates = [(1, 6, 0, "d", False), (2, 5, 1, "x", True), (4, None, 2, "c", False), (5, 6, 3, "d", False)]
+    updates = [
+        (1, 6, 0, "d", False),
+        (2, 5, 1, "x", True),
+        (4, None, 2, "c", False),
+        (5, 6, 3, "d", False),
+    ]
     report = merge.refresh_slices(frame(VERSION_SCHEMA, updates), target, VERSIONS, F.col("v"))
     assert bag(report) == bag([("a", 1, 0), ("b", 1, 0), ("d", 0, 2), (None, 1, 0)])
     assert bag(target.read()) == bag([(1, 6, "d"), (3, 5, "b"), (4, 5, "c"), (5, 6, "d")])
@@ -91,13 +106,17 @@ def test_the_cursor_moves_only_with_a_finished_append(frame, open_table):
 def test_the_cursor_follows_rows_that_other_jobs_wrote(frame, target):
     incremental.append_after_cursor(frame("n bigint", [1]), target, "n")
     target.append(frame("n bigint", [5]))
-    assert incremental.append_after_cursor(frame("n bigint", [4, 6]), target, "n") == Poll("5", 1, 1)
+    assert (
+        incremental.append_after_cursor(frame("n bigint", [4, 6]), target, "n") == Poll("5", 1, 1)
+    )
 
 
 def test_a_lookback_catches_late_commits_once(frame, open_table):
     def poll(rows):
         source = frame("id int, at timestamp_ntz, seq int", rows)
-        return incremental.insert_with_lookback(source, open_table(), ["id"], "at", "seq", timedelta(hours=24))
+        return incremental.insert_with_lookback(
+            source, open_table(), ["id"], "at", "seq", timedelta(hours=24)
+        )
 
     first = [(1, hour(30), 1), (1, hour(30), 2), (2, None, 3)]
     second = [*first, (1, hour(30), 4), (3, hour(6), 5), (4, hour(5.99), 6)]
@@ -112,10 +131,14 @@ def test_a_lookback_catches_late_commits_once(frame, open_table):
 def test_a_sync_finds_deletes_and_backdated_inserts(frame, target):
     schema = "id int, at int, v string"
     target.replace(frame(schema, [(1, 5, "old"), (2, 1, "old"), (3, 1, "old")]))
-    source = frame(schema, 2 * [(1, 5, "unnoticed"), (2, 6, "new"), (4, None, "new"), (5, 9, "new")])
+    source = frame(
+        schema, 2 * [(1, 5, "unnoticed"), (2, 6, "new"), (4, None, "new"), (5, 9, "new")]
+    )
     changed = incremental.sync_with_deletes(source, target, ["id"], "at")
     assert bag(changed) == bag([(2, "cursor"), (3, "deleted"), (4, "keys"), (5, "cursor")])
-    assert bag(target.read()) == bag([(1, 5, "old"), (2, 6, "new"), (4, None, "new"), (5, 9, "new")])
+    assert bag(target.read()) == bag(
+        [(1, 5, "old"), (2, 6, "new"), (4, None, "new"), (5, 9, "new")]
+    )
     assert target.current().number == 2
 
 
@@ -155,30 +178,46 @@ def test_the_current_state_marks_keys_that_the_last_run_lacks(states, runs):
     for key in {key for state in states.values() for key in state}:
         held = [run for run in RUNS if key in states[run]]
         gone = following[held[-1]]
-        expected.append((key, *states[held[-1]][key], held[0], held[-1], len(held), bool(gone), gone))
+        expected.append(
+            (key, *states[held[-1]][key], held[0], held[-1], len(held), bool(gone), gone)
+        )
     assert bag(history.current_state(runs, ["id"])) == bag(expected)
 
 
 @pytest.mark.parametrize(
-    "arrivals", [["012345"], ["0", "12", "3", "3", "45"], ["15", "3", "0", "024"], ["0134", "5", "2"]]
+    "arrivals",
+    [["012345"], ["0", "12", "3", "3", "45"], ["15", "3", "0", "024"], ["0134", "5", "2"]],
 )
 def test_history_is_the_same_however_runs_arrive(states, runs, open_table, arrivals):
     for arrival in arrivals:
         arrived = [str(RUNS[int(number)]) for number in arrival]
-        history.merge_history(runs.where(F.col("run_at").cast("string").isin(arrived)), open_table(), ["id"])
+        history.merge_history(
+            runs.where(F.col("run_at").cast("string").isin(arrived)), open_table(), ["id"]
+        )
 
     versions = defaultdict(list)
     for key in range(40):
-        for row, stretch in groupby(pairwise([*RUNS, None]), lambda period: states[period[0]].get(key)):
+        for row, stretch in groupby(
+            pairwise([*RUNS, None]), lambda period: states[period[0]].get(key)
+        ):
             periods = list(stretch)
             if row:
-                versions[key].append((key, *row, len(versions[key]) + 1, periods[0][0], periods[-1][1]))
+                versions[key].append(
+                    (key, *row, len(versions[key]) + 1, periods[0][0], periods[-1][1])
+                )
     assert bag(open_table().read()) == bag(row for rows in versions.values() for row in rows)
 
 
 @pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcast", "salted"])
 def test_facts_get_the_state_of_their_time(spark, frame, states, runs, settings):
-    times = [None, hour(-1), *RUNS, *(run - datetime.resolution for run in RUNS), hour(99), datetime.max]
+    times = [
+        None,
+        hour(-1),
+        *RUNS,
+        *(run - datetime.resolution for run in RUNS),
+        hour(99),
+        datetime.max,
+    ]
     facts = [(key, time) for key in (None, 0, 0, 1, 2, 3, 77) for time in times]
     expected = []
     for key, time in facts:
@@ -193,14 +232,23 @@ def test_facts_get_the_state_of_their_time(spark, frame, states, runs, settings)
 def test_a_table_without_runs_has_no_history(frame, target):
     nothing = frame(RUN_SCHEMA)
     assert history.merge_history(nothing, target, ["id"]) == []
-    for rows in (history.snapshot_changes(nothing, ["id"]), history.current_state(nothing, ["id"]), target.read()):
+    for rows in (
+        history.snapshot_changes(nothing, ["id"]),
+        history.current_state(nothing, ["id"]),
+        target.read(),
+    ):
         assert rows.count() == 0
     joined = history.as_of_join(frame("id int, t date", [(1, date.max)]), nothing, ["id"], "t")
     assert bag(joined.select("run_at", "is_found")) == bag([(None, False)])
 
 
 def test_the_audit_compares_each_run_with_the_one_before(frame):
-    rows = [(1, "", None, hour(27) + timedelta(seconds=0.9)), (1, "", 3, hour(25)), (1, "", 3, hour(25)), (2, "", 4, hour(25))]
+    rows = [
+        (1, "", None, hour(27) + timedelta(seconds=0.9)),
+        (1, "", 3, hour(25)),
+        (1, "", 3, hour(25)),
+        (2, "", 4, hour(25)),
+    ]
     assert bag(history.audit_runs(frame(RUN_SCHEMA, rows), ["id"], "b")) == bag(
         [(hour(25), 3, 2, 1, None, None, 4), (rows[0][3], 1, 1, 0, -1, 7_200, None)]
     )

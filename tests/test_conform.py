@@ -37,7 +37,11 @@ CONVERSIONS = {
     ColumnSpec("v", "boolean"): {"T": True, " false ": False, "yes": BAD, "1": BAD},
     ColumnSpec("v", "date"): {
         "2024-02-29": date(2024, 2, 29), "9999-01-01": date(9999, 1, 1), "2025-02-29": BAD,
-        "2024": BAD, "2024-1-5": BAD, "0000-01-01": BAD, "2024-01-05 00:00:00": BAD, "infinity": BAD,
+        "2024": BAD,
+        "2024-1-5": BAD,
+        "0000-01-01": BAD,
+        "2024-01-05 00:00:00": BAD,
+        "infinity": BAD,
     },
     ColumnSpec("v", "timestamp without time zone"): {
         "2025-03-09 02:30:00.5": datetime(2025, 3, 9, 2, 30, 0, 500_000),
@@ -104,11 +108,18 @@ def test_typed_numbers_must_keep_their_value_to_become_integers(frame):
 
 
 def test_wall_times_and_instants_convert_in_utc(frame):
-    times = [datetime(2025, 3, 9, 2, 30, 0, 1), datetime(2024, 11, 3, 6, 30), datetime.max, datetime.min]
+    times = [
+        datetime(2025, 3, 9, 2, 30, 0, 1),
+        datetime(2024, 11, 3, 6, 30),
+        datetime.max,
+        datetime.min,
+    ]
     wall, instant = T.TimestampNTZType(), T.TimestampType()
     as_instant = convert(F.col("t"), wall, instant)
     rows = frame("t timestamp_ntz", times).select(
-        F.unix_micros(as_instant), convert(as_instant, instant, wall), wall_time_at(wall_micros(F.col("t")))
+        F.unix_micros(as_instant),
+        convert(as_instant, instant, wall),
+        wall_time_at(wall_micros(F.col("t"))),
     )
     micros = [(t - datetime(1970, 1, 1)) // datetime.resolution for t in times]
     assert bag(rows) == bag(zip(micros, times, times))
@@ -123,7 +134,9 @@ DUMP = [(1, "🙂🙂", "10"), (2, "ab ", " 7"), (3, None, "x"), (4, "", None),
 
 
 def test_constraints_count_nulls_and_code_points(frame):
-    report = conform.check_constraints(frame("id bigint, code string, size string", DUMP), DECLARED[:2])
+    report = conform.check_constraints(
+        frame("id bigint, code string, size string", DUMP), DECLARED[:2]
+    )
     assert bag(report) == bag([("id", True, 0, 0, 5, False), ("code", True, 1, 2, 5, False)])
     empty = conform.check_constraints(frame("size int"), DECLARED)
     assert bag(empty) == bag([("size", False, 0, 0, 0, True)])
@@ -132,7 +145,9 @@ def test_constraints_count_nulls_and_code_points(frame):
 
 def test_a_refusal_names_every_fault_and_creates_nothing(frame, target):
     declared = [*DECLARED, ColumnSpec("absent", "date", required=True)]
-    rows, audit = conform.enforce_declaration(frame("id bigint, code string, size string", DUMP), declared)
+    rows, audit = conform.enforce_declaration(
+        frame("id bigint, code string, size string", DUMP), declared
+    )
     with pytest.raises(RowsRefused) as refusal:
         target.replace(rows, audit)
     faults = {"code:missing": 1, "code:too_long": 2, "size:bad_value": 2, "absent:missing": 5}

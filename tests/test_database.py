@@ -39,7 +39,9 @@ def source(database):
     ],
 )
 def test_the_split_key_prefers_identifiers(declared, key):
-    assert SourceTable(PEOPLE, tuple(ColumnSpec(*item) for item in declared.items())).split_key == key
+    assert (
+        SourceTable(PEOPLE, tuple(ColumnSpec(*item) for item in declared.items())).split_key == key
+    )
 
 
 def test_batches_are_bounded_by_rows_and_by_values():
@@ -102,7 +104,9 @@ def test_given_cuts_isolate_a_frequent_key(frame, people, source):
     keys = [None, 1, 2, 5, 5, 5, 5, 6, 2**40]
     people.replace(frame("id bigint", keys))
     scan = source.scan_ranges(PEOPLE, "id", [1, 5, 5, 6])
-    assert bag(scan.select(F.spark_partition_id(), "id")) == bag(zip([0, 1, 2, 3, 3, 3, 3, 4, 5], keys))
+    assert bag(scan.select(F.spark_partition_id(), "id")) == bag(
+        zip([0, 1, 2, 3, 3, 3, 3, 4, 5], keys)
+    )
 
 
 @pytest.mark.parametrize("may_copy", [False, True])
@@ -117,7 +121,9 @@ def test_a_snapshot_ignores_later_writes(frame, database, people, may_copy):
 def test_tables_are_read_as_of_one_moment_while_money_moves(frame, database, source):
     names = [TableName("bank", "left"), TableName("bank", "right")]
     for name in names:
-        DatabaseTable(database, name).replace(frame("id int, cash int", [(n, 0) for n in range(200)]))
+        DatabaseTable(database, name).replace(
+            frame("id int, cash int", [(n, 0) for n in range(200)])
+        )
     tables, done, transfers = list(source.discover().values()), threading.Event(), []
 
     def move_money():
@@ -161,16 +167,15 @@ def test_postgres_tables_are_defined_with_their_constraints(frame):
     declared = [ColumnSpec("id", "bigint"), ColumnSpec("code", "char", 3, True), ColumnSpec("note")]
     dialect = dialect_for("jdbc:postgresql://host/db")
     assert isinstance(dialect, Postgres)
-    assert dialect.create_table(PEOPLE, SourceTable(PEOPLE, declared).warehouse_schema, ("id",)) == (
+    schema = SourceTable(PEOPLE, declared).warehouse_schema
+    assert dialect.create_table(PEOPLE, schema, ("id",)) == (
         'CREATE TABLE "hr"."odd ""people""" ("id" BIGINT NOT NULL, "code" VARCHAR(3) NOT NULL,'
         ' "note" TEXT, PRIMARY KEY ("id"))'
     )
 
 
 def test_values_survive_a_round_trip(frame, people):
-    schema = (
-        "s smallint, d decimal(12,4), f double, b boolean, day date, wall timestamp_ntz, text string"
-    )
+    schema = "s smallint, d decimal(12,4), f double, b boolean, day date, w timestamp_ntz, t string"
     row = (-5, Decimal("1.2500"), 0.1, True, date(9999, 1, 1), datetime(2025, 3, 9, 2, 30, 0, 1))
     rows = frame(schema, [(*row, "é🙂'" * 20_000), (*row, ""), (*row, ""), (None,) * 7])
     assert people.replace(rows) == 4

@@ -29,7 +29,13 @@ def chain(parents, start):
 
 @pytest.mark.parametrize(
     ("parents", "broadcast_limit"),
-    [(tangled(0), "10m"), (tangled(1), -1), ({}, "10m"), ({1: 2, 2: 1}, "10m"), ({1: 2, 2: 3, 3: 4}, "10m")],
+    [
+        (tangled(0), "10m"),
+        (tangled(1), -1),
+        ({}, "10m"),
+        ({1: 2, 2: 1}, "10m"),
+        ({1: 2, 2: 3, 3: 4}, "10m"),
+    ],
 )
 def test_waves_follow_every_chain_to_its_end(spark, frame, parents, broadcast_limit):
     expected = []
@@ -40,7 +46,9 @@ def test_waves_follow_every_chain_to_its_end(spark, frame, parents, broadcast_li
         else:
             expected.append((row, "cycle" if end in parents else "missing_parent", None, None))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        assert bag(load_waves(frame("id int, up int", parents.items()), "id", "up")) == bag(expected)
+        assert (
+            bag(load_waves(frame("id int, up int", parents.items()), "id", "up")) == bag(expected)
+        )
 
 
 @pytest.mark.parametrize("starts", [[69, 30, 30, 139, 99, 250, 251, -1, None], [0], []])
@@ -49,15 +57,21 @@ def test_ancestors_get_their_shortest_distance(frame, starts):
     for start in starts:
         for links, row in enumerate(chain(parents, start)[0]):
             nearest[row] = min(links, nearest.get(row, links))
-    found = with_ancestors(frame("id int, up int", parents.items()), "id", "up", frame("id int", starts))
+    found = with_ancestors(
+        frame("id int, up int", parents.items()), "id", "up", frame("id int", starts)
+    )
     assert bag(found) == bag(nearest.items())
 
 
 def test_a_subset_holds_every_row_that_its_rows_refer_to(frame, warehouse):
-    person, member, team, site = (TableName("hr", name) for name in ("person", "member", "team", "site"))
+    person, member, team, site = (
+        TableName("hr", name) for name in ("person", "member", "team", "site")
+    )
     tables = {
         person: frame("id int, boss int, site int", [(1, 2, 7), (2, None, None), (3, 2, 9)]),
-        member: frame("person int, team string", [(1, "a"), (2, "b"), (2, "b"), (2, "?"), (3, "c")]),
+        member: frame(
+            "person int, team string", [(1, "a"), (2, "b"), (2, "b"), (2, "?"), (3, "c")]
+        ),
         team: frame("id string, site int", [("a", None), ("b", 8), ("c", 9)]),
         site: frame("id int", [7, 8, 9]),
     }
@@ -67,7 +81,9 @@ def test_a_subset_holds_every_row_that_its_rows_refer_to(frame, warehouse):
         ForeignKey(member, "team", team, "id"),
         ForeignKey(member, "person", person, "id"),
     ]
-    copy_subset(tables, ForeignKey(person, "boss", person, "id"), links, frame("id int", [1]), warehouse)
+    copy_subset(
+        tables, ForeignKey(person, "boss", person, "id"), links, frame("id int", [1]), warehouse
+    )
     assert values(warehouse.table(person).read(), "id") == [1, 2]
     assert values(warehouse.table(member).read(), "team") == ["?", "a", "b", "b"]
     assert values(warehouse.table(team).read(), "id") == ["a", "b"]

@@ -48,7 +48,10 @@ def dump(spark, tmp_path_factory):
                 (*SALES_A, "id", 1, None, "YES", None, None, None),
             ],
         ),
-        "a": ("id bigint, extra int, doc string", [(2, 0, "[1]"), (1, None, None), (1, None, None)]),
+        "a": (
+            "id bigint, extra int, doc string",
+            [(2, 0, "[1]"), (1, None, None), (1, None, None)],
+        ),
         "b": ("code string", [("abc",), (None,)]),
     }
     for name, (schema, rows) in tables.items():
@@ -107,7 +110,12 @@ def test_verification_finds_missing_and_altered_rows(source, stage, warehouse):
     altered = warehouse.table(HR_B)
     altered.replace(altered.read().fillna("", ["code"]))
     assert bag(staged.verify_run(stage, warehouse, "1")) == bag(
-        [(*HR_A, 3, 3, True), (*HR_B, 2, 2, False), (*HR_EMPTY, 0, 0, True), (*SALES_A, 3, 0, False)]
+        [
+            (*HR_A, 3, 3, True),
+            (*HR_B, 2, 2, False),
+            (*HR_EMPTY, 0, 0, True),
+            (*SALES_A, 3, 0, False),
+        ]
     )
 
 
@@ -129,7 +137,9 @@ def test_two_tables_are_never_written_to_one_target(source, warehouse):
     assert warehouse.names() == []
 
 
-def test_rows_travel_through_a_live_database_and_on_by_both_routes(source, database, stage, warehouse):
+def test_rows_travel_through_a_live_database_and_on_by_both_routes(
+    source, database, stage, warehouse
+):
     for _ in range(2):
         direct.replicate_rows(source, DatabaseTarget(database), Selection(["hr"]))
     live = JdbcSource(database)
@@ -144,25 +154,48 @@ def test_rows_travel_through_a_live_database_and_on_by_both_routes(source, datab
 
 @pytest.mark.parametrize("zone", [None, UTC])
 def test_a_backfill_resumes_after_its_finished_months(frame, open_table, zone):
-    times = [datetime(2024, 12, 31, 23, 59, 59, 999_999), datetime(2025, 1, 1), datetime(2025, 3, 9, 2, 30)]
-    times = [time.replace(tzinfo=zone) for time in [*times, datetime(2025, 3, 31), datetime(9999, 12, 30)]]
-    rows = frame(f"id int, at {'timestamp' if zone else 'timestamp_ntz'}", enumerate([*times, None]))
-    breaks_in_march = materialize(rows).selectExpr("if(id = 3, raise_error('gone'), id) AS id", "at")
+    times = [
+        datetime(2024, 12, 31, 23, 59, 59, 999_999),
+        datetime(2025, 1, 1),
+        datetime(2025, 3, 9, 2, 30),
+    ]
+    times = [
+        time.replace(tzinfo=zone)
+        for time in [*times, datetime(2025, 3, 31), datetime(9999, 12, 30)]
+    ]
+    rows = frame(
+        f"id int, at {'timestamp' if zone else 'timestamp_ntz'}", enumerate([*times, None])
+    )
+    breaks_in_march = materialize(rows).selectExpr(
+        "if(id = 3, raise_error('gone'), id) AS id", "at"
+    )
     with pytest.raises(Exception, match="gone"):
         backfill.backfill_by_month(breaks_in_march, open_table(), "at")
     assert values(open_table().read(), "id") == [0, 1]
     finished = set(open_table().read().inputFiles())
 
-    assert backfill.backfill_by_month(rows, open_table(), "at") == ["2025-03-01", "9999-12-01", "undated"]
-    assert bag(open_table().read()) == bag(rows) and finished < set(open_table().read().inputFiles())
+    assert backfill.backfill_by_month(rows, open_table(), "at") == [
+        "2025-03-01",
+        "9999-12-01",
+        "undated",
+    ]
+    assert bag(open_table().read()) == bag(rows) and finished < set(
+        open_table().read().inputFiles()
+    )
     assert dict(backfill.backfill_progress(open_table()).collect()) == {
-        date(2024, 12, 1): 1, date(2025, 1, 1): 1, date(2025, 3, 1): 2, date(9999, 12, 1): 2, None: 2,
+        date(2024, 12, 1): 1,
+        date(2025, 1, 1): 1,
+        date(2025, 3, 1): 2,
+        date(9999, 12, 1): 2,
+        None: 2,
     }
 
 
 def test_arguments_beat_the_environment_which_beats_defaults():
     environ = {"TABLEFERRY_MODE": "append", "TABLEFERRY_INCLUDE": " a,,b", "TABLEFERRY_RANGES": "8"}
-    settings = cli.Settings.resolve({"ranges": 4, "mode": "", "exclude": ["c,d"], "other": 1}, environ)
+    settings = cli.Settings.resolve(
+        {"ranges": 4, "mode": "", "exclude": ["c,d"], "other": 1}, environ
+    )
     assert (settings.ranges, settings.mode, settings.fetch_size) == (4, "append", 10_000)
     assert (settings.include, settings.exclude) == ((" a", "b"), ("c", "d"))
     assert cli.Settings.resolve({}, {}).ranges == 64
@@ -183,29 +216,47 @@ def test_settings_do_not_show_passwords():
         (["direct", "--source", "/no/such/folder"], "no Parquet tables"),
     ],
 )
-def test_bad_settings_exit_with_status_two_before_any_write(spark, tmp_path, capsys, arguments, named):
+def test_bad_settings_exit_with_status_two_before_any_write(
+    spark, tmp_path, capsys, arguments, named
+):
     assert cli.main([*arguments, "--target", str(tmp_path)], {}, spark) == 2
     assert named in capsys.readouterr().err and not list(tmp_path.iterdir())
 
 
 def test_the_command_line_copies_and_reports(spark, dump, tmp_path, capsys):
-    environ = {"TABLEFERRY_SOURCE": dump, "TABLEFERRY_TARGET": str(tmp_path), "TABLEFERRY_SCHEMA": "hr"}
+    environ = {
+        "TABLEFERRY_SOURCE": dump,
+        "TABLEFERRY_TARGET": str(tmp_path),
+        "TABLEFERRY_SCHEMA": "hr",
+    }
     for mode, rows in (("overwrite", 3), ("append", 6), ("truncate", 3)):
-        assert cli.main(["direct", "--exclude", "b", "--mode", mode, "--unknown", "1"], environ, spark) == 0
+        assert (
+            cli.main(["direct", "--exclude", "b", "--mode", mode, "--unknown", "1"], environ, spark)
+            == 0
+        )
         assert capsys.readouterr().out == "hr.a\t3\nhr.empty\t0\n"
         assert Warehouse(spark, str(tmp_path)).table(HR_A).read().count() == rows
     assert cli.main(["direct"], environ, spark) == 1
 
 
 def test_a_scheduler_can_run_every_job(spark, dump, tmp_path, database):
-    params = {"source": dump, "stage": f"{tmp_path}/stage", "target": f"{tmp_path}/dw", "schema": "sales"}
+    params = {
+        "source": dump,
+        "stage": f"{tmp_path}/stage",
+        "target": f"{tmp_path}/dw",
+        "schema": "sales",
+    }
 
     def rows_moved(job, **more):
         return values(cli.run_job(job, params | more, {}, spark), "row_count")
 
     assert rows_moved("export", run_id="1") == rows_moved("load") == rows_moved("staged") == [3]
     assert rows_moved("load") == [0]
-    assert rows_moved("row-copy", target=database.url) == rows_moved("direct", source=database.url) == [3]
+    assert (
+        rows_moved("row-copy", target=database.url)
+        == rows_moved("direct", source=database.url)
+        == [3]
+    )
     assert rows_moved("direct", target=database.url, mode="append") == [3]
     assert rows_moved("daily", stage=f"{tmp_path}/daily", ds="2025-07-01") == [3]
     assert DailySnapshots(spark, f"{tmp_path}/daily", SALES_A).dates() == [date(2025, 7, 1)]

@@ -141,7 +141,9 @@ def test_discovered_keys_are_those_of_an_exhaustive_search(spark, sample):
 
 
 def test_distinct_estimates_are_close_for_every_column(spark, sample):
-    estimates = {row[:2]: row[2:] for row in profiles.estimate_distinct_counts(spark, sample).collect()}
+    estimates = {
+        row[:2]: row[2:] for row in profiles.estimate_distinct_counts(spark, sample).collect()
+    }
     for table in ("trade", "account_runs", "instrument"):
         for name, values in run_sql(f"FROM {table}", sample).to_pydict().items():
             count, estimate = estimates.pop((table, name))

@@ -30,7 +30,9 @@ def test_run_ids_are_utc_and_sort_in_time_order():
 
 @pytest.mark.parametrize("rows", [0, 10, 11, 25])
 def test_no_file_or_row_group_exceeds_the_cap(spark, tmp_path, rows):
-    assert snapshots.write_capped_parquet(spark.range(0, rows, 1, 1), str(tmp_path / "t"), 10) == rows
+    assert (
+        snapshots.write_capped_parquet(spark.range(0, rows, 1, 1), str(tmp_path / "t"), 10) == rows
+    )
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("t/*.parquet")]
     assert sum(sizes) == rows and max(sizes) <= 10
 
@@ -52,7 +54,9 @@ def test_a_run_is_stored_in_total_order_with_nulls_last(spark, frame, tmp_path):
 
 
 def test_copies_of_one_row_are_sorted_by_many_tasks(spark):
-    rows = spark.range(0, 32_000, 1, 32).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("k"))
+    rows = spark.range(0, 32_000, 1, 32).select(
+        F.when(F.col("id") % 2 == 0, F.col("id")).alias("k")
+    )
     with session_settings(spark, MANY_TASKS):
         tasks = sort_by_first_column(rows).select(F.spark_partition_id()).collect()
     assert max(bag(tasks).values()) < 32_000 / 4
@@ -93,7 +97,9 @@ def test_many_runs_are_staged_in_one_pass_and_keep_their_times(frame, stage):
     times = [datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2, 30, 1)]
     rows = frame("at timestamp_ntz, run string", 2 * [(at, run_id_at(at)) for at in times])
     assert stage.publish_runs(rows, PEOPLE, "run") == stage.runs(PEOPLE) == [*map(run_id_at, times)]
-    assert bag(scan_stage(stage, PEOPLE).select("at", run_started_at())) == {(at, at): 2 for at in times}
+    assert bag(scan_stage(stage, PEOPLE).select("at", run_started_at())) == {
+        (at, at): 2 for at in times
+    }
     with pytest.raises(ConcurrentChange):
         stage.publish_runs(rows, PEOPLE, "run")
 
@@ -110,7 +116,9 @@ def test_a_scan_has_the_columns_of_all_runs(frame, stage):
     stage.publish(frame("id int, name string", [(1, "a")]), PEOPLE, "1")
     stage.publish(frame("extra date, id int", [(date.max, 3)]), PEOPLE, "3")
     rows = scan_stage(stage, PEOPLE).select("id", "name", "extra", run_folder())
-    assert bag(rows) == bag([(1, "a", None, "run_1"), (2, "b", None, "run_2"), (3, None, date.max, "run_3")])
+    assert bag(rows) == bag(
+        [(1, "a", None, "run_1"), (2, "b", None, "run_2"), (3, None, date.max, "run_3")]
+    )
 
 
 def test_only_changed_content_is_exported(spark, frame, tmp_path):

@@ -114,7 +114,9 @@ def test_work_in_progress_is_bounded_and_results_keep_their_order(spark):
 def test_workers_inherit_the_callers_job_properties(spark):
     spark.sparkContext.setLocalProperty("team", "data")
     try:
-        assert side_by_side(spark, spark.sparkContext.getLocalProperty, ["team"] * 2) == ["data"] * 2
+        assert (
+            side_by_side(spark, spark.sparkContext.getLocalProperty, ["team"] * 2) == ["data"] * 2
+        )
     finally:
         spark.sparkContext.setLocalProperty("team", None)
 

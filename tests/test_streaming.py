@@ -34,7 +34,9 @@ def deliver(spark, frame, tmp_path):
         frame(schema, rows).coalesce(1).write.parquet(str(tmp_path / "inbox"), mode="append")
         for attempt in range(2):
             if attempt:
-                last = max(int(commit.name) for commit in tmp_path.glob(f"{checkpoint}/commits/[0-9]*"))
+                last = max(
+                    int(commit.name) for commit in tmp_path.glob(f"{checkpoint}/commits/[0-9]*")
+                )
                 for name in (f"{last}", f".{last}.crc"):
                     (tmp_path / checkpoint / "commits" / name).unlink()
             stream = spark.readStream.schema(schema).parquet(str(tmp_path / "inbox"))
@@ -53,7 +55,9 @@ def test_each_line_is_loaded_or_quarantined_once(deliver, open_table):
     first = [("a", 1, '{"id":1}'), ("a", 2, '{"id"')]
     for rows in (first * 2, [*first, ("b", 1, '{"ID":1}')], first):
         deliver(start, "file_path string, line_no int, raw_line string", rows)
-    assert bag(open_table().read().dropna().select("id", "_etl_source_file")) == bag([(1, "a"), (1, "b")])
+    assert bag(open_table().read().dropna().select("id", "_etl_source_file")) == bag(
+        [(1, "a"), (1, "b")]
+    )
     assert values(open_table("bad").read(), "reason") == ["malformed"]
 
 
@@ -71,7 +75,9 @@ def test_a_file_is_loaded_on_its_first_notice_only(deliver, frame, open_table):
     assert notify(("b", "removed"), (None, "created"), ("empty", "created")) == []
     assert notify(("a", "created"), ("a", "created")) == ["a", "a"]
     staged.append(("c", 1))
-    assert notify(("a", "created"), ("a", "removed"), ("b", "created"), ("c", "created")) == list("aabc")
+    assert notify(
+        ("a", "created"), ("a", "removed"), ("b", "created"), ("c", "created")
+    ) == list("aabc")
 
 
 def test_notices_load_only_files_inside_the_stage_folder(spark, deliver, tmp_path, open_table):
@@ -121,7 +127,11 @@ def test_a_new_checkpoint_does_not_overwrite_earlier_batches(deliver, open_table
 def test_replays_do_not_double_database_rows(deliver, database):
     target = DatabaseTable(database, TableName("market", "delivery"))
     for rows in ([(1, "a"), (1, "a"), (9, None)], [(5, "late"), (9, None)]):
-        deliver(lambda s, run: changes.deliver_to_database(s, target, "seq", run), "seq bigint, v string", rows)
+        deliver(
+            lambda s, run: changes.deliver_to_database(s, target, "seq", run),
+            "seq bigint, v string",
+            rows,
+        )
     assert bag(target.read()) == bag([(1, "a"), (5, "late"), (9, None)])
 
 
@@ -130,7 +140,9 @@ def test_rows_beyond_the_delay_are_set_aside_and_can_be_repaired(deliver, open_t
 
     def start(rows, run):
         delay = timedelta(hours=2)
-        return changes.append_within_delay(rows, identity, "at", delay, open_table(), open_table("late"), run)
+        return changes.append_within_delay(
+            rows, identity, "at", delay, open_table(), open_table("late"), run
+        )
 
     first = [(1, hour(0)), (2, hour(25)), (2, hour(25)), (3, None), (4, datetime.max)]
     second = [(1, hour(0)), (2, hour(25)), (5, hour(23)), (6, hour(22.99))]
@@ -149,8 +161,22 @@ def test_metrics_count_late_and_repeated_notices_in_their_own_hour(deliver, open
         return feeds.track_notice_metrics(notices, open_table(), run)
 
     deliver(start, NOTICES, 2 * [(1, "f", "1", "created", hour(2), hour(2.25))])
-    deliver(start, NOTICES, [(2, "f", "b", "removed", hour(3), hour(2.5)), (3, "F", None, "created", hour(999), hour(999))])
-    deliver(start, NOTICES, [(1, "f", "1", "created", hour(2), hour(1_002)), (4, "f", "c", "created", hour(2.99), hour(3))])
+    deliver(
+        start,
+        NOTICES,
+        [
+            (2, "f", "b", "removed", hour(3), hour(2.5)),
+            (3, "F", None, "created", hour(999), hour(999)),
+        ],
+    )
+    deliver(
+        start,
+        NOTICES,
+        [
+            (1, "f", "1", "created", hour(2), hour(1_002)),
+            (4, "f", "c", "created", hour(2.99), hour(3)),
+        ],
+    )
     assert bag(open_table().read()) == bag(
         [
             ("f", hour(2), 4, 2, 2, 1, 3_600_000_000_000),
@@ -167,25 +193,38 @@ def test_sessions_are_current_after_every_arrival(deliver, open_table):
     def sessions(lines):
         for feed in {line[2] for line in lines}:
             ordered = sorted((line for line in lines if line[2] == feed), key=lambda line: line[3])
-            pauses = [n for n in range(1, len(ordered)) if ordered[n][3] - ordered[n - 1][3] > feeds.SESSION_GAP]
+            pauses = [
+                n
+                for n in range(1, len(ordered))
+                if ordered[n][3] - ordered[n - 1][3] > feeds.SESSION_GAP
+            ]
             for part in (ordered[a:b] for a, b in pairwise([0, *pauses, len(ordered)])):
                 yield feed, part[0][3], part[-1][3], len({line[0] for line in part}), len(part)
 
     rng, seen = random.Random(6), set()
-    lines = [(f"file-{rng.randrange(9)}", n, rng.choice("aabc"), hour(1.5 * rng.randrange(90))) for n in range(120)]
+    lines = [
+        (f"file-{rng.randrange(9)}", n, rng.choice("aabc"), hour(1.5 * rng.randrange(90)))
+        for n in range(120)
+    ]
     for _ in range(4):
         arrival = rng.choices(lines, k=40)
         seen.update(arrival)
-        deliver(start, "file_path string, line_no int, feed string, written_at timestamp_ntz", arrival)
+        deliver(
+            start, "file_path string, line_no int, feed string, written_at timestamp_ntz", arrival
+        )
         assert bag(open_table().read()) == bag(sessions(seen))
 
 
-def test_a_continuous_stream_picks_up_new_files_and_leaves_settings_alone(spark, frame, tmp_path, target):
+def test_a_continuous_stream_picks_up_new_files_and_leaves_settings_alone(
+    spark, frame, tmp_path, target
+):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     settings = spark.conf.getAll
     run = StreamRun(str(tmp_path / "checkpoint"), every="100 milliseconds")
-    query = changes.append_distinct(spark.readStream.schema("id int").parquet(str(inbox)), target, run)
+    query = changes.append_distinct(
+        spark.readStream.schema("id int").parquet(str(inbox)), target, run
+    )
     try:
         for rows in ([1], [1, 2]):
             frame("id int", rows).write.parquet(str(inbox), mode="append")

@@ -74,7 +74,9 @@ def test_replace_follows_the_source_even_when_it_is_empty(frame, target):
 
 
 def test_reload_keeps_the_definition(frame, target):
-    replace_table(frame("b decimal(18,4), id bigint, kept string", [(Decimal(1), 1, "old")]), target)
+    replace_table(
+        frame("b decimal(18,4), id bigint, kept string", [(Decimal(1), 1, "old")]), target
+    )
     source = frame("ID int, extra int, B decimal(5,2)", 2 * [(7, 0, Decimal("1.25"))])
     assert truncate_reload(source, target) == 2
     assert target.read().dtypes == [("b", "decimal(18,4)"), ("id", "bigint"), ("kept", "string")]
@@ -102,7 +104,9 @@ def test_declared_constraints_also_bind_later_writes(frame, open_table, write):
 
 def test_extracts_are_appended_with_their_repeats(frame, target):
     append_table(frame("id int", [1]), target)
-    append_table(union_batches([frame("id int", [1, None]), frame("id int"), frame("id int", [1])]), target)
+    append_table(
+        union_batches([frame("id int", [1, None]), frame("id int"), frame("id int", [1])]), target
+    )
     assert values(target.read(), "id") == [1, 1, 1, None]
 
 
