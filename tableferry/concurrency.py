@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import threading
+import time
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -16,6 +18,8 @@ from tableferry.model import TableName
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_log = logging.getLogger(__name__)
+
 
 def side_by_side(
     spark: SparkSession,
@@ -63,10 +67,13 @@ def for_each_table(
     finished: dict[TableName, Result] = {}
 
     def attempt(table: TableName) -> None:
+        started = time.monotonic()
         try:
             finished[table] = work(table)
         except Exception as error:
             raise TableFailed(table, error, {}) from error
+        seconds = time.monotonic() - started
+        _log.info("%s %s: %s in %.1f s", work.__name__, table, finished[table], seconds)
 
     try:
         side_by_side(spark, attempt, tables, max_parallel)

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.concurrency import side_by_side
 from tableferry.errors import RowsRefused
 from tableferry.frames import local_frame, measured
 from tableferry.functions.columns import any_true, as_rows, column, count_true, labels_where
@@ -16,7 +15,9 @@ from tableferry.functions.convert import as_text, convert
 from tableferry.functions.json import is_json
 from tableferry.model import ColumnSpec
 from tableferry.operators.projection import present_columns
-from tableferry.sinks.base import Audit, Target
+from tableferry.scratch import Scratch
+from tableferry.sinks.base import Audit
+from tableferry.sinks.table import Table
 
 MISSING = "missing"
 TOO_LONG = "too_long"
@@ -153,23 +154,23 @@ def check_constraints(df: DataFrame, declared: Iterable[ColumnSpec]) -> DataFram
 
 
 def load_with_quarantine(
-    df: DataFrame, declared: Sequence[ColumnSpec], target: Target, quarantine: Target
+    df: DataFrame, declared: Sequence[ColumnSpec], target: Table, quarantine: Table, label: str
 ) -> tuple[int, int]:
     """Append the rows that meet their declaration to ``target`` and the others to ``quarantine``.
 
     Quarantined rows keep their original values and gain ``reasons``, the ascending list of their
-    failures as ``column:failure``. JSON stays text. ``df`` must give the same rows on every use,
-    as a stored table or a snapshot does. Returns the number of rows sent each way.
+    failures as ``column:failure``. JSON stays text. ``df`` is read and judged once. ``label`` names
+    the extract, so that loading it again replaces it. Returns the number of rows sent each way.
     """
     conversion = _Conversion(df, declared, json_as_text=True)
     reasons = labels_where({":".join(name): failed for name, failed in conversion.failures.items()})
-    fails = any_true(conversion.failures.values())
-    loads = [
-        (target, conversion.frame.where(~fails).select(*conversion.values)),
-        (
-            quarantine,
-            conversion.frame.where(fails).select(*conversion.originals, reasons.alias("reasons")),
-        ),
-    ]
-    passed, failed = side_by_side(df.sparkSession, lambda load: load[0].append(load[1]), loads)
-    return passed, failed
+    original = F.when(any_true(conversion.failures.values()), F.struct(*conversion.originals))
+    judged = conversion.frame.select(
+        *conversion.values, original.alias("_original"), reasons.alias("_reasons")
+    )
+    with Scratch(df.sparkSession) as scratch:
+        judged = scratch.keep(judged)
+        passed = judged.where(F.isnull("_original")).drop("_original", "_reasons")
+        failed = judged.where(F.isnotnull("_original"))
+        set_aside = failed.select("_original.*", F.col("_reasons").alias("reasons"))
+        return target.put_batch(passed, label), quarantine.put_batch(set_aside, label)

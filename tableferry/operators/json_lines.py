@@ -21,6 +21,7 @@ from tableferry.functions.json import json_members
 from tableferry.functions.lineage import LOADED_AT, SOURCE_FILE, load_time
 from tableferry.operators.joins import rows_with_key
 from tableferry.operators.loading import LoadHistory
+from tableferry.scratch import Scratch
 from tableferry.sinks.table import Change, Table
 from tableferry.storage import Folder
 
@@ -121,6 +122,11 @@ class JsonSink:
     target: Table
     quarantine: Table
 
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """The lines parsed for this sink. Only rejected ones keep their text."""
+        text = F.when(F.isnotnull("reason"), F.col("raw_line"))
+        return parse_lines(lines, self.schema).withColumn("raw_line", text)
+
     def store(self, parsed: DataFrame, label: str, loaded_at: datetime | None = None) -> None:
         """Store parsed lines as the batch ``label`` of both tables, replacing any earlier try."""
         lineage = [
@@ -167,14 +173,12 @@ def load_json_files(
 
 def _load(lines: DataFrame, sink: JsonSink, report: Change, loaded_at: datetime | None) -> int:
     """The report is published last and numbers the load, so a retry replaces a stopped one."""
-    parsed = parse_lines(lines, sink.schema).persist()
-    try:
+    with Scratch(sink.target.spark) as scratch:
+        parsed = scratch.keep(sink.parse(lines))
         files = report.add(_file_report(parsed))
         if files:
             sink.store(parsed, f"load-{report.base.number + 1}", loaded_at)
         return files
-    finally:
-        parsed.unpersist()
 
 
 def _file_report(parsed: DataFrame) -> DataFrame:

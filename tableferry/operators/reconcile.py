@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import lcm
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tableferry.functions.columns import as_rows, column, columns
+from tableferry.functions.columns import any_true, as_rows, column, columns
 from tableferry.functions.hashing import comparable, row_hash
 from tableferry.operators.joins import rows_with_key
-from tableferry.scratch import Scratch
+from tableferry.scratch import Scratch, materialize
 from tableferry.sinks.table import Table, files_of
 
 RANGE_WIDTHS = (65_536, 4_096, 256, 16)
@@ -19,6 +21,9 @@ RANGE_WIDTHS = (65_536, 4_096, 256, 16)
 # Two independent 64-bit hashes make a missed difference too unlikely to matter.
 _SEEDS = (1, 2)
 
+# Tables without a key are compared in this many parts, by row hash.
+_HASH_PARTS = 16_384
+
 
 class Fingerprint(NamedTuple):
     """Equal for tables with the same rows, each as often, in any order."""
@@ -29,11 +34,17 @@ class Fingerprint(NamedTuple):
 
 def fingerprint(df: DataFrame) -> Fingerprint:
     """A table's fingerprint, from sums of row hashes: one pass that shuffles no rows."""
-    sums = [F.sum(row_hash(df.schema, seed).cast("decimal(20,0)")) for seed in _SEEDS]
-    rows, *totals = df.agg(F.count("*"), *sums).first()
+    rows, *totals = df.agg(F.count("*"), *map(F.sum, _summable_hashes(df.schema))).first()
     return Fingerprint(rows, ":".join(str(total or 0) for total in totals))
 
 
+def _summable_hashes(fields: Sequence[T.StructField]) -> list[Column]:
+    """The signed 32-bit halves of a row's hashes, which any number of rows can add up exactly."""
+    hashes = [row_hash(fields, seed) for seed in _SEEDS]
+    halves = [F.shiftright(F.shiftleft(value, bits), 32) for value in hashes for bits in (0, 32)]
+    return [half.cast("decimal(18,0)") for half in halves]
+
+
 def _both_sides(source: DataFrame, replica: DataFrame) -> DataFrame:
     """The rows of both under common types, with ``_in_source`` telling them apart."""
     return source.withColumn("_in_source", F.lit(True)).unionByName(
@@ -41,15 +52,28 @@ def _both_sides(source: DataFrame, replica: DataFrame) -> DataFrame:
     )
 
 
+def _unequal_parts(both: DataFrame, fields: Sequence[T.StructField], part: Column) -> DataFrame:
+    """The rows of those parts in which the two sides' fingerprints differ.
+
+    Finding them shuffles only sums, so the parts that are equal are never shuffled at all.
+    """
+    both = both.withColumn("_part", part)
+    sign = F.when(F.col("_in_source"), 1).otherwise(-1)
+    differs = any_true(F.sum(term * sign) != 0 for term in [F.lit(1), *_summable_hashes(fields)])
+    parts = both.groupBy("_part").agg(differs.alias("differs")).where("differs")
+    return rows_with_key(both, materialize(parts.select("_part"))).drop("_part")
+
+
 def differing_rows(source: DataFrame, replica: DataFrame) -> DataFrame:
     """Each row that occurs a different number of times in two tables. No key is needed.
 
     Adds ``source_count`` and ``replica_count``. Null equals only null, and numbers of different
-    types compare by value. A faithful replica gives no rows.
+    types compare by value. A faithful replica gives no rows, and none of its rows are shuffled.
     """
     both = _both_sides(source, replica)
-    values = [comparable(both.schema[name]).alias(name) for name in source.columns]
-    counts = both.groupBy(*values).agg(
+    fields = [both.schema[name] for name in source.columns]
+    suspects = _unequal_parts(both, fields, F.pmod(row_hash(fields), F.lit(_HASH_PARTS)))
+    counts = suspects.groupBy(*[comparable(field).alias(field.name) for field in fields]).agg(
         F.count_if("_in_source").alias("source_count"),
         F.count_if(~F.col("_in_source")).alias("replica_count"),
     )
@@ -61,14 +85,15 @@ def differing_ranges(
 ) -> DataFrame:
     """The ranges of an integer key, at each width, in which two tables differ.
 
-    Returns ``range_width``, ``range_no`` and each side's number of keys in the range. Only keys and
-    row hashes are shuffled, once for all widths. Rows that share a key must be copies of each
-    other, and count once.
+    Returns ``range_width``, ``range_no`` and each side's number of keys in the range. The widest
+    ranges are compared by fingerprint, and only for those that differ are keys and row hashes
+    shuffled. Rows that share a key must be copies of each other, and count once.
     """
     both = _both_sides(source, replica)
     fields = [both.schema[name] for name in source.columns]
-    hashed = both.select(
-        column(key).cast("bigint").alias("key"),
+    number = column(key).cast("bigint")
+    hashed = _unequal_parts(both, fields, _floor_div(number, lcm(*widths))).select(
+        number.alias("key"),
         "_in_source",
         *[row_hash(fields, seed).alias(f"hash_{seed}") for seed in _SEEDS],
     )

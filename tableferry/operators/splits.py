@@ -37,7 +37,7 @@ def split_key_report(source: Source, selection: Selection = ALL_TABLES) -> DataF
 def range_skew(df: DataFrame, names: Sequence[str], ranges: int = READ_RANGES) -> DataFrame:
     """How many rows each of ``ranges`` equal-width ranges would get, for each integer column.
 
-    Null keys fall in range 0, as they do in a parallel read. Empty ranges are listed too.
+    Null keys are counted in range 0. Empty ranges are listed too.
     """
     keys = [column(name).cast("bigint") for name in names]
     bounds = df.agg(*[F.array(F.min(key), F.max(key)) for key in keys]).first()

@@ -22,7 +22,7 @@ from tableferry.operators.projection import align_by_name, match_columns
 from tableferry.operators.reconcile import fingerprint
 from tableferry.plans.report import rows_moved
 from tableferry.scratch import Scratch
-from tableferry.sinks.snapshots import DailySnapshots, write_daily_snapshot, write_run_snapshot
+from tableferry.sinks.snapshots import DailySnapshots, write_daily_snapshot
 from tableferry.sinks.warehouse import Warehouse
 from tableferry.sources.base import Source
 from tableferry.sources.stage import Stage, is_from_run, run_id_at, scan_stage
@@ -31,10 +31,9 @@ from tableferry.sources.stage import Stage, is_from_run, run_id_at, scan_stage
 def export_table(source: Source, table: SourceTable, stage: Stage, run_id: str) -> int:
     """Stage one table as of one moment, unless this run already did; return the run's rows."""
     if stage.has_run(table.name, run_id):
-        return stage.run_record(table.name, run_id).get("rows")
-    with Scratch(source.spark) as scratch:
-        rows = source.scan_snapshot(table, scratch.keep)
-        return write_run_snapshot(rows, stage, table.name, run_id)
+        return stage.finished_rows(table.name, run_id)
+    with source.sorted_snapshot(table) as rows:
+        return stage.publish(rows, table.name, run_id)
 
 
 def export_database(

@@ -15,6 +15,7 @@ from tableferry.queries.sample import (
     CELLS_AS_TEXT_SQL,
     DATA_COLUMNS_SQL,
     DATA_TABLES,
+    FIRST_RUN,
     Workspace,
     read_table,
     read_tables,
@@ -161,7 +162,7 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     declared = [spec for spec in INSTRUMENT_COLUMNS if spec.name in wanted]
     target, quarantine = space.table("instrument"), space.table("instrument_quarantine")
     instrument = read_table(spark, data_dir, "instrument")
-    conform.load_with_quarantine(instrument, declared, target, quarantine)
+    conform.load_with_quarantine(instrument, declared, target, quarantine, FIRST_RUN)
     set_aside = quarantine.read().select("id", F.lit("quarantine").alias("destination"), "reasons")
     return set_aside.union(target.read().select("id", F.lit("target"), F.array()))
 

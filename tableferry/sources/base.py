@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from tableferry.concurrency import side_by_side
 from tableferry.frames import local_frame
 from tableferry.model import ALL_TABLES, ColumnSpec, Selection, SourceTable, TableName
-from tableferry.scratch import Keep, materialize
+from tableferry.operators.ordering import sort_by_first_column
+from tableferry.scratch import Keep, Scratch, materialize
 
 
 class Source(ABC):
@@ -39,6 +41,12 @@ class Source(ABC):
     def key_bounds(self, table: SourceTable, key: str) -> DataFrame:
         """One row ``(lo, hi)``: the least and greatest value of an integer column, or nulls."""
 
+    @contextmanager
+    def sorted_snapshot(self, table: SourceTable) -> Iterator[DataFrame]:
+        """A snapshot in total order of its first column, to be written inside the block."""
+        with Scratch(self.spark) as scratch:
+            yield sort_by_first_column(self.scan_snapshot(table, scratch.keep))
+
     def copyable(self, selection: Selection = ALL_TABLES) -> dict[TableName, SourceTable]:
         """The selected tables without those that have no columns, and so nothing to copy."""
         return {name: table for name, table in self.discover(selection).items() if table.columns}

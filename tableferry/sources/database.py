@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.model import TableName
@@ -14,6 +16,8 @@ from tableferry.sources.dialects import dialect_for, qualified, quote
 
 FETCH_SIZE = 10_000
 
+_ATTEMPTS = 3
+
 
 class Database:
     """A JDBC URL and its options, such as ``user`` and ``sslmode``, which pass on unchanged."""
@@ -55,10 +59,16 @@ class Database:
                 transaction.execute(f"CREATE SCHEMA {quote(schema)}")
 
     def execute(self, *statements: str) -> None:
-        """Run the statements as one transaction."""
-        with self.transaction() as transaction:
-            for statement in statements:
-                transaction.execute(statement)
+        """Run the statements as one transaction, again if the database ends it in a deadlock."""
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            try:
+                with self.transaction() as transaction:
+                    for statement in statements:
+                        transaction.execute(statement)
+                return
+            except Py4JJavaError as error:
+                if not attempts_left or not self._was_rolled_back(error):
+                    raise
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -74,6 +84,12 @@ class Database:
         finally:
             connection.close()
 
+    def _was_rolled_back(self, error: Py4JJavaError) -> bool:
+        """Whether the error has an SQL state of class 40, after which a retry is safe."""
+        cause, gateway = error.java_exception, self.spark.sparkContext._gateway
+        is_from_database = is_instance_of(gateway, cause, "java.sql.SQLException")
+        return is_from_database and (cause.getSQLState() or "").startswith("40")
+
     def _read_options(self, options: dict[str, object]) -> dict[str, str]:
         chosen = {"fetchsize": FETCH_SIZE, "preferTimestampNTZ": "true", **self.options, **options}
         return {name: str(value) for name, value in chosen.items()}

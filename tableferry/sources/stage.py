@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.errors import ConcurrentChange, SchemaMismatch
+from tableferry.errors import ConcurrentChange, FerryError, SchemaMismatch
 from tableferry.functions.columns import columns
 from tableferry.functions.convert import same_type
 from tableferry.functions.lineage import SOURCE_FILE
@@ -86,10 +86,20 @@ class Stage:
         return (self.root / run_prefix(table, run_id)).exists()
 
     def run_record(self, table: TableName, run_id: str) -> dict:
-        """The row count and notes stored with a run; empty if another tool staged it."""
+        """The sizes and notes that :meth:`publish` stored with a run; empty for other runs."""
         folder = self.root / run_prefix(table, run_id)
         return folder.read_record(_RUN_RECORD) if (folder / _RUN_RECORD).exists() else {}
 
+    def finished_rows(self, table: TableName, run_id: str) -> int:
+        """The rows of a run made by :meth:`publish`, after checking that all its files are there.
+
+        On a store that renames a folder file by file, a stop can leave only some of them.
+        """
+        record = self.run_record(table, run_id)
+        if record.get("files") != len((self.root / run_prefix(table, run_id)).names()):
+            raise FerryError(f"run {run_id} of {table} is not whole; expire it and start a new run")
+        return record["rows"]
+
     def files(self, table: TableName, run_id: str | None = None) -> list[str]:
         """The data files of a table, or of one of its runs, relative to the root."""
         prefix = table_prefix(table) if run_id is None else run_prefix(table, run_id)
@@ -108,7 +118,8 @@ class Stage:
         self._require_new(table, run_id)
         with self._draft(table) as draft:
             rows = self.file_format.write(df, draft.uri, self.max_rows_per_file)
-            draft.publish_record(_RUN_RECORD, {**(notes or {}), "rows": rows})
+            sizes = {"rows": rows, "files": len(draft.names())}
+            draft.publish_record(_RUN_RECORD, {**(notes or {}), **sizes})
             self._reveal(draft, table, run_id)
         return rows
 

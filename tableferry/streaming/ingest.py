@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tableferry.concurrency import side_by_side
 from tableferry.functions.lineage import LOADED_AT, SOURCE_FILE, load_time
 from tableferry.operators.joins import rows_with_key
-from tableferry.operators.json_lines import LINE_KEY, JsonSink, parse_lines, read_lines
+from tableferry.operators.json_lines import LINE_KEY, JsonSink, read_lines
 from tableferry.operators.reconcile import is_announcement
 from tableferry.scratch import Scratch
 from tableferry.sinks.table import Table
@@ -30,13 +30,8 @@ def ingest_json_lines(lines: DataFrame, sink: JsonSink, run: StreamRun) -> Strea
     """
 
     def write(batch: DataFrame, label: str) -> None:
-        parsed = parse_lines(batch, sink.schema).persist()
-        try:
-            # Filled before the two writers share it, so that the batch's state is updated once.
-            parsed.count()
-            sink.store(parsed, label)
-        finally:
-            parsed.unpersist()
+        with Scratch(sink.target.spark) as scratch:
+            sink.store(scratch.keep(sink.parse(batch)), label)
 
     return run.start(lines.select(*LINE_KEY, "raw_line").dropDuplicates(list(LINE_KEY)), write)
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -41,6 +42,13 @@ def values(df: DataFrame, name: str) -> list:
     return sorted((row[name] for row in df.collect()), key=lambda value: (value is None, value))
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def failing(df: DataFrame, condition: str) -> DataFrame:
     """``df`` as a source that breaks down when it reaches a row that meets the condition."""
     return df.where(F.assert_true(~F.expr(condition), "the source went away").isNull())

@@ -158,7 +158,8 @@ def test_a_refusal_names_every_fault_and_creates_nothing(frame, target):
 def test_each_row_lands_in_the_target_or_the_quarantine(frame, open_table):
     target, quarantine = open_table(), open_table("quarantine")
     source = frame("id bigint, code string, size string", DUMP)
-    assert conform.load_with_quarantine(source, DECLARED, target, quarantine) == (2, 3)
+    for _ in range(2):
+        assert conform.load_with_quarantine(source, DECLARED, target, quarantine, "1") == (2, 3)
     assert bag(target.read()) == bag([(1, "🙂🙂", 10), (4, "", None)])
     assert bag(quarantine.read()) == bag(
         [

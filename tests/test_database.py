@@ -1,6 +1,7 @@
 """Reading from and writing to a SQL database: Derby, embedded in the test's own JVM."""
 
 import threading
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -12,8 +13,9 @@ from tableferry import ColumnSpec, JdbcSource, Selection, SourceTable, TableName
 from tableferry.errors import BadSettings
 from tableferry.sinks import database as sink
 from tableferry.sinks.database import DatabaseTable, batch_size
+from tableferry.sinks.snapshots import read_in_stored_order
 from tableferry.sources.dialects import Derby, Postgres, dialect_for, qualified
-from tests.support import bag, failing, values
+from tests.support import bag, failing, plan_of, values
 
 PEOPLE = TableName("hr", 'odd "people"')
 
@@ -100,13 +102,16 @@ def test_the_database_evaluates_queries_and_bounds(frame, people, source):
     assert values(total, "total") == [-1]
 
 
-def test_given_cuts_isolate_a_frequent_key(frame, people, source):
-    keys = [None, 1, 2, 5, 5, 5, 5, 6, 2**40]
-    people.replace(frame("id bigint", keys))
-    scan = source.scan_ranges(PEOPLE, "id", [1, 5, 5, 6])
-    assert bag(scan.select(F.spark_partition_id(), "id")) == bag(
-        zip([0, 1, 2, 3, 3, 3, 3, 4, 5], keys)
-    )
+@pytest.mark.parametrize(
+    ("spread_by", "tasks"),
+    [(None, [0, 1, 2, 2, 2, 2, 3, 4, 4]), ("n", [0, 1, 2, 3, 3, 2, 4, 5, 5])],
+)
+def test_given_cuts_isolate_or_split_a_frequent_key(frame, people, source, spread_by, tasks):
+    rows = [(1, 0), (2, 0), (5, 0), (5, 1), (5, -3), (5, None), (6, 0), (2**40, 0), (None, 0)]
+    people.replace(frame("id bigint, n int", rows))
+    scan = source.scan_ranges(PEOPLE, "id", [1, 5, 5, 6], spread_by)
+    placed = scan.select(F.spark_partition_id(), F.struct("id", "n"))
+    assert bag(placed) == bag(zip(tasks, rows))
 
 
 @pytest.mark.parametrize("may_copy", [False, True])
@@ -149,6 +154,34 @@ def test_tables_are_read_as_of_one_moment_while_money_moves(frame, database, sou
         source.scan_consistent(tables)
 
 
+@pytest.mark.parametrize("schema", ["id int, n int", "n int, id int"])
+def test_an_export_is_sorted_and_shuffles_only_if_it_must(frame, database, people, stage, schema):
+    rows = [(None, 1), *((n * 37 % 101, -n) for n in range(200))]
+    people.replace(frame(schema, rows))
+    source = JdbcSource(database, ranges=8, may_copy=True)
+    with source.sorted_snapshot(source.describe(PEOPLE)) as ordered:
+        assert ("Exchange" in plan_of(ordered)) == schema.startswith("n")
+        stage.publish(ordered, PEOPLE, "1")
+    stored = [row[2:] for row in sorted(read_in_stored_order(stage, PEOPLE, "1").collect())]
+    assert [key for key, _ in stored] == [*sorted(key for key, _ in rows[1:]), None]
+    assert bag(stored) == bag(rows)
+
+
+def test_a_transaction_is_repeated_only_after_a_rollback(frame, database, people):
+    people.replace(frame("id int", [0]))
+    change = f'UPDATE {qualified(PEOPLE)} SET "id" = "id" + 1'
+    with pytest.raises(Exception, match="Syntax error"):
+        database.execute(change, "not SQL")
+    database.execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '1')")
+    with ThreadPoolExecutor(1) as pool:
+        with database.transaction() as blocking:
+            blocking.execute(change)
+            waiting = pool.submit(database.execute, change)
+            time.sleep(1.5)
+        waiting.result()
+    assert values(people.read(), "id") == [2]
+
+
 def test_every_range_joins_an_exported_snapshot(frame, database, people, source):
     class Sharing(Derby):
         """Stands in for a database with shared snapshots, and records who joins one."""

@@ -104,6 +104,13 @@ def test_each_run_adds_one_copy_and_repeating_a_run_adds_none(source, stage, war
     assert {name: warehouse.table(name).read().count() / 2 for name in warehouse.names()} == rows
 
 
+def test_a_restart_notices_a_run_that_lost_a_file(source, stage, tmp_path):
+    staged.export_database(source, stage, "1", Selection(["sales"]))
+    next(tmp_path.glob("stage/**/run_1/*.parquet")).unlink()
+    with pytest.raises(TableFailed, match="not whole"):
+        staged.export_database(source, stage, "1", Selection(["sales"]))
+
+
 def test_verification_finds_missing_and_altered_rows(source, stage, warehouse):
     staged.export_database(source, stage, "1")
     staged.load_tables(stage, warehouse, [HR_A, HR_B, HR_EMPTY])
