@@ -50,8 +50,7 @@ def read_lines(root: Folder, files: Sequence[str]) -> DataFrame:
     """
     if not files:
         return local_frame(root.spark, [], "file_path string, line_no int, raw_line string")
-    patterns = [(root / file).pattern for file in files]
-    lines = root.spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).select(
+    lines = root.scan(root.spark.read.format("text").option("lineSep", "\n"), files).select(
         root.relative_file().alias("file_path"),
         F.col("_metadata.file_block_start").alias("start"),
         F.col("_metadata.file_block_length").alias("length"),

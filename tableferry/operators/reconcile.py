@@ -19,7 +19,7 @@ from tableferry.sinks.table import Table, files_of
 RANGE_WIDTHS = (65_536, 4_096, 256, 16)
 
 # Two independent 64-bit hashes make a missed difference too unlikely to matter.
-_SEEDS = (1, 2)
+_HASHES = ("_hash_1", "_hash_2")
 
 # Tables without a key are compared in this many parts, by row hash.
 _HASH_PARTS = 16_384
@@ -34,32 +34,36 @@ class Fingerprint(NamedTuple):
 
 def fingerprint(df: DataFrame) -> Fingerprint:
     """A table's fingerprint, from sums of row hashes: one pass that shuffles no rows."""
-    rows, *totals = df.agg(F.count("*"), *map(F.sum, _summable_hashes(df.schema))).first()
+    rows, *totals = _with_hashes(df, df.schema).agg(F.count("*"), *map(F.sum, _pieces())).first()
     return Fingerprint(rows, ":".join(str(total or 0) for total in totals))
 
 
-def _summable_hashes(fields: Sequence[T.StructField]) -> list[Column]:
-    """The signed 32-bit halves of a row's hashes, which any number of rows can add up exactly."""
-    hashes = [row_hash(fields, seed) for seed in _SEEDS]
-    halves = [F.shiftright(F.shiftleft(value, bits), 32) for value in hashes for bits in (0, 32)]
-    return [half.cast("decimal(18,0)") for half in halves]
+def _with_hashes(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
+    return df.withColumns({name: row_hash(fields, seed) for seed, name in enumerate(_HASHES)})
+
+
+def _pieces() -> list[Column]:
+    """A row's hashes in 16-bit pieces, whose sums over any table fit a 64-bit integer."""
+    shifted = (F.shiftright(name, bits) for name in _HASHES for bits in range(0, 64, 16))
+    return [value.bitwiseAND(0xFFFF) for value in shifted]
 
 
 def _both_sides(source: DataFrame, replica: DataFrame) -> DataFrame:
-    """The rows of both under common types, with ``_in_source`` telling them apart."""
-    return source.withColumn("_in_source", F.lit(True)).unionByName(
+    """The hashed rows of both under common types, with ``_in_source`` telling them apart."""
+    both = source.withColumn("_in_source", F.lit(True)).unionByName(
         replica.withColumn("_in_source", F.lit(False))
     )
+    return _with_hashes(both, [both.schema[name] for name in source.columns])
 
 
-def _unequal_parts(both: DataFrame, fields: Sequence[T.StructField], part: Column) -> DataFrame:
+def _unequal_parts(both: DataFrame, part: Column) -> DataFrame:
     """The rows of those parts in which the two sides' fingerprints differ.
 
     Finding them shuffles only sums, so the parts that are equal are never shuffled at all.
     """
     both = both.withColumn("_part", part)
     sign = F.when(F.col("_in_source"), 1).otherwise(-1)
-    differs = any_true(F.sum(term * sign) != 0 for term in [F.lit(1), *_summable_hashes(fields)])
+    differs = any_true(F.sum(term * sign) != 0 for term in [F.lit(1), *_pieces()])
     parts = both.groupBy("_part").agg(differs.alias("differs")).where("differs")
     return rows_with_key(both, materialize(parts.select("_part"))).drop("_part")
 
@@ -71,9 +75,9 @@ def differing_rows(source: DataFrame, replica: DataFrame) -> DataFrame:
     types compare by value. A faithful replica gives no rows, and none of its rows are shuffled.
     """
     both = _both_sides(source, replica)
-    fields = [both.schema[name] for name in source.columns]
-    suspects = _unequal_parts(both, fields, F.pmod(row_hash(fields), F.lit(_HASH_PARTS)))
-    counts = suspects.groupBy(*[comparable(field).alias(field.name) for field in fields]).agg(
+    values = [comparable(both.schema[name]).alias(name) for name in source.columns]
+    suspects = _unequal_parts(both, F.pmod(_HASHES[0], F.lit(_HASH_PARTS)))
+    counts = suspects.groupBy(*values).agg(
         F.count_if("_in_source").alias("source_count"),
         F.count_if(~F.col("_in_source")).alias("replica_count"),
     )
@@ -89,20 +93,14 @@ def differing_ranges(
     ranges are compared by fingerprint, and only for those that differ are keys and row hashes
     shuffled. Rows that share a key must be copies of each other, and count once.
     """
-    both = _both_sides(source, replica)
-    fields = [both.schema[name] for name in source.columns]
     number = column(key).cast("bigint")
-    hashed = _unequal_parts(both, fields, _floor_div(number, lcm(*widths))).select(
-        number.alias("key"),
-        "_in_source",
-        *[row_hash(fields, seed).alias(f"hash_{seed}") for seed in _SEEDS],
-    )
+    suspects = _unequal_parts(_both_sides(source, replica), _floor_div(number, lcm(*widths)))
 
     def hashes(side: Column) -> Column:
-        return F.array(*[F.max(F.when(side, F.col(f"hash_{seed}"))) for seed in _SEEDS])
+        return F.array(*[F.max(F.when(side, F.col(name))) for name in _HASHES])
 
     in_source = F.col("_in_source")
-    per_key = hashed.groupBy("key").agg(
+    per_key = suspects.groupBy(number.alias("key")).agg(
         F.bool_or(in_source).alias("in_source"),
         F.bool_or(~in_source).alias("in_replica"),
         (hashes(in_source) != hashes(~in_source)).alias("differs"),

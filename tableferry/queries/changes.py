@@ -105,7 +105,8 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = steps_of(updates, "batch_no")
     for batch_no in batches + batches[:1]:
         merge.merge_versions(updates.where(F.col("batch_no") == batch_no), target, TRADE_VERSIONS)
-        target.tidy()
+    merge.settle_versions(target, TRADE_VERSIONS)
+    target.tidy()
     return merge.live_rows(target, TRADE_VERSIONS).select(*TRADE_COLUMNS)
 
 

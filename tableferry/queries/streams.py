@@ -13,6 +13,7 @@ from tableferry.frames import estimated_bytes
 from tableferry.functions.convert import wall_micros
 from tableferry.functions.lineage import SOURCE_FILE
 from tableferry.operators.json_lines import JsonSink
+from tableferry.operators.merge import current_versions
 from tableferry.queries.changes import TRADE_VERSIONS
 from tableferry.queries.loads import PARSED_QUOTES_SQL, QUOTE_SCHEMA
 from tableferry.queries.sample import TRADE_COLUMNS, TRADE_LIST, Workspace, read_table
@@ -102,7 +103,7 @@ def stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     _updates(space, data_dir).through(
         lambda rows, run: changes.mirror_versions(rows, mirror, TRADE_VERSIONS, run)
     )
-    return mirror.read().select(*VERSION_COLUMNS, "extract_seq")
+    return current_versions(mirror, TRADE_VERSIONS).select(*VERSION_COLUMNS, "extract_seq")
 
 
 NEWEST_VERSIONS_SQL = f"""

@@ -11,6 +11,7 @@ from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from tableferry.errors import BadSettings
 from tableferry.model import TableName
 from tableferry.sources.dialects import dialect_for, qualified, quote
 
@@ -32,6 +33,8 @@ class Database:
     @classmethod
     def in_memory(cls, spark: SparkSession) -> Database:
         """A new, empty Derby database inside Spark's JVM. Only a local session can reach it."""
+        if not spark.sparkContext._jsc.isLocal():
+            raise BadSettings("a database inside Spark's JVM cannot be reached by other executors")
         properties = spark._jvm.java.lang.System.getProperties()
         properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         url = f"jdbc:derby:memory:{uuid.uuid4().hex}"

@@ -68,8 +68,7 @@ class FileFormat(ABC):
         writer.save(uri, partitionBy=by)
 
     def read(self, root: Folder, layout: Layout) -> DataFrame:
-        reader = self._reader(root.spark.read).schema(layout.schema)
-        return reader.load(_patterns(root, layout.files), recursiveFileLookup=True)
+        return root.scan(self._reader(root.spark.read).schema(layout.schema), layout.files)
 
     @abstractmethod
     def layouts(self, root: Folder, files: Sequence[str]) -> list[Layout]:
@@ -98,9 +97,8 @@ class ParquetFormat(FileFormat):
         exact = session_with(root.spark, {"spark.sql.caseSensitive": "true"})
 
         def merged(some: Sequence[str]) -> T.StructType | None:
-            reader = exact.read.options(mergeSchema=True, recursiveFileLookup=True)
             try:
-                return reader.parquet(*_patterns(root, some)).schema
+                return root.scan(self._reader(exact.read).option("mergeSchema", True), some).schema
             except Py4JJavaError as error:
                 if len(some) == 1 or "CANNOT_MERGE" not in str(error):
                     raise
@@ -137,9 +135,8 @@ class CsvFormat(FileFormat):
 
     def layouts(self, root: Folder, files: Sequence[str]) -> list[Layout]:
         """One layout of text columns per distinct header line."""
-        lines = root.spark.read.text(
-            _patterns(root, files), lineSep=self.line_separator, recursiveFileLookup=True
-        )
+        reader = root.spark.read.format("text").option("lineSep", self.line_separator)
+        lines = root.scan(reader, files)
         starts = lines.where(F.col("_metadata.file_block_start") == 0).select(
             root.relative_file().alias("file"),
             F.monotonically_increasing_id().alias("place"),
@@ -191,7 +188,3 @@ PARQUET = ParquetFormat()
 def _clashing(names: Sequence[str]) -> set[str]:
     """The lower-cased names that occur more than once."""
     return {name for name, count in Counter(map(str.lower, names)).items() if count > 1}
-
-
-def _patterns(root: Folder, files: Sequence[str]) -> list[str]:
-    return [(root / file).pattern for file in files]

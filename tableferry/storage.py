@@ -9,15 +9,20 @@ A :class:`Folder` cannot delete anything. Deleting takes an :class:`OwnFolder`,
 from __future__ import annotations
 
 import json
+import posixpath
 import re
 import uuid
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from typing import Any
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+_MANY_FILES = 32
+
 
 def folder_name(name: str) -> str:
     """A name as one path segment that Spark does not hide; ordinary names stay as they are."""
@@ -94,8 +99,28 @@ class Folder:
         if not self.exists():
             return []
         listing = self.spark.read.load(self.pattern, "binaryFile", recursiveFileLookup=True)
-        start = len(self._encoded_path())
-        return sorted(unquote(urlsplit(uri).path[start:]) for uri in listing.inputFiles())
+        return self._files_read_by(listing)
+
+    def scan(self, reader: DataFrameReader, files: Sequence[str]) -> DataFrame:
+        """Read exactly these files, which are given relative to this folder.
+
+        Spark looks up each path singly, so a folder stands in for its files where they are many.
+        That scan is used only if no other file has arrived in the folder by then.
+        """
+
+        def below(path: str) -> Folder:
+            return self / path if path else self
+
+        def load(paths: Iterable[str]) -> DataFrame:
+            return reader.load([below(path).pattern for path in paths], recursiveFileLookup=True)
+
+        sizes = Counter(map(posixpath.dirname, files))
+        crowded = (folder for folder, size in sizes.items() if size > _MANY_FILES)
+        if whole := {name for name in crowded if len(below(name).data_files()) == sizes[name]}:
+            df = load([*whole, *(file for file in files if posixpath.dirname(file) not in whole)])
+            if self._files_read_by(df) == sorted(files):
+                return df
+        return load(files)
 
     def date_files(self, moment: datetime) -> None:
         """Set the modification time of all data files below."""
@@ -142,8 +167,9 @@ class Folder:
     def _path(self):
         return self._files.path(self.uri)
 
-    def _encoded_path(self) -> str:
-        return self._path().toUri().getRawPath().rstrip("/") + "/"
+    def _files_read_by(self, df: DataFrame) -> list[str]:
+        start = len(self._path().toUri().getRawPath().rstrip("/")) + 1
+        return sorted(unquote(urlsplit(uri).path[start:]) for uri in df.inputFiles())
 
     def _entries(self):
         return self._files.client.listStatus(self._path()) if self.exists() else []

@@ -26,41 +26,48 @@ def hour(number: float) -> datetime:
     return datetime(2025, 3, 8) + timedelta(hours=number)
 
 
+@pytest.mark.parametrize("share", [0, 1.5, 100], ids=["always", "sometimes", "never"])
 @pytest.mark.parametrize("order", [(0, 1, 2, 0), (2, 2, 0, 1)])
-def test_merging_gives_each_keys_winner_in_any_order(frame, open_table, order):
+def test_each_keys_winner_depends_on_neither_order_nor_settling(frame, open_table, order, share):
     rng = random.Random(2)
+    keys, times = [None, *range(25)], [None, 1, 2, 3]
     rows = [
-        (
-            rng.choice([None, *range(25)]),
-            rng.choice([None, 1, 2, 3]),
-            seq,
-            rng.choice([None, "x"]),
-            seq % 3 == 0,
-        )
+        (rng.choice(keys), rng.choice(times), seq, rng.choice([None, "x"]), seq % 3 == 0)
         for seq in range(90)
     ]
-    for batch in order:
-        merge.merge_versions(
-            frame(VERSION_SCHEMA, 2 * rows[batch * 30 :][:30]), open_table(), VERSIONS
-        )
+    for number in order:
+        batch = frame(VERSION_SCHEMA, 2 * rows[number * 30 :][:30])
+        merge.merge_versions(batch, open_table(), VERSIONS, share)
+
     winners = {row[0]: row for row in sorted(rows, key=lambda row: (row[1] or 0, row[2]))}.values()
-    assert bag(open_table().read()) == bag(winners)
+    assert bag(merge.current_versions(open_table(), VERSIONS)) == bag(winners)
     assert bag(merge.live_rows(open_table(), VERSIONS)) == bag(row for row in winners if not row[4])
+    merge.settle_versions(open_table(), VERSIONS)
+    assert bag(open_table().read()) == bag(winners)
 
 
-def test_a_merge_rewrites_only_files_in_which_a_row_changes(frame, target):
+def test_settling_rewrites_only_files_in_which_a_row_changes(frame, target):
     for key in (1, 2, 3):
         target.append(frame("id int, at int, v string", [(key, 5, "old")]))
-    files = set(target.read().inputFiles())
-    batch = frame(
-        VERSION_SCHEMA, [(1, 5, 0, "tie", False), (2, 4, 1, "stale", True), (9, 1, 2, "", True)]
-    )
-    merge.merge_versions(batch, target, VERSIONS)
-    assert len(files & set(target.read().inputFiles())) == 2
+    before = set(target.read().inputFiles())
+    rows = [(1, 5, 0, "tie", False), (2, 4, 1, "stale", True), (9, 1, 2, "", True)]
+
+    merge.merge_versions(frame(VERSION_SCHEMA, rows), target, VERSIONS, max_pending_share=0)
+    after = set(target.read().inputFiles())
+    assert len(before & after) == 2
     assert values(merge.live_rows(target, VERSIONS), "v") == ["old", "old", "tie"]
-    version = target.current()
-    merge.merge_versions(batch, target, VERSIONS)
-    assert target.current() == version
+    merge.merge_versions(frame(VERSION_SCHEMA, rows), target, VERSIONS, max_pending_share=0)
+    assert set(target.read().inputFiles()) == after
+
+
+def test_small_batches_rewrite_nothing_and_do_not_pile_up(spark, frame, target):
+    target.replace(spark.range(200_000).selectExpr("int(id)", "0 AS at", "md5(string(id)) AS v"))
+    settled = set(target.current().paths)
+    for seq in range(35):
+        merge.merge_versions(frame(VERSION_SCHEMA, [(seq, 1, seq, "new", False)]), target, VERSIONS)
+    assert settled < set(target.current().paths) and len(target.current().paths) < 10
+    rows = merge.live_rows(target, VERSIONS)
+    assert rows.agg(F.count("*"), F.count_if(F.col("v") == "new")).first() == (200_000, 35)
 
 
 def test_a_merge_refuses_to_take_rows_out_of_their_slices(frame, target):

@@ -18,6 +18,7 @@ from tests.support import bag, session_settings
 
 BAD = None
 
+# Each text with the value it must give. The damaged ones are made up for the test.
 CONVERSIONS = {
     ColumnSpec("v", "INTEGER"): {
         " 50 ": 50, "+7": 7, "007": 7, "-2147483648": -(2**31), "2147483648": BAD, "12.0": BAD,

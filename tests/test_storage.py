@@ -29,6 +29,16 @@ def test_files_are_named_relative_to_any_folder(spark, tmp_path, root):
     assert lines.select(folder.relative_file()).first()[0] == "in +%é/x#1.txt"
 
 
+@pytest.mark.parametrize("wanted", [40, 39])
+def test_a_scan_of_many_files_reads_no_other(spark, tmp_path, wanted):
+    (tmp_path / "run").mkdir()
+    for number in range(40):
+        (tmp_path / f"run/{number}").write_text(f"run/{number}")
+    files = sorted(f"run/{number}" for number in range(wanted))
+    lines = Folder(spark, str(tmp_path)).scan(spark.read.format("text"), files)
+    assert values(lines, "value") == files
+
+
 def test_tables_work_on_a_file_system_with_a_scheme_and_host(spark, frame, tmp_path):
     with session_settings(spark, {"fs.viewfs.mounttable.lake.link./data": tmp_path.as_uri()}):
         stage, name = Stage(spark, "viewfs://lake/data/stage"), TableName("hr", "people")
