@@ -17,6 +17,7 @@ from tableferry.operators.reconcile import is_announcement
 from tableferry.scratch import Scratch
 from tableferry.sinks.table import Table
 from tableferry.streaming.changes import KEPT_VERSIONS
+from tableferry.streaming.dedup import first_of_each
 from tableferry.streaming.runner import StreamRun
 
 LATE_AFTER = timedelta(minutes=15)
@@ -48,7 +49,8 @@ def track_notice_metrics(
             {"kind": "file", "name": F.when(is_announcement(), F.col("file_path"))},
         ]
     )
-    first_mentions = hourly.select(*keys, mentions).where(F.isnotnull("name")).distinct()
+    named = hourly.select(*keys, mentions).where(F.isnotnull("name"))
+    first_mentions = first_of_each(named, named.columns)
 
     kind = F.col("kind")
     totals = (
@@ -93,7 +95,7 @@ def track_feed_sessions(
         sessions.tidy(KEPT_VERSIONS)
 
     needed = lines.select(*LINE_KEY, "feed", "written_at")
-    return run.start(needed.dropDuplicates(list(LINE_KEY)), write)
+    return run.start(first_of_each(needed, LINE_KEY), write)
 
 
 def _refresh_sessions(sessions: Table, activity: Table, label: str, gap: timedelta) -> None:

@@ -17,6 +17,7 @@ from tableferry.operators.reconcile import is_announcement
 from tableferry.scratch import Scratch
 from tableferry.sinks.table import Table
 from tableferry.storage import Folder
+from tableferry.streaming.dedup import first_of_each
 from tableferry.streaming.runner import StreamRun
 
 # Gives the lines, with `file_path` and `line_no`, of the files in a frame of distinct paths.
@@ -33,7 +34,7 @@ def ingest_json_lines(lines: DataFrame, sink: JsonSink, run: StreamRun) -> Strea
         with Scratch(sink.target.spark) as scratch:
             sink.store(scratch.keep(sink.parse(batch)), label)
 
-    return run.start(lines.select(*LINE_KEY, "raw_line").dropDuplicates(list(LINE_KEY)), write)
+    return run.start(first_of_each(lines.select(*LINE_KEY, "raw_line"), LINE_KEY), write)
 
 
 def ingest_on_notice(
@@ -51,7 +52,8 @@ def ingest_on_notice(
             stamped = lines.withColumns({LOADED_AT: load_time(), SOURCE_FILE: F.col("file_path")})
             target.put_batch(stamped.drop("file_path"), label)
 
-    return run.start(notices.where(is_announcement()).select("file_path").distinct(), write)
+    announced = notices.where(is_announcement()).select("file_path")
+    return run.start(first_of_each(announced, ["file_path"]), write)
 
 
 def lines_in_folder(root: Folder) -> StagedLines:

@@ -116,6 +116,19 @@ def test_repeats_are_recognised_after_a_restart(deliver, open_table):
     assert bag(open_table().read()) == bag(rows)
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path, target):
+    rows = spark.range(0, 60_000, 1, 2).selectExpr("if(id < 100, id, NULL) AS id")
+    rows.write.parquet(str(tmp_path / "inbox"))
+    stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "inbox"))
+    query = changes.append_distinct(stream, target, StreamRun(str(tmp_path / "checkpoint")))
+    query.awaitTermination()
+
+    assert values(target.read(), "id") == [*range(100), None]
+    [state] = query.lastProgress["stateOperators"]
+    assert state["customMetrics"]["numDroppedDuplicateRows"] < 100
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+
+
 def test_a_new_checkpoint_does_not_overwrite_earlier_batches(deliver, open_table):
     def start(rows, run):
         return changes.append_distinct(rows, open_table(), run)
