@@ -5,6 +5,7 @@ Lines are rows of ``file_path``, ``line_no`` and ``raw_line``, from a table or :
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -21,7 +22,7 @@ from tableferry.functions.json import json_members
 from tableferry.functions.lineage import LOADED_AT, SOURCE_FILE, load_time
 from tableferry.operators.joins import rows_with_key
 from tableferry.operators.loading import LoadHistory
-from tableferry.scratch import Scratch
+from tableferry.scratch import Keep, Scratch, materialize
 from tableferry.sinks.table import Change, Table
 from tableferry.storage import Folder
 
@@ -42,11 +43,11 @@ _ACCEPTED_KINDS = {
 }
 
 
-def read_lines(root: Folder, files: Sequence[str]) -> DataFrame:
+def read_lines(root: Folder, files: Sequence[str], keep: Keep = materialize) -> DataFrame:
     """The numbered lines of text files, given relative to ``root``.
 
     Large files are still read in splits. A first pass counts the lines of each split, which gives
-    every split the number of its first line.
+    every split the number of its first line; ``keep`` stores those counts.
     """
     if not files:
         return local_frame(root.spark, [], "file_path string, line_no int, raw_line string")
@@ -59,7 +60,7 @@ def read_lines(root: Folder, files: Sequence[str]) -> DataFrame:
     )
     split = ["file_path", "start", "length"]
     earlier = Window.partitionBy("file_path").orderBy("start")
-    splits = (
+    splits = keep(
         lines.groupBy(*split)
         .agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))
         .withColumn("lines_before", F.sum("lines").over(earlier) - F.col("lines"))
@@ -149,11 +150,11 @@ def load_json_lines(
 
     A line that is given more than once counts once. ``report`` gains one row per file.
     """
-    with report.change() as change:
+    with report.change() as change, Scratch(report.spark) as scratch:
         lines = lines.select(*LINE_KEY, "raw_line")
         if change.paths:
             lines = rows_with_key(lines, change.read().select("file_path"), present=False)
-        return _load(lines.distinct(), sink, change, loaded_at)
+        return _load(scratch.keep(sink.parse(lines.distinct())), sink, change, loaded_at)
 
 
 def load_json_files(
@@ -161,23 +162,23 @@ def load_json_files(
 ) -> int:
     """Like :func:`load_json_lines`, for the files under a folder. Loaded files are not opened."""
     root = Folder(report.spark, stage_root)
-    with report.change() as change:
-        history = LoadHistory(report, change)
+    with report.change() as change, Scratch(report.spark) as scratch:
+        history = LoadHistory(change)
         files = history.unseen(root.data_files())
         if not files:
             return 0
         history.record(files)
-        return _load(read_lines(root, files), sink, change, loaded_at)
+        lines = read_lines(root, files, scratch.keep)
+        return _load(scratch.keep(sink.parse(lines)), sink, change, loaded_at)
 
 
-def _load(lines: DataFrame, sink: JsonSink, report: Change, loaded_at: datetime | None) -> int:
-    """The report is published last and numbers the load, so a retry replaces a stopped one."""
-    with Scratch(sink.target.spark) as scratch:
-        parsed = scratch.keep(sink.parse(lines))
-        files = report.add(_file_report(parsed))
-        if files:
-            sink.store(parsed, f"load-{report.base.number + 1}", loaded_at)
-        return files
+def _load(parsed: DataFrame, sink: JsonSink, report: Change, loaded_at: datetime | None) -> int:
+    """The report is published last and names the load, so a retry replaces a stopped one."""
+    files = report.add(_file_report(parsed))
+    if files:
+        report_id = uuid.uuid5(uuid.NAMESPACE_URL, report.folder.uri).hex
+        sink.store(parsed, f"{report_id}-{report.base.number + 1}", loaded_at)
+    return files
 
 
 def _file_report(parsed: DataFrame) -> DataFrame:

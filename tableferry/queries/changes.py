@@ -14,14 +14,13 @@ from tableferry.queries.sample import (
     ACCOUNT_LIST,
     TRADE_COLUMNS,
     TRADE_LIST,
+    TRADE_VERSIONS,
     AccountRuns,
     Workspace,
     read_table,
     read_tables,
 )
 
-TRADE_VERSIONS = merge.Versioning(keys=["id"], order=["updated_at", "extract_seq"])
-
 
 def _polls(updates: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """Each poll's number with the rows that had reached the growing source by then."""

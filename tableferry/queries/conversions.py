@@ -11,15 +11,20 @@ from tableferry.functions.json import json_at, json_elements, json_kind, json_sc
 from tableferry.model import ColumnSpec, Selection
 from tableferry.operators import conform, projection, semistructured
 from tableferry.operators.profiling import name_columns
-from tableferry.queries.sample import (
+from tableferry.queries.fragments import (
+    BOOLEAN_SHAPE,
     CELLS_AS_TEXT_SQL,
     DATA_COLUMNS_SQL,
-    DATA_TABLES,
-    FIRST_RUN,
-    Workspace,
-    read_table,
-    read_tables,
+    DATE_SHAPE,
+    INSTANT_SHAPE,
+    INTEGER_SHAPE,
+    NUMBER_SHAPE,
+    TIME_SHAPE,
+    TRADE_DOCUMENTS_SQL,
+    json_kind_sql,
+    strict_cast_sql,
 )
+from tableferry.queries.sample import DATA_TABLES, FIRST_RUN, Workspace, read_table, read_tables
 from tableferry.sources.base import declared_columns
 
 INSTRUMENT_COLUMNS = (
@@ -49,20 +54,6 @@ INSTRUMENT_COLUMNS = (
     ColumnSpec("summary", "text"),
 )
 
-INTEGER_SHAPE = r"[+-]?\d+"
-NUMBER_SHAPE = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
-DATE_SHAPE = r"\d{4}-\d\d-\d\d"
-TIME_SHAPE = DATE_SHAPE + r" ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?"
-INSTANT_SHAPE = TIME_SHAPE + r"[+-]\d\d(:\d\d)?"
-BOOLEAN_SHAPE = "(?i)t|f|true|false"
-
-
-def strict_cast_sql(text: str, shape: str, sql_type: str) -> str:
-    """SQL that casts trimmed text of the given shape, and gives null for any other."""
-    trimmed = f"trim({text}, ' ')"
-    return f"if(regexp_full_match({trimmed}, '{shape}'), TRY_CAST({trimmed} AS {sql_type}), NULL)"
-
-
 def project_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instrument dump reduced to its declared columns, in declared order."""
     instrument = read_table(spark, data_dir, "instrument")
@@ -202,15 +193,6 @@ def json_to_variant(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def json_kind_sql(json_type: str) -> str:
-    """SQL for the JSON kind that goes by one of DuckDB's type names."""
-    return f"""CASE WHEN {json_type} = 'VARCHAR' THEN 'string'
-                    WHEN {json_type} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
-                    ELSE lower({json_type}) END"""
-
-
-TRADE_DOCUMENTS_SQL = "SELECT id, details, if(json_valid(details), details, NULL) AS doc FROM trade"
-
 TRADE_DETAILS_BY_PATH_SQL = f"""
 SELECT id, if(details IS NOT NULL AND doc IS NULL, 'invalid', {json_kind_sql("json_type(doc)")})
                AS json_kind,

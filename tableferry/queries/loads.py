@@ -6,18 +6,18 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tableferry.frames import local_frame, steps_of
 from tableferry.functions.lineage import LOADED_AT, SOURCE_FILE, run_folder
 from tableferry.model import TableName
 from tableferry.operators import json_lines, loading, maintenance, projection, refresh
+from tableferry.queries.fragments import PARSED_QUOTES_SQL, RUN_FOLDER_SQL
 from tableferry.queries.sample import (
     ACCOUNT,
     ACCOUNT_COLUMNS,
     ACCOUNT_LIST,
     FIRST_RUN,
-    RUN_FOLDER_SQL,
+    QUOTE_SCHEMA,
     TRADE_COLUMNS,
     TRADE_LIST,
     AccountRuns,
@@ -29,16 +29,6 @@ from tableferry.queries.sample import (
 from tableferry.sources.formats import Layout
 from tableferry.sources.stage import RUN_PREFIX, run_id_at, run_prefix, scan_stage
 
-QUOTE_SCHEMA = T.StructType(
-    [
-        T.StructField("quote_id", T.LongType()),
-        T.StructField("symbol", T.StringType()),
-        T.StructField("bid", T.DecimalType(12, 4)),
-        T.StructField("ask", T.DecimalType(12, 4)),
-        T.StructField("quoted_at", T.TimestampNTZType()),
-    ]
-)
-
 
 def load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load staged account runs, load again with nothing new, then load a run that came late."""
@@ -167,34 +157,6 @@ def load_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.read()
 
 
-PARSED_QUOTES_SQL = r"""
-WITH lines AS (
-    SELECT DISTINCT file_path, line_no,
-           if(json_valid(raw_line) AND ltrim(raw_line) LIKE '{%', raw_line, NULL) AS document
-    FROM quote_lines
-), members AS (
-    SELECT file_path, line_no, lower(key) AS name, value ->> '$' AS text,
-           type = 'NULL' OR CASE name
-               WHEN 'quote_id' THEN type LIKE '%BIGINT' AND TRY_CAST(text AS BIGINT) IS NOT NULL
-               WHEN 'symbol' THEN type = 'VARCHAR'
-               WHEN 'quoted_at' THEN TRY_CAST(text AS TIMESTAMP) IS NOT NULL
-                   AND regexp_full_match(text, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?')
-               ELSE TRY_CAST(text AS DECIMAL(12, 4)) IS NOT NULL END AS fits
-    FROM lines, json_each(document)
-    WHERE lower(key) IN ('quote_id', 'symbol', 'bid', 'ask', 'quoted_at')
-)
-SELECT file_path, line_no,
-       CASE WHEN any_value(document) IS NULL THEN 'malformed'
-            WHEN count(name) > count(DISTINCT name) THEN 'ambiguous'
-            WHEN NOT bool_and(fits) THEN 'bad_value' END AS reason,
-       TRY_CAST(max(text) FILTER (name = 'quote_id') AS BIGINT) AS quote_id,
-       max(text) FILTER (name = 'symbol') AS symbol,
-       TRY_CAST(max(text) FILTER (name = 'bid') AS DECIMAL(12, 4)) AS bid,
-       TRY_CAST(max(text) FILTER (name = 'ask') AS DECIMAL(12, 4)) AS ask,
-       TRY_CAST(max(text) FILTER (name = 'quoted_at') AS TIMESTAMP) AS quoted_at
-FROM lines LEFT JOIN members USING (file_path, line_no) GROUP BY file_path, line_no
-"""
-
 LINES_PER_QUOTE_FILE_SQL = f"""
 SELECT file_path, count(*) AS line_count, count(*) - count(reason) AS loaded_rows,
        count(*) FILTER (reason = 'malformed') AS malformed_lines,

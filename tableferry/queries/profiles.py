@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 from tableferry.frames import union_all
 from tableferry.operators import hierarchy, inference, monitoring, profiling, reconcile, sketches
 from tableferry.operators.json_lines import LINE_KEY
-from tableferry.queries import conversions as shapes
-from tableferry.queries.conversions import TRADE_DOCUMENTS_SQL, json_kind_sql, strict_cast_sql
-from tableferry.queries.sample import (
+from tableferry.queries.fragments import (
+    BOOLEAN_SHAPE,
     CELLS_AS_TEXT_SQL,
     DATA_COLUMNS_SQL,
+    DATE_SHAPE,
+    INSTANT_SHAPE,
+    INTEGER_SHAPE,
+    NUMBER_SHAPE,
+    TIME_SHAPE,
+    TRADE_DOCUMENTS_SQL,
+    json_kind_sql,
+    strict_cast_sql,
+)
+from tableferry.queries.sample import (
     DATA_TABLES,
     TRADE_COLUMNS,
     AccountRuns,
@@ -44,12 +53,12 @@ _PLAIN_NUMBER = r"if(regexp_matches(cell, '^ *[+-]?0\d'), NULL, cell)"
 INSTRUMENT_COLUMN_TYPES_SQL = f"""
 WITH fitting AS (
     SELECT column_name, count(cell) AS value_count, [
-        count({strict_cast_sql("cell", shapes.BOOLEAN_SHAPE, "BOOLEAN")}),
-        count({strict_cast_sql(_PLAIN_NUMBER, shapes.INTEGER_SHAPE, "BIGINT")}),
-        count({strict_cast_sql(_PLAIN_NUMBER, shapes.NUMBER_SHAPE, "DOUBLE")}),
-        count({strict_cast_sql("cell", shapes.DATE_SHAPE, "DATE")}),
-        count({strict_cast_sql("cell", shapes.TIME_SHAPE, "TIMESTAMP")}),
-        count({strict_cast_sql("cell", shapes.INSTANT_SHAPE, "TIMESTAMPTZ")}),
+        count({strict_cast_sql("cell", BOOLEAN_SHAPE, "BOOLEAN")}),
+        count({strict_cast_sql(_PLAIN_NUMBER, INTEGER_SHAPE, "BIGINT")}),
+        count({strict_cast_sql(_PLAIN_NUMBER, NUMBER_SHAPE, "DOUBLE")}),
+        count({strict_cast_sql("cell", DATE_SHAPE, "DATE")}),
+        count({strict_cast_sql("cell", TIME_SHAPE, "TIMESTAMP")}),
+        count({strict_cast_sql("cell", INSTANT_SHAPE, "TIMESTAMPTZ")}),
         count(*) FILTER (cell[1] IN ('[', '{{') AND json_valid(cell)),
         count(cell)] AS fits
     FROM (SELECT column_name, nullif(trim(cell, ' '), '') AS cell

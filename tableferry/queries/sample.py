@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableferry.concurrency import side_by_side
 from tableferry.frames import local_frame, steps_of, union_all
 from tableferry.functions.columns import as_rows, column, literal
 from tableferry.model import TableName
+from tableferry.operators.merge import Versioning
 from tableferry.scratch import scratch_folder
 from tableferry.sinks.table import Table
 from tableferry.sinks.warehouse import Warehouse
@@ -36,6 +38,17 @@ TRADE_LIST = (
     "id, account_id, instrument_id, side, quantity, price, executed_at, updated_at, details"
 )
 TRADE_COLUMNS = TRADE_LIST.split(", ")
+TRADE_VERSIONS = Versioning(keys=["id"], order=["updated_at", "extract_seq"])
+
+QUOTE_SCHEMA = T.StructType(
+    [
+        T.StructField("quote_id", T.LongType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("bid", T.DecimalType(12, 4)),
+        T.StructField("ask", T.DecimalType(12, 4)),
+        T.StructField("quoted_at", T.TimestampNTZType()),
+    ]
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -127,52 +140,3 @@ class AccountRuns:
         if not self.times:
             # Without any run, an empty one still tells loads the table's columns.
             stage.publish(self.at(None), ACCOUNT, FIRST_RUN)
-
-
-def table_facts_sql(tables: Iterable[str]) -> str:
-    """SQL for each table's ``column_names``, ``row_count`` and ``null_cells``."""
-    return " UNION ALL ".join(
-        f"""
-        SELECT '{table}' AS table_name,
-               (SELECT list(column_name) FROM (DESCRIBE {table})) AS column_names,
-               (SELECT count(*) FROM {table}) AS row_count,
-               list_sum(list_value(*COLUMNS(*)))::BIGINT AS null_cells
-        FROM (SELECT count(*) - count(COLUMNS(*)) FROM {table})
-        """
-        for table in tables
-    )
-
-
-BASE_TABLES_SQL = f"""
-SELECT table_schema, table_name, declared IS NOT NULL AS has_columns,
-       coalesce(column_names, declared) AS column_names,
-       coalesce(row_count, 0) AS row_count, coalesce(null_cells, 0) AS null_cells
-FROM catalog_tables
-LEFT JOIN (SELECT table_schema, table_name, list(column_name ORDER BY ordinal_position) AS declared
-           FROM catalog_columns GROUP BY ALL) USING (table_schema, table_name)
-LEFT JOIN ({table_facts_sql(DATA_TABLES)}) USING (table_name)
-WHERE table_type = 'BASE TABLE' AND table_schema NOT IN ('information_schema', 'pg_catalog')
-"""
-
-CELLS_AS_TEXT_SQL = " UNION ALL ".join(
-    f"""
-    SELECT '{table}' AS table_name, column_name, cell
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM {table})
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    """
-    for table in DATA_TABLES
-)
-
-DATA_COLUMNS_SQL = f"""
-SELECT table_name, unnest(column_names) AS column_name, row_count
-FROM ({table_facts_sql(DATA_TABLES)})
-"""
-
-RUN_CALENDAR_SQL = """
-SELECT run_at, row_number() OVER in_order AS run_no, lag(run_at) OVER in_order AS previous_run,
-       lead(run_at) OVER in_order AS next_run
-FROM (SELECT DISTINCT run_at FROM account_runs)
-WINDOW in_order AS (ORDER BY run_at)
-"""
-
-RUN_FOLDER_SQL = "strftime(run_at, 'run_%Y%m%d_%H%M%S') AS run_folder"

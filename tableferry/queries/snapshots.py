@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.columns import literal
 from tableferry.operators import history, reconcile, sketches
+from tableferry.queries.fragments import RUN_CALENDAR_SQL
 from tableferry.queries.sample import (
     ACCOUNT_COLUMNS,
     ACCOUNT_LIST,
-    RUN_CALENDAR_SQL,
     AccountRuns,
     Workspace,
     read_table,

@@ -2,54 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tableferry.frames import estimated_bytes
 from tableferry.functions.convert import wall_micros
 from tableferry.functions.lineage import SOURCE_FILE
 from tableferry.operators.json_lines import JsonSink
 from tableferry.operators.merge import current_versions
-from tableferry.queries.changes import TRADE_VERSIONS
-from tableferry.queries.loads import PARSED_QUOTES_SQL, QUOTE_SCHEMA
-from tableferry.queries.sample import TRADE_COLUMNS, TRADE_LIST, Workspace, read_table
+from tableferry.queries.fragments import PARSED_QUOTES_SQL
+from tableferry.queries.replay import Replay
+from tableferry.queries.sample import (
+    QUOTE_SCHEMA,
+    TRADE_COLUMNS,
+    TRADE_LIST,
+    TRADE_VERSIONS,
+    Workspace,
+    read_table,
+)
 from tableferry.sinks.table import Table
 from tableferry.streaming import changes, feeds, ingest
 from tableferry.streaming.runner import StreamRun
 
 VERSION_COLUMNS = [*TRADE_COLUMNS, "is_deleted"]
 
-_BYTES_PER_PARTITION = 1 << 30
-
-
-class Replay:
-    """All rows of a table as a file stream, arriving in two halves of the numeric ``order``."""
-
-    def __init__(self, space: Workspace, rows: DataFrame, order: Column):
-        cores = space.spark.sparkContext.defaultParallelism
-        partitions = max(cores, estimated_bytes(rows) // _BYTES_PER_PARTITION)
-        self.run = StreamRun(space.location("checkpoint"), state_partitions=partitions)
-        self._inbox = space.location("inbox")
-        self._rows = rows
-        self._order = order
-
-    def arrivals(self) -> Iterator[DataFrame]:
-        """Deliver the next half, and give the stream to start on it."""
-        lo, hi = self._rows.agg(F.min(self._order), F.max(self._order)).first()
-        is_early = (self._order <= ((lo or 0) + (hi or 0)) // 2).eqNullSafe(True)
-        for half in (is_early, ~is_early):
-            self._rows.where(half).write.parquet(self._inbox, mode="append")
-            yield self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self._inbox)
-
-    def through(self, start: Callable[[DataFrame, StreamRun], StreamingQuery]) -> None:
-        """Run a stream over the first half, let it end, and resume it for the second."""
-        for arrived in self.arrivals():
-            start(arrived, self.run).awaitTermination()
-
 
 def _updates(space: Workspace, data_dir: str) -> Replay:
     return Replay(space, read_table(space.spark, data_dir, "trade_updates"), F.col("batch_no"))

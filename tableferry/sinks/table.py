@@ -216,17 +216,17 @@ class Change:
         self.paths = list(base.paths)
         self.notes = dict(base.notes)
         self.written: dict[str, OwnFolder] = {}
-        self._root = table.folder
+        self.folder = table.folder
         self._drafts: list[OwnFolder] = []
 
     def read(self, paths: Iterable[str] | None = None, with_file: bool = False) -> DataFrame:
         """Like :meth:`Table.read`: the rows from before this change, under its schema."""
         paths = self.base.paths if paths is None else paths
-        return _scan(self._root, self.schema, paths, with_file)
+        return _scan(self.folder, self.schema, paths, with_file)
 
     def add(self, df: DataFrame, audit: Audit | None = None) -> int:
         """Write rows as new files, and return their number."""
-        rows = self._write(df, self._root)
+        rows = self._write(df, self.folder)
         if audit:
             audit()
         return rows
@@ -240,12 +240,12 @@ class Change:
         """
         is_name = isinstance(label, str)
         df = df.withColumnRenamed(label, _SLICE) if is_name else df.withColumn(_SLICE, label)
-        return self._write(df.hint("rebalance", _SLICE) if regroup else df, self._root)
+        return self._write(df.hint("rebalance", _SLICE) if regroup else df, self.folder)
 
     def put_slice(self, df: DataFrame, label: str, kind: str = _SLICE) -> int:
         """Make ``df`` the whole content of one slice, stored in the folder ``<kind>=<label>``."""
         self.drop_slices([label])
-        return self._write(df, self._root / f"{kind}={folder_name(label)}")
+        return self._write(df, self.folder / f"{kind}={folder_name(label)}")
 
     def clear(self) -> None:
         self.paths, self.notes = [], {}
@@ -261,7 +261,7 @@ class Change:
         paths = []
         for path in self.paths:
             if path in opened:
-                paths += [f"{path}/{name}" for name in (self._root / path).data_files()]
+                paths += [f"{path}/{name}" for name in (self.folder / path).data_files()]
             else:
                 paths.append(path)
         self.paths = [path for path in paths if path not in files]
@@ -269,7 +269,7 @@ class Change:
     def replace_files(self, files: Collection[str], df: DataFrame) -> int:
         """Put ``df`` in the place of some files, which must not belong to a labelled slice."""
         if any(slice_of(file) is not None and not is_batch(file) for file in files):
-            raise FerryError(f"{self._root} is stored in slices, which this change would not keep")
+            raise FerryError(f"{self.folder} is stored in slices, which this change would not keep")
         self.drop_files(files)
         return self.add(df)
 
@@ -289,7 +289,7 @@ class Change:
             draft.discard()
             return 0
         for folder in map(draft.part, draft.names()) if is_sliced else [draft]:
-            path = folder.uri.removeprefix(f"{self._root.uri}/")
+            path = folder.uri.removeprefix(f"{self.folder.uri}/")
             self.paths.append(path)
             self.written[path] = folder
         return measures["rows"]

@@ -44,8 +44,7 @@ class _FileSystem:
     """The Hadoop file system that holds a location."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.jvm = spark._jvm
-        self.path = self.jvm.org.apache.hadoop.fs.Path
+        self.path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self.client = self.path(location).getFileSystem(settings)
 

@@ -14,14 +14,15 @@ from tableferry.functions.lineage import LOADED_AT, SOURCE_FILE, load_time
 from tableferry.operators.joins import rows_with_key
 from tableferry.operators.json_lines import LINE_KEY, JsonSink, read_lines
 from tableferry.operators.reconcile import is_announcement
-from tableferry.scratch import Scratch
+from tableferry.scratch import Keep, Scratch
 from tableferry.sinks.table import Table
 from tableferry.storage import Folder
 from tableferry.streaming.dedup import first_of_each
 from tableferry.streaming.runner import StreamRun
 
 # Gives the lines, with `file_path` and `line_no`, of the files in a frame of distinct paths.
-StagedLines = Callable[[DataFrame], DataFrame]
+# It may store intermediate results with the second argument.
+StagedLines = Callable[[DataFrame, Keep], DataFrame]
 
 
 def ingest_json_lines(lines: DataFrame, sink: JsonSink, run: StreamRun) -> StreamingQuery:
@@ -48,7 +49,7 @@ def ingest_on_notice(
 
     def write(paths: DataFrame, label: str) -> None:
         with Scratch(target.spark) as scratch:
-            lines = stage(scratch.keep(paths))
+            lines = stage(scratch.keep(paths), scratch.keep)
             stamped = lines.withColumns({LOADED_AT: load_time(), SOURCE_FILE: F.col("file_path")})
             target.put_batch(stamped.drop("file_path"), label)
 
@@ -65,14 +66,14 @@ def lines_in_folder(root: Folder) -> StagedLines:
         except ValueError:
             return False
 
-    def lines_of(paths: DataFrame) -> DataFrame:
+    def lines_of(paths: DataFrame, keep: Keep) -> DataFrame:
         announced = [path for (path,) in paths.toLocalIterator()]
         found = side_by_side(root.spark, is_staged, announced)
-        return read_lines(root, list(compress(announced, found)))
+        return read_lines(root, list(compress(announced, found)), keep)
 
     return lines_of
 
 
 def lines_in_table(read: Callable[[], DataFrame]) -> StagedLines:
     """A stage whose lines are rows of a growing table, which ``read`` opens anew for each batch."""
-    return lambda paths: rows_with_key(read(), paths).dropDuplicates(list(LINE_KEY))
+    return lambda paths, _keep: rows_with_key(read(), paths).dropDuplicates(list(LINE_KEY))

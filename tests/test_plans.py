@@ -15,6 +15,8 @@ from tableferry import (
 )
 from tableferry.errors import BadSettings, TableFailed
 from tableferry.frames import local_frame
+from tableferry.functions.lineage import LOADED_AT, SOURCE_FILE, run_started_at
+from tableferry.operators.history import current_state
 from tableferry.operators.splits import split_key_report
 from tableferry.plans import backfill, direct, staged
 from tableferry.scratch import materialize
@@ -104,6 +106,15 @@ def test_each_run_adds_one_copy_and_repeating_a_run_adds_none(source, stage, war
     assert {name: warehouse.table(name).read().count() / 2 for name in warehouse.names()} == rows
 
 
+def test_loaded_runs_reduce_to_one_row_per_key(source, stage, warehouse):
+    for run_id in ("20250701_020000", "20250702_020000"):
+        staged.replicate_staged(source, stage, warehouse, run_id, Selection(["sales"]))
+    loaded = warehouse.table(SALES_A).read()
+    copies = loaded.withColumn("run_at", run_started_at()).drop(LOADED_AT, SOURCE_FILE)
+    state = current_state(copies, ["id"]).select("id", "run_count", "last_run_at")
+    assert bag(state) == bag((key, 2, datetime(2025, 7, 2, 2)) for key in (1, 2))
+
+
 def test_a_restart_notices_a_run_that_lost_a_file(source, stage, tmp_path):
     staged.export_database(source, stage, "1", Selection(["sales"]))
     next(tmp_path.glob("stage/**/run_1/*.parquet")).unlink()

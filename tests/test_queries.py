@@ -1,5 +1,6 @@
 """The ready-to-run jobs on the sample database, against SQL or a brute-force version."""
 
+import re
 from itertools import combinations
 
 import numpy as np
@@ -17,7 +18,7 @@ from tableferry.queries import (
     snapshots,
     streams,
 )
-from tests.support import assert_matches_sql, bag, data_dir, run_sql
+from tests.support import assert_matches_sql, bag, data_dir, plan_of, run_sql
 
 EXPECTED = {
     replication.replicate_staged: replication.ROWS_PER_TABLE_AND_RUN_SQL,
@@ -101,7 +102,9 @@ def rows_of(sql, sample):
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_a_job_gives_what_its_sql_gives(spark, sample, query):
-    assert_matches_sql(query(spark, sample), EXPECTED[query], sample)
+    result = query(spark, sample)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, EXPECTED[query], sample)
 
 
 def test_the_salary_snapshot_is_numbered_in_key_order(spark, sample):
