@@ -73,6 +73,12 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def can_broadcast(df: DataFrame) -> bool:
+    """Whether the frame's expected size is within the session's limit for broadcasts."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= limit
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Use every core for costly per-row work on an input too small to split into enough tasks.
 

@@ -125,11 +125,15 @@ class SourceTable:
     def warehouse_schema(self) -> T.StructType:
         return T.StructType([spec.field for spec in self.columns])
 
+    @property
+    def integer_columns(self) -> list[str]:
+        return [spec.name for spec in self.columns if spec.data_type in SPLIT_KEY_TYPES]
+
     @property
     def split_key(self) -> str | None:
         """The first integer column named ``id`` or ``*_id``, else the first integer column."""
-        integers = [spec.name for spec in self.columns if spec.data_type in SPLIT_KEY_TYPES]
-        return min(integers, key=lambda name: name.rpartition("_")[2] != "id", default=None)
+        identifiers = [name for name in self.integer_columns if name.split("_")[-1] == "id"]
+        return next(iter(identifiers or self.integer_columns), None)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.frames import estimated_bytes
+from tableferry.frames import can_broadcast
 from tableferry.functions.columns import all_true, column, columns
 from tableferry.functions.hashing import scatter
 
@@ -36,8 +36,7 @@ def lookup(
     def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
         return join_by_key(left, right, on, "left") if match_nulls else left.join(right, on, "left")
 
-    limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(entries) <= limit:
+    if can_broadcast(entries):
         return join(facts, F.broadcast(entries), list(keys))
 
     frequent = _frequent_keys(facts, keys)

@@ -21,7 +21,7 @@ from tableferry.functions.convert import parse_text
 from tableferry.functions.json import json_members
 from tableferry.functions.lineage import LOADED_AT, SOURCE_FILE, load_time
 from tableferry.operators.joins import rows_with_key
-from tableferry.operators.loading import LoadHistory
+from tableferry.operators.load_history import LoadHistory
 from tableferry.scratch import Keep, Scratch, materialize
 from tableferry.sinks.table import Change, Table
 from tableferry.storage import Folder

@@ -2,7 +2,7 @@
 
 Every job here can be restarted with the same run id. It keeps no state of its own: finished run
 folders are not written again, and targets know which files they hold. A job stops at the first
-table that fails, and returns the rows moved per table.
+table that fails, and otherwise returns a report with one row per table.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from tableferry.functions.columns import columns
 from tableferry.functions.lineage import LOADED_AT, SOURCE_FILE
 from tableferry.model import ALL_TABLES, Selection, SourceTable, TableName
 from tableferry.operators.loading import load_new_files
+from tableferry.operators.maintenance import expire_runs
 from tableferry.operators.projection import align_by_name, match_columns
 from tableferry.operators.reconcile import fingerprint
 from tableferry.plans.report import rows_moved
@@ -124,6 +125,26 @@ def verify_run(stage: Stage, warehouse: Warehouse, run_id: str, max_parallel: in
     )
 
 
+def expire_old_runs(
+    stage: Stage,
+    warehouse: Warehouse,
+    keep: int,
+    selection: Selection = ALL_TABLES,
+    max_parallel: int = 1,
+) -> DataFrame:
+    """Keep only the newest runs of each staged table; return each table's ``expired_runs``."""
+
+    def expire(name: TableName) -> list[str]:
+        return expire_runs(stage, name, warehouse.table(name), keep)
+
+    expired = for_each_table(stage.spark, expire, stage.tables(selection), max_parallel)
+    return local_frame(
+        stage.spark,
+        [(*name, runs) for name, runs in expired.items()],
+        "table_schema string, table_name string, expired_runs array<string>",
+    )
+
+
 def export_daily(
     source: Source, root: str, ds: date, selection: Selection = ALL_TABLES, max_parallel: int = 1
 ) -> DataFrame:

@@ -89,7 +89,7 @@ _CASTS = {
     "is_active": (BOOLEAN_SHAPE, "BOOLEAN"),
 }
 _TYPED = {name: strict_cast_sql(f"i.{name}", *cast) for name, cast in _CASTS.items()}
-_TYPED["terms"] = "if(json_valid(i.terms), i.terms, NULL)"
+_TYPED["terms"] = "if(json_valid(i.terms) AND i.terms <> 'NaN', i.terms, NULL)"
 _IS_BAD = {name: f"(i.{name} IS NOT NULL AND {value} IS NULL)" for name, value in _TYPED.items()}
 
 TYPED_INSTRUMENTS_SQL = f"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
 
@@ -15,10 +16,13 @@ from tableferry.functions.columns import as_rows, column, literal
 from tableferry.model import TableName
 from tableferry.operators.merge import Versioning
 from tableferry.scratch import scratch_folder
+from tableferry.sinks.database import DatabaseTable
 from tableferry.sinks.table import Table
 from tableferry.sinks.warehouse import Warehouse
 from tableferry.sources.database import Database
+from tableferry.sources.dialects import qualified, quote
 from tableferry.sources.formats import PARQUET, FileFormat
+from tableferry.sources.jdbc import JdbcSource
 from tableferry.sources.stage import Stage, run_id_at
 
 DATABASE_SETTING = "spark.tableferry.workspace.jdbcUrl"
@@ -110,6 +114,22 @@ class Workspace:
         return Database(self.spark, url) if url else Database.in_memory(self.spark)
 
 
+def live_source(
+    spark: SparkSession, data_dir: str, *tables: str
+) -> tuple[JdbcSource, list[TableName]]:
+    """Sample tables, unchanged and indexed on their first column, in a throwaway SQL database."""
+    database, schema = Workspace(spark).database(), f"sample_{uuid.uuid4().hex}"
+    for name, rows in read_tables(spark, data_dir, *tables).items():
+        if "department_id" in rows.columns:
+            # Derby can group by text only if it has a declared length.
+            longest = rows.agg(F.max(F.length("department_id"))).first()[0] or 1
+            rows = rows.withMetadata("department_id", {"required": True, "max_length": longest})
+        table, index = TableName(schema, name), quote(f"{name}_key")
+        DatabaseTable(database, table).replace(rows)
+        database.execute(f"CREATE INDEX {index} ON {qualified(table)} ({quote(rows.columns[0])})")
+    return JdbcSource(database, may_copy=True), [TableName(schema, name) for name in tables]
+
+
 class AccountRuns:
     """The account table as each of the full copies in ``account_runs`` found it.
 

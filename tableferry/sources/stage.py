@@ -102,10 +102,19 @@ class Stage:
 
     def files(self, table: TableName, run_id: str | None = None) -> list[str]:
         """The data files of a table, or of one of its runs, relative to the root."""
-        prefix = table_prefix(table) if run_id is None else run_prefix(table, run_id)
-        expired = tuple(f"{run_prefix(table, run)}/" for run in self._expired(table))
-        files = (f"{prefix}/{file}" for file in (self.root / prefix).data_files())
-        return [file for file in files if not file.startswith(expired)]
+        return [file for listing in self.listings(table, run_id) for file in listing]
+
+    def listings(self, table: TableName, run_id: str | None = None) -> Iterator[list[str]]:
+        """The same files one run folder at a time, so that only one listing is held at once."""
+        prefix = table_prefix(table)
+        if run_id is None:
+            folders, loose_files = (self.root / prefix).contents()
+            yield [f"{prefix}/{name}" for name in loose_files]
+            prefixes = {f"{prefix}/{name}" for name in folders}
+        else:
+            prefixes = {run_prefix(table, run_id)}
+        for folder in sorted(prefixes - {run_prefix(table, run) for run in self._expired(table)}):
+            yield [f"{folder}/{file}" for file in (self.root / folder).data_files()]
 
     def read(self, layout: Layout) -> DataFrame:
         """The rows of some staged files."""

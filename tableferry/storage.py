@@ -83,10 +83,17 @@ class Folder:
     def create(self) -> None:
         self._files.client.mkdirs(self._path())
 
+    def contents(self) -> tuple[list[str], list[str]]:
+        """The sorted names of the folders, and of the files, directly inside; none are hidden."""
+        folders, files = [], []
+        for entry in self._files.client.listStatus(self._path()) if self.exists() else []:
+            if not (name := entry.getPath().getName()).startswith(("_", ".")):
+                (folders if entry.isDirectory() else files).append(name)
+        return sorted(folders), sorted(files)
+
     def names(self) -> list[str]:
-        """The sorted names of the entries directly inside, without hidden ones."""
-        names = (entry.getPath().getName() for entry in self._entries())
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        """The sorted names of everything directly inside that is not hidden."""
+        return sorted(name for names in self.contents() for name in names)
 
     def matches(self) -> list[Folder]:
         """The existing locations that this one matches when it is read as a glob."""
@@ -170,9 +177,6 @@ class Folder:
         start = len(self._path().toUri().getRawPath().rstrip("/")) + 1
         return sorted(unquote(urlsplit(uri).path[start:]) for uri in df.inputFiles())
 
-    def _entries(self):
-        return self._files.client.listStatus(self._path()) if self.exists() else []
-
 
 class OwnFolder(Folder):
     """A location that this run made, and may therefore publish or remove."""

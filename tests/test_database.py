@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tableferry import ColumnSpec, JdbcSource, Selection, SourceTable, TableName
 from tableferry.errors import BadSettings
+from tableferry.operators.splits import scan_balanced
 from tableferry.sinks import database as sink
 from tableferry.sinks.database import DatabaseTable, batch_size
 from tableferry.sinks.snapshots import read_in_stored_order
@@ -114,6 +115,15 @@ def test_given_cuts_isolate_or_split_a_frequent_key(frame, people, source, sprea
     assert bag(placed) == bag(zip(tasks, rows))
 
 
+def test_a_balanced_scan_evens_out_gaps_and_a_hot_key(frame, database, people):
+    rows = [(7 if n % 2 else n**3, n // 2) for n in range(2_000)]
+    people.replace(frame("account_id bigint, n int", rows))
+    source = JdbcSource(database, ranges=16)
+    scan = scan_balanced(source, source.describe(PEOPLE))
+    assert bag(scan) == bag(rows)
+    assert max(bag(scan.select(F.spark_partition_id())).values()) < 2 * len(rows) / 16
+
+
 @pytest.mark.parametrize("may_copy", [False, True])
 def test_a_snapshot_ignores_later_writes(frame, database, people, may_copy):
     people.replace(frame("id int", [1, 2]))

@@ -257,6 +257,20 @@ def test_the_command_line_copies_and_reports(spark, dump, tmp_path, capsys):
     assert cli.main(["direct"], environ, spark) == 1
 
 
+def test_runs_of_delimited_files_are_verified_and_expired(spark, dump, tmp_path, capsys):
+    common = ["--stage", f"{tmp_path}/stage", "--target", f"{tmp_path}/dw", "--file-format", "csv"]
+
+    def status(*arguments):
+        return cli.main([*arguments, *common], {"TABLEFERRY_SCHEMA": "sales"}, spark)
+
+    assert status("staged", "--source", dump, "--run-id", "1") == 0
+    assert status("export", "--source", dump, "--run-id", "2") == 0
+    assert [status("verify", "--run-id", run_id) for run_id in "123"] == [0, 1, 1]
+    assert status("load") == status("expire", "--keep", "1") == 0
+    assert capsys.readouterr().out.endswith("sales.a\t['1']\n")
+    assert [status("verify", "--run-id", run_id) for run_id in "12"] == [1, 0]
+
+
 def test_a_scheduler_can_run_every_job(spark, dump, tmp_path, database):
     params = {
         "source": dump,

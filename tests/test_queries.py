@@ -34,6 +34,9 @@ EXPECTED = {
     restarts.replicate_direct_restart: restarts.OUTCOME_PER_ATTEMPT_SQL,
     restarts.backfill_by_month: restarts.TRADES_PER_BACKFILLED_MONTH_SQL,
     restarts.stream_into_database: restarts.DISTINCT_DELIVERIES_SQL,
+    scans.scan_table: scans.ALL_MEMBERSHIPS_SQL,
+    scans.scan_partitioned: exports.ALL_SALARIES_SQL,
+    scans.scan_query: scans.PAY_PER_DEPARTMENT_AND_YEAR_SQL,
     scans.scan_database: scans.SELECTED_TABLES_SQL,
     scans.load_counts: scans.ROWS_PER_BASE_TABLE_SQL,
     scans.key_bounds: scans.SPLIT_KEY_BOUNDS_SQL,
