@@ -15,9 +15,13 @@ from tableferry.functions.columns import evaluate_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A JSON string (group 1 is its content), or a JSON number that stands as a value (group 2).
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# A JSON string, with its content as group 1. One that is cut off matches up to the end of the text;
+# otherwise the search would start over at each escaped quote in it, which takes quadratic time.
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)'
+# A JSON number that stands as a value, as group 2.
 _NUMBER = r"(?<=[\[:,\s])(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
+# A tagged string, as groups 1 and 2 around its tag, or the digits of a tagged number, as group 3.
+_TAGGED = r'(")\|((?:[^"\\]++|\\.)*+")|"([^"|]++)\|"'
 
 
 def _end_mark(text: Column) -> Column:
@@ -106,7 +110,7 @@ def _untagged(member: Column) -> Column:
     text = (
         F.when(is_string, F.substr(value, F.lit(2)))
         .when(is_number, F.substring_index(value, "|", 1))
-        .otherwise(F.regexp_replace(value, r'(")\|((?:[^"\\]++|\\.)*+")|"([^"|]++)\|"', "$1$2$3"))
+        .otherwise(F.regexp_replace(value, _TAGGED, "$1$2$3"))
     )
     key = F.substr(member["key"], F.lit(2))
     return F.struct(key.alias("key"), kind.alias("kind"), text.alias("text"))

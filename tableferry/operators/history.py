@@ -35,10 +35,12 @@ def _runs(snapshots: DataFrame, run: str) -> list[datetime]:
     return steps_of(snapshots, column(run))
 
 
-def _calendar(spark: SparkSession, runs: Sequence[datetime]) -> DataFrame:
-    """Each run with the one after it. ``steps_of`` bounds the runs, so this can be broadcast."""
-    schema = "_run timestamp_ntz, _next_run timestamp_ntz"
-    return F.broadcast(local_frame(spark, pairwise([*runs, None]), schema))
+def _calendar(
+    spark: SparkSession, runs: Sequence[datetime], only: set[datetime] | None = None
+) -> DataFrame:
+    """Each run, or ``only`` some, with the next. ``steps_of`` bounds them, so this is broadcast."""
+    rows = [pair for pair in pairwise([*runs, None]) if only is None or pair[0] in only]
+    return F.broadcast(local_frame(spark, rows, "_run timestamp_ntz, _next_run timestamp_ntz"))
 
 
 def _periods(snapshots: DataFrame, run: str, calendar: DataFrame) -> DataFrame:
@@ -124,22 +126,20 @@ def merge_history(
         if not new and change.schema:
             return []
         runs = sorted(merged + new)
-        calendar = _calendar(history.spark, runs)
-        if merged:
-            calendar = calendar.join(_calendar(history.spark, new), "_run", "left_semi")
+        calendar = _calendar(history.spark, runs, only=set(new))
         periods = _periods(snapshots, run, calendar)
-
         if merged:
-            labels = change.base.slices()
+            # Slices are labelled by date, and the open one sorts after all dates.
+            labels = set(change.base.slices())
             reopened = {label for label in labels if label >= new[0].date().isoformat()}
             stored = history.read_slices(reopened).drop("version_no")
             versions = _versions(periods.unionByName(_cut_around(stored, runs, set(new))), keys)
-            versions = _numbered_after(versions, history.read_slices(set(labels) - reopened), keys)
+            versions = _numbered_after(versions, history.read_slices(labels - reopened), keys)
             change.drop_slices(reopened)
         else:
             versions = _versions(periods, keys)
-        ended_on = F.col("valid_to").cast("date").cast("string")
-        change.add_sliced(versions, F.coalesce(ended_on, F.lit(_OPEN)), len(new) > _FEW_RUNS)
+        ended_on = F.coalesce(F.col("valid_to").cast("date").cast("string"), F.lit(_OPEN))
+        change.add_sliced(versions, ended_on, regroup=len(new) > _FEW_RUNS)
         change.notes["runs"] = [moment.isoformat() for moment in runs]
         return new
 

@@ -12,7 +12,8 @@ from tableferry.frames import local_frame
 from tableferry.functions.columns import as_rows, column
 from tableferry.model import ALL_TABLES, Selection, SourceTable
 from tableferry.sources.base import Source
-from tableferry.sources.jdbc import READ_RANGES, JdbcSource
+
+READ_RANGES = 64
 
 # The size of the quantile sketch. Its rank error is about 0.02% of the values.
 _SKETCH_SIZE = 16_384
@@ -99,17 +100,3 @@ def balanced_cuts(df: DataFrame, names: Sequence[str], ranges: int = READ_RANGES
         F.col("cut").alias("cut_value"),
         "value_count",
     )
-
-
-def scan_balanced(source: JdbcSource, table: SourceTable) -> DataFrame:
-    """A database table in ranges of nearly equal size, for split keys that are skewed or gappy.
-
-    A first pass reads only the key. A frequent key value is divided by another integer column, if
-    the table has one.
-    """
-    key, rows = table.split_key, source.scan_partitioned(table)
-    if key is None or source.ranges < 2:
-        return rows
-    cuts = [row.cut_value for row in balanced_cuts(rows, [key], source.ranges).collect()]
-    spread_by = next((name for name in table.integer_columns if name != key), None)
-    return source.scan_ranges(table.name, key, cuts, spread_by)

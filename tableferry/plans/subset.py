@@ -42,27 +42,41 @@ def copy_subset(
     rows refer to in turn.
     """
     centre = hierarchy.parent
-    inward = {link.child: link for link in foreign_keys if link.parent == centre}
+    inward = [link for link in foreign_keys if link.parent == centre]
     outward = [link for link in foreign_keys if link.parent != centre]
-    if len(inward) + len(outward) < len(foreign_keys) or {k.parent for k in outward} & set(inward):
+    # The tables that hold keys of the central table, each with the column that does.
+    members = {centre: hierarchy.key} | {link.child: link.column for link in inward}
+    if len(members) <= len(inward) or any(link.parent in members for link in outward):
         raise BadSettings(f"a table may refer to {centre} once, and then not be referred to itself")
+
     chosen = with_ancestors(tables[centre], hierarchy.key, hierarchy.column, starts)
 
-    def copy(name: TableName, by: str, wanted: DataFrame) -> int:
-        return warehouse.table(name).replace(rows_with_key(tables[name], wanted.toDF(by).dropna()))
+    def copy_member(name: TableName) -> int:
+        keys = chosen.select(column(hierarchy.key).alias(members[name]))
+        return warehouse.table(name).replace(rows_with_key(tables[name], keys))
+
+    for_each_table(warehouse.spark, copy_member, members, max_parallel=len(members))
+    _copy_parents(tables, outward, set(members), warehouse)
+    return chosen
 
-    by_centre = {centre: hierarchy.key, **{name: link.column for name, link in inward.items()}}
-    keys = chosen.select(column(hierarchy.key))
-    for_each_table(
-        warehouse.spark, lambda t: copy(t, by_centre[t], keys), by_centre, len(by_centre)
-    )
 
-    referrers = {k.parent: [link for link in outward if link.parent == k.parent] for k in outward}
-    order = TopologicalSorter({name: [k.child for k in links] for name, links in referrers.items()})
-    copied = set(by_centre)
+def _copy_parents(
+    tables: Mapping[TableName, DataFrame],
+    links: Sequence[ForeignKey],
+    copied: set[TableName],
+    warehouse: Warehouse,
+) -> None:
+    """Copy the rows that the copied tables refer to, each table after all that refer to it."""
+    order = TopologicalSorter()
+    for link in links:
+        order.add(link.parent, link.child)
     for name in order.static_order():
-        if links := [link for link in referrers.get(name, ()) if link.child in copied]:
-            named = (warehouse.table(k.child).read().select(column(k.column)) for k in links)
-            copy(name, links[0].key, union_all(values.toDF("value") for values in named).distinct())
+        named = [
+            warehouse.table(link.child).read().select(column(link.column).alias(link.key))
+            for link in links
+            if link.parent == name and link.child in copied
+        ]
+        if named:
+            keys = union_all(named).dropna().distinct()
+            warehouse.table(name).replace(rows_with_key(tables[name], keys))
             copied.add(name)
-    return chosen

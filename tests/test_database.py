@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tableferry import ColumnSpec, JdbcSource, Selection, SourceTable, TableName
 from tableferry.errors import BadSettings
-from tableferry.operators.splits import scan_balanced
 from tableferry.sinks import database as sink
 from tableferry.sinks.database import DatabaseTable, batch_size
 from tableferry.sinks.snapshots import read_in_stored_order
@@ -118,8 +117,8 @@ def test_given_cuts_isolate_or_split_a_frequent_key(frame, people, source, sprea
 def test_a_balanced_scan_evens_out_gaps_and_a_hot_key(frame, database, people):
     rows = [(7 if n % 2 else n**3, n // 2) for n in range(2_000)]
     people.replace(frame("account_id bigint, n int", rows))
-    source = JdbcSource(database, ranges=16)
-    scan = scan_balanced(source, source.describe(PEOPLE))
+    source = JdbcSource(database, ranges=16, balanced=True)
+    scan = source.scan_partitioned(source.describe(PEOPLE))
     assert bag(scan) == bag(rows)
     assert max(bag(scan.select(F.spark_partition_id())).values()) < 2 * len(rows) / 16
 
@@ -164,11 +163,12 @@ def test_tables_are_read_as_of_one_moment_while_money_moves(frame, database, sou
         source.scan_consistent(tables)
 
 
+@pytest.mark.parametrize("balanced", [False, True])
 @pytest.mark.parametrize("schema", ["id int, n int", "n int, id int"])
-def test_an_export_is_sorted_and_shuffles_only_if_it_must(frame, database, people, stage, schema):
-    rows = [(None, 1), *((n * 37 % 101, -n) for n in range(200))]
+def test_an_export_is_sorted_and_shuffles_only_if_it_must(frame, people, stage, schema, balanced):
+    rows = [(None, 1), *((n * 37 % 101 if n % 3 else 50, -n) for n in range(200))]
     people.replace(frame(schema, rows))
-    source = JdbcSource(database, ranges=8, may_copy=True)
+    source = JdbcSource(people.database, ranges=8, balanced=balanced, may_copy=True)
     with source.sorted_snapshot(source.describe(PEOPLE)) as ordered:
         assert ("Exchange" in plan_of(ordered)) == schema.startswith("n")
         stage.publish(ordered, PEOPLE, "1")
