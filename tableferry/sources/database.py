@@ -38,7 +38,12 @@ class Database:
         properties = spark._jvm.java.lang.System.getProperties()
         properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-        cls(spark, f"{url};create=true").execute()
+        # Parallel inserts can never trade their row locks for a table lock, and Derby's repeated
+        # attempts to do so take quadratic time.
+        cls(spark, f"{url};create=true").execute(
+            "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY("
+            "'derby.locks.escalationThreshold', '1000000000')"
+        )
         return cls(spark, url)
 
     def read(self, **options: object) -> DataFrame:
