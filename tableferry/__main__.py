@@ -1,8 +1,17 @@
 """Entry point of ``python -m tableferry`` and ``spark-submit``."""
 
+import logging
 import sys
 
 from tableferry.cli import main
 
-if __name__ == "__main__":
+
+def run() -> None:
+    """Run the job named on the command line, logging its progress."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tableferry").setLevel(logging.INFO)
     sys.exit(main())
+
+
+if __name__ == "__main__":
+    run()

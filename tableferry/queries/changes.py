@@ -29,7 +29,10 @@ def _polls(updates: DataFrame) -> Iterator[tuple[int, DataFrame]]:
 
 
 def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Poll a growing table, each time copying the rows that are newer than the stored cursor."""
+    """Poll a growing table, each time copying the rows that are newer than the stored cursor.
+
+    Far less is read than for a full copy, but rows that commit late are missed.
+    """
     space = Workspace(spark)
     updates = read_table(spark, data_dir, "trade_updates")
     for visible in [rows for _, rows in _polls(updates)] or [updates]:
@@ -53,7 +56,10 @@ WHERE updated_at > coalesce(cursor_before, '-infinity')
 
 
 def incremental_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Poll a growing table with a day's overlap, and report what each poll took and missed."""
+    """Poll a growing table with a day's overlap, and report what each poll took and missed.
+
+    The overlap catches most late commits, and the report tells whether it is wide enough.
+    """
     space, lookback = Workspace(spark), timedelta(hours=24)
     updates = read_table(spark, data_dir, "trade_updates")
     report, stored = [], 0
@@ -97,7 +103,10 @@ FROM (SELECT batch_no, cursor_before, count(*) FILTER (is_read) AS rows_read,
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each batch of trade updates into the stored trades, and then the first one again."""
+    """Merge each batch of trade updates into the stored trades, and then the first one again.
+
+    The result is the source's present state, which late or repeated batches cannot disturb.
+    """
     trade, updates = read_tables(spark, data_dir, "trade", "trade_updates").values()
     target = Workspace(spark).table("trade")
     target.replace(trade)
@@ -120,7 +129,10 @@ MERGED_TRADES_SQL = f"SELECT {TRADE_LIST} FROM ({WINNING_TRADES_SQL}) WHERE NOT
 
 
 def refresh_changed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all updates to trades that are stored by date, and report on each date."""
+    """Apply all updates to trades that are stored by date, and report on each date.
+
+    Changes fall on few dates, so most of a large table need not be rewritten.
+    """
     trade, updates = read_tables(spark, data_dir, "trade", "trade_updates").values()
     target, ds = Workspace(spark).table("trade"), F.col("executed_at").cast("date")
     with target.change() as change:
@@ -150,7 +162,10 @@ FROM moves GROUP BY ds
 
 
 def sync_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the earliest account state up to the latest, telling which step brought each row."""
+    """Bring the earliest account state up to the latest, telling which step brought each row.
+
+    A cursor cannot see a deleted row, or a new one with an old date; comparing keys can.
+    """
     runs = AccountRuns(spark, data_dir)
     target = Workspace(spark).table("account")
     target.replace(runs.at(runs.earliest).distinct())

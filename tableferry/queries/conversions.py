@@ -55,7 +55,10 @@ INSTRUMENT_COLUMNS = (
 )
 
 def project_declared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The instrument dump reduced to its declared columns, in declared order."""
+    """The instrument dump reduced to its declared columns, in declared order.
+
+    The catalog, not the extract, decides what a target holds.
+    """
     instrument = read_table(spark, data_dir, "instrument")
     return projection.project_declared(instrument, INSTRUMENT_COLUMNS)
 
@@ -69,7 +72,10 @@ FROM instrument
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The instrument dump in its declared types, with each row's number of unusable values."""
+    """The instrument dump in its declared types, with each row's number of unusable values.
+
+    Strict conversion keeps a malformed value from turning into a plausible wrong one.
+    """
     instrument = read_table(spark, data_dir, "instrument")
     return conform.conform_types(instrument, INSTRUMENT_COLUMNS, json_as_text=True)
 
@@ -102,7 +108,10 @@ FROM instrument i
 
 
 def conform_fallback_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employees' enum, array and binary columns as text that loses nothing."""
+    """The employees' enum, array and binary columns as text that loses nothing.
+
+    The warehouse has no declared type for these, and text can be decoded later.
+    """
     declared = [
         ColumnSpec("id", "bigint"),
         ColumnSpec("work_mode", "USER-DEFINED"),
@@ -119,7 +128,10 @@ SELECT id, work_mode, to_json(skills)::VARCHAR AS skills, hex(badge) AS badge FR
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each declared column of the data tables, the rows that break its declaration."""
+    """For each declared column of the data tables, the rows that break its declaration.
+
+    Run before a direct copy, it tells which tables would be refused, and why.
+    """
     tables = read_tables(spark, data_dir, "catalog_columns", *DATA_TABLES)
     declared = declared_columns(tables.pop("catalog_columns"), Selection(["employees", "market"]))
     return union_all(
@@ -147,7 +159,10 @@ FROM (
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the sound instruments, quarantine the others, and tell where each went and why."""
+    """Load the sound instruments, quarantine the others, and tell where each went and why.
+
+    This is the alternative to refusing a whole table over a few rows.
+    """
     space = Workspace(spark)
     wanted = {"id", "symbol", "display_name", "currency", "lot_size", "par_value", "terms"}
     declared = [spec for spec in INSTRUMENT_COLUMNS if spec.name in wanted]
@@ -177,7 +192,10 @@ FROM (
 
 
 def json_to_variant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the trades with their details as a variant, and query the stored values by path."""
+    """Store the trades with their details as a variant, and query the stored values by path.
+
+    JSON is parsed once, at load time, and not by every query.
+    """
     target = Workspace(spark).table("trade")
     trade = spread(read_table(spark, data_dir, "trade"))
     target.replace(semistructured.json_to_variant(trade, ["details"]))
@@ -207,7 +225,10 @@ FROM ({TRADE_DOCUMENTS_SQL})
 
 
 def json_child_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fills nested in each trade's details as a table of their own."""
+    """Store the fills nested in each trade's details as a table of their own.
+
+    Reporting tools can join rows, but rarely look inside arrays.
+    """
     trade = read_table(spark, data_dir, "trade").select(F.col("id").alias("trade_id"), "details")
     fields = T.StructType.fromDDL("qty bigint, px decimal(12,4)")
     fills = semistructured.json_child_rows(

@@ -31,7 +31,10 @@ from tableferry.sources.stage import RUN_PREFIX, run_id_at, run_prefix, scan_sta
 
 
 def load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load staged account runs, load again with nothing new, then load a run that came late."""
+    """Load staged account runs, load again with nothing new, then load a run that came late.
+
+    The load time on each row shows that files are taken once, whatever their name or age.
+    """
     space = Workspace(spark)
     stage, runs = space.stage(), AccountRuns(spark, data_dir)
     late_run = run_id_at(runs.earliest)
@@ -58,7 +61,10 @@ FROM account_runs
 
 
 def add_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage ``trade`` and read it back with a load time and the folder of each row's file."""
+    """Stage ``trade`` and read it back with a load time and the folder of each row's file.
+
+    Lineage is what later lets a run be audited, rolled back or expired.
+    """
     stage, name = Workspace(spark).stage(), TableName("market", "trade")
     trade = read_table(spark, data_dir, name.name)
     stage.publish(trade, name, FIRST_RUN)
@@ -76,7 +82,10 @@ FROM trade
 
 
 def bootstrap_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make the first load of a missing and of a predefined target, twice, and describe both."""
+    """Make the first load of a missing and of a predefined target, twice, and describe both.
+
+    A new target takes its columns from the files, while one that somebody defined keeps its own.
+    """
     space = Workspace(spark)
     stage = space.stage()
     AccountRuns(spark, data_dir).stage(stage)
@@ -113,7 +122,10 @@ FROM defined LEFT JOIN cells USING (column_name) GROUP BY ALL
 
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a narrow, outdated account table by the latest state, definition included."""
+    """Replace a narrow, outdated account table by the latest state, definition included.
+
+    A full refresh is the simplest way to follow a source whose columns change.
+    """
     runs = AccountRuns(spark, data_dir)
     target = Workspace(spark).warehouse().table(ACCOUNT)
     outdated = runs.of_run(runs.earliest).select("id", "status", "balance", "run_at")
@@ -128,7 +140,10 @@ LATEST_ACCOUNTS_SQL = (
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades of all polls of ``trade_updates`` as one extract, repeats included."""
+    """The trades of all polls of ``trade_updates`` as one extract, repeats included.
+
+    Combined first, several extracts reach a target in one step.
+    """
     updates = read_table(spark, data_dir, "trade_updates")
     polls = [updates.where(F.col("batch_no") == poll) for poll in steps_of(updates, "batch_no")]
     return projection.union_batches([poll.select(*TRADE_COLUMNS) for poll in polls or [updates]])
@@ -138,7 +153,10 @@ EXTRACTED_TRADES_SQL = f"SELECT {TRADE_LIST} FROM trade_updates"
 
 
 def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store ``trade``, then append the combined extracts of all polls to it."""
+    """Store ``trade``, then append the combined extracts of all polls to it.
+
+    It suits targets that keep every delivery: nothing is updated or deduplicated.
+    """
     target = Workspace(spark).table("trade")
     refresh.replace_table(read_table(spark, data_dir, "trade"), target)
     refresh.append_table(union_batches(spark, data_dir), target)
@@ -149,7 +167,10 @@ TRADES_AND_EXTRACTS_SQL = f"SELECT * FROM trade UNION ALL {EXTRACTED_TRADES_SQL}
 
 
 def load_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the quote feeds' JSON lines, set the bad ones aside, and report on each file."""
+    """Load the quote feeds' JSON lines, set the bad ones aside, and report on each file.
+
+    One bad line should not hold up a feed, and the report tells its owner where to look.
+    """
     space = Workspace(spark)
     sink = json_lines.JsonSink(QUOTE_SCHEMA, space.table("quote"), space.table("quote_quarantine"))
     report = space.table("quote_files")
@@ -168,7 +189,10 @@ FROM ({PARSED_QUOTES_SQL}) GROUP BY file_path
 
 
 def expire_old_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all account runs, keep the newest three, and count what is left of each run."""
+    """Load all account runs, keep the newest three, and count what is left of each run.
+
+    Without expiry, the stage and the target grow by a full copy with every run.
+    """
     space = Workspace(spark)
     stage, target = space.stage(), space.table("account")
     runs = AccountRuns(spark, data_dir, exact_ids=True)

@@ -43,7 +43,10 @@ FOREIGN_KEYS = (
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A type for each text column of the instrument dump, with the values that would not fit."""
+    """A type for each text column of the instrument dump, with the values that would not fit.
+
+    It gives a first declaration for an extract that came without one.
+    """
     instrument = read_table(spark, data_dir, "instrument")
     return inference.infer_column_types(instrument, instrument.drop("id").columns)
 
@@ -79,7 +82,10 @@ FROM chosen
 
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of the quote feeds' JSON lines, with their spellings and when they appeared."""
+    """The columns of the quote feeds' JSON lines, with their spellings and when they appeared.
+
+    Feeds add and respell keys without notice; this shows what a target would need to hold.
+    """
     lines = read_table(spark, data_dir, "quote_lines").select(*LINE_KEY, "written_at", "raw_line")
     return inference.infer_json_columns(lines.distinct(), "raw_line", "written_at")
 
@@ -96,7 +102,10 @@ GROUP BY ALL
 
 
 def json_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every path in the trades' details, with the kinds and numbers of values found there."""
+    """Every path in the trades' details, with the kinds and numbers of values found there.
+
+    It shows which paths are reliable enough to become columns.
+    """
     paths = inference.profile_json_paths(read_table(spark, data_dir, "trade"), "details")
     return paths.withColumnRenamed("document_count", "trade_count")
 
@@ -110,7 +119,10 @@ FROM ({TRADE_DOCUMENTS_SQL}) trades, json_tree(doc) GROUP BY ALL
 
 
 def decimal_precision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The digits that the database's money and ratio columns really need."""
+    """The digits that the database's money and ratio columns really need.
+
+    A warehouse's default numeric type may round these values or overflow.
+    """
     audited = {"salary": ["amount"], "trade": ["price"], "instrument": ["par_value", "split_ratio"]}
     tables = read_tables(spark, data_dir, *audited)
     return per_table(
@@ -136,7 +148,10 @@ FROM (
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact null counts, distinct counts and lengths for every column of three tables."""
+    """Exact null counts, distinct counts and lengths for every column of three tables.
+
+    Profiles size target columns, and can be compared between the two ends of a copy.
+    """
     tables = read_tables(spark, data_dir, "employee", "salary", "trade")
     return per_table(tables, profiling.profile_columns)
 
@@ -168,13 +183,19 @@ COLUMN_STATISTICS_SQL = " UNION ALL ".join(
 
 
 def discover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minimal keys, of up to three columns, of four tables."""
+    """The minimal keys, of up to three columns, of four tables.
+
+    A copy carries no primary keys, but a merge needs one.
+    """
     tables = read_tables(spark, data_dir, "department_employee", "salary", "account_runs", "trade")
     return per_table(tables, profiling.discover_keys)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each foreign key of the database, the rows whose parent is missing."""
+    """For each foreign key of the database, the rows whose parent is missing.
+
+    Tables are copied at different moments, and nothing in the warehouse enforces their links.
+    """
     runs = AccountRuns(spark, data_dir)
     tables = {**read_tables(spark, data_dir, *DATA_TABLES), "account": runs.at(runs.latest)}
     return union_all(
@@ -200,7 +221,10 @@ ORPHAN_COUNTS_SQL = (
 
 
 def stage_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quote files set against their storage notices."""
+    """The quote files set against their storage notices.
+
+    It finds the files that automatic loading would never hear of, or wait for in vain.
+    """
     tables = read_tables(spark, data_dir, "quote_lines", "stage_notices")
     return reconcile.audit_stage_files(tables["quote_lines"], tables["stage_notices"])
 
@@ -221,7 +245,10 @@ USING (file_path)
 
 
 def parent_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The waves in which employees can be inserted so that each manager comes first."""
+    """The waves in which employees can be inserted so that each manager comes first.
+
+    A target that enforces its foreign keys accepts no other order.
+    """
     return hierarchy.load_waves(read_table(spark, data_dir, "employee"), "id", "manager_id")
 
 
@@ -240,24 +267,36 @@ FROM employee LEFT JOIN chains USING (id)
 
 
 def estimate_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct counts for every column of three tables."""
+    """Approximate distinct counts for every column of three tables.
+
+    They are cheap enough to take after every load.
+    """
     tables = read_tables(spark, data_dir, "trade", "account_runs", "instrument")
     return per_table(tables, sketches.estimate_distinct_counts)
 
 
 def estimate_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts and instruments that hold about a hundredth of the trades or more."""
+    """The accounts and instruments that hold about a hundredth of the trades or more.
+
+    Such keys unbalance any job that divides the table by them.
+    """
     trade = read_table(spark, data_dir, "trade")
     return sketches.estimate_hot_keys(trade, ["account_id", "instrument_id"])
 
 
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of trades on each of the last 28 days, against what earlier days suggest."""
+    """The number of trades on each of the last 28 days, against what earlier days suggest.
+
+    An outage or a doubled load shows as a day far from its weekday's level.
+    """
     return monitoring.volume_anomalies(read_table(spark, data_dir, "trade"), "executed_at")
 
 
 def learned_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn rules from the loaded trades, store them, and check each batch of updates."""
+    """Learn rules from the loaded trades, store them, and check each batch of updates.
+
+    They catch values that no declared constraint forbids but that the table has never held.
+    """
     trade, updates = read_tables(spark, data_dir, "trade", "trade_updates").values()
     rules = Workspace(spark).table("trade_rules")
     rules.replace(monitoring.learn_rules(trade, ranges=["quantity", "price"], categories=["side"]))

@@ -24,7 +24,10 @@ FROM account_runs JOIN ({RUN_CALENDAR_SQL}) USING (run_at)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that each run inserted, updated or deleted."""
+    """The accounts that each run inserted, updated or deleted.
+
+    It gives a feed of changes for a source that offers only full copies.
+    """
     return history.snapshot_changes(read_table(spark, data_dir, "account_runs"), ["id"])
 
 
@@ -46,7 +49,10 @@ WHERE a.account IS DISTINCT FROM b.account
 
 
 def snapshot_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one row per account, marking those that the source has deleted."""
+    """Store one row per account, marking those that the source has deleted.
+
+    Most readers want each account once, not once per run.
+    """
     target = Workspace(spark).table("account_current")
     target.replace(history.current_state(read_table(spark, data_dir, "account_runs"), ["id"]))
     return target.read()
@@ -61,7 +67,10 @@ FROM (SELECT *, min(run_at) OVER same AS first_run_at, count(*) OVER same AS run
 
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the accounts' history from the earlier runs, then merge the latest run into it."""
+    """Build the accounts' history from the earlier runs, then merge the latest run into it.
+
+    One row per version says all that the full copies do, in far fewer rows.
+    """
     runs = AccountRuns(spark, data_dir)
     target = Workspace(spark).table("account_history")
     history.merge_history(runs.rows.where(F.col("run_at") < literal(runs.latest)), target, ["id"])
@@ -82,7 +91,10 @@ FROM (SELECT id, account, min(run_at) AS valid_from, last(next_run ORDER BY run_
 
 
 def snapshot_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trade with its account as it had been replicated when the trade was executed."""
+    """Each trade with its account as it had been replicated when the trade was executed.
+
+    A plain join on the account would repeat each trade once per run.
+    """
     trade, runs = read_tables(spark, data_dir, "trade", "account_runs").values()
     trades = trade.select(F.col("id").alias("trade_id"), "account_id", "executed_at")
     state = ["status", "tier", "balance"]
@@ -103,7 +115,10 @@ LEFT JOIN (SELECT DISTINCT * FROM account_runs) a ON a.id = account_id AND a.run
 
 
 def range_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key ranges in which the latest account run differs from the one before it."""
+    """The key ranges in which the latest account run differs from the one before it.
+
+    Only those ranges need to be copied again.
+    """
     runs = AccountRuns(spark, data_dir)
     stale = max(runs.times[:-1], default=None)
     return reconcile.differing_ranges(runs.at(runs.latest), runs.at(stale), "id")
@@ -122,7 +137,10 @@ FROM compared GROUP BY ALL HAVING bool_or(source IS DISTINCT FROM replica)
 
 
 def repair_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the account run before the latest, and repair it by copying the ranges that differ."""
+    """Store the account run before the latest, and repair it by copying the ranges that differ.
+
+    The replica ends up equal to the latest run, without a full reload.
+    """
     runs = AccountRuns(spark, data_dir)
     replica = Workspace(spark).table("account")
     replica.replace(runs.at(max(runs.times[:-1], default=None)).distinct())
@@ -136,7 +154,10 @@ SELECT DISTINCT {ACCOUNT_LIST} FROM account_runs QUALIFY run_at = max(run_at) OV
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, repeats, growth, spacing and freshness of each account run."""
+    """Rows, repeats, growth, spacing and freshness of each account run.
+
+    A run that is short, doubled, late or stale stands out against its neighbours.
+    """
     return history.audit_runs(read_table(spark, data_dir, "account_runs"), ["id"], "updated_at")
 
 
@@ -153,5 +174,8 @@ WINDOW in_order AS (ORDER BY run_at)
 
 
 def estimate_run_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roughly how much content any two account runs share."""
+    """Roughly how much content any two account runs share.
+
+    A high overlap favours merging the changes, and a low one a full reload.
+    """
     return sketches.estimate_run_overlap(read_table(spark, data_dir, "account_runs"))

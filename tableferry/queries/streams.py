@@ -44,7 +44,10 @@ def _notices(space: Workspace, data_dir: str) -> Replay:
 
 
 def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the quote feeds' lines into a typed table as they arrive."""
+    """Load the quote feeds' lines into a typed table as they arrive.
+
+    Files may be delivered twice, so each line is recognised by its path and number.
+    """
     space = Workspace(spark)
     sink = JsonSink(QUOTE_SCHEMA, space.table("quote"), space.table("quote_quarantine"))
     _lines(space, data_dir).through(lambda lines, run: ingest.ingest_json_lines(lines, sink, run))
@@ -58,7 +61,10 @@ FROM ({PARSED_QUOTES_SQL}) WHERE reason IS NULL
 
 
 def stream_notified_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each quote file when the first notice of its creation arrives."""
+    """Load each quote file when the first notice of its creation arrives.
+
+    Notices spare listing the stage, but they repeat and come out of order.
+    """
     space = Workspace(spark)
     target = space.table("quote_line")
     stage = ingest.lines_in_table(lambda: read_table(spark, data_dir, "quote_lines"))
@@ -75,7 +81,10 @@ WHERE file_path IN (SELECT file_path FROM stage_notices WHERE event_name = 'crea
 
 
 def stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a mirror of the newest version of each updated trade."""
+    """Keep a mirror of the newest version of each updated trade.
+
+    Deleted trades stay as marked rows, so that an older version cannot revive them.
+    """
     space = Workspace(spark)
     mirror = space.table("trade_mirror")
     _updates(space, data_dir).through(
@@ -92,7 +101,10 @@ QUALIFY row_number() OVER (
 
 
 def stream_dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each version of a trade once, although overlapping polls deliver it again."""
+    """Append each version of a trade once, although overlapping polls deliver it again.
+
+    The result is a change table that can be read without further cleaning.
+    """
     space = Workspace(spark)
     target = space.table("trade_change")
     _updates(space, data_dir).through(
@@ -119,14 +131,20 @@ def _split_by_lateness(spark: SparkSession, data_dir: str) -> tuple[Table, Table
 
 
 def stream_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicate trade versions within a day's delay, then bring in those that were set aside."""
+    """Deduplicate trade versions within a day's delay, then bring in those that were set aside.
+
+    Afterwards the target holds every version once, as if there had been no cutoff.
+    """
     target, late = _split_by_lateness(spark, data_dir)
     changes.repair_late_rows(target, late, VERSION_COLUMNS, "updated_at")
     return target.read()
 
 
 def stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicate trade versions within a day's delay; return all with their ``destination``."""
+    """Deduplicate trade versions within a day's delay; return all with their ``destination``.
+
+    An endless stream cannot remember every row; those too late to check are kept for repair.
+    """
     target, late = _split_by_lateness(spark, data_dir)
     on_time = target.read().withColumn("destination", F.lit("target"))
     return on_time.unionByName(late.read().withColumn("destination", F.lit("late")))
@@ -147,7 +165,10 @@ UNION ALL SELECT * EXCLUDE (is_late), 'late' FROM judged WHERE is_late
 
 
 def stream_ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly counts of storage notices and their delays for each feed."""
+    """Keep hourly counts of storage notices and their delays for each feed.
+
+    They show a feed that slows down or repeats itself before its data is missed.
+    """
     space = Workspace(spark)
     metrics = space.table("ingest_metrics")
     _notices(space, data_dir).through(
@@ -167,7 +188,10 @@ FROM stage_notices GROUP BY ALL
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each quote feed's periods of delivery without a pause of over six hours."""
+    """Keep each quote feed's periods of delivery without a pause of over six hours.
+
+    The gaps between a feed's periods are its outages.
+    """
     space = Workspace(spark)
     sessions, activity = space.table("feed_session"), space.table("feed_activity")
     _lines(space, data_dir).through(

@@ -18,6 +18,7 @@ from tableferry.queries import (
     snapshots,
     streams,
 )
+from tableferry.queries.__main__ import main, sample_jobs
 from tests.support import assert_matches_sql, bag, data_dir, plan_of, run_sql
 
 EXPECTED = {
@@ -110,6 +111,12 @@ def test_a_job_gives_what_its_sql_gives(spark, sample, query):
     assert_matches_sql(result, EXPECTED[query], sample)
 
 
+def test_a_job_can_be_run_by_name(spark, sample, capsys):
+    assert set(EXPECTED) <= set(sample_jobs().values())
+    main(["load_audit", sample])
+    assert "seconds_since_previous" in capsys.readouterr().out
+
+
 def test_the_salary_snapshot_is_numbered_in_key_order(spark, sample):
     stored = sorted(exports.write_run_snapshot(spark, sample).collect())
     ordered = rows_of(exports.SALARIES_BY_EMPLOYEE_SQL, sample)
