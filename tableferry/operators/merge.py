@@ -82,6 +82,7 @@ def merge_versions(
             change.add(latest_versions(versions, versioning))
             return
         pending, settled = _split_paths(change.base)
+        change.require_unsliced(settled)
         if len(pending) >= _MAX_PENDING_FOLDERS:
             versions = versions.unionByName(change.read(pending))
             change.drop_slices([_PENDING])

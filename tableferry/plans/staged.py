@@ -7,6 +7,7 @@ table that fails, and otherwise returns a report with one row per table.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 
@@ -23,18 +24,30 @@ from tableferry.operators.projection import align_by_name, match_columns
 from tableferry.operators.reconcile import fingerprint
 from tableferry.plans.report import rows_moved
 from tableferry.scratch import Scratch
-from tableferry.sinks.snapshots import DailySnapshots, write_daily_snapshot
+from tableferry.sinks.snapshots import DailySnapshots, write_daily_snapshot, write_run_if_changed
 from tableferry.sinks.warehouse import Warehouse
 from tableferry.sources.base import Source
 from tableferry.sources.stage import Stage, is_from_run, run_id_at, scan_stage
 
+_log = logging.getLogger(__name__)
 
-def export_table(source: Source, table: SourceTable, stage: Stage, run_id: str) -> int:
-    """Stage one table as of one moment, unless this run already did; return the run's rows."""
+
+def export_table(
+    source: Source, table: SourceTable, stage: Stage, run_id: str, *, skip_unchanged: bool = False
+) -> int:
+    """Stage one table as of one moment, unless this run already did; return the run's rows.
+
+    With ``skip_unchanged``, a table whose newest run has the same rows gets no folder in this run.
+    """
     if stage.has_run(table.name, run_id):
         return stage.finished_rows(table.name, run_id)
-    with source.sorted_snapshot(table) as rows:
-        return stage.publish(rows, table.name, run_id)
+    if not skip_unchanged:
+        with source.sorted_snapshot(table) as rows:
+            return stage.publish(rows, table.name, run_id)
+    with Scratch(source.spark) as scratch:
+        rows = source.scan_snapshot(table, scratch.keep)
+        is_written = write_run_if_changed(rows, stage, table.name, run_id) == run_id
+    return stage.finished_rows(table.name, run_id) if is_written else 0
 
 
 def export_database(
@@ -43,18 +56,32 @@ def export_database(
     run_id: str | None = None,
     selection: Selection = ALL_TABLES,
     max_parallel: int = 1,
+    *,
+    skip_unchanged: bool = False,
 ) -> DataFrame:
     """Stage a sorted, size-capped snapshot of every selected table as one run."""
-    return rows_moved(source.spark, _export(source, stage, run_id, selection, max_parallel))
+    run_id = run_id or run_id_at()
+    _log.info("exporting run %s", run_id)
+    tables = source.copyable(selection)
+
+    def export(name: TableName) -> int:
+        return export_table(source, tables[name], stage, run_id, skip_unchanged=skip_unchanged)
+
+    return rows_moved(source.spark, for_each_table(source.spark, export, tables, max_parallel))
 
 
 def load_tables(
-    stage: Stage, warehouse: Warehouse, tables: Iterable[TableName], max_parallel: int = 1
+    stage: Stage,
+    warehouse: Warehouse,
+    tables: Iterable[TableName],
+    max_parallel: int = 1,
+    *,
+    evolve: bool = False,
 ) -> DataFrame:
     """Load each table's new staged files into the warehouse table of the same name."""
 
     def load(name: TableName) -> int:
-        return load_new_files(stage, name, warehouse.table(name)).rows
+        return load_new_files(stage, name, warehouse.table(name), evolve=evolve).rows
 
     return rows_moved(stage.spark, for_each_table(stage.spark, load, tables, max_parallel))
 
@@ -66,13 +93,20 @@ def replicate_staged(
     run_id: str | None = None,
     selection: Selection = ALL_TABLES,
     max_parallel: int = 1,
+    *,
+    skip_unchanged: bool = False,
+    evolve: bool = False,
 ) -> DataFrame:
     """Export every selected table, and load them once all are staged.
 
-    Each run adds a full copy to each target; lineage tells the copies apart.
+    Each run adds a full copy to each target; lineage tells the copies apart. Targets keep the
+    columns of their first run, unless ``evolve`` lets them take new ones and wider integers.
     """
-    exported = _export(source, stage, run_id, selection, max_parallel)
-    return load_tables(stage, warehouse, exported, max_parallel)
+    exported = export_database(
+        source, stage, run_id, selection, max_parallel, skip_unchanged=skip_unchanged
+    )
+    tables = [TableName(row.table_schema, row.table_name) for row in exported.collect()]
+    return load_tables(stage, warehouse, tables, max_parallel, evolve=evolve)
 
 
 def replicate_concurrent(
@@ -157,15 +191,3 @@ def export_daily(
             return write_daily_snapshot(rows, DailySnapshots(source.spark, root, name), ds)
 
     return rows_moved(source.spark, for_each_table(source.spark, export, tables, max_parallel))
-
-
-def _export(
-    source: Source, stage: Stage, run_id: str | None, selection: Selection, max_parallel: int
-) -> dict[TableName, int]:
-    run_id = run_id or run_id_at()
-    tables = source.copyable(selection)
-
-    def export(name: TableName) -> int:
-        return export_table(source, tables[name], stage, run_id)
-
-    return for_each_table(source.spark, export, tables, max_parallel)

@@ -268,11 +268,14 @@ class Change:
 
     def replace_files(self, files: Collection[str], df: DataFrame) -> int:
         """Put ``df`` in the place of some files, which must not belong to a labelled slice."""
-        if any(slice_of(file) is not None and not is_batch(file) for file in files):
-            raise FerryError(f"{self.folder} is stored in slices, which this change would not keep")
+        self.require_unsliced(files)
         self.drop_files(files)
         return self.add(df)
 
+    def require_unsliced(self, paths: Iterable[str]) -> None:
+        if any(slice_of(path) is not None and not is_batch(path) for path in paths):
+            raise FerryError(f"{self.folder} is stored in slices, which this change would not keep")
+
     def abandon(self) -> None:
         """Remove what this change wrote."""
         for draft in self._drafts:

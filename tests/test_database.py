@@ -86,6 +86,7 @@ def test_ranges_lose_and_double_no_row(frame, people, source, keys, pieces):
     scan = source.scan_partitioned(source.describe(PEOPLE))
     assert scan.rdd.getNumPartitions() == pieces
     assert bag(scan) == bag(source.scan_table(PEOPLE)) == bag(rows)
+    assert bag(scan.where("person_id < 2")) == bag(rows.where("person_id < 2"))
 
 
 def test_a_table_without_usable_bounds_is_read_in_one_piece(frame, people, source):

@@ -8,6 +8,7 @@ from tableferry import (
     DatabaseTarget,
     DumpSource,
     JdbcSource,
+    ParquetSource,
     Selection,
     TableName,
     Warehouse,
@@ -115,6 +116,22 @@ def test_loaded_runs_reduce_to_one_row_per_key(source, stage, warehouse):
     assert bag(state) == bag((key, 2, datetime(2025, 7, 2, 2)) for key in (1, 2))
 
 
+def test_runs_can_skip_unchanged_tables_and_follow_new_columns(frame, tmp_path, stage, warehouse):
+    def run(run_id, schema, row, **options):
+        frame(schema, [row]).write.parquet(f"{tmp_path}/{run_id}")
+        source = ParquetSource(stage.spark, "hr", {"a": f"{tmp_path}/{run_id}"})
+        return staged.replicate_staged(source, stage, warehouse, run_id, **options).first()[2]
+
+    assert run("1", "id int", 1, skip_unchanged=True) == 1
+    assert run("2", "id int", 1, skip_unchanged=True) == 0
+    with pytest.raises(TableFailed, match="run_3: column id is bigint, not int"):
+        run("3", "id bigint, new string", (2**40, "x"))
+    assert run("4", "ID smallint", 3, evolve=True) == 2
+    assert stage.runs(HR_A) == ["1", "3", "4"]
+    loaded = warehouse.table(HR_A).read().drop(LOADED_AT, SOURCE_FILE)
+    assert bag(loaded) == bag([(1, None), (2**40, "x"), (3, None)])
+
+
 def test_a_restart_notices_a_run_that_lost_a_file(source, stage, tmp_path):
     staged.export_database(source, stage, "1", Selection(["sales"]))
     next(tmp_path.glob("stage/**/run_1/*.parquet")).unlink()

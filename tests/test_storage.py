@@ -107,13 +107,12 @@ def test_scratch_rows_are_removed_when_no_longer_needed(spark):
 
 
 def test_work_in_progress_is_bounded_and_results_keep_their_order(spark):
-    running, seen, lock = set(), [], threading.Lock()
+    running, seen, three_at_once = set(), [], threading.Barrier(3)
 
     def work(item):
-        with lock:
-            running.add(item)
-            seen.append(len(running))
-        time.sleep(0.05)
+        running.add(item)
+        three_at_once.wait(timeout=30)
+        seen.append(len(running))
         running.discard(item)
         return -item
 
