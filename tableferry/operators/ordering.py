@@ -4,14 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tableferry.frames import estimated_bytes
 from tableferry.functions.hashing import comparable, scatter
 
+BYTES_PER_TASK = 256 << 20
 
-def sort_by_first_column(df: DataFrame) -> DataFrame:
+# Spark samples at most a million rows to place the ranges, which is too few for more tasks.
+_MAX_TASKS = 50_000
+# A larger estimate only means that the planner does not know the size.
+_MAX_KNOWN_BYTES = 1 << 52
+
+
+def sort_by_first_column(df: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
     """Ascending by the first column, nulls last. The order of ties is open.
 
     A range sort sends equal keys to one task, so ties are broken: a value that fills much of the
-    table is then sorted and written by many tasks.
+    table is then sorted and written by many tasks. One session serves tables of all sizes, so a
+    table too large for its shuffle partitions gets more.
     """
-    first = comparable(df.schema[0]).asc_nulls_last()
-    return df.withColumn("_tie", scatter(df.schema)).orderBy(first, "_tie").drop("_tie")
+    order = [comparable(df.schema[0]).asc_nulls_last(), "_tie"]
+    rows = df.withColumn("_tie", scatter(df.schema))
+    size = estimated_bytes(df)
+    tasks = min(size // bytes_per_task, _MAX_TASKS) if size <= _MAX_KNOWN_BYTES else 0
+    if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("_tie")
+    return rows.orderBy(*order).drop("_tie")

@@ -23,6 +23,7 @@ RUN_PREFIX = "run_"
 
 _SCHEMAS = "db-data/schemas"
 _RUN_RECORD = "_run.json"
+_DATA_FILES = "part-*"
 _EXPIRED = "_expired"
 _RUN_ID = "ferry_run_id"
 
@@ -96,7 +97,7 @@ class Stage:
         On a store that renames a folder file by file, a stop can leave only some of them.
         """
         record = self.run_record(table, run_id)
-        if record.get("files") != len((self.root / run_prefix(table, run_id)).names()):
+        if record.get("files") != (self.root / run_prefix(table, run_id)).count(_DATA_FILES):
             raise FerryError(f"run {run_id} of {table} is not whole; expire it and start a new run")
         return record["rows"]
 
@@ -127,7 +128,7 @@ class Stage:
         self._require_new(table, run_id)
         with self._draft(table) as draft:
             rows = self.file_format.write(df, draft.uri, self.max_rows_per_file)
-            sizes = {"rows": rows, "files": len(draft.names())}
+            sizes = {"rows": rows, "files": draft.count(_DATA_FILES)}
             draft.publish_record(_RUN_RECORD, {**(notes or {}), **sizes})
             self._reveal(draft, table, run_id)
         return rows

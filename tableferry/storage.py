@@ -100,6 +100,10 @@ class Folder:
         found = self._files.client.globStatus(self._path()) or []
         return [Folder(self.spark, entry.getPath().toString(), self._files) for entry in found]
 
+    def count(self, glob: str) -> int:
+        """The number of entries directly inside whose names match a glob."""
+        return len(self._files.client.globStatus(self._files.path(f"{self.pattern}/{glob}")) or [])
+
     def data_files(self) -> list[str]:
         """Relative paths of all files below that are not hidden, listed in parallel by Spark."""
         if not self.exists():
@@ -175,7 +179,10 @@ class Folder:
 
     def _files_read_by(self, df: DataFrame) -> list[str]:
         start = len(self._path().toUri().getRawPath().rstrip("/")) + 1
-        return sorted(unquote(urlsplit(uri).path[start:]) for uri in df.inputFiles())
+        # Joined inside the JVM, because fetching an array takes one call per element.
+        text_tools = self.spark._jvm.org.apache.hadoop.util.StringUtils
+        uris = text_tools.join(" ", df._jdf.inputFiles()).split(" ")
+        return sorted(unquote(urlsplit(uri).path[start:]) for uri in uris if uri)
 
 
 class OwnFolder(Folder):

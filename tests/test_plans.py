@@ -10,6 +10,7 @@ from tableferry import (
     JdbcSource,
     ParquetSource,
     Selection,
+    Stage,
     TableName,
     Warehouse,
     cli,
@@ -132,7 +133,9 @@ def test_runs_can_skip_unchanged_tables_and_follow_new_columns(frame, tmp_path,
     assert bag(loaded) == bag([(1, None), (2**40, "x"), (3, None)])
 
 
-def test_a_restart_notices_a_run_that_lost_a_file(source, stage, tmp_path):
+@pytest.mark.parametrize("root", ["stage", "stage/odd [1] {a}"])
+def test_a_restart_notices_a_run_that_lost_a_file(spark, source, tmp_path, root):
+    stage = Stage(spark, f"{tmp_path}/{root}")
     staged.export_database(source, stage, "1", Selection(["sales"]))
     next(tmp_path.glob("stage/**/run_1/*.parquet")).unlink()
     with pytest.raises(TableFailed, match="not whole"):

@@ -12,6 +12,7 @@ from tableferry import Stage, TableName
 from tableferry.errors import ConcurrentChange, SchemaMismatch
 from tableferry.functions.lineage import run_folder, run_started_at
 from tableferry.operators.ordering import sort_by_first_column
+from tableferry.scratch import materialize
 from tableferry.sinks import snapshots
 from tableferry.sources.stage import run_id_at, scan_stage
 from tests.support import bag, failing, flaky, session_settings, values
@@ -62,6 +63,13 @@ def test_copies_of_one_row_are_sorted_by_many_tasks(spark):
     assert max(bag(tasks).values()) < 32_000 / 4
 
 
+def test_a_large_table_is_sorted_by_more_tasks_than_the_session_gives(spark):
+    rows = materialize(spark.range(50_000).select(F.xxhash64("id").alias("k")))
+    ordered = sort_by_first_column(rows, bytes_per_task=10_000)
+    assert ordered.rdd.getNumPartitions() >= 40
+    assert [row.k for row in ordered.collect()] == values(rows, "k")
+
+
 def test_a_first_column_that_spark_cannot_order_is_sorted_as_text(frame):
     rows = frame("d string", ["[2]", None, "[1]"]).select(F.parse_json("d").alias("d"))
     assert [str(row.d) for row in sort_by_first_column(rows).collect()] == ["[1]", "[2]", "None"]
