@@ -31,7 +31,7 @@ def load_time(moment: datetime | None = None) -> Column:
     moment = moment or datetime.now(UTC)
     if moment.tzinfo is None:
         moment = moment.replace(tzinfo=UTC)
-    return F.lit(moment.isoformat()).cast("timestamp")
+    return F.lit(moment.isoformat()).cast(T.TimestampType())
 
 
 def run_folder() -> Column:

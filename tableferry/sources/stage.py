@@ -24,6 +24,7 @@ RUN_PREFIX = "run_"
 _SCHEMAS = "db-data/schemas"
 _RUN_RECORD = "_run.json"
 _DATA_FILES = "part-*"
+_DRAFT = "_draft"
 _EXPIRED = "_expired"
 _RUN_ID = "ferry_run_id"
 
@@ -150,17 +151,21 @@ class Stage:
         """Take a run out of the stage, so that no scan or load finds it again.
 
         Its folder is removed if this object wrote it. The folders of earlier jobs stay on storage
-        and are listed by :meth:`expired_folders`.
+        and are listed by :meth:`unused_folders`.
         """
         marks = self.root / table_prefix(table) / _EXPIRED
         marks.publish_record(folder_name(RUN_PREFIX + run_id), {})
         if written := self._written.pop((table, run_id), None):
             written.discard()
 
-    def expired_folders(self, table: TableName) -> list[str]:
-        """The URIs of expired runs that still take up storage."""
-        folders = (self.root / run_prefix(table, run) for run in sorted(self._expired(table)))
-        return [folder.uri for folder in folders if folder.exists()]
+    def unused_folders(self, table: TableName) -> list[str]:
+        """The URIs of expired runs and unfinished exports that still take up storage.
+
+        These include an export in progress, so ask while no job is writing.
+        """
+        expired = (self.root / run_prefix(table, run) for run in sorted(self._expired(table)))
+        drafts = (self.root / table_prefix(table)).glob(f"{_DRAFT}-*")
+        return [folder.uri for folder in (*expired, *drafts) if folder.exists()]
 
     def _require_new(self, table: TableName, run_id: str) -> None:
         if self.has_run(table, run_id) or run_id in self._expired(table):
@@ -168,7 +173,7 @@ class Stage:
 
     @contextmanager
     def _draft(self, table: TableName) -> Iterator[OwnFolder]:
-        draft = (self.root / table_prefix(table)).fresh("_draft")
+        draft = (self.root / table_prefix(table)).fresh(_DRAFT)
         try:
             yield draft
         except Exception:

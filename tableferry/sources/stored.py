@@ -6,6 +6,7 @@ splits take the place of key ranges.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,12 +99,15 @@ class ParquetSource(_StoredSource):
 def stored_source(spark: SparkSession, location: str, schema: str) -> Source:
     """The source at a location: a dump if it has a catalog, else its Parquet tables as ``schema``.
 
-    A location that ends in ``.parquet`` is a glob that picks the tables.
+    If the location ends in ``.parquet``, its last part is a glob that picks the tables.
     """
-    folder = Folder(spark, location)
-    if not location.endswith(SUFFIX) and (folder / f"{CATALOG_TABLES}{SUFFIX}").exists():
+    if location.endswith(SUFFIX):
+        parent, pattern = posixpath.split(location)
+        found = Folder(spark, parent or ".").glob(pattern)
+    elif (Folder(spark, location) / f"{CATALOG_TABLES}{SUFFIX}").exists():
         return DumpSource(spark, location)
-    found = (folder if location.endswith(SUFFIX) else folder / f"*{SUFFIX}").matches()
+    else:
+        found = Folder(spark, location).glob(f"*{SUFFIX}")
     if not found:
         raise BadSettings(f"there are no Parquet tables at {location}")
     return ParquetSource(spark, schema, {t.name.removesuffix(SUFFIX): t.pattern for t in found})

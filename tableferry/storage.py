@@ -95,14 +95,14 @@ class Folder:
         """The sorted names of everything directly inside that is not hidden."""
         return sorted(name for names in self.contents() for name in names)
 
-    def matches(self) -> list[Folder]:
-        """The existing locations that this one matches when it is read as a glob."""
-        found = self._files.client.globStatus(self._path()) or []
-        return [Folder(self.spark, entry.getPath().toString(), self._files) for entry in found]
+    def glob(self, pattern: str) -> list[Folder]:
+        """The locations inside that match a glob."""
+        uris = (entry.getPath().toString() for entry in self._matches(pattern))
+        return [Folder(self.spark, uri, self._files) for uri in uris]
 
-    def count(self, glob: str) -> int:
-        """The number of entries directly inside whose names match a glob."""
-        return len(self._files.client.globStatus(self._files.path(f"{self.pattern}/{glob}")) or [])
+    def count(self, pattern: str) -> int:
+        """The number of locations inside that match a glob, without fetching their names."""
+        return len(self._matches(pattern))
 
     def data_files(self) -> list[str]:
         """Relative paths of all files below that are not hidden, listed in parallel by Spark."""
@@ -177,6 +177,9 @@ class Folder:
     def _path(self):
         return self._files.path(self.uri)
 
+    def _matches(self, pattern: str):
+        return self._files.client.globStatus(self._files.path(f"{self.pattern}/{pattern}")) or []
+
     def _files_read_by(self, df: DataFrame) -> list[str]:
         start = len(self._path().toUri().getRawPath().rstrip("/")) + 1
         # Joined inside the JVM, because fetching an array takes one call per element.

@@ -229,6 +229,17 @@ def test_sessions_are_current_after_every_arrival(deliver, open_table):
         assert bag(open_table().read()) == bag(sessions(seen))
 
 
+def test_a_late_line_exactly_one_gap_from_two_sessions_joins_them(deliver, open_table):
+    def start(lines, run):
+        return feeds.track_feed_sessions(lines, open_table(), open_table("activity"), run)
+
+    schema = "file_path string, line_no int, feed string, written_at timestamp_ntz"
+    deliver(start, schema, [("a", 1, "feed", hour(0)), ("a", 2, "feed", hour(12))])
+    assert open_table().read().count() == 2
+    deliver(start, schema, [("b", 1, "feed", hour(6))])
+    assert bag(open_table().read()) == bag([("feed", hour(0), hour(12), 2, 3)])
+
+
 def test_a_continuous_stream_picks_up_new_files_and_leaves_settings_alone(
     spark, frame, tmp_path, target
 ):
