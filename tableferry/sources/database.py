@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 import uuid
 from collections.abc import Iterator
@@ -19,6 +20,8 @@ FETCH_SIZE = 10_000
 
 _ATTEMPTS = 3
 
+_log = logging.getLogger(__name__)
+
 
 class Database:
     """A JDBC URL and its options, such as ``user`` and ``sslmode``, which pass on unchanged."""
@@ -29,6 +32,9 @@ class Database:
         self.options = options
         self.dialect = dialect_for(url)
         self._schema_lock = threading.Lock()
+        zone = spark._jvm.java.util.TimeZone.getDefault()
+        if zone.getRawOffset() or zone.observesDaylightTime():
+            _log.warning("JDBC may shift timestamps, as the JVM runs in %s, not UTC", zone.getID())
 
     @classmethod
     def in_memory(cls, spark: SparkSession) -> Database:
@@ -47,7 +53,7 @@ class Database:
         return cls(spark, url)
 
     def read(self, **options: object) -> DataFrame:
-        """A JDBC scan. Timestamps without a zone keep their wall time."""
+        """A JDBC scan, in which timestamps without a zone are read as such."""
         return self.spark.read.load(format="jdbc", url=self.url, **self._read_options(options))
 
     def read_table(self, table: TableName, **options: object) -> DataFrame:
