@@ -101,6 +101,10 @@ class ColumnSpec:
                 return T.DecimalType(self.precision, scale)
         return mapped
 
+    @property
+    def is_time_of_day(self) -> bool:
+        return (self.data_type or "").lower() in ("time", "time without time zone")
+
     @property
     def length_limit(self) -> int | None:
         """The most code points allowed, or None where no positive length is declared."""

@@ -46,7 +46,7 @@ class _Conversion:
             source = stored.get(spec.name, target)
             given = column(spec.name) if spec.name in stored else F.lit(None).cast(target)
             pairs.append(given.alias(f"given_{n}"))
-            pairs.append(_converted(given, source, target, json_as_text).alias(f"value_{n}"))
+            pairs.append(_converted(given, source, spec, json_as_text).alias(f"value_{n}"))
 
             given, value = F.col(f"given_{n}"), F.col(f"value_{n}")
             self.originals.append(given.alias(spec.name))
@@ -60,7 +60,11 @@ class _Conversion:
         self.frame = df.select(*pairs)
 
 
-def _converted(given: Column, source: T.DataType, target: T.DataType, json_as_text: bool) -> Column:
+def _converted(given: Column, source: T.DataType, spec: ColumnSpec, json_as_text: bool) -> Column:
+    target = spec.warehouse_type
+    if spec.is_time_of_day and isinstance(source, T.TimestampNTZType):
+        # Over JDBC, Spark reads a time of day as a timestamp on the first day of 1970.
+        return F.substring_index(as_text(given, source), " ", -1)
     if json_as_text and isinstance(target, T.VariantType):
         text = as_text(given, source)
         return F.when(is_json(text), text)

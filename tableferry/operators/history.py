@@ -3,7 +3,7 @@
 Such a table needs a timestamp column, without a zone, that tells the runs apart; for a loaded
 table, ``run_started_at`` derives one from the lineage. A key's rows within a run are copies of each
 other, and count once. Copies are removed before any window, so a window never holds more rows than
-there are runs.
+there are runs. A run that found the source empty left no rows, and so goes unseen.
 """
 
 from __future__ import annotations

@@ -190,6 +190,32 @@ def test_rows_travel_through_a_live_database_and_on_by_both_routes(
         assert bag(warehouse.table(name).read().select("id", "extra", "doc")) == original
 
 
+def test_a_databases_own_column_types_take_every_route(database, stage, warehouse):
+    database.execute(
+        'CREATE TABLE "hr"."a" (ID SMALLINT NOT NULL, CODE CHAR(3), NAME VARCHAR(5),'
+        " PAY NUMERIC(7,2), SHARE REAL, OPENS TIME, PHOTO BLOB, ACTIVE BOOLEAN)",
+        """INSERT INTO "hr"."a" VALUES
+           (1, 'é', 'a b ', 1.5, 0.25, '09:30:00', CAST(X'00ff' AS BLOB), TRUE)""",
+        'INSERT INTO "hr"."a" (ID) VALUES (2)',
+    )
+    source, only_hr = JdbcSource(database), Selection(["hr"])
+    direct.replicate_direct(source, warehouse, only_hr, "typed")
+    direct.replicate_direct(source, DatabaseTarget(database), only_hr, "typed")
+    expected = [(1, "é  ", "a b ", 1.5, 0.25, "09:30:00", "00FF", True), (2, *[None] * 7)]
+    for destination in (warehouse, DatabaseTarget(database)):
+        assert bag(destination.table(TableName("typed", "a")).read()) == bag(expected)
+
+    staged.replicate_staged(source, stage, warehouse, "1", only_hr)
+    database.execute('ALTER TABLE "hr"."a" ALTER NAME SET DATA TYPE VARCHAR(50)')
+    staged.replicate_staged(source, stage, warehouse, "2", only_hr)
+    assert bag(staged.verify_run(stage, warehouse, "2")) == bag([(*HR_A, 2, 2, True)])
+    loaded = warehouse.table(HR_A).read().drop(LOADED_AT, SOURCE_FILE)
+    assert bag(loaded) == bag(2 * source.scan_table(HR_A).collect())
+
+    direct.replicate_rows(source, DatabaseTarget(database), only_hr, "plain")
+    assert values(source.scan_table(TableName("plain", "a")), "NAME") == ["a b ", None]
+
+
 @pytest.mark.parametrize("zone", [None, UTC])
 def test_a_backfill_resumes_after_its_finished_months(frame, open_table, zone):
     times = [
