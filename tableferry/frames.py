@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Any
@@ -16,6 +17,9 @@ from tableferry.errors import FerryError
 
 MAX_STEPS = 100_000
 
+# Seconds to wait for the counts of a write that has finished.
+MEASURES_TIMEOUT = 600
+
 # Spark cuts files into splits of no less than this, so smaller inputs leave cores idle.
 _LEAST_SPLIT_BYTES = 4 << 20
 _LEAST_TASK_BYTES = 128 << 10
@@ -55,9 +59,18 @@ class Measures:
 
     def __getitem__(self, name: str) -> Any:
         if self._values is None:
+            self._wait()
             self._values = self._observation.get
         return self._values[name]
 
+    def _wait(self) -> None:
+        """The values come by an event, which a flooded Spark may drop; ``get`` would then hang."""
+        arrival, deadline = self._observation._jo.future(), time.monotonic() + MEASURES_TIMEOUT
+        while not arrival.isCompleted():
+            if time.monotonic() > deadline:
+                raise FerryError("Spark did not report the counts of a write; run the job again")
+            time.sleep(0.001)
+
 
 def steps_of(df: DataFrame, label: Column | str) -> list:
     """The ascending values of a column that names the steps of a job: runs, polls or months."""

@@ -278,6 +278,7 @@ def test_settings_do_not_show_passwords():
         (["direct", "--source", "x", "--mode", "upsert"], "mode cannot be"),
         (["direct", "--source", "x", "--ranges", "0"], "ranges cannot be"),
         (["direct", "--source", "/no/such/folder"], "no Parquet tables"),
+        (["expire", "--stage", "x", "--keep", "1", "--exlude", "a"], "--exlude"),
     ],
 )
 def test_bad_settings_exit_with_status_two_before_any_write(
@@ -336,5 +337,5 @@ def test_a_scheduler_can_run_every_job(spark, dump, tmp_path, database):
         == [3]
     )
     assert rows_moved("direct", target=database.url, mode="append") == [3]
-    assert rows_moved("daily", stage=f"{tmp_path}/daily", ds="2025-07-01") == [3]
+    assert rows_moved("daily", target=f"{tmp_path}/daily", ds="2025-07-01") == [3]
     assert DailySnapshots(spark, f"{tmp_path}/daily", SALES_A).dates() == [date(2025, 7, 1)]

@@ -5,8 +5,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry import ColumnSpec, TableName
-from tableferry.errors import ConcurrentChange, RowsRefused, SchemaMismatch
+from tableferry import ColumnSpec, TableName, frames
+from tableferry.errors import ConcurrentChange, FerryError, RowsRefused, SchemaMismatch
 from tableferry.operators.conform import enforce_declaration
 from tableferry.operators.evolution import append_evolving
 from tableferry.operators.projection import union_batches
@@ -42,6 +42,13 @@ def test_the_second_of_two_writers_fails_whole(frame, open_table):
     assert open_table().unused_files() == []
 
 
+def test_counts_that_never_arrive_fail_instead_of_hanging(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MEASURES_TIMEOUT", 0.05)
+    _, measures = frames.measured(spark.range(1))
+    with pytest.raises(FerryError, match="did not report"):
+        measures["rows"]
+
+
 def test_slices_take_any_label(frame, target):
     labels = ["a/b", "c d", "50%", "é", "k=v", None]
     with target.change() as change:
