@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.frames import spread
+from tableferry.frames import can_broadcast, spread
 from tableferry.scratch import Scratch, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -17,6 +17,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 DOCUMENT_KEY = ["rank", "text_hash"]
 _LAST_RANK = (1 << 63) - 1
 
+# A sieve of ids has at most this many words of 64 bits.
+_SIEVE_WORDS = 1 << 20
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -50,6 +53,28 @@ def input_columns(docs: DataFrame, replaced: Mapping[str, Column]) -> list[Colum
     return [replaced.get(name.lower(), F.col("row")[name]).alias(name) for name in docs.columns]
 
 
+def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is in a frame of one column.
+
+    A bit sieve of bounded size stops most other rows before the shuffle. Hundreds of millions of
+    ids fill it up, and then all rows are shuffled once.
+    """
+    [name] = ids.columns
+    word = F.pmod(F.xxhash64(name), _SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(name), 64))
+    sieve = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    passes = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return rows.join(F.broadcast(sieve), passes, "left_semi").join(ids, name, "left_semi")
+
+
+def beside_exploded(entries: DataFrame) -> DataFrame:
+    """Stored entries, to be joined with exploded rows.
+
+    Spark takes exploded rows to be as small as what they came from, and might broadcast them.
+    """
+    return entries.hint("broadcast" if can_broadcast(entries) else "merge")
+
+
 def store(df: DataFrame) -> DataFrame:
     """Write a result to shared storage, where it outlives executors, until the application ends."""
     with _shuffles_released(df.sparkSession):

@@ -29,9 +29,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.llm.arrays import group_sums, list_array, mix, offsets_of, run_offsets, whole_groups
+from tableferry.llm.arrays import group_sums, list_array, mix, run_offsets, whole_groups
 from tableferry.llm.components import connected_components, smallest_reachable
-from tableferry.llm.corpus import Steps, input_columns, keyed, store, texts_of
+from tableferry.llm.corpus import (
+    Steps,
+    beside_exploded,
+    input_columns,
+    keyed,
+    rows_with_ids,
+    store,
+    texts_of,
+)
 from tableferry.llm.texts import Ragged, Texts, ngram_hashes, small_batches
 from tableferry.llm.tiles import tiled
 from tableferry.scratch import Keep
@@ -120,7 +128,7 @@ def _links(docs: DataFrame, sets: DataFrame, similarity: Similarity, keep: Keep)
     """Confirmed links ``(a, b)`` that connect all that the candidate pairs would connect."""
     suspects = keep(_with_shared_halves(sets, keep))
     texts = keyed(docs).select(F.col("doc_id").alias("node"), "text")
-    texts = keep(texts.join(suspects.select("node"), "node", "left_semi").distinct())
+    texts = keep(rows_with_ids(texts, suspects.select("node")).distinct())
 
     def confirmed(members: DataFrame) -> DataFrame:
         weight = F.col("n_shingles") + _DOCUMENT_WEIGHT
@@ -152,7 +160,7 @@ def _with_shared_halves(sets: DataFrame, keep: Keep) -> DataFrame:
     reach = F.sum(F.floor(16 * F.log2("count")))
     remoteness = F.pmod(F.xxhash64("node"), 1 << 40) - F.shiftleft(reach, 40)
     return (
-        halves.join(shared, "half")
+        halves.join(beside_exploded(shared), "half")
         .groupBy("node", "n_shingles")
         .agg(F.sort_array(F.collect_set("half")).alias("halves"), remoteness.alias("remoteness"))
         .where(F.size("halves") > 1)
@@ -169,7 +177,7 @@ def _mixed_buckets(suspects: DataFrame, name: str, keep: Keep) -> DataFrame:
     )
     ranges = members.groupBy("key").agg(F.min(name).alias("least"), F.max(name).alias("most"))
     # Stored, so that both sides of the join are shuffled and Spark can split a hot key.
-    return members.join(keep(ranges.where("least < most").drop("most")), "key")
+    return members.join(beside_exploded(keep(ranges.where("least < most").drop("most"))), "key")
 
 
 def _around_centres(suspects: DataFrame, keep: Keep) -> DataFrame:
