@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tableferry.frames import union_all
 from tableferry.llm.arrays import mix, run_offsets
-from tableferry.llm.corpus import DOCUMENT_KEY, Steps, keyed, store, texts_of
+from tableferry.llm.corpus import DOCUMENT_KEY, Steps, beside_exploded, keyed, store, texts_of
 from tableferry.llm.suffixes import LEAD_BYTES, Anchors, anchors_of, compare_suffixes, record_type
 from tableferry.scratch import Keep
 
@@ -187,17 +187,20 @@ def _sort_bucket(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterato
 
 
 def _across_boundaries(ends: DataFrame, repeats: Repeats, keep: Keep) -> DataFrame:
-    """The repeated windows among those of the suffixes at the ends of all buckets."""
-    offset, size = F.col("offset"), repeats.min_bytes
-    offsets = F.explode(F.sequence(F.lit(0), F.col("end") - F.col("start") - size)).alias("offset")
-    windows = ends.select("*", offsets).select(
-        *DOCUMENT_KEY,
-        (F.col("start") + offset).alias("start"),
-        F.substring("unsettled", offset + 1, F.lit(size)).alias("window"),
-    )
+    """The repeated spans of the suffixes at the ends of all buckets.
+
+    A periodic text has one suffix at many places. Its windows are compared once for them all.
+    """
+    suffix, size = ["rank", "unsettled"], repeats.min_bytes
+    offset = F.explode(F.sequence(F.lit(0), F.length("unsettled") - size)).alias("offset")
+    window = F.substring("unsettled", F.col("offset") + 1, F.lit(size))
+    windows = ends.select(suffix).distinct().select("*", offset).withColumn("window", window)
     ranks = windows.groupBy("window").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
-    later = windows.join(keep(ranks.where("first < last")), "window").where("rank > first")
-    return later.select(*DOCUMENT_KEY, "start", (F.col("start") + size).alias("end"))
+    contested = beside_exploded(keep(ranks.where("first < last")))
+    later = windows.join(contested, "window").where("rank > first").groupBy(suffix)
+    reaches = keep(later.agg(F.min("offset").alias("low"), (F.max("offset") + size).alias("high")))
+    spans = ends.join(reaches, suffix)
+    return spans.selectExpr(*DOCUMENT_KEY, "start + low AS start", "start + high AS end")
 
 
 def _merged(spans: DataFrame) -> DataFrame:
