@@ -2,6 +2,7 @@
 
 Spark's parsers stop after the first value and ignore whatever follows it. Each function here
 therefore parses the text as the first element of an array that must end with an end mark.
+A long text that they reject is read again by :mod:`tableferry.functions.large_json`.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tableferry.functions import large_json
 from tableferry.functions.columns import evaluate_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -43,21 +45,37 @@ def _sole_value(parsed: Column, is_end_mark: Callable[[Column], Column]) -> Colu
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one valid JSON value. Objects may repeat keys."""
     items = F.from_json(_enclosed(text), "array<string>", _STRICT)
-    return F.get(items, 1).eqNullSafe(_end_mark(text))
+    accepted = F.when(F.get(items, 1) == _end_mark(text), True)
+    valid = large_json.second_opinion(accepted, text, large_json.is_valid, "boolean")
+    return valid.eqNullSafe(True)
 
 
 def parse_variant(text: Column) -> Column:
     """The text as a variant; null unless it is exactly one JSON value without repeated keys."""
     items = F.try_parse_json(_enclosed(text)).try_cast("array<variant>")
-    return _sole_value(items, lambda item: item.cast("string") == _end_mark(text))
+    value = _sole_value(items, lambda item: item.cast("string") == _end_mark(text))
+    return large_json.second_opinion(value, text, large_json.to_variant, "variant")
+
+
+def with_tags(text: Column) -> Column:
+    """JSON text whose strings and keys read ``"|content"`` and whose numbers read ``"digits|"``.
+
+    That gets every digit of a number through Spark's parser.
+    """
+    return F.regexp_replace(text, f"{_STRING}|{_NUMBER}", '"$2|$1"')
 
 
 def json_kind(value: Column) -> Column:
     """A variant's kind: object, array, string, number, boolean or null. Null for a null."""
-    initials = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "VO": "null"}
+    initials = {"ST": "string", "BO": "boolean", "VO": "null"}
     kinds = F.create_map(*[F.lit(part) for pair in initials.items() for part in pair])
     named = F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 2))
-    return F.when(value.isNotNull(), F.coalesce(named, F.lit("number")))
+    # Containers are told by a cast, because working out their schema descends to every leaf.
+    return (
+        F.when(value.try_cast("map<string,variant>").isNotNull(), "object")
+        .when(json_elements(value).isNotNull(), "array")
+        .when(value.isNotNull(), F.coalesce(named, F.lit("number")))
+    )
 
 
 def json_at(value: Column, path: str) -> Column:
@@ -84,16 +102,17 @@ def json_entries(value: Column) -> Column:
 def json_members(text: Column) -> Column:
     """The top-level members of JSON text as ``(key, kind, text)``; null unless it is one object.
 
-    Unlike a variant this keeps repeated keys and every digit of a number. To get both through
-    Spark's parser, strings are first rewritten as ``"|content"`` and numbers as ``"digits|"``.
+    Unlike a variant this keeps repeated keys and every digit of a number.
     """
-    tagged = F.regexp_replace(text, f"{_STRING}|{_NUMBER}", '"$2|$1"')
+    tagged = with_tags(text)
     enclosed = F.concat(F.lit("["), tagged, F.lit(',{"end":"'), _end_mark(text), F.lit('"}]'))
     objects = F.from_json(enclosed, "array<map<string,string>>", _STRICT)
     members = _sole_value(
         objects, lambda item: F.try_element_at(item, F.lit("end")) == _end_mark(text)
     )
-    return F.transform(F.map_entries(members), _untagged)
+    found = F.transform(F.map_entries(members), _untagged)
+    listed = "array<struct<key: string, kind: string, text: string>>"
+    return large_json.second_opinion(found, text, large_json.to_members, listed)
 
 
 def _untagged(member: Column) -> Column:

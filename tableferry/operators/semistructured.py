@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.functions.columns import column, columns
-from tableferry.functions.convert import parse_text
-from tableferry.functions.json import json_at, json_elements, json_scalar, parse_variant
+from tableferry.functions.convert import as_text, parse_text
+from tableferry.functions.json import json_at, json_elements, json_scalar, parse_variant, with_tags
+
+_NUMBER_PARTS = r"(\d+)\.?(\d*)[eE]?(.*)"
 
 
 def json_to_variant(df: DataFrame, json_columns: Iterable[str]) -> DataFrame:
@@ -39,19 +42,16 @@ def json_child_rows(
     A field takes the element's member of exactly its name if that has the matching JSON kind and
     fits, and is otherwise null. An element that is not an object still gives a row.
     """
-    document = column(json_column)
-    if not isinstance(df.schema[json_column].dataType, T.VariantType):
-        document = parse_variant(document)
-    elements = df.select(
+    text = as_text(column(json_column), df.schema[json_column].dataType)
+    tagged_path = re.sub(r"\.([^.\[]+)|\['([^']*)'\]", r"['|\1\2']", path)
+    parents = df.select(*columns(parent_key), parse_variant(with_tags(text)).alias("_document"))
+    elements = parents.select(
         *columns(parent_key),
-        F.posexplode(json_elements(json_at(document, path))).alias("_place", "_element"),
-    )
-    texts = elements.withColumns(
-        {
-            f"_text_{n}": json_scalar(F.col("_element"), f"$['{f.name}']", _kind_of(f.dataType))
-            for n, f in enumerate(schema)
-        }
+        F.posexplode(json_elements(json_at(F.col("_document"), tagged_path))).alias(
+            "_place", "_element"
+        ),
     )
+    texts = elements.withColumns({f"_text_{n}": _member_text(f) for n, f in enumerate(schema)})
     return texts.select(
         *columns(parent_key),
         (F.col("_place") + 1).alias(position),
@@ -59,16 +59,24 @@ def json_child_rows(
     )
 
 
-def _kind_of(data_type: T.DataType) -> str:
-    if isinstance(data_type, T.NumericType):
-        return "number"
-    return "boolean" if isinstance(data_type, T.BooleanType) else "string"
+def _member_text(field: T.StructField) -> Column:
+    """The text, as it was written, of a tagged element's member if its kind suits the field."""
+    element, path = F.col("_element"), f"$['|{field.name}']"
+    if isinstance(field.dataType, T.BooleanType):
+        return json_scalar(element, path, "boolean")
+    tagged = json_scalar(element, path, "string")
+    if isinstance(field.dataType, T.NumericType):
+        return F.when(~tagged.startswith("|"), F.substring_index(tagged, "|", 1))
+    return F.when(tagged.startswith("|"), F.substr(tagged, F.lit(2)))
 
 
 def _typed(text: Column, target: T.DataType) -> Column:
     if not isinstance(target, T.IntegralType):
         return parse_text(text, target)
-    # A whole number may be written as 1e3, which a variant holds, and prints, as a double.
-    is_whole = text.rlike(r"^-?\d+(\.0)?$") | (text.contains("E") & ~text.contains("E-"))
-    number = text.try_cast("decimal(38,18)")
-    return F.when(is_whole & (number == F.floor(number)), number.try_cast(target))
+    # A number is whole if its exponent and its trailing zeros make up for its decimals.
+    whole, decimals, exponent = (F.regexp_extract(text, _NUMBER_PARTS, n) for n in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(whole, decimals), F.lit("0")))
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("double"))
+    is_whole = (significant == 0) | (significant <= F.length(whole) + power)
+    exact = F.when(is_whole, parse_text(text, T.DecimalType(38, 0)).try_cast(target))
+    return F.coalesce(parse_text(text, target), exact)
