@@ -3,6 +3,7 @@
 from tableferry.model import ColumnSpec, Selection, SourceTable, TableName
 from tableferry.sinks.catalog import CatalogTarget
 from tableferry.sinks.database import DatabaseTarget
+from tableferry.sinks.published import CatalogWarehouse
 from tableferry.sinks.table import Table
 from tableferry.sinks.warehouse import Warehouse
 from tableferry.sources.database import Database
@@ -13,6 +14,7 @@ from tableferry.sources.stored import DumpSource, ParquetSource
 
 __all__ = [
     "CatalogTarget",
+    "CatalogWarehouse",
     "ColumnSpec",
     "CsvFormat",
     "Database",

@@ -15,8 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tableferry.errors import FerryError
 
-MAX_STEPS = 100_000
-
 # Seconds to wait for the counts of a write that has finished.
 MEASURES_TIMEOUT = 600
 
@@ -75,10 +73,7 @@ class Measures:
 def steps_of(df: DataFrame, label: Column | str) -> list:
     """The ascending values of a column that names the steps of a job: runs, polls or months."""
     values = df.select(label).toDF("step").where(F.col("step").isNotNull()).distinct()
-    steps = sorted(row.step for row in values.take(MAX_STEPS + 1))
-    if len(steps) > MAX_STEPS:
-        raise FerryError(f"{label} has over {MAX_STEPS} values, so it cannot name a job's steps")
-    return steps
+    return sorted(row.step for row in values.collect())
 
 
 def estimated_bytes(df: DataFrame) -> int:

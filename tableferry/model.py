@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tableferry.errors import SchemaMismatch
+
 SYSTEM_SCHEMAS = ("information_schema", "pg_catalog")
 
 # Source type spellings, in lower case, and the type each has in the warehouse.
@@ -93,14 +95,21 @@ class ColumnSpec:
 
     @property
     def warehouse_type(self) -> T.DataType:
-        """The column's type in the warehouse; decimals keep a precision that Spark can hold."""
+        """The column's type in the warehouse; a decimal that Spark cannot hold is refused."""
         mapped = WAREHOUSE_TYPES.get((self.data_type or "").lower(), T.StringType())
         if isinstance(mapped, T.DecimalType) and self.precision:
             scale = self.scale or 0
-            if 0 <= scale <= self.precision <= _MAX_PRECISION:
-                return T.DecimalType(self.precision, scale)
+            digits = max(self.precision - scale, 0) + max(scale, 0)
+            if not 0 < digits <= _MAX_PRECISION:
+                declared = f"{self.data_type}({self.precision},{scale})"
+                raise SchemaMismatch(f"column {self.name}: {declared} would lose digits")
+            return T.DecimalType(digits, max(scale, 0))
         return mapped
 
+    @property
+    def is_json(self) -> bool:
+        return (self.data_type or "").lower() in ("json", "jsonb")
+
     @property
     def is_time_of_day(self) -> bool:
         return (self.data_type or "").lower() in ("time", "time without time zone")

@@ -3,7 +3,10 @@
 Such a table needs a timestamp column, without a zone, that tells the runs apart; for a loaded
 table, ``run_started_at`` derives one from the lineage. A key's rows within a run are copies of each
 other, and count once. Copies are removed before any window, so a window never holds more rows than
-there are runs. A run that found the source empty left no rows, and so goes unseen.
+there are runs.
+
+A run that found the source empty left no rows. To have it seen, pass ``runs``, a frame with one
+column of run times such as ``Stage.run_times`` gives.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from itertools import groupby, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +24,7 @@ from tableferry.frames import local_frame, steps_of
 from tableferry.functions.columns import as_rows, column, columns, labels_where, literal
 from tableferry.functions.convert import micros_between
 from tableferry.operators.joins import join_by_key, lookup
+from tableferry.scratch import materialize
 from tableferry.sinks.table import Table
 
 _OPEN = "open"
@@ -29,39 +33,41 @@ _OPEN = "open"
 _FEW_RUNS = 8
 
 
-def _runs(snapshots: DataFrame, run: str) -> list[datetime]:
+def _run_times(snapshots: DataFrame, run: str, runs: DataFrame | None) -> DataFrame:
     if not isinstance(snapshots.schema[run].dataType, T.TimestampNTZType):
         raise SchemaMismatch(f"column {run} must be a timestamp without a zone")
-    return steps_of(snapshots, column(run))
+    times = snapshots.select(column(run).alias("_run"))
+    return (times if runs is None else times.union(runs)).dropna().distinct()
 
 
-def _calendar(
-    spark: SparkSession, runs: Sequence[datetime], only: set[datetime] | None = None
-) -> DataFrame:
-    """Each run, or ``only`` some, with the next. ``steps_of`` bounds them, so this is broadcast."""
-    rows = [pair for pair in pairwise([*runs, None]) if only is None or pair[0] in only]
-    return F.broadcast(local_frame(spark, rows, "_run timestamp_ntz, _next_run timestamp_ntz"))
+def _calendar(times: DataFrame) -> DataFrame:
+    """Each run with the next. It is stored, so Spark broadcasts it exactly when it is small."""
+    return materialize(times.withColumn("_next_run", F.lead("_run").over(Window.orderBy("_run"))))
 
 
 def _periods(snapshots: DataFrame, run: str, calendar: DataFrame) -> DataFrame:
     """The distinct rows of the calendar's runs, each valid from its run to the next."""
-    rows = snapshots.join(calendar, column(run) == F.col("_run")).drop(run).distinct()
-    return rows.withColumnsRenamed({"_run": "valid_from", "_next_run": "valid_to"})
+    periods = calendar.selectExpr("_run", "_run AS valid_from", "_next_run AS valid_to")
+    rows = lookup(snapshots.withColumnRenamed(run, "_run"), periods, ["_run"])
+    return rows.where(F.isnotnull("valid_from")).drop("_run").distinct()
 
 
-def snapshot_changes(snapshots: DataFrame, keys: Sequence[str], run: str = "run_at") -> DataFrame:
+def snapshot_changes(
+    snapshots: DataFrame, keys: Sequence[str], run: str = "run_at", runs: DataFrame | None = None
+) -> DataFrame:
     """The inserts, updates and deletes that lead from each run to the next.
 
     A row shows the later values, or the earlier ones for a delete, followed by ``change_type`` and
     ``changed_columns``, the ascending names of the columns that an update changed.
     """
-    runs = _runs(snapshots, run)
+    calendar = _calendar(_run_times(snapshots, run, runs))
+    first_run = calendar.agg(F.min("_run")).first()[0]
     names = [name for name in snapshots.columns if name != run]
     by_key = Window.partitionBy(*columns(keys)).orderBy("valid_from")
     differs = {
         n: ~F.lag(column(n)).over(by_key).eqNullSafe(column(n)) for n in names if n not in keys
     }
-    periods = _periods(snapshots, run, _calendar(snapshots.sparkSession, runs)).withColumns(
+    periods = _periods(snapshots, run, calendar).withColumns(
         {
             "_was_there": F.lag("valid_to").over(by_key).eqNullSafe(F.col("valid_from")),
             "_stays": F.lead("valid_from").over(by_key).eqNullSafe(F.col("valid_to")),
@@ -69,7 +75,7 @@ def snapshot_changes(snapshots: DataFrame, keys: Sequence[str], run: str = "run_
         }
     )
     was_there, nothing = F.col("_was_there"), F.array().cast("array<string>")
-    is_new = ~was_there & (F.col("valid_from") > literal(min(runs, default=None)))
+    is_new = ~was_there & (F.col("valid_from") > literal(first_run))
     is_changed = was_there & (F.size("_changed") > 0)
     arrival = {
         run: F.col("valid_from"),
@@ -87,21 +93,23 @@ def snapshot_changes(snapshots: DataFrame, keys: Sequence[str], run: str = "run_
     )
 
 
-def current_state(snapshots: DataFrame, keys: Sequence[str], run: str = "run_at") -> DataFrame:
+def current_state(
+    snapshots: DataFrame, keys: Sequence[str], run: str = "run_at", runs: DataFrame | None = None
+) -> DataFrame:
     """One row per key, from the last run that holds it, marked if a later run lacks it.
 
     Adds ``first_run_at``, ``last_run_at``, ``run_count``, ``is_deleted`` and ``deleted_at``.
     """
-    calendar = _calendar(snapshots.sparkSession, _runs(snapshots, run))
+    calendar = _calendar(_run_times(snapshots, run, runs))
     names = [name for name in snapshots.columns if name != run]
     # A key's set of runs is no larger than the calendar, and saves a second shuffle.
-    last = snapshots.groupBy(*columns(keys)).agg(
+    last = snapshots.where(column(run).isNotNull()).groupBy(*columns(keys)).agg(
         F.max_by(F.struct(*columns(names)), column(run)).alias("_last"),
         F.min(column(run)).alias("first_run_at"),
         F.max(column(run)).alias("last_run_at"),
         F.size(F.collect_set(column(run))).cast("bigint").alias("run_count"),
     )
-    return last.join(calendar, F.col("last_run_at") == F.col("_run")).select(
+    return lookup(last, calendar.toDF("last_run_at", "_next_run"), ["last_run_at"]).select(
         "_last.*",
         "first_run_at",
         "last_run_at",
@@ -112,7 +120,11 @@ def current_state(snapshots: DataFrame, keys: Sequence[str], run: str = "run_at"
 
 
 def merge_history(
-    snapshots: DataFrame, history: Table, keys: Sequence[str], run: str = "run_at"
+    snapshots: DataFrame,
+    history: Table,
+    keys: Sequence[str],
+    run: str = "run_at",
+    runs: DataFrame | None = None,
 ) -> list[datetime]:
     """Fold the runs that ``history`` has not seen into it, and return them.
 
@@ -122,25 +134,26 @@ def merge_history(
     """
     with history.change() as change:
         merged = [datetime.fromisoformat(text) for text in change.notes.get("runs", [])]
-        new = sorted(set(_runs(snapshots, run)) - set(merged))
+        new = sorted(set(steps_of(_run_times(snapshots, run, runs), "_run")) - set(merged))
         if not new and change.schema:
             return []
-        runs = sorted(merged + new)
-        calendar = _calendar(history.spark, runs, only=set(new))
+        times, is_new = sorted(merged + new), set(new)
+        pairs = [pair for pair in pairwise([*times, None]) if pair[0] in is_new]
+        calendar = local_frame(history.spark, pairs, "_run timestamp_ntz, _next_run timestamp_ntz")
         periods = _periods(snapshots, run, calendar)
         if merged:
             # Slices are labelled by date, and the open one sorts after all dates.
             labels = set(change.base.slices())
             reopened = {label for label in labels if label >= new[0].date().isoformat()}
             stored = history.read_slices(reopened).drop("version_no")
-            versions = _versions(periods.unionByName(_cut_around(stored, runs, set(new))), keys)
+            versions = _versions(periods.unionByName(_cut_around(stored, times, is_new)), keys)
             versions = _numbered_after(versions, history.read_slices(labels - reopened), keys)
             change.drop_slices(reopened)
         else:
             versions = _versions(periods, keys)
         ended_on = F.coalesce(F.col("valid_to").cast("date").cast("string"), F.lit(_OPEN))
         change.add_sliced(versions, ended_on, regroup=len(new) > _FEW_RUNS)
-        change.notes["runs"] = [moment.isoformat() for moment in runs]
+        change.notes["runs"] = [moment.isoformat() for moment in times]
         return new
 
 
@@ -189,18 +202,23 @@ def _numbered_after(versions: DataFrame, earlier: DataFrame, keys: Sequence[str]
 
 
 def as_of_join(
-    facts: DataFrame, snapshots: DataFrame, keys: Sequence[str], time: str, run: str = "run_at"
+    facts: DataFrame,
+    snapshots: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    run: str = "run_at",
+    runs: DataFrame | None = None,
 ) -> DataFrame:
     """Give each fact its key's row in the latest run at or before the fact's ``time``.
 
     Every fact gives exactly one row, with the run (null if none is that old), ``is_found`` and the
     snapshot's other columns. No fact is compared with more than the runs of one day.
     """
-    runs = _runs(snapshots, run)
-    last_day = F.lit(runs[-1].date() if runs else None).cast("date")
+    calendar = _calendar(_run_times(snapshots, run, runs))
+    last_day = F.lit(calendar.agg(F.max("_run").cast("date")).first()[0]).cast("date")
     days = F.sequence(F.col("_run").cast("date"), F.coalesce("_next_run", "_run").cast("date"))
     # One row per run and day that it is current on: the runs plus the days they span.
-    current = _calendar(facts.sparkSession, runs).withColumn("_day", F.explode(days))
+    current = materialize(calendar.withColumn("_day", F.explode(days)))
     moment = column(time)
     is_current = (
         (F.least(moment.cast("date"), last_day) == F.col("_day"))

@@ -1,10 +1,8 @@
 """Applying row versions to a table by key.
 
-A batch of scattered keys touches nearly every file of a large table, so rewriting files for each
-batch would cost as much as the table. Instead, versions collect in a pending slice that readers set
-against the other rows. Once it has grown to a share of the table it is settled: the files in which
-a row really changes are rewritten. Read a merged table with :func:`live_rows` or
-:func:`current_versions`.
+Each batch is one change, which rewrites the files in which a row really changes. So the table has
+one row per key after every batch, for any reader. A batch of scattered keys touches many files:
+keep the table sorted by its key, or merge larger batches less often.
 """
 
 from __future__ import annotations
@@ -16,19 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.frames import estimated_bytes, local_frame
+from tableferry.frames import local_frame
 from tableferry.functions.columns import column, columns
 from tableferry.operators.evolution import evolve_to_fit
 from tableferry.operators.joins import join_by_key
 from tableferry.operators.projection import align_by_name
 from tableferry.scratch import Scratch
-from tableferry.sinks.table import STORED_FILE, Change, Table, Version, files_of, slice_label
+from tableferry.sinks.table import STORED_FILE, Change, Table, files_of, slice_label
 
-_PENDING = "pending"
-_SETTLED_BYTES = "settled_bytes"
-
-# Many small batches are gathered into one folder, long before they add up to a share of the table.
-_MAX_PENDING_FOLDERS = 32
+_DELETIONS = "deletions"
 
 
 @dataclass(frozen=True)
@@ -68,69 +62,41 @@ def latest_versions(
 
 
 def merge_versions(
-    batch: DataFrame, target: Table, versioning: Versioning, max_pending_share: float = 0.25
+    batch: DataFrame, target: Table, versioning: Versioning, keep_deleted: bool = False
 ) -> None:
     """Merge inserts, updates and deletes; readers see all of the batch or none of it.
 
-    A deletion stays as a marked row, so that a late, older version cannot bring its key back.
-    Repeating or reordering batches does not change the result. The target gains any column of the
-    batch that it lacks. With a ``max_pending_share`` of 0, every batch is settled at once.
-    """
-    with target.change() as change:
-        versions = evolve_to_fit(change, batch)
-        if not change.paths:
-            change.add(latest_versions(versions, versioning))
-            return
-        pending, settled = _split_paths(change.base)
-        change.require_unsliced(settled)
-        if len(pending) >= _MAX_PENDING_FOLDERS:
-            versions = versions.unionByName(change.read(pending))
-            change.drop_slices([_PENDING])
-        change.add_sliced(latest_versions(versions, versioning), F.lit(_PENDING), regroup=False)
-        if not pending:
-            change.notes[_SETTLED_BYTES] = estimated_bytes(change.read(settled))
-        limit = max_pending_share * change.notes[_SETTLED_BYTES]
-    if estimated_bytes(target.read_slices([_PENDING])) > limit:
-        settle_versions(target, versioning)
-
-
-def settle_versions(target: Table, versioning: Versioning) -> None:
-    """Work the pending versions into the table's files, which then hold one row per key.
-
-    Only the key and ordering columns are scanned to find the files that must be rewritten.
+    A deleted key leaves the table and is remembered beside it, so that a late, older version
+    cannot bring it back. With ``keep_deleted`` it stays as a marked row instead. Repeating or
+    reordering batches does not change the result. The target gains any column that it lacks.
     """
+    keys = versioning.keys
     with target.change() as change, Scratch(target.spark) as scratch:
-        pending, settled = _split_paths(change.base)
-        if pending:
-            winners = scratch.keep(latest_versions(change.read(pending), versioning))
-            newer = scratch.keep(_newer(winners, change.read(settled, with_file=True), versioning))
-            change.drop_slices([_PENDING])
-            swap_rows(change, newer, newer.drop(STORED_FILE), versioning.keys)
-
-
-def current_versions(target: Table, versioning: Versioning) -> DataFrame:
-    """The winning version of each key of a merged table, marked deletions included."""
-    pending, settled = _split_paths(target.current())
-    if not pending:
-        return target.read(settled)
-    winners = latest_versions(target.read(pending), versioning)
-    newer = _newer(winners, target.read(settled, with_file=True), versioning).drop(STORED_FILE)
-    ranks = winners.select(*columns(versioning.keys), versioning.rank().alias("_pending_rank"))
-    stands = F.isnull("_pending_rank") | (versioning.rank() >= F.col("_pending_rank"))
-    kept = join_by_key(target.read(settled), ranks, versioning.keys, "left").where(stands)
-    return kept.drop("_pending_rank").unionByName(newer)
-
-
-def live_rows(target: Table, versioning: Versioning) -> DataFrame:
-    """A merged table as its source stands: one row per key that is not deleted."""
-    rows = current_versions(target, versioning)
-    return rows.where(versioning.is_live()) if versioning.deleted in rows.columns else rows
-
-
-def _split_paths(version: Version) -> tuple[list[str], list[str]]:
-    """A table's pending paths, and its settled ones."""
-    pending = version.paths_of([_PENDING])
-    return pending, sorted(set(version.paths) - set(pending))
+        change.require_unsliced(change.paths)
+        winners = scratch.keep(latest_versions(batch, versioning))
+        if keep_deleted or versioning.deleted not in batch.columns:
+            evolve_to_fit(change, winners)
+            is_shown = F.lit(True)
+        else:
+            evolve_to_fit(change, winners.drop(versioning.deleted))
+            winners, is_shown = _past_deletions(change, winners, versioning), versioning.is_live()
+        newer = scratch.keep(_newer(winners, change.read(with_file=True), versioning))
+        added = align_by_name(newer.where(is_shown), change.schema, convert_types=True)
+        swap_rows(change, newer, added, keys)
+
+
+def _past_deletions(change: Change, winners: DataFrame, versioning: Versioning) -> DataFrame:
+    """The winners that are newer than their key's last deletion. New deletions are remembered."""
+    keys, identity = versioning.keys, columns([*versioning.keys, *versioning.order])
+    known = change.attached(_DELETIONS, change.read([]).select(identity).schema)
+    ranks = known.select(*columns(keys), versioning.rank().alias("_deleted_rank"))
+    is_newer = F.isnull("_deleted_rank") | (versioning.rank() > F.col("_deleted_rank"))
+    winners = join_by_key(winners, ranks, keys, "left").where(is_newer).drop("_deleted_rank")
+    deletions = winners.where(~versioning.is_live()).select(identity)
+    if not deletions.isEmpty():
+        earlier = join_by_key(known, deletions, keys, "left_anti")
+        change.attach(_DELETIONS, earlier.unionByName(deletions))
+    return winners
 
 
 def upsert(rows: DataFrame, target: Table, keys: Sequence[str]) -> None:

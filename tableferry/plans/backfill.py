@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date, timedelta
 
 from pyspark.errors import AnalysisException
@@ -12,12 +13,16 @@ from pyspark.sql import types as T
 from tableferry.frames import local_frame
 from tableferry.functions.columns import column
 from tableferry.functions.convert import convert
+from tableferry.scratch import Parts
 from tableferry.sinks.table import Table
 
 UNDATED = "undated"
 
 _PROGRESS = "backfill"
 
+# Files follow time if none would be read for more months than this.
+_MONTHS_PER_FILE = 2
+
 
 def month_start(field: T.StructField) -> Column:
     """The first day of the month of a date or timestamp column; instants count in UTC."""
@@ -37,15 +42,14 @@ def backfill_by_month(source: DataFrame, target: Table, time: str) -> list[str]:
         attempt, finished = progress["attempts"] + 1, progress["finished"]
         change.notes[_PROGRESS] = {"attempts": attempt, "finished": finished}
 
-    pending = {
-        month: rows for month, rows in _months(source, time).items() if month not in finished
-    }
-    for month, rows in pending.items():
+    copied = []
+    for month, rows in _pending_months(source, time, set(finished)):
+        copied.append(month)
         with target.change() as change:
             change.put_slice(rows, month, kind="month")
             finished = {**finished, month: attempt}
             change.notes[_PROGRESS] = {"attempts": attempt, "finished": finished}
-    return list(pending)
+    return copied
 
 
 def backfill_progress(target: Table) -> DataFrame:
@@ -55,11 +59,14 @@ def backfill_progress(target: Table) -> DataFrame:
     return local_frame(target.spark, rows, "month_start date, attempt_no int")
 
 
-def _months(source: DataFrame, time: str) -> dict[str, DataFrame]:
-    """The rows of each month that has any, oldest first.
+def _pending_months(
+    source: DataFrame, time: str, finished: set[str]
+) -> Iterator[tuple[str, DataFrame]]:
+    """The rows of each unfinished month that has any, oldest first.
 
     Spark cannot skip Parquet data by a timestamp without a zone. So for a source of files, each
-    month is also limited to the span of files in which the first pass found it.
+    month is also limited to the span of files in which the first pass found it. Where the files do
+    not follow time, the pending months are instead split once, so none scans the others.
     """
     field = source.schema[time]
     try:
@@ -69,7 +76,17 @@ def _months(source: DataFrame, time: str) -> dict[str, DataFrame]:
     month = F.coalesce(month_start(field).cast("string"), F.lit(UNDATED))
     per_file = source.select(month.alias("month"), file.alias("file")).distinct()
     spans = sorted(per_file.groupBy("month").agg(F.min("file"), F.max("file")).collect())
-    return {m: source.where(_lies_in(field, m) & file.between(lo, hi)) for m, lo, hi in spans}
+    spans = [span for span in spans if span.month not in finished]
+    overlaps = (sum(lo <= start <= hi for _, lo, hi in spans) for _, start, _ in spans if start)
+    if max(overlaps, default=0) <= _MONTHS_PER_FILE:
+        for label, lo, hi in spans:
+            yield label, source.where(_lies_in(field, label) & file.between(lo, hi))
+        return
+    labels = [span.month for span in spans]
+    parts = Parts(source.where(month.isin(labels)), F.array_position(F.lit(labels), month))
+    for number, label in enumerate(labels, start=1):
+        yield label, parts.read(number)
+    parts.discard()
 
 
 def _lies_in(field: T.StructField, month: str) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -18,16 +18,18 @@ from tableferry.frames import local_frame
 from tableferry.functions.columns import columns
 from tableferry.functions.lineage import LOADED_AT, SOURCE_FILE
 from tableferry.model import ALL_TABLES, Selection, SourceTable, TableName
+from tableferry.operators.database_loading import load_into_database
 from tableferry.operators.loading import load_new_files
 from tableferry.operators.maintenance import expire_runs
 from tableferry.operators.projection import align_by_name, match_columns
 from tableferry.operators.reconcile import fingerprint
 from tableferry.plans.report import rows_moved
 from tableferry.scratch import Scratch
+from tableferry.sinks.database import DatabaseTarget
 from tableferry.sinks.snapshots import DailySnapshots, write_daily_snapshot, write_run_if_changed
 from tableferry.sinks.warehouse import Warehouse
 from tableferry.sources.base import Source
-from tableferry.sources.stage import Stage, is_from_run, run_id_at, scan_stage
+from tableferry.sources.stage import JSON_COLUMNS, Stage, is_from_run, run_id_at, scan_stage
 
 _log = logging.getLogger(__name__)
 
@@ -41,13 +43,16 @@ def export_table(
     """
     if stage.has_run(table.name, run_id):
         return stage.finished_rows(table.name, run_id)
+    notes = {JSON_COLUMNS: [spec.name for spec in table.columns if spec.is_json]}
     if not skip_unchanged:
         with source.sorted_snapshot(table) as rows:
-            return stage.publish(rows, table.name, run_id)
+            return stage.publish(rows, table.name, run_id, notes)
     with Scratch(source.spark) as scratch:
         rows = source.scan_snapshot(table, scratch.keep)
-        is_written = write_run_if_changed(rows, stage, table.name, run_id) == run_id
-    return stage.finished_rows(table.name, run_id) if is_written else 0
+        if write_run_if_changed(rows, stage, table.name, run_id, notes) == run_id:
+            return stage.finished_rows(table.name, run_id)
+    stage.announce(run_id, [table.name], unchanged=True)
+    return 0
 
 
 def export_database(
@@ -63,6 +68,7 @@ def export_database(
     run_id = run_id or run_id_at()
     _log.info("exporting run %s", run_id)
     tables = source.copyable(selection)
+    stage.announce(run_id, tables)
 
     def export(name: TableName) -> int:
         return export_table(source, tables[name], stage, run_id, skip_unchanged=skip_unchanged)
@@ -72,16 +78,19 @@ def export_database(
 
 def load_tables(
     stage: Stage,
-    warehouse: Warehouse,
+    warehouse: Warehouse | DatabaseTarget,
     tables: Iterable[TableName],
     max_parallel: int = 1,
     *,
     evolve: bool = False,
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
-    """Load each table's new staged files into the warehouse table of the same name."""
+    """Load each table's new staged files into the warehouse or database table of the same name."""
 
     def load(name: TableName) -> int:
-        return load_new_files(stage, name, warehouse.table(name), evolve=evolve).rows
+        if isinstance(warehouse, DatabaseTarget):
+            return load_into_database(stage, name, warehouse.table(name), loaded_at).rows
+        return load_new_files(stage, name, warehouse.table(name), loaded_at, evolve=evolve).rows
 
     return rows_moved(stage.spark, for_each_table(stage.spark, load, tables, max_parallel))
 
@@ -89,7 +98,7 @@ def load_tables(
 def replicate_staged(
     source: Source,
     stage: Stage,
-    warehouse: Warehouse,
+    warehouse: Warehouse | DatabaseTarget,
     run_id: str | None = None,
     selection: Selection = ALL_TABLES,
     max_parallel: int = 1,
@@ -123,6 +132,7 @@ def replicate_concurrent(
     """
     run_id = run_id or run_id_at()
     tables = source.copyable(selection)
+    stage.announce(run_id, tables)
 
     def replicate(name: TableName) -> int:
         export_table(source, tables[name], stage, run_id)
@@ -134,28 +144,35 @@ def replicate_concurrent(
 def verify_run(stage: Stage, warehouse: Warehouse, run_id: str, max_parallel: int = 1) -> DataFrame:
     """Check that each table of a run reached its target with no row lost, doubled or altered.
 
-    The run's files and the target's rows of that run are compared by fingerprint, on the columns
-    that both have, so no rows are shuffled. Returns ``staged_rows``, ``loaded_rows`` and
-    ``is_whole`` for each table.
+    The run's files and the target's rows of that run are compared by fingerprint, so no rows are
+    shuffled. Returns ``staged_rows``, ``loaded_rows`` and ``is_whole`` for each table that the run
+    was to export, and the ``problem`` of one that is not whole.
     """
 
-    def verify(name: TableName) -> tuple[int, int, bool]:
+    def verify(name: TableName) -> tuple[int, int, str | None]:
+        if not stage.has_run(name, run_id):
+            return 0, 0, "never exported"
+        if not stage.files(name, run_id):
+            return 0, 0, "the run lacks some of its files"
         staged, target = scan_stage(stage, name, run_id), warehouse.table(name)
         if not target.exists():
-            return staged.count(), 0, False
-        loaded = target.read().where(is_from_run(name, run_id)).drop(LOADED_AT, SOURCE_FILE)
-        loaded = loaded.select(*columns(match_columns(staged.schema, loaded.schema)))
+            return staged.count(), 0, "never loaded"
+        staged = staged.drop(LOADED_AT, SOURCE_FILE)
+        loaded = target.read().where(is_from_run(name, run_id))
+        matched = match_columns(staged.schema, loaded.schema)
+        loaded = loaded.select(*columns(matched))
         sent = fingerprint(align_by_name(staged, loaded.schema, convert_types=True))
         arrived = fingerprint(loaded)
-        return sent.rows, arrived.rows, sent == arrived
+        if lost := sorted(set(staged.columns) - {field.name for field in matched.values()}):
+            return sent.rows, arrived.rows, f"the target lacks columns: {', '.join(lost)}"
+        return sent.rows, arrived.rows, None if sent == arrived else "the rows differ"
 
-    tables = [name for name in stage.tables() if run_id in stage.runs(name)]
-    verdicts = for_each_table(stage.spark, verify, tables, max_parallel)
+    verdicts = for_each_table(stage.spark, verify, stage.tables_of(run_id), max_parallel)
     return local_frame(
         stage.spark,
-        [(*name, *verdict) for name, verdict in verdicts.items()],
+        [(*name, *rows, not problem, problem) for name, (*rows, problem) in verdicts.items()],
         "table_schema string, table_name string, staged_rows bigint, loaded_rows bigint,"
-        " is_whole boolean",
+        " is_whole boolean, problem string",
     )
 
 
@@ -180,7 +197,13 @@ def expire_old_runs(
 
 
 def export_daily(
-    source: Source, root: str, ds: date, selection: Selection = ALL_TABLES, max_parallel: int = 1
+    source: Source,
+    root: str,
+    ds: date,
+    selection: Selection = ALL_TABLES,
+    max_parallel: int = 1,
+    *,
+    publish: bool = False,
 ) -> DataFrame:
     """Store every selected table as the copy for one logical date, replacing an earlier one."""
     tables = source.copyable(selection)
@@ -188,6 +211,6 @@ def export_daily(
     def export(name: TableName) -> int:
         with Scratch(source.spark) as scratch:
             rows = source.scan_snapshot(tables[name], scratch.keep)
-            return write_daily_snapshot(rows, DailySnapshots(source.spark, root, name), ds)
+            return write_daily_snapshot(rows, DailySnapshots(source.spark, root, name, publish), ds)
 
     return rows_moved(source.spark, for_each_table(source.spark, export, tables, max_parallel))

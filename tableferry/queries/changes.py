@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tableferry.frames import local_frame, steps_of
 from tableferry.operators import incremental, merge
+from tableferry.operators.joins import lookup
 from tableferry.queries.sample import (
     ACCOUNT_LIST,
     TRADE_COLUMNS,
@@ -20,6 +21,7 @@ from tableferry.queries.sample import (
     read_table,
     read_tables,
 )
+from tableferry.scratch import Parts
 
 
 def _polls(updates: DataFrame) -> Iterator[tuple[int, DataFrame]]:
@@ -78,7 +80,7 @@ def incremental_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
     updated_at = F.col("updated_at")
     is_missed = updated_at.isNull() | (updated_at < F.col("cursor_before") - F.lit(lookback))
-    missed = updates.join(F.broadcast(polls), "batch_no").groupBy(*polls.columns)
+    missed = lookup(updates, polls, ["batch_no"]).groupBy(*polls.columns)
     return missed.agg(F.count_if(is_missed).alias("rows_missed")).select(
         "batch_no", "cursor_before", "rows_read", "rows_inserted", "rows_missed", "target_rows"
     )
@@ -110,12 +112,11 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     trade, updates = read_tables(spark, data_dir, "trade", "trade_updates").values()
     target = Workspace(spark).table("trade")
     target.replace(trade)
-    batches = steps_of(updates, "batch_no")
-    for batch_no in batches + batches[:1]:
-        merge.merge_versions(updates.where(F.col("batch_no") == batch_no), target, TRADE_VERSIONS)
-    merge.settle_versions(target, TRADE_VERSIONS)
-    target.tidy()
-    return merge.live_rows(target, TRADE_VERSIONS).select(*TRADE_COLUMNS)
+    batches = Parts(updates, F.col("batch_no"))
+    for batch_no in batches.numbers + batches.numbers[:1]:
+        merge.merge_versions(batches.read(batch_no).drop("batch_no"), target, TRADE_VERSIONS)
+        target.tidy()
+    return target.read().select(*TRADE_COLUMNS)
 
 
 WINNING_TRADES_SQL = f"""

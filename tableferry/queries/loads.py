@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.frames import local_frame, steps_of
+from tableferry.frames import local_frame
 from tableferry.functions.lineage import LOADED_AT, SOURCE_FILE, run_folder
 from tableferry.model import TableName
 from tableferry.operators import json_lines, loading, maintenance, projection, refresh
@@ -26,6 +26,7 @@ from tableferry.queries.sample import (
     per_table,
     read_table,
 )
+from tableferry.scratch import Parts
 from tableferry.sources.formats import Layout
 from tableferry.sources.stage import RUN_PREFIX, run_id_at, run_prefix, scan_stage
 
@@ -45,7 +46,7 @@ def load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     runs.stage(stage, without=[runs.earliest])
     load_on(1)
     load_on(2)
-    stage.publish(runs.at(runs.earliest), ACCOUNT, late_run)
+    stage.publish(runs.in_folder_of(runs.earliest), ACCOUNT, late_run)
     (stage.root / run_prefix(ACCOUNT, late_run)).date_files(datetime.now(UTC) - timedelta(days=30))
     load_on(3)
     loaded = space.table("account").read()
@@ -145,7 +146,8 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     Combined first, several extracts reach a target in one step.
     """
     updates = read_table(spark, data_dir, "trade_updates")
-    polls = [updates.where(F.col("batch_no") == poll) for poll in steps_of(updates, "batch_no")]
+    parts = Parts(updates, F.col("batch_no"))
+    polls = [parts.read(number) for number in parts.numbers]
     return projection.union_batches([poll.select(*TRADE_COLUMNS) for poll in polls or [updates]])
 
 

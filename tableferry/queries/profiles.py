@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.frames import union_all
-from tableferry.operators import hierarchy, inference, monitoring, profiling, reconcile, sketches
+from tableferry.operators import (
+    hierarchy,
+    inference,
+    monitoring,
+    profiling,
+    reconcile,
+    references,
+    sketches,
+)
 from tableferry.operators.json_lines import LINE_KEY
 from tableferry.queries.fragments import (
     BOOLEAN_SHAPE,
@@ -191,6 +199,34 @@ def discover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_table(tables, profiling.discover_keys)
 
 
+def discover_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the columns of the data tables whose values nearly all occur in some unique column.
+
+    Replication carries no foreign keys, and reporting tools need them for their joins.
+    """
+    return references.discover_references(read_tables(spark, data_dir, *DATA_TABLES))
+
+
+_CELLS_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS t, c, v, column_type = 'VARCHAR' AS is_text
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM {table}) UNPIVOT INCLUDE NULLS (v FOR c IN (COLUMNS(*)))
+    JOIN (DESCRIBE {table}) ON c = column_name
+    WHERE column_type IN ('VARCHAR', 'TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT')"""
+    for table in DATA_TABLES
+)
+
+INCLUDED_COLUMNS_SQL = f"""
+WITH cells AS ({_CELLS_SQL}), sizes AS (
+    SELECT t, c, count(v) AS n, count(DISTINCT v) = count(*) AS is_key FROM cells GROUP BY ALL
+), sized AS (SELECT * FROM cells JOIN sizes USING (t, c))
+SELECT a.t AS child_table, a.c AS child_column, b.t AS parent_table, b.c AS parent_column,
+       a.n AS child_values, count(*) AS matched_values, count(DISTINCT v) AS matched_keys,
+       b.n AS parent_rows
+FROM sized a JOIN (FROM sized WHERE is_key) b USING (v, is_text)
+WHERE (a.t, a.c) != (b.t, b.c) GROUP BY ALL HAVING 100 * count(*) >= 95 * a.n
+"""
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each foreign key of the database, the rows whose parent is missing.
 

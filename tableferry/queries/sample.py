@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Mapping
-from datetime import datetime
+from collections.abc import Callable, Collection, Iterator, Mapping
+from datetime import datetime, timedelta
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.concurrency import side_by_side
-from tableferry.frames import local_frame, steps_of, union_all
-from tableferry.functions.columns import as_rows, column, literal
+from tableferry.frames import steps_of, union_all
+from tableferry.functions.columns import all_true, as_rows, column, literal
+from tableferry.functions.convert import wall_micros
 from tableferry.model import TableName
 from tableferry.operators.merge import Versioning
-from tableferry.scratch import scratch_folder
+from tableferry.scratch import Parts, scratch_folder
 from tableferry.sinks.database import DatabaseTable
 from tableferry.sinks.table import Table
 from tableferry.sinks.warehouse import Warehouse
@@ -26,6 +28,8 @@ from tableferry.sources.jdbc import JdbcSource
 from tableferry.sources.stage import Stage, run_id_at
 
 DATABASE_SETTING = "spark.tableferry.workspace.jdbcUrl"
+# What the location of anything in a workspace contains.
+WORKSPACE_MARK = "/tableferry-workspace-"
 
 FIRST_RUN = "20250701_020000"
 SECOND_RUN = "20250702_020000"
@@ -139,10 +143,27 @@ class AccountRuns:
     def __init__(self, spark: SparkSession, data_dir: str, exact_ids: bool = False):
         self.rows = read_table(spark, data_dir, "account_runs")
         self.schema = self.rows.drop("run_at").schema
-        self.times: list[datetime] = steps_of(self.rows, "run_at")
-        self.ids = {at: run_id_at(at) + (f"_{at:%f}" if exact_ids else "") for at in self.times}
-        self.earliest = min(self.times, default=None)
-        self.latest = max(self.times, default=None)
+        self._exact_ids = exact_ids
+        self.earliest, self.latest = self.rows.agg(F.min("run_at"), F.max("run_at")).first()
+
+    @cached_property
+    def ids(self) -> dict[datetime, str]:
+        """The run id of each copy, for jobs that make a folder of every one."""
+        times = steps_of(self.rows, "run_at")
+        return {at: run_id_at(at) + (f"_{at:%f}" if self._exact_ids else "") for at in times}
+
+    @cached_property
+    def before_latest(self) -> datetime | None:
+        earlier = self.rows.where(F.col("run_at") < literal(self.latest))
+        return earlier.agg(F.max("run_at")).first()[0]
+
+    def states(self) -> Iterator[tuple[datetime, DataFrame]]:
+        """Each copy in time order. They are split once, so none scans the others."""
+        parts = Parts(self.rows, wall_micros(F.col("run_at")))
+        for micros in parts.numbers:
+            run_at = datetime(1970, 1, 1) + timedelta(microseconds=micros)
+            yield run_at, parts.read(micros).drop("run_at")
+        parts.discard()
 
     def of_run(self, run_at: datetime | None) -> DataFrame:
         return self.rows.where(F.col("run_at") == literal(run_at))
@@ -151,12 +172,24 @@ class AccountRuns:
         """The account table as it stood at one run."""
         return self.of_run(run_at).drop("run_at")
 
+    def in_folder_of(self, run_at: datetime | None) -> DataFrame:
+        """The rows of all copies that have the run id of one."""
+        is_same = self._id(F.col("run_at")) == self._id(literal(run_at))
+        return self.rows.where(is_same).drop("run_at")
+
     def stage(self, stage: Stage, without: Collection[datetime] = ()) -> None:
-        """Publish each copy, except those of some runs, in the folder of its run."""
-        wanted = [(at, run_id) for at, run_id in self.ids.items() if at not in without]
-        ids = local_frame(stage.spark, wanted, "run_at timestamp_ntz, run_id string")
-        rows = self.rows.join(F.broadcast(ids), "run_at").drop("run_at")
-        stage.publish_runs(rows, ACCOUNT, "run_id")
-        if not self.times:
+        """Publish each copy in the folder of its run, except for the folders of some runs."""
+        rows = self.rows.withColumn("run_id", self._id(F.col("run_at"))).drop("run_at")
+        is_wanted = all_true(F.col("run_id") != self._id(literal(at)) for at in without)
+        stage.publish_runs(rows.where(is_wanted), ACCOUNT, "run_id")
+        if self.latest is None:
             # Without any run, an empty one still tells loads the table's columns.
             stage.publish(self.at(None), ACCOUNT, FIRST_RUN)
+
+    def _id(self, run_at: Column) -> Column:
+        """Built from the wall time's text, which no session time zone can shift."""
+        digits = F.translate(run_at.cast("string"), " .-:", "__")
+        if not self._exact_ids:
+            return F.substring(digits, 1, 15)
+        micros = F.rpad(F.substring(digits, 17, 6), 6, "0")
+        return F.concat(F.substring(digits, 1, 15), F.lit("_"), micros)

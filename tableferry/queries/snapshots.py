@@ -120,7 +120,7 @@ def range_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     Only those ranges need to be copied again.
     """
     runs = AccountRuns(spark, data_dir)
-    stale = max(runs.times[:-1], default=None)
+    stale = runs.before_latest
     return reconcile.differing_ranges(runs.at(runs.latest), runs.at(stale), "id")
 
 
@@ -143,7 +143,7 @@ def repair_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     runs = AccountRuns(spark, data_dir)
     replica = Workspace(spark).table("account")
-    replica.replace(runs.at(max(runs.times[:-1], default=None)).distinct())
+    replica.replace(runs.at(runs.before_latest).distinct())
     reconcile.repair_ranges(runs.at(runs.latest).distinct(), replica, "id", width=16)
     return replica.read()
 

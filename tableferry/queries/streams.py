@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tableferry.functions.convert import wall_micros
 from tableferry.functions.lineage import SOURCE_FILE
 from tableferry.operators.json_lines import JsonSink
-from tableferry.operators.merge import current_versions
 from tableferry.queries.fragments import PARSED_QUOTES_SQL
 from tableferry.queries.replay import Replay
 from tableferry.queries.sample import (
@@ -67,7 +66,7 @@ def stream_notified_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     space = Workspace(spark)
     target = space.table("quote_line")
-    stage = ingest.lines_in_table(lambda: read_table(spark, data_dir, "quote_lines"))
+    stage = ingest.lines_in_buckets(read_table(spark, data_dir, "quote_lines"))
     _notices(space, data_dir).through(
         lambda notices, run: ingest.ingest_on_notice(notices, stage, target, run)
     )
@@ -90,7 +89,7 @@ def stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     _updates(space, data_dir).through(
         lambda rows, run: changes.mirror_versions(rows, mirror, TRADE_VERSIONS, run)
     )
-    return current_versions(mirror, TRADE_VERSIONS).select(*VERSION_COLUMNS, "extract_seq")
+    return mirror.read().select(*VERSION_COLUMNS, "extract_seq")
 
 
 NEWEST_VERSIONS_SQL = f"""

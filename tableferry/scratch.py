@@ -6,13 +6,16 @@ import tempfile
 from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tableferry.errors import BadSettings
+from tableferry.frames import empty_frame
 from tableferry.storage import Folder, OwnFolder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_PART = "ferry_part"
+
 # Computes a frame once and returns its stored rows: `materialize` or a scratch's `keep`.
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -74,6 +77,30 @@ class Scratch:
         return _store(df, self._folder.fresh("rows"))
 
 
+class Parts:
+    """A frame stored once in numbered parts, so that each step of a job reads only its own.
+
+    The parts last until the application ends, or until :meth:`discard`.
+    """
+
+    def __init__(self, df: DataFrame, number: Column):
+        self._schema = df.schema
+        self._folder = scratch_folder(df.sparkSession, "parts").fresh("rows")
+        numbered = df.withColumn(_PART, number.cast("bigint")).hint("rebalance", _PART)
+        numbered.write.parquet(self._folder.uri, partitionBy=_PART)
+        self._names = {int(name.partition("=")[2]): name for name in self._folder.names()}
+        self.numbers = sorted(self._names)
+
+    def read(self, *numbers: int) -> DataFrame:
+        spark = self._folder.spark
+        if paths := [(self._folder / self._names[n]).pattern for n in numbers if n in self._names]:
+            return spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        return empty_frame(spark, self._schema)
+
+    def discard(self) -> None:
+        self._folder.discard()
+
+
 def _store(df: DataFrame, folder: Folder) -> DataFrame:
     df.write.parquet(folder.uri)
     return folder.spark.read.schema(df.schema).parquet(folder.pattern)

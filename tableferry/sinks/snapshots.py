@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tableferry.functions.columns import columns
 from tableferry.functions.lineage import SOURCE_FILE
 from tableferry.model import TableName
 from tableferry.operators.evolution import evolve_to_fit
+from tableferry.operators.joins import lookup
 from tableferry.operators.ordering import sort_by_first_column
 from tableferry.operators.reconcile import fingerprint
+from tableferry.scratch import materialize
+from tableferry.sinks.published import ExternalTable
 from tableferry.sinks.table import STORED_FILE, Table, slice_label
 from tableferry.sources.formats import MAX_ROWS_PER_FILE, PARQUET
 from tableferry.sources.stage import Stage, scan_stage, table_prefix
@@ -30,7 +36,9 @@ def write_run_snapshot(df: DataFrame, stage: Stage, table: TableName, run_id: st
     return stage.publish(sort_by_first_column(df), table, run_id)
 
 
-def write_run_if_changed(df: DataFrame, stage: Stage, table: TableName, run_id: str) -> str:
+def write_run_if_changed(
+    df: DataFrame, stage: Stage, table: TableName, run_id: str, notes: Mapping | None = None
+) -> str:
     """Stage a full copy unless the newest run has the same rows; return the run that holds them.
 
     The comparison takes one pass over ``df`` and none over the stage, because each run is
@@ -40,7 +48,7 @@ def write_run_if_changed(df: DataFrame, stage: Stage, table: TableName, run_id:
     for newest in stage.runs(table)[-1:]:
         if content.items() <= stage.run_record(table, newest).items():
             return newest
-    stage.publish(sort_by_first_column(df), table, run_id, content)
+    stage.publish(sort_by_first_column(df), table, run_id, {**(notes or {}), **content})
     return run_id
 
 
@@ -62,18 +70,29 @@ def read_in_stored_order(stage: Stage, table: TableName, run_id: str) -> DataFra
         (F.sum("count").over(in_order) - F.col("count")).alias("_rows_before"),
     )
     row_no = (F.col("_rows_before") + F.col("_place") + 1).alias("row_no")
-    numbered = rows.join(files, SOURCE_FILE).select(row_no, "file_no", rows["*"])
+    placed = lookup(rows, materialize(files), [SOURCE_FILE])
+    numbered = placed.select(row_no, "file_no", *columns(rows.columns))
     return numbered.drop(SOURCE_FILE, "_place")
 
 
 class DailySnapshots:
     """One copy of a table per logical date, in ``ds=<date>`` under the table's prefix.
 
-    Give it a root of its own: a load would take these files for staged runs.
+    Give it a root of its own: a load would take these files for staged runs. The folder of a date
+    also holds the copies that later jobs replaced. So for readers outside this library, ``publish``
+    keeps a table in the session catalog whose partitions point at the current copies.
     """
 
-    def __init__(self, spark: SparkSession, root: str, table: TableName):
+    def __init__(self, spark: SparkSession, root: str, table: TableName, publish: bool = False):
         self.table = Table(spark, Folder(spark, root) / table_prefix(table))
+        self._entry = ExternalTable(spark, table) if publish else None
+
+    def show_in_catalog(self, changed: date) -> None:
+        if self._entry:
+            folders = {ds: folder for ds, (folder,) in self.table.current().slices().items()}
+            self._entry.show(self.table, T.StructField("ds", T.DateType()), folders)
+            if folder := folders.get(changed.isoformat()):
+                self._entry.move_partition("ds", changed.isoformat(), self.table.folder / folder)
 
     def dates(self) -> list[date]:
         """The dates that hold rows, ascending."""
@@ -94,5 +113,6 @@ def write_daily_snapshot(df: DataFrame, snapshots: DailySnapshots, ds: date) ->
     """
     with snapshots.table.change() as change:
         rows = change.put_slice(evolve_to_fit(change, df), ds.isoformat(), kind="ds")
+    snapshots.show_in_catalog(ds)
     snapshots.table.tidy()
     return rows

@@ -27,6 +27,7 @@ from tableferry.storage import Folder, OwnFolder, folder_name, name_of_folder, p
 STORED_FILE = "_stored_file"
 
 _VERSIONS = "_versions"
+_ATTACHED = "_attached"
 _SLICE = "ferry_slice"
 _BATCH = "batch"
 _NO_LABEL = "__HIVE_DEFAULT_PARTITION__"
@@ -174,7 +175,8 @@ class Table:
         newest = self.current().number
         used = set()
         for number in range(max(newest - keep_versions, 0) + 1, newest + 1):
-            for path in self.version(number).paths:
+            version = self.version(number)
+            for path in (*version.paths, *version.notes.get(_ATTACHED, {}).values()):
                 used |= {path, path.rpartition("/")[0]}
         for path in set(self._written) - used:
             self._written.pop(path).discard()
@@ -188,6 +190,12 @@ class Table:
         files = self.folder.data_files()
         return [(self.folder / f).uri for f in files if not {f, f.rpartition("/")[0]} & used]
 
+    def left_on_storage(self) -> list[str]:
+        """Like :meth:`unused_files`, but a folder with no file in use is named as a whole."""
+        in_use = {(self.folder / path).uri.rpartition("/")[0] for path in self.current().paths}
+        folders = {file: file.rpartition("/")[0] for file in self.unused_files()}
+        return sorted({file if folder in in_use else folder for file, folder in folders.items()})
+
     def _existing(self) -> Version:
         version = self.current()
         if version.schema is None:
@@ -247,6 +255,20 @@ class Change:
         self.drop_slices([label])
         return self._write(df, self.folder / f"{kind}={folder_name(label)}")
 
+    def attach(self, name: str, df: DataFrame) -> None:
+        """Keep a note that is too large for the record as Parquet, which readers do not see."""
+        draft = (self.folder / _ATTACHED).fresh(name)
+        self._drafts.append(draft)
+        df.write.parquet(draft.uri)
+        path = f"{_ATTACHED}/{draft.name}"
+        self.written[path] = draft
+        self.notes[_ATTACHED] = {**self.notes.get(_ATTACHED, {}), name: path}
+
+    def attached(self, name: str, schema: T.StructType) -> DataFrame:
+        """The rows last attached under this name, if any."""
+        path = self.notes.get(_ATTACHED, {}).get(name)
+        return _scan(self.folder, schema, [path] if path else [], with_file=False)
+
     def clear(self) -> None:
         self.paths, self.notes = [], {}
 

@@ -21,7 +21,7 @@ class Warehouse:
     def table(self, name: TableName) -> Table:
         """The table of this name, whether or not it exists yet."""
         folder = self.root / folder_name(name.schema) / folder_name(name.name)
-        return self._tables.setdefault(name, Table(self.spark, folder))
+        return self._tables.setdefault(name, self._open(name, folder))
 
     def names(self) -> list[TableName]:
         """The existing tables in name order."""
@@ -38,3 +38,6 @@ class Warehouse:
         for view, name in views.items():
             self.table(name).read().createOrReplaceTempView(quoted(view))
         return list(views)
+
+    def _open(self, name: TableName, folder: Folder) -> Table:
+        return Table(self.spark, folder)

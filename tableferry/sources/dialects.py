@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.errors import SchemaMismatch
-from tableferry.model import TableName
+from tableferry.model import ColumnSpec, TableName
+
+# The metadata key of a text column that holds JSON.
+IS_JSON = "is_json"
 
 
 def quote(identifier: str) -> str:
@@ -38,6 +41,16 @@ class Dialect:
     # Where repeatable reads rest on locks: a statement that holds a whole table still.
     lock_table: str | None = None
 
+    jdbc_class: str | None = None
+    # A statement that empties a table and can be rolled back.
+    clear_table = "DELETE FROM {}"
+
+    # Where there is a type for JSON: its name, and the options under which it accepts text.
+    json_type: str | None = None
+    write_options: dict[str, str] = {}
+
+    date_part = "EXTRACT({} FROM {})"
+
     column_types = {
         T.BooleanType: "BOOLEAN",
         T.ByteType: "SMALLINT",
@@ -57,6 +70,18 @@ class Dialect:
         """The result of ``columns_query`` in the shape of ``information_schema.columns``."""
         return rows
 
+    def spread_number(self, spec: ColumnSpec) -> str | None:
+        """SQL for an integer that varies with a column, if the column's type has one."""
+        name, kind = quote(spec.name), (spec.data_type or "").lower()
+        if kind in ("smallint", "integer", "bigint"):
+            return name
+        if kind != "date" and not kind.startswith("timestamp"):
+            return None
+        weights = {"YEAR": 373, "MONTH": 31, "DAY": 1}
+        weights |= {} if kind == "date" else {"HOUR": 61, "MINUTE": 1}
+        terms = (f"{n} * {self.date_part.format(part, name)}" for part, n in weights.items())
+        return f"CAST({' + '.join(terms)} AS BIGINT)"
+
     def can_store(self, data_type: T.DataType) -> bool:
         if isinstance(data_type, T.DecimalType):
             return data_type.precision <= self.max_precision
@@ -81,6 +106,8 @@ class Dialect:
             raise SchemaMismatch(f"column {field.name}: no SQL type for {data_type.simpleString()}")
         if isinstance(data_type, T.DecimalType):
             return f"DECIMAL({data_type.precision},{data_type.scale})"
+        if self.json_type and field.metadata.get(IS_JSON):
+            return self.json_type
         if isinstance(data_type, T.StringType) and "max_length" in field.metadata:
             return f"VARCHAR({field.metadata['max_length']})"
         return self.column_types[type(data_type)]
@@ -95,6 +122,11 @@ class Postgres(Dialect):
     export_snapshot = "SELECT pg_export_snapshot()"
     import_snapshot = Dialect.repeatable_read + "; SET TRANSACTION SNAPSHOT '{}'"
 
+    jdbc_class = "org.postgresql.Driver"
+    clear_table = "TRUNCATE TABLE {}"
+    json_type = "JSONB"
+    write_options = {"stringtype": "unspecified"}
+
 
 class Derby(Dialect):
     """Apache Derby, which ships with Spark and keeps its catalog in the ``SYS`` schema."""
@@ -115,6 +147,9 @@ class Derby(Dialect):
     repeatable_read = "SET ISOLATION REPEATABLE READ"
     lock_table = "LOCK TABLE {} IN SHARE MODE"
 
+    jdbc_class = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    date_part = "{}({})"
+
     max_precision = 31
     max_varchar = 32_672
 

@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableferry.errors import ConcurrentChange, FerryError, SchemaMismatch
+from tableferry.frames import local_frame
 from tableferry.functions.columns import columns
 from tableferry.functions.convert import same_type
-from tableferry.functions.lineage import SOURCE_FILE
+from tableferry.functions.lineage import SOURCE_FILE, run_started_at
 from tableferry.model import ALL_TABLES, Selection, TableName
 from tableferry.sources.base import select_names
 from tableferry.sources.formats import MAX_ROWS_PER_FILE, PARQUET, FileFormat, Layout
-from tableferry.storage import Folder, OwnFolder, folder_name, name_of_folder
+from tableferry.storage import Folder, OwnFolder, folder_name, name_of_folder, names_digest
 
 RUN_PREFIX = "run_"
+# The note of a run that lists the columns which its source declares as JSON.
+JSON_COLUMNS = "json_columns"
 
 _SCHEMAS = "db-data/schemas"
 _RUN_RECORD = "_run.json"
 _DATA_FILES = "part-*"
+_PLANS = "_runs"
+_BEGUN = "_begun"
 _DRAFT = "_draft"
 _EXPIRED = "_expired"
 _RUN_ID = "ferry_run_id"
@@ -87,36 +94,63 @@ class Stage:
     def has_run(self, table: TableName, run_id: str) -> bool:
         return (self.root / run_prefix(table, run_id)).exists()
 
+    def run_times(self, table: TableName) -> DataFrame:
+        """The ``run_at`` of each published run whose id begins with a time, empty runs included."""
+        folders = [(RUN_PREFIX + run_id,) for run_id in self.runs(table)]
+        times = local_frame(self.spark, folders, f"{SOURCE_FILE} string").select(run_started_at())
+        return times.toDF("run_at").dropna()
+
     def run_record(self, table: TableName, run_id: str) -> dict:
         """The sizes and notes that :meth:`publish` stored with a run; empty for other runs."""
-        folder = self.root / run_prefix(table, run_id)
-        return folder.read_record(_RUN_RECORD) if (folder / _RUN_RECORD).exists() else {}
+        return self._record(run_prefix(table, run_id))
 
-    def finished_rows(self, table: TableName, run_id: str) -> int:
-        """The rows of a run made by :meth:`publish`, after checking that all its files are there.
+    def checked_record(self, folder: str) -> dict | None:
+        """The record of a folder, given relative to the root; None if it is an unfinished run.
 
-        On a store that renames a folder file by file, a stop can leave only some of them.
+        On a store that renames a folder file by file, a stop can leave only some of its files,
+        with or without the record. The folders of other writers have no record, and count as whole.
         """
-        record = self.run_record(table, run_id)
-        if record.get("files") != (self.root / run_prefix(table, run_id)).count(_DATA_FILES):
+        parent, _, name = folder.rpartition("/")
+        if record := self._record(folder):
+            return record if (self.root / folder).count(_DATA_FILES) >= record["files"] else None
+        return None if (self.root / parent / _BEGUN / name).exists() else {}
+
+    def finished_rows(self, table: TableName, run_id: str) -> int:
+        """The rows of a run made by :meth:`publish`, which must have all its files."""
+        if not (record := self.checked_record(run_prefix(table, run_id))):
             raise FerryError(f"run {run_id} of {table} is not whole; expire it and start a new run")
         return record["rows"]
 
+    def announce(self, run_id: str, tables: Iterable[TableName], unchanged: bool = False) -> None:
+        """Record which tables a run is to export, or which it leaves out as ``unchanged``."""
+        record = {"unchanged" if unchanged else "planned": list(tables)}
+        self._plans(run_id).publish_record(f"{uuid.uuid4().hex}.json", record)
+
+    def tables_of(self, run_id: str) -> list[TableName]:
+        """The tables that a run holds or was to hold, unless it has expired, in name order."""
+        records = [self._plans(run_id).read_record(name) for name in self._plans(run_id).names()]
+        planned, unchanged = (
+            {TableName(*table) for record in records for table in record.get(kind, ())}
+            for kind in ("planned", "unchanged")
+        )
+        tables = (planned - unchanged) | {t for t in self.tables() if self.has_run(t, run_id)}
+        return sorted(table for table in tables if run_id not in self._expired(table))
+
     def files(self, table: TableName, run_id: str | None = None) -> list[str]:
-        """The data files of a table, or of one of its runs, relative to the root."""
-        return [file for listing in self.listings(table, run_id) for file in listing]
-
-    def listings(self, table: TableName, run_id: str | None = None) -> Iterator[list[str]]:
-        """The same files one run folder at a time, so that only one listing is held at once."""
-        prefix = table_prefix(table)
-        if run_id is None:
-            folders, loose_files = (self.root / prefix).contents()
-            yield [f"{prefix}/{name}" for name in loose_files]
-            prefixes = {f"{prefix}/{name}" for name in folders}
-        else:
-            prefixes = {run_prefix(table, run_id)}
-        for folder in sorted(prefixes - {run_prefix(table, run) for run in self._expired(table)}):
-            yield [f"{folder}/{file}" for file in (self.root / folder).data_files()]
+        """The files of :meth:`listing`, without those of unfinished runs."""
+        files = self.listing(table, run_id)
+        folders = {file.rpartition("/")[0] for file in files}
+        whole = {folder for folder in folders if self.checked_record(folder) is not None}
+        return [file for file in files if file.rpartition("/")[0] in whole]
+
+    def listing(self, table: TableName, run_id: str | None = None) -> list[str]:
+        """A table's data files, or one run's, relative to the root, from one parallel pass."""
+        expired = self._expired(table)
+        if run_id in expired:
+            return []
+        prefix = table_prefix(table) if run_id is None else run_prefix(table, run_id)
+        without = {folder_name(RUN_PREFIX + run) for run in expired if run_id is None}
+        return [f"{prefix}/{file}" for file in (self.root / prefix).data_files(without)]
 
     def read(self, layout: Layout) -> DataFrame:
         """The rows of some staged files."""
@@ -129,9 +163,7 @@ class Stage:
         self._require_new(table, run_id)
         with self._draft(table) as draft:
             rows = self.file_format.write(df, draft.uri, self.max_rows_per_file)
-            sizes = {"rows": rows, "files": draft.count(_DATA_FILES)}
-            draft.publish_record(_RUN_RECORD, {**(notes or {}), **sizes})
-            self._reveal(draft, table, run_id)
+            self._reveal(draft, table, run_id, df.schema, {**(notes or {}), "rows": rows})
         return rows
 
     def publish_runs(self, df: DataFrame, table: TableName, run_id: str) -> list[str]:
@@ -143,7 +175,7 @@ class Stage:
             for run in runs:
                 self._require_new(table, run)
             for run, name in runs.items():
-                self._reveal(draft.part(name), table, run)
+                self._reveal(draft.part(name), table, run, rows.drop(_RUN_ID).schema, {})
             draft.discard()
         return list(runs)
 
@@ -180,12 +212,27 @@ class Stage:
             draft.discard()
             raise
 
-    def _reveal(self, draft: OwnFolder, table: TableName, run_id: str) -> None:
+    def _reveal(
+        self, draft: OwnFolder, table: TableName, run_id: str, schema: T.StructType, notes: Mapping
+    ) -> None:
+        names = draft.names()
+        content = {"files": len(names), "names": names_digest(names)}
+        content["columns"] = schema.toNullable().jsonValue()
+        draft.publish_record(_RUN_RECORD, {**notes, **content})
+        marks = self.root / table_prefix(table) / _BEGUN
+        marks.publish_record(folder_name(RUN_PREFIX + run_id), {})
         published = draft.publish_as(self.root / run_prefix(table, run_id))
         if published is None:
             raise ConcurrentChange(f"run {run_id} of {table} was published by another job")
         self._written[table, run_id] = published
 
+    def _record(self, folder: str) -> dict:
+        place = self.root / folder
+        return place.read_record(_RUN_RECORD) if (place / _RUN_RECORD).exists() else {}
+
+    def _plans(self, run_id: str) -> Folder:
+        return self.root / _PLANS / folder_name(RUN_PREFIX + run_id)
+
     def _expired(self, table: TableName) -> set[str]:
         return _run_ids(self.root / table_prefix(table) / _EXPIRED)
 

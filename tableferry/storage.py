@@ -8,12 +8,13 @@ A :class:`Folder` cannot delete anything. Deleting takes an :class:`OwnFolder`,
 
 from __future__ import annotations
 
+import hashlib
 import json
 import posixpath
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import datetime
 from typing import Any
 from urllib.parse import unquote, urlsplit
@@ -34,6 +35,11 @@ def name_of_folder(segment: str) -> str:
     return unquote(segment)
 
 
+def names_digest(names: Iterable[str]) -> str:
+    """A short stand-in for a set of file names."""
+    return hashlib.sha256("/".join(sorted(names)).encode()).hexdigest()
+
+
 def percent_decoded(path: Column) -> Column:
     """A path with its ``%XX`` escapes undone. Paths without any skip the costly decoding."""
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
@@ -104,11 +110,16 @@ class Folder:
         """The number of locations inside that match a glob, without fetching their names."""
         return len(self._matches(pattern))
 
-    def data_files(self) -> list[str]:
-        """Relative paths of all files below that are not hidden, listed in parallel by Spark."""
-        if not self.exists():
+    def data_files(self, without: Collection[str] = ()) -> list[str]:
+        """Relative paths of all files below that are not hidden, listed in parallel by Spark.
+
+        The folders directly inside that ``without`` names are not entered.
+        """
+        roots = [self / name for name in self.names() if name not in without] if without else [self]
+        if not (roots and self.exists()):
             return []
-        listing = self.spark.read.load(self.pattern, "binaryFile", recursiveFileLookup=True)
+        patterns = [root.pattern for root in roots]
+        listing = self.spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
         return self._files_read_by(listing)
 
     def scan(self, reader: DataFrameReader, files: Sequence[str]) -> DataFrame:

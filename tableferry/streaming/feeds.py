@@ -79,7 +79,8 @@ def track_feed_sessions(
 
     New lines are summed up in ``activity``, by file and by periods of length ``gap``, within which
     no session can end. Each batch then recomputes the sessions that its lines could reach, so a
-    late file extends a session, or joins two, where its time puts it.
+    late file extends a session, or joins two, where its time puts it. Activity is stored by day,
+    and the days before those sessions are not read.
     """
 
     def write(batch: DataFrame, label: str) -> None:
@@ -90,28 +91,36 @@ def track_feed_sessions(
             F.max("written_at").alias("last_written_at"),
             F.count("*").alias("line_count"),
         )
-        activity.put_batch(spans, label)
-        _refresh_sessions(sessions, activity, label, gap)
+        with Scratch(activity.spark) as scratch:
+            spans = scratch.keep(spans)
+            with activity.change() as change:
+                if change.notes.get("batch") != label:
+                    change.notes["batch"] = label
+                    change.add_sliced(spans, F.col("first_written_at").cast("date"))
+            _refresh_sessions(sessions, activity, spans, gap)
         sessions.tidy(KEPT_VERSIONS)
 
     needed = lines.select(*LINE_KEY, "feed", "written_at")
     return run.start(first_of_each(needed, LINE_KEY), write)
 
 
-def _refresh_sessions(sessions: Table, activity: Table, label: str, gap: timedelta) -> None:
+def _refresh_sessions(sessions: Table, activity: Table, new: DataFrame, gap: timedelta) -> None:
     with sessions.change() as change, Scratch(sessions.spark) as scratch:
         if not change.paths:
             change.add(_sessions_of(activity.read(), gap))
             return
         start = F.col("first_written_at")
-        arrived = activity.read_slices([label]).groupBy("feed").agg(F.min(start).alias("since"))
+        arrived = new.groupBy("feed").agg(F.min(start).alias("since"))
         arrived = scratch.keep(arrived)
         is_reached = F.col("last_written_at") >= F.col("since") - F.lit(gap)
         stored = lookup(change.read(with_file=True), arrived, ["feed"])
         reopened = scratch.keep(stored.where(is_reached))
 
         starts = arrived.union(reopened.select("feed", start)).groupBy("feed")
-        spans = lookup(activity.read(), starts.agg(F.min("since").alias("since")), ["feed"])
+        starts = scratch.keep(starts.agg(F.min("since").alias("since")))
+        first_day = starts.agg(F.min("since").cast("date").cast("string")).first()[0]
+        days = [day for day in activity.current().slices() if first_day and day >= first_day]
+        spans = lookup(activity.read_slices(days), starts, ["feed"])
         recomputed = _sessions_of(spans.where(start >= F.col("since")), gap)
         swap_rows(change, reopened, recomputed, ["feed", "first_written_at"])
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.concurrency import side_by_side
+from tableferry.frames import estimated_bytes
 from tableferry.functions.lineage import LOADED_AT, SOURCE_FILE, load_time
 from tableferry.operators.joins import rows_with_key
 from tableferry.operators.json_lines import LINE_KEY, JsonSink, read_lines
 from tableferry.operators.reconcile import is_announcement
-from tableferry.scratch import Keep, Scratch
+from tableferry.scratch import Keep, Parts, Scratch
 from tableferry.sinks.table import Table
 from tableferry.storage import Folder
 from tableferry.streaming.dedup import first_of_each
@@ -24,6 +25,9 @@ from tableferry.streaming.runner import StreamRun
 # It may store intermediate results with the second argument.
 StagedLines = Callable[[DataFrame, Keep], DataFrame]
 
+_BUCKET_BYTES = 8 << 20
+_MOST_BUCKETS = 1 << 16
+
 
 def ingest_json_lines(lines: DataFrame, sink: JsonSink, run: StreamRun) -> StreamingQuery:
     """Load a stream of JSON lines into a typed table, each line once however late it is repeated.
@@ -77,3 +81,16 @@ def lines_in_folder(root: Folder) -> StagedLines:
 def lines_in_table(read: Callable[[], DataFrame]) -> StagedLines:
     """A stage whose lines are rows of a growing table, which ``read`` opens anew for each batch."""
     return lambda paths, _keep: rows_with_key(read(), paths).dropDuplicates(list(LINE_KEY))
+
+
+def lines_in_buckets(lines: DataFrame, buckets: int | None = None) -> StagedLines:
+    """A stage of fixed lines, split once by path so that a batch reads only its own buckets."""
+    buckets = buckets or min(estimated_bytes(lines) // _BUCKET_BYTES + 1, _MOST_BUCKETS)
+    bucket = F.pmod(F.xxhash64("file_path"), buckets)
+    parts = Parts(lines, bucket)
+
+    def lines_of(paths: DataFrame, keep: Keep) -> DataFrame:
+        announced = [number for (number,) in paths.select(bucket).distinct().collect()]
+        return lines_in_table(lambda: parts.read(*announced))(paths, keep)
+
+    return lines_of

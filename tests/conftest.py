@@ -21,6 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving, so that any reliance on UTC sessions shows.
             "spark.sql.session.timeZone": "America/New_York",
         }

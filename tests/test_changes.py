@@ -8,6 +8,7 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from tableferry import TableName
 from tableferry.errors import FerryError
 from tableferry.operators import history, incremental, merge
 from tableferry.operators.incremental import Poll
@@ -26,48 +27,49 @@ def hour(number: float) -> datetime:
     return datetime(2025, 3, 8) + timedelta(hours=number)
 
 
-@pytest.mark.parametrize("share", [0, 1.5, 100], ids=["always", "sometimes", "never"])
+@pytest.mark.parametrize("keep_deleted", [False, True])
 @pytest.mark.parametrize("order", [(0, 1, 2, 0), (2, 2, 0, 1)])
-def test_each_keys_winner_depends_on_neither_order_nor_settling(frame, open_table, order, share):
+def test_every_batch_leaves_exactly_the_winners_so_far(frame, open_table, order, keep_deleted):
     rng = random.Random(2)
     keys, times = [None, *range(25)], [None, 1, 2, 3]
     rows = [
         (rng.choice(keys), rng.choice(times), seq, rng.choice([None, "x"]), seq % 3 == 0)
         for seq in range(90)
     ]
+    seen = []
     for number in order:
-        batch = frame(VERSION_SCHEMA, 2 * rows[number * 30 :][:30])
-        merge.merge_versions(batch, open_table(), VERSIONS, share)
+        seen += rows[number * 30 :][:30]
+        batch = frame(VERSION_SCHEMA, 2 * seen[-30:])
+        merge.merge_versions(batch, open_table(), VERSIONS, keep_deleted)
+        winners = {row[0]: row for row in sorted(seen, key=lambda row: (row[1] or 0, row[2]))}
+        live = [row[:4] for row in winners.values() if not row[4]]
+        assert bag(open_table().read()) == bag(winners.values() if keep_deleted else live)
 
-    winners = {row[0]: row for row in sorted(rows, key=lambda row: (row[1] or 0, row[2]))}.values()
-    assert bag(merge.current_versions(open_table(), VERSIONS)) == bag(winners)
-    assert bag(merge.live_rows(open_table(), VERSIONS)) == bag(row for row in winners if not row[4])
-    merge.settle_versions(open_table(), VERSIONS)
-    assert bag(open_table().read()) == bag(winners)
 
-
-def test_settling_rewrites_only_files_in_which_a_row_changes(frame, target):
+def test_a_merge_rewrites_only_files_in_which_a_row_changes(frame, target):
     for key in (1, 2, 3):
         target.append(frame("id int, at int, v string", [(key, 5, "old")]))
     before = set(target.read().inputFiles())
     rows = [(1, 5, 0, "tie", False), (2, 4, 1, "stale", True), (9, 1, 2, "", True)]
 
-    merge.merge_versions(frame(VERSION_SCHEMA, rows), target, VERSIONS, max_pending_share=0)
-    after = set(target.read().inputFiles())
-    assert len(before & after) == 2
-    assert values(merge.live_rows(target, VERSIONS), "v") == ["old", "old", "tie"]
-    merge.merge_versions(frame(VERSION_SCHEMA, rows), target, VERSIONS, max_pending_share=0)
-    assert set(target.read().inputFiles()) == after
+    merge.merge_versions(frame(VERSION_SCHEMA, rows), target, VERSIONS)
+    after = target.current()
+    assert len(before & set(target.read().inputFiles())) == 2
+    assert values(target.read(), "v") == ["old", "old", "tie"]
+    target.tidy()
+    merge.merge_versions(frame(VERSION_SCHEMA, rows), target, VERSIONS)
+    assert target.current() == after
 
 
-def test_small_batches_rewrite_nothing_and_do_not_pile_up(spark, frame, target):
+def test_sql_readers_see_a_batch_of_one_row_at_once(spark, frame, warehouse):
+    target = warehouse.table(TableName("app", "merged"))
     target.replace(spark.range(200_000).selectExpr("int(id)", "0 AS at", "md5(string(id)) AS v"))
-    settled = set(target.current().paths)
-    for seq in range(35):
-        merge.merge_versions(frame(VERSION_SCHEMA, [(seq, 1, seq, "new", False)]), target, VERSIONS)
-    assert settled < set(target.current().paths) and len(target.current().paths) < 10
-    rows = merge.live_rows(target, VERSIONS)
-    assert rows.agg(F.count("*"), F.count_if(F.col("v") == "new")).first() == (200_000, 35)
+    batches = {(1, 1, 0, "new", False): 200_000, (2, 2, 1, "", True): 199_999}
+    for row, rows in (batches | {(2, 1, 2, "new", False): 199_999}).items():
+        merge.merge_versions(frame(VERSION_SCHEMA, [row]), target, VERSIONS)
+        warehouse.create_views()
+        counts = spark.sql("SELECT count(*), count_if(v = 'new') FROM app_merged")
+        assert counts.first() == (rows, 1)
 
 
 def test_a_merge_refuses_to_take_rows_out_of_their_slices(frame, target):

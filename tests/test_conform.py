@@ -80,7 +80,7 @@ def test_every_spelling_maps_in_any_case():
     for other in (None, "uuid", "ARRAY", "time without time zone"):
         assert ColumnSpec("v", other).warehouse_type == T.StringType()
     assert ColumnSpec("v", "numeric", precision=5).warehouse_type == T.DecimalType(5, 0)
-    assert ColumnSpec("v", "numeric", precision=90).warehouse_type == T.DecimalType(38, 18)
+    assert ColumnSpec("v", "numeric", precision=38).warehouse_type == T.DecimalType(38, 0)
     assert ColumnSpec("v", "integer", precision=32, scale=0).warehouse_type == T.IntegerType()
 
 

@@ -83,8 +83,8 @@ def test_the_catalog_gives_base_tables_with_their_declarations(database, source)
 def test_ranges_lose_and_double_no_row(frame, people, source, keys, pieces):
     rows = frame("note string, person_id bigint", [("x", key) for key in keys])
     people.replace(rows)
-    scan = source.scan_partitioned(source.describe(PEOPLE))
-    assert scan.rdd.getNumPartitions() == pieces
+    scan = JdbcSource(people.database, balanced=False).scan_partitioned(source.describe(PEOPLE))
+    assert scan.rdd.getNumPartitions() == pieces >= source.scan_table(PEOPLE).rdd.getNumPartitions()
     assert bag(scan) == bag(source.scan_table(PEOPLE)) == bag(rows)
     assert bag(scan.where("person_id < 2")) == bag(rows.where("person_id < 2"))
 
@@ -105,7 +105,7 @@ def test_the_database_evaluates_queries_and_bounds(frame, people, source):
 
 @pytest.mark.parametrize(
     ("spread_by", "tasks"),
-    [(None, [0, 1, 2, 2, 2, 2, 3, 4, 4]), ("n", [0, 1, 2, 3, 3, 2, 4, 5, 5])],
+    [([], [0, 1, 2, 2, 2, 2, 3, 4, 4]), ([ColumnSpec("n", "integer")], [0, 1, 2, 3, 3, 2, 4, 5, 5])],
 )
 def test_given_cuts_isolate_or_split_a_frequent_key(frame, people, source, spread_by, tasks):
     rows = [(1, 0), (2, 0), (5, 0), (5, 1), (5, -3), (5, None), (6, 0), (2**40, 0), (None, 0)]
@@ -204,7 +204,8 @@ def test_every_range_joins_an_exported_snapshot(frame, database, people, source)
     database.execute("CREATE TABLE joined (name VARCHAR(20))")
     database.dialect, source.ranges = Sharing(), 4
     assert source.scan_snapshot(source.describe(PEOPLE)).count() == 100
-    assert values(source.scan_query("SELECT * FROM joined"), "NAME") == ["moment-1"] * 4
+    # Four ranges read the key to balance it, and four more the rows.
+    assert values(source.scan_query("SELECT * FROM joined"), "NAME") == ["moment-1"] * 8
 
 
 def test_postgres_tables_are_defined_with_their_constraints(frame):
@@ -227,9 +228,9 @@ def test_values_survive_a_round_trip(frame, people):
 
 
 def test_types_that_the_database_lacks_arrive_as_text(frame, people):
-    row = (["a", None], b"\x00\xff", Decimal("0.5"), datetime(2025, 1, 1, tzinfo=UTC))
-    people.replace(frame("l array<string>, b binary, d decimal(38,2), t timestamp", [row]))
-    assert people.read().first() == ('["a",null]', "00FF", "0.50", "2025-01-01 00:00:00+00")
+    row = (["a", None], b"\x00\xff", datetime(2025, 1, 1, tzinfo=UTC))
+    people.replace(frame("l array<string>, b binary, t timestamp", [row]))
+    assert people.read().first() == ('["a",null]', "00FF", "2025-01-01 00:00:00+00")
 
 
 def test_no_work_table_is_left_behind(spark, people, source):

@@ -147,7 +147,7 @@ def test_verification_finds_missing_and_altered_rows(source, stage, warehouse):
     staged.load_tables(stage, warehouse, [HR_A, HR_B, HR_EMPTY])
     altered = warehouse.table(HR_B)
     altered.replace(altered.read().fillna("", ["code"]))
-    assert bag(staged.verify_run(stage, warehouse, "1")) == bag(
+    assert bag(staged.verify_run(stage, warehouse, "1").drop("problem")) == bag(
         [
             (*HR_A, 3, 3, True),
             (*HR_B, 2, 2, False),
@@ -208,7 +208,7 @@ def test_a_databases_own_column_types_take_every_route(database, stage, warehous
     staged.replicate_staged(source, stage, warehouse, "1", only_hr)
     database.execute('ALTER TABLE "hr"."a" ALTER NAME SET DATA TYPE VARCHAR(50)')
     staged.replicate_staged(source, stage, warehouse, "2", only_hr)
-    assert bag(staged.verify_run(stage, warehouse, "2")) == bag([(*HR_A, 2, 2, True)])
+    assert bag(staged.verify_run(stage, warehouse, "2")) == bag([(*HR_A, 2, 2, True, None)])
     loaded = warehouse.table(HR_A).read().drop(LOADED_AT, SOURCE_FILE)
     assert bag(loaded) == bag(2 * source.scan_table(HR_A).collect())
 

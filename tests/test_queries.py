@@ -17,6 +17,7 @@ from tableferry.queries import (
     scans,
     snapshots,
     streams,
+    targets,
 )
 from tableferry.queries.__main__ import main, sample_jobs
 from tests.support import assert_matches_sql, bag, data_dir, plan_of, run_sql
@@ -31,6 +32,9 @@ EXPECTED = {
     replication.replicate_direct_entry: replication.ROWS_PER_COPIED_TABLE_SQL,
     replication.replicate_row_copy: replication.ROW_COPY_COUNTS_SQL,
     replication.consistent_subset: replication.DEPARTMENT_AND_MANAGERS_SQL,
+    targets.replicate_to_catalog: targets.RUNS_IN_THE_CATALOG_SQL,
+    targets.load_stage_into_database: targets.TRADES_OF_TWO_LOADS_SQL,
+    profiles.discover_references: profiles.INCLUDED_COLUMNS_SQL,
     restarts.replicate_staged_restart: restarts.ROWS_AFTER_EACH_STOP_SQL,
     restarts.replicate_direct_restart: restarts.OUTCOME_PER_ATTEMPT_SQL,
     restarts.backfill_by_month: restarts.TRADES_PER_BACKFILLED_MONTH_SQL,

@@ -4,23 +4,37 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 from urllib.parse import unquote, urlsplit
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tableferry import ColumnSpec, JdbcSource, Table, TableName
-from tableferry.operators import conform, incremental, merge, sketches
+from tableferry import ColumnSpec, JdbcSource, ParquetFormat, Table, TableName
+from tableferry.operators import conform, incremental, sketches
+from tableferry.operators.loading import load_new_files
 from tableferry.plans.backfill import backfill_by_month
+from tableferry.scratch import Parts, materialize
 from tableferry.sinks.database import DatabaseTable
-from tableferry.sinks.snapshots import DailySnapshots, write_daily_snapshot
+from tableferry.sinks.snapshots import (
+    DailySnapshots,
+    read_in_stored_order,
+    write_daily_snapshot,
+    write_run_snapshot,
+)
 from tableferry.sinks.table import Change
+from tableferry.storage import Folder
+from tableferry.streaming.changes import repair_late_rows
+from tableferry.streaming.ingest import lines_in_buckets
 from tests.support import plan_of, session_settings, values
 
 EVENTS = TableName("app", "events")
 SCHEMA = "id int, at timestamp_ntz, seq int"
 
 
+def path_of(uri):
+    return Path(unquote(urlsplit(uri).path))
+
+
 def spoil(uris):
-    for uri in uris:
-        file = Path(unquote(urlsplit(uri).path))
+    for file in map(path_of, uris):
         file.write_bytes(bytes(file.stat().st_size))
 
 
@@ -93,10 +107,55 @@ def test_reading_one_date_does_not_open_the_others(spark, frame, tmp_path):
     assert values(copies.read().where(F.col("ds") == date(2025, 1, 2)), "id") == [2]
 
 
-def test_reading_a_merged_table_does_not_shuffle_its_settled_rows(spark, frame, target):
-    target.replace(spark.range(50_000).selectExpr("int(id)", "0 AS seq", "md5(string(id)) AS v"))
-    versions = merge.Versioning(["id"], ["seq"])
-    merge.merge_versions(frame("id int, seq int, v string", [(1, 1, "new")]), target, versions)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
-        plan = plan_of(merge.live_rows(target, versions))
-    assert "BroadcastHashJoin" in plan and "Exchange" not in plan.partition("FileScan")[0]
+def test_each_step_reads_only_its_part_however_many_there_are(spark):
+    for steps in (6, 60):
+        parts = Parts(spark.range(600), F.col("id") % steps)
+        files = [parts.read(number).inputFiles() for number in parts.numbers]
+        assert len(files) == steps
+        assert sum(pq.read_metadata(path_of(f)).num_rows for part in files for f in part) == 600
+
+
+def test_a_backfill_splits_files_that_mix_months_once(spark, frame, tmp_path):
+    rows = frame(SCHEMA, [(month, datetime(2025, month, 1), 0) for month in range(1, 7)])
+    rows.coalesce(1).write.parquet(str(tmp_path / "source"))
+    source = spark.read.parquet(str(tmp_path / "source"))
+
+    class SpoilsTheSourceAfterJanuary(Table):
+        def change(self):
+            if self.current().paths:
+                spoil(source.inputFiles())
+            return super().change()
+
+    target = SpoilsTheSourceAfterJanuary(spark, str(tmp_path / "target"))
+    backfill_by_month(source, target, "at")
+    assert values(target.read(), "id") == [1, 2, 3, 4, 5, 6]
+
+
+def test_reading_a_run_in_its_order_shuffles_no_rows(spark, stage):
+    write_run_snapshot(spark.range(50_000), stage, EVENTS, "1")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        assert "partitioning" not in plan_of(read_in_stored_order(stage, EVENTS, "1"))
+
+
+def test_a_load_lists_once_and_reads_no_footers_to_plan(frame, stage, target, monkeypatch):
+    stage.publish_runs(frame("id int, run string", [(n, str(n)) for n in range(5)]), EVENTS, "run")
+    listed, data_files = [], Folder.data_files
+    monkeypatch.setattr(Folder, "data_files", lambda *a: listed.append(a) or data_files(*a))
+    monkeypatch.delattr(ParquetFormat, "layouts")
+    assert load_new_files(stage, EVENTS, target).rows == 5 and len(listed) == 1
+
+
+def test_a_late_repair_opens_only_the_late_rows_days(frame, open_table):
+    rows = [(day, datetime(2025, 1, day), 0) for day in (1, 2, 3)]
+    target, late = open_table(), open_table("late")
+    with target.change() as change:
+        change.add_sliced(frame(SCHEMA, rows[:2]), F.col("at").cast("date"))
+    late.append(frame(SCHEMA, rows[1:]))
+    spoil(target.read_slices(["2025-01-01"]).inputFiles())
+    assert repair_late_rows(target, late, ["id", "at"], "at") == 1
+
+
+def test_announced_files_are_read_from_their_own_buckets(frame):
+    lines = frame("file_path string, line_no int", [(f"f{n}", 1) for n in range(200)])
+    announced = lines_in_buckets(lines, 8)(frame("file_path string", ["f7"]), materialize)
+    assert values(announced, "file_path") == ["f7"] and len(announced.inputFiles()) == 1

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from tableferry import TableName
 from tableferry.operators.json_lines import JsonSink
-from tableferry.operators.merge import Versioning, current_versions
+from tableferry.operators.merge import Versioning
 from tableferry.sinks.database import DatabaseTable
 from tableferry.storage import Folder
 from tableferry.streaming import changes, feeds, ingest
@@ -101,7 +101,7 @@ def test_the_mirror_never_goes_back_to_an_older_version(deliver, open_table):
 
     for rows in ([(1, 5, True), (2, None, False)], [(1, 4, False), (2, 1, True), (3, 1, False)]):
         deliver(start, "id int, at int, is_deleted boolean", rows)
-    mirror = current_versions(open_table(), Versioning(["id"], ["at"]))
+    mirror = open_table().read()
     assert bag(mirror) == bag([(1, 5, True), (2, 1, True), (3, 1, False)])
 
 
