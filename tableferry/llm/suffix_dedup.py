@@ -1,9 +1,9 @@
 """Remove the passages that an earlier document already has, with a distributed suffix array.
 
 Sampled splitters cut the order of the suffixes' leading tokens into ranges. Each bucket is sorted
-by multikey quicksort, and its repeats are read from the common prefixes of neighbours. The
-suffixes at both ends of a bucket are then compared across buckets, which lets a frequent one span
-many of them. The array is sparse but the result exact; :mod:`tableferry.llm.suffixes` says why.
+by multikey quicksort, and its repeats are read from the common prefixes of neighbours. A frequent
+lead spans several buckets, and its suffixes are then compared across their boundaries. The array
+is sparse but the result exact; :mod:`tableferry.llm.suffixes` says why.
 """
 
 from __future__ import annotations
@@ -139,10 +139,10 @@ def _deal(
     """The suffixes of one wave, packed by bucket so that Spark shuffles few, large rows."""
     buckets, records, held = [], [], 0
     for anchors in anchors_of(batches, repeats.min_bytes):
-        bucket = _buckets(anchors, splitters.value, lanes)
+        bucket, is_divided = _buckets(anchors, splitters.value, lanes)
         chosen = np.flatnonzero(bucket % repeats.waves == wave)
         buckets.append(bucket[chosen])
-        records.append(anchors.records(chosen))
+        records.append(anchors.records(chosen, is_divided))
         held += len(chosen)
         if held >= 2 * repeats.bucket_suffixes:
             yield _packed(buckets, records)
@@ -151,16 +151,19 @@ def _deal(
         yield _packed(buckets, records)
 
 
-def _buckets(anchors: Anchors, splitters: np.ndarray, lanes: int) -> np.ndarray:
-    """Each suffix's bucket. A lead that is a splitter is dealt over all the buckets beside it."""
+def _buckets(anchors: Anchors, splitters: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each suffix's bucket, and whether its lead is frequent enough to be divided over several."""
     lowest = np.searchsorted(splitters, anchors.leads)
     tokens = anchors.leads.view(np.uint64).reshape(-1, 2)
     lane = (mix(mix(tokens[:, 0]) + tokens[:, 1]) % lanes).astype(np.int64)
     below = np.flatnonzero(lowest < len(splitters))
     tied = below[splitters[lowest[below]] == anchors.leads[below]]
-    n_ranges = np.searchsorted(splitters, anchors.leads[tied], side="right") - lowest[tied] + 1
+    # It fills about as many ranges as it is splitters.
+    n_ranges = np.searchsorted(splitters, anchors.leads[tied], side="right") - lowest[tied]
     lane[tied] = anchors.draws[tied] % (n_ranges * lanes)
-    return lowest * lanes + lane
+    is_divided = np.zeros(len(lowest), bool)
+    is_divided[tied] = n_ranges * lanes > 1
+    return lowest * lanes + lane, is_divided
 
 
 def _packed(buckets: list[np.ndarray], records: list[np.ndarray]) -> pa.RecordBatch:
@@ -187,7 +190,7 @@ def _sort_bucket(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterato
 
 
 def _across_boundaries(ends: DataFrame, repeats: Repeats, keep: Keep) -> DataFrame:
-    """The repeated spans of the suffixes at the ends of all buckets.
+    """The repeated spans of the suffixes whose lead goes on in another bucket.
 
     A periodic text has one suffix at many places. Its windows are compared once for them all.
     """

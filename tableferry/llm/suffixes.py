@@ -27,7 +27,7 @@ _SLICE_BYTES = 1 << 17
 
 def record_type(window: int) -> np.dtype:
     key = ("key", "u1", window + (window - LEAD_BYTES) + 2)
-    return np.dtype([("rank", "i8"), ("text_hash", "i8"), ("anchor", "i4"), key])
+    return np.dtype([("rank", "i8"), ("text_hash", "i8"), ("anchor", "i4"), ("divided", "?"), key])
 
 
 class Anchors:
@@ -62,7 +62,7 @@ class Anchors:
         places = documents[self._texts] + self._anchors.astype(np.uint64)
         self.draws = (mix(places) >> 1).astype(np.int64)
 
-    def records(self, chosen: np.ndarray) -> np.ndarray:
+    def records(self, chosen: np.ndarray, is_divided: np.ndarray) -> np.ndarray:
         window, reach = self._window, self._reach
         before, after = self._before[chosen], self._after[chosen]
         around = sliding_window_view(self._data, reach + window)[self._at[chosen]]
@@ -71,7 +71,8 @@ class Anchors:
         records = np.empty(len(chosen), record_type(window))
         for name in DOCUMENT_KEY:
             records[name] = self._batch[name].to_numpy()[self._texts[chosen]]
-        records["anchor"], key = self._anchors[chosen], records["key"]
+        records["anchor"], records["divided"] = self._anchors[chosen], is_divided[chosen]
+        key = records["key"]
         key[:, :window] = around[:, reach:] * first_bytes[after]
         key[:, window:-2] = around[:, reach - 1 :: -1] * first_bytes[before, :reach]
         key[:, -2], key[:, -1] = before, after
@@ -88,7 +89,7 @@ def anchors_of(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[Ancho
 def compare_suffixes(records: np.ndarray, window: int, is_whole: bool) -> Iterator[pa.RecordBatch]:
     """The repeated spans that a bucket shows, and the ``unsettled`` ones that others must see.
 
-    Those are the suffixes with its first or last lead, or all if this is only part of a bucket.
+    Those are the suffixes whose lead a boundary ``divided``, or all if this is part of a bucket.
     Copies of a suffix are settled at once, so just the first document's goes further.
     """
     records = records.take(multikey_quicksort(records["key"]))
@@ -97,7 +98,7 @@ def compare_suffixes(records: np.ndarray, window: int, is_whole: bool) -> Iterat
     yield _spans(records.compress(is_copy))
 
     lead = np.cumsum(shared < LEAD_BYTES)
-    is_open = (lead == lead[0]) | (lead == lead[-1]) | (not is_whole)
+    is_open = records["divided"] | (not is_whole)
     ends = records.compress(is_open & ~is_copy)
     keys = map(bytes, ends["key"])
     yield _spans(ends, [key[window:][: key[-2]][::-1] + key[: key[-1]] for key in keys])
