@@ -44,6 +44,12 @@ def texts_of(docs: DataFrame, *names: str) -> DataFrame:
     return keyed(spread(docs)).select(*names, "text")
 
 
+def rows_beside_text(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` as given, and a ``row`` without it, so that the text travels once."""
+    others = F.col("row").withField("text", F.lit("")).alias("row")
+    return keyed(docs).select("doc_id", F.col("row.text").cast("string").alias("text"), others)
+
+
 def id_of_rank(rank: Column) -> Column:
     return F.nullif(rank, F.lit(_LAST_RANK))
 

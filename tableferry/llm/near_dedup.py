@@ -36,6 +36,7 @@ from tableferry.llm.corpus import (
     beside_exploded,
     input_columns,
     keyed,
+    rows_beside_text,
     rows_with_ids,
     store,
     texts_of,
@@ -115,9 +116,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     dropped = near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
-    # The text leaves its row for the shuffle, in which it would otherwise travel twice.
-    others = F.col("row").withField("text", F.lit("")).alias("row")
-    rows = keyed(docs).select("doc_id", "row.text", others)
+    rows = rows_beside_text(docs)
     firsts = rows.where("doc_id IS NOT NULL").withColumn("place", place).where("place = 1")
     kept = firsts.join(dropped, "doc_id", "left_anti").drop("place")
     columns = input_columns(docs, {"text": F.col("text")})

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tableferry.frames import spread
 from tableferry.functions.columns import as_rows, labels_where
 from tableferry.llm.arrays import dense_ids, group_sums, offsets_of
-from tableferry.llm.corpus import store, texts_of
+from tableferry.llm.corpus import input_columns, rows_beside_text, store, texts_of
 from tableferry.llm.texts import NEWLINE, Ragged, Texts, is_space, small_batches
 
 # When a document fails each rule. A rule's bit is its place here, so new rules go last.
@@ -103,7 +105,7 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     occur twice or more. Rows are judged alone, so repeated rows and null ids get a row each. A null
     or empty text measures zero throughout and has too few words. A value at a limit passes.
     """
-    return store(_evaluated(texts_of(docs, "doc_id")))
+    return store(_evaluated(texts_of(docs, "doc_id"), ["doc_id"]))
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = PROSE_2) -> DataFrame:
@@ -140,14 +142,16 @@ def ablations(ledger: DataFrame, policy: Policy = PROSE_2) -> DataFrame:
 
 def filter_by_rules(docs: DataFrame, policy: Policy = PROSE_2) -> DataFrame:
     """The rows that a policy keeps. Their bits travel with them, so nothing is joined or stored."""
-    return _evaluated(texts_of(docs, "row")).where(policy.failures() == 0).select("row.*")
+    kept = _evaluated(rows_beside_text(spread(docs)), ["text", "row"]).where(policy.failures() == 0)
+    return kept.select(input_columns(docs, {"text": F.col("text")}))
 
 
-def _evaluated(texts: DataFrame) -> DataFrame:
-    """The rows with their ``text`` replaced by the columns of the ledger."""
+def _evaluated(texts: DataFrame, carried: list[str]) -> DataFrame:
+    """The carried columns of each row, followed by those of the ledger."""
     measured = [T.StructField(name, T.LongType()) for name in MEASUREMENTS]
     bits = " + ".join(f"IF({test}, {BITS[rule]}L, 0L)" for rule, test in RULES.items())
-    rows = texts.mapInArrow(_measure, T.StructType([*texts.drop("text").schema, *measured]))
+    schema = T.StructType([*texts.select(carried).schema, *measured])
+    rows = texts.mapInArrow(partial(_measure, carried=carried), schema)
     evaluated = f"{sum(BITS.values())}L AS evaluated_bits"
     return rows.selectExpr("*", f"{bits} AS failure_bits", evaluated)
 
@@ -156,9 +160,9 @@ def _names(bits: Column) -> Column:
     return labels_where({rule: bits.bitwiseAND(bit) != 0 for rule, bit in BITS.items()})
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure(batches: Iterator[pa.RecordBatch], carried: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        texts, rows = Texts(batch["text"]), batch.drop_columns("text")
+        texts, rows = Texts(batch["text"]), batch.select(carried)
         words = texts.words()
         measured = _measure_words(texts, words) | _measure_lines(texts, words)
         for name in MEASUREMENTS:
