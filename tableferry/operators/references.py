@@ -29,10 +29,12 @@ def discover_references(tables: Mapping[str, DataFrame], min_percent: int = 95)
         for field in df.schema
         if isinstance(field.dataType, (T.IntegralType, T.StringType))
     ]
-    cells = union_all(
-        tables[name].select(as_rows(_cell(n, f) for n, (own, f) in enumerate(fields) if own == name))
-        for name in dict(fields)
-    )
+
+    def cells_of(table: str) -> DataFrame:
+        own = (_cell(number, field) for number, (name, field) in enumerate(fields) if name == table)
+        return tables[table].select(as_rows(own))
+
+    cells = union_all(map(cells_of, dict(fields)))
     value, rows = ["is_text", "value"], F.col("count")
     with Scratch(cells.sparkSession) as scratch:
         counts = scratch.keep(cells.groupBy("child", *value).count())

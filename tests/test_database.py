@@ -105,7 +105,10 @@ def test_the_database_evaluates_queries_and_bounds(frame, people, source):
 
 @pytest.mark.parametrize(
     ("spread_by", "tasks"),
-    [([], [0, 1, 2, 2, 2, 2, 3, 4, 4]), ([ColumnSpec("n", "integer")], [0, 1, 2, 3, 3, 2, 4, 5, 5])],
+    [
+        ([], [0, 1, 2, 2, 2, 2, 3, 4, 4]),
+        ([ColumnSpec("n", "integer")], [0, 1, 2, 3, 3, 2, 4, 5, 5]),
+    ],
 )
 def test_given_cuts_isolate_or_split_a_frequent_key(frame, people, source, spread_by, tasks):
     rows = [(1, 0), (2, 0), (5, 0), (5, 1), (5, -3), (5, None), (6, 0), (2**40, 0), (None, 0)]
