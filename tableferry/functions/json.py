@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions import large_json
@@ -45,15 +45,26 @@ def _sole_value(parsed: Column, is_end_mark: Callable[[Column], Column]) -> Colu
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one valid JSON value. Objects may repeat keys."""
     items = F.from_json(_enclosed(text), "array<string>", _STRICT)
-    accepted = F.when(F.get(items, 1) == _end_mark(text), True)
-    valid = large_json.second_opinion(accepted, text, large_json.is_valid, "boolean")
-    return valid.eqNullSafe(True)
+    is_long = F.octet_length(text) > large_json.SAFE_BYTES
+    is_large = F.when(is_long, large_json.is_well_formed(text)).otherwise(False)
+    return F.get(items, 1).eqNullSafe(_end_mark(text)) | is_large
 
 
-def parse_variant(text: Column) -> Column:
-    """The text as a variant; null unless it is exactly one JSON value without repeated keys."""
+def has_large_json(df: DataFrame, text: Column) -> bool:
+    """Whether any row has a long, valid text that Spark's parser does not make a variant of."""
+    is_refused = parse_variant(text, large=False).isNull() & is_json(text)
+    return not df.where(F.when(F.octet_length(text) > large_json.SAFE_BYTES, is_refused)).isEmpty()
+
+
+def parse_variant(text: Column, large: bool = True) -> Column:
+    """The text as a variant; null unless it is exactly one JSON value without repeated keys.
+
+    Where :func:`has_large_json` found none, turning ``large`` off keeps Python out of the plan.
+    """
     items = F.try_parse_json(_enclosed(text)).try_cast("array<variant>")
     value = _sole_value(items, lambda item: item.cast("string") == _end_mark(text))
+    if not large:
+        return value
     return large_json.second_opinion(value, text, large_json.to_variant, "variant")
 
 

@@ -1,9 +1,9 @@
 """JSON that is valid, but beyond the limits of Spark's parser.
 
 That parser stops at 1,000 levels, numbers of 1,000 digits, keys of 50,000 characters and strings
-of 20 million. The functions here are given only the long texts that it rejected, and null for all
-other rows. What even they cannot hold, a variant over 128 MB or some thousands of levels, fails
-the job instead of passing for invalid.
+of 20 million. The functions here see only the long texts that it rejected. Their validity is decided
+in the JVM, without limits. Their values are read in Python, and what even that cannot hold, a
+variant over 128 MB or some thousands of levels, fails the job instead of passing for invalid.
 """
 
 from __future__ import annotations
@@ -21,11 +21,13 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.variant_utils import VariantBuilder
 
+from tableferry.functions.columns import evaluate_once
+
 # Tasks carry this code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # No text this short can reach any of the limits.
-_SAFE_BYTES = 1_000
+SAFE_BYTES = 1_000
 _MAX_VARIANT_BYTES = 128 << 20
 _MAX_LEVELS = 20_000
 
@@ -33,6 +35,32 @@ _STRING_OR_LONG_INTEGER = re.compile(r'("(?:[^"\\]++|\\.)*+")|(?<![\d.eE+-])(-?\
 _PUNCTUATION = re.compile(r"\s*[{:,]\s*")
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
+# A valid string, with its first quote as group 1, or else all the text from a quote on.
+_STRICT_STRING = r'(?s)(")(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"|".*+'
+_OTHER_SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null"
+# What an outline, which has 0 for a scalar and k for a key with its colon, may not contain.
+_MISPLACED = r'[":]|^$|^[,k\]}]|[\[{,k]$|[0\]}][0k\[{]|[\[,k][,}]|[,k]\]|[\[k]k|\{[^k}]'
+
+
+def is_well_formed(text: Column) -> Column:
+    """Whether the text is one JSON value, judged by neighbouring tokens and matching brackets."""
+    tokens = F.regexp_replace(F.regexp_replace(text, _STRICT_STRING, '"$1'), _OTHER_SCALAR, "0")
+    tokens = F.regexp_replace(F.translate(tokens, " \t\r\n", ""), r'[^"0\[\]{},:]+', "::")
+    outline = F.replace(F.replace(tokens, F.lit('"":'), F.lit("k")), F.lit('""'), F.lit("0"))
+
+    def after(awaited: Column, bracket: Column) -> Column:
+        opened = F.concat(F.translate(bracket, "[{", "]}"), awaited)
+        closed = F.when(awaited.startswith(bracket), F.substr(awaited, F.length(bracket) + 1))
+        return F.when(bracket.isin("[", "{"), opened).otherwise(closed)
+
+    def is_sound(outline: Column) -> Column:
+        # A comma closes and reopens the kind of container that it must lie in.
+        reopened = F.replace(F.replace(outline, F.lit(",k"), F.lit("}{")), F.lit(","), F.lit("]["))
+        brackets = F.split(F.regexp_replace(reopened, r"\[0?\]|\{k?0?\}|[0k]", ""), "")
+        return ~outline.rlike(_MISPLACED) & F.aggregate(brackets, F.lit(""), after).eqNullSafe("")
+
+    return evaluate_once(outline, is_sound)
+
 
 def second_opinion(parsed: Column, text: Column, read: Callable, result_type: str) -> Column:
     """``parsed``, or ``read(text)`` where Spark gave null for a text that may be too large."""
@@ -44,11 +72,11 @@ def second_opinion(parsed: Column, text: Column, read: Callable, result_type: st
             return pa.nulls(len(texts), arrow_type)
         return pa.array([text and read(text) for text in texts.to_pylist()], arrow_type)
 
-    doubtful = F.when(F.octet_length(text) > _SAFE_BYTES, F.when(parsed.isNull(), text))
+    doubtful = F.when(F.octet_length(text) > SAFE_BYTES, F.when(parsed.isNull(), text))
     return F.coalesce(parsed, F.arrow_udf(read_batch, spark_type)(doubtful))
 
 
-def is_valid(text: str, unique_keys: bool = False) -> bool:
+def _is_valid(text: str, unique_keys: bool = False) -> bool:
     try:
         _decoder(unique_keys).decode(text)
     except ValueError:
@@ -57,7 +85,7 @@ def is_valid(text: str, unique_keys: bool = False) -> bool:
 
 
 def to_variant(text: str) -> dict | None:
-    if not is_valid(text, unique_keys=True):
+    if not _is_valid(text, unique_keys=True):
         return None
     sys.setrecursionlimit(max(sys.getrecursionlimit(), _MAX_LEVELS))
     # A variant holds a longer integer as a double, and Python reads it fastest as one.
@@ -67,7 +95,7 @@ def to_variant(text: str) -> dict | None:
 
 
 def to_members(text: str) -> list[tuple[str, str, str | None]] | None:
-    if not text.lstrip().startswith("{") or not is_valid(text):
+    if not text.lstrip().startswith("{") or not _is_valid(text):
         return None
     decoder, members, end = _decoder(), [], 0
     while (gap := _PUNCTUATION.match(text, end)) and text[gap.end()] == '"':

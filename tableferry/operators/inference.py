@@ -11,7 +11,14 @@ from pyspark.sql import types as T
 from tableferry.frames import local_frame, spread
 from tableferry.functions.columns import column, columns, evaluate_once
 from tableferry.functions.convert import parse_text
-from tableferry.functions.json import is_json, json_elements, json_entries, json_kind, parse_variant
+from tableferry.functions.json import (
+    has_large_json,
+    is_json,
+    json_elements,
+    json_entries,
+    json_kind,
+    parse_variant,
+)
 
 _FINDING = "struct<json_path:string,json_kind:string>"
 _NODES = f"array<struct<finding:{_FINDING},value:variant>>"
@@ -81,6 +88,7 @@ def infer_json_columns(lines: DataFrame, text: str, seen_at: str) -> DataFrame:
     Gives the number of lines, the spellings as written and the first and last ``seen_at``. Lines
     that are not one valid object without repeated keys are left out.
     """
+    document = parse_variant(column(text), has_large_json(lines, column(text)))
 
     def described(entry: Column) -> Column:
         name, kind = F.lower(entry["key"]), json_kind(entry["value"])
@@ -90,7 +98,7 @@ def infer_json_columns(lines: DataFrame, text: str, seen_at: str) -> DataFrame:
     # Most lines share a few shapes, so lines are counted per shape before the keys are unpacked.
     shapes = (
         lines.select(
-            F.transform(json_entries(parse_variant(column(text))), described).alias("members"),
+            F.transform(json_entries(document), described).alias("members"),
             column(seen_at).alias("seen_at"),
         )
         .groupBy("members")
@@ -117,16 +125,17 @@ def profile_json_paths(df: DataFrame, text: str) -> DataFrame:
     document is walked where it is read, so only per-path counts are shuffled.
     """
     documents = spread(df.select(column(text).alias("text")).where(F.col("text").isNotNull()))
-    walked = documents.select(_walk(F.col("text")).alias("findings"))
+    large = has_large_json(df, column(text))
+    walked = documents.select(_walk(F.col("text"), large).alias("findings"))
     found = walked.select(F.inline(_marked_first(F.col("findings"))))
     return found.groupBy("item.json_path", "item.json_kind").agg(
         F.count("*").alias("value_count"), F.count_if("is_first").alias("document_count")
     )
 
 
-def _walk(text: Column) -> Column:
+def _walk(text: Column, large: bool) -> Column:
     """The path and kind of every value in a document, gathered level by level."""
-    root = F.transform(F.array(parse_variant(text)), lambda value: _node(F.lit("$"), value))
+    root = F.transform(F.array(parse_variant(text, large)), lambda value: _node(F.lit("$"), value))
     # A document is at most as deep as it has opening brackets.
     depth = sum(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(b))) for b in "[{")
 

@@ -1,5 +1,7 @@
 """Values and histories beyond the usual sizes: none may change a result unnoticed."""
 
+import json
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -10,6 +12,7 @@ from pyspark.sql import types as T
 from tableferry import ColumnSpec, TableName
 from tableferry.errors import SchemaMismatch
 from tableferry.functions.json import is_json, json_members, json_scalar
+from tableferry.functions.large_json import is_well_formed
 from tableferry.functions.lineage import run_started_at
 from tableferry.operators import history
 from tableferry.operators.inference import profile_json_paths
@@ -45,6 +48,26 @@ def test_json_beyond_the_parsers_limits_is_valid_and_readable(frame, target):
     assert values(paths.where("json_path IN ('$', '$.name')"), "document_count") == [4, 4]
 
 
+def test_the_check_without_limits_agrees_with_a_parser(frame):
+    def parses(text: str) -> bool:
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
+
+    # Documents that are corrupted on purpose, by up to two edits.
+    rng, texts = random.Random(1), []
+    originals = ['{"a": [1, {"b": null, "c": {}}, [[], -2.5e3]], "d\\n": "x"}', "[[0],[0]]", '"a"']
+    for text in rng.choices(originals, k=6_000):
+        for _ in range(rng.randrange(3)):
+            at, piece = rng.randrange(len(text) + 1), rng.choice(["", *'[]{},:"\\ \t01k-', '"":'])
+            text = text[:at] + piece + text[at + rng.randrange(6) :]
+        texts.append(text)
+    judged = frame("text string", texts).select("text", is_well_formed(F.col("text")))
+    assert bag(judged) == bag((text, parses(text)) for text in texts)
+
+
 def test_whole_numbers_are_read_from_their_digits(frame):
     numbers = {
         "9007199254740993e0": 9007199254740993,
