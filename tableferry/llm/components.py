@@ -20,9 +20,10 @@ def connected_components(edges: DataFrame, keep: Keep, task_edges: int = TASK_ED
     """``(node, component)`` for both ends of edges ``(a, b)``; the smallest node names a component.
 
     While the graph is larger than ``task_edges``, every node joins the neighbour that comes first
-    in a new random order. That shrinks it by a constant share, whatever its diameter.
+    in a new random order. That shrinks it by a constant share, whatever its diameter. The edges
+    are read more than once, so store them if they are costly.
     """
-    edges, merges = keep(edges.select("a", "b")), []
+    edges, merges = edges.select("a", "b"), []
     while edges.count() > task_edges:
         merges.append(keep(_first_neighbours(edges, seed=len(merges))))
         merged = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")

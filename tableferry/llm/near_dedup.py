@@ -45,6 +45,11 @@ from tableferry.llm.texts import Ragged, Texts, ngram_hashes, small_batches
 from tableferry.llm.tiles import tiled
 from tableferry.scratch import Keep
 
+# A set is known by its first document's id and text, so the texts of one id are searched apart.
+_TEXT = ["node", "text_hash"]
+_SET = [*_TEXT, "n_shingles"]
+_SKETCH = "doc_id long, text_hash long, n_shingles long, low long, high long, halves array<long>"
+
 # In a tile's weight, a document counts as this many shingles more than it has.
 _DOCUMENT_WEIGHT = 200
 _MATRIX_COLUMNS = 2048
@@ -81,22 +86,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     component and is kept.
     """
     with Steps(docs.sparkSession) as steps:
-        schema = "doc_id long, n_shingles long, low long, high long, halves array<long>"
         sketch = partial(_sketch, similarity=similarity)
-        sketches = steps.keep(texts_of(docs, "doc_id").mapInArrow(sketch, schema))
+        sketches = steps.keep(texts_of(docs, "doc_id", "text_hash").mapInArrow(sketch, _SKETCH))
 
         # Equal sets have equal digests. Only the first of them takes part in the search.
         linkable, digest = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), ["low", "high"]
-        sets = steps.keep(
-            linkable.groupBy(*digest, "n_shingles").agg(
-                F.min("doc_id").alias("node"),
-                F.count("*").alias("copies"),
-                F.first("halves").alias("halves"),
-            )
+        sets = linkable.groupBy(*digest, "n_shingles").agg(
+            F.min(F.struct(F.col("doc_id").alias("node"), "text_hash")).alias("first"),
+            F.count("*").alias("copies"),
+            F.first("halves").alias("halves"),
         )
+        sets = steps.keep(sets.select("*", "first.*").drop("first"))
         copies = linkable.join(sets.where("copies > 1").select(*digest, "node"), digest)
         links = _links(docs, sets, similarity, steps.keep).union(copies.select("doc_id", "node"))
-        labels = connected_components(links, steps.keep).withColumnRenamed("node", "doc_id")
+        labels = connected_components(steps.keep(links), steps.keep).toDF("doc_id", "component")
 
         component = F.coalesce("component", "doc_id")
         return store(
@@ -126,23 +129,22 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _links(docs: DataFrame, sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """Confirmed links ``(a, b)`` that connect all that the candidate pairs would connect."""
     suspects = keep(_with_shared_halves(sets, keep))
-    texts = keyed(docs).select(F.col("doc_id").alias("node"), "text")
+    texts = keyed(docs).select(F.col("doc_id").alias("node"), "text_hash", "text")
     texts = keep(rows_with_ids(texts, suspects.select("node")).distinct())
 
     def confirmed(members: DataFrame) -> DataFrame:
         weight = F.col("n_shingles") + _DOCUMENT_WEIGHT
-        with_texts = keep(members.join(texts, "node"))
-        tiles = tiled(with_texts, "node", weight, similarity.block_shingles, keep)
+        tiles = tiled(keep(members), "text_hash", weight, similarity.block_shingles, keep)
         confirm = partial(_confirm, similarity=similarity)
         return tiles.sortWithinPartitions("tile").mapInArrow(confirm, "a long, b long")
 
-    labels = connected_components(confirmed(_around_centres(suspects, keep)), keep)
-    component = F.coalesce("component", "node")
-    labelled = keep(suspects.join(labels, "node", "left").withColumn("component", component))
+    to_centres = keep(confirmed(_around_centres(suspects, keep).join(texts, _TEXT)))
+    labels = connected_components(to_centres, keep)
+    component = F.coalesce("component", "node").alias("component")
+    labelled = keep(suspects.join(labels, "node", "left").select(*_SET, "halves", component))
 
-    unsettled = _mixed_buckets(labelled, "component", keep).select("node", "component").distinct()
-    able = _able_to_link(keep(unsettled.join(texts, "node")), similarity, keep)
-    remaining, links = keep(labelled.join(able, "node", "left_semi")), labels.toDF("a", "b")
+    unsettled = keep(_unsettled(labelled, keep).join(texts, _TEXT))
+    remaining, links = keep(_able_to_link(unsettled, similarity, keep)), labels.toDF("a", "b")
     if remaining.isEmpty():
         return links
     return links.union(confirmed(_neighbourhoods(remaining, keep)))
@@ -154,13 +156,13 @@ def _with_shared_halves(sets: DataFrame, keep: Keep) -> DataFrame:
     No other pair of half keys can meet anything in its table. The lower a set's ``remoteness``,
     the more widely its half keys are shared; its low bits tell sets apart.
     """
-    halves = sets.select("node", "n_shingles", F.explode("halves").alias("half"))
+    halves = sets.select(*_SET, F.explode("halves").alias("half"))
     shared = keep(halves.groupBy("half").count().where("count > 1"))
     reach = F.sum(F.floor(16 * F.log2("count")))
-    remoteness = F.pmod(F.xxhash64("node"), 1 << 40) - F.shiftleft(reach, 40)
+    remoteness = F.pmod("text_hash", 1 << 40) - F.shiftleft(reach, 40)
     return (
         halves.join(beside_exploded(shared), "half")
-        .groupBy("node", "n_shingles")
+        .groupBy(*_SET)
         .agg(F.sort_array(F.collect_set("half")).alias("halves"), remoteness.alias("remoteness"))
         .where(F.size("halves") > 1)
     )
@@ -182,43 +184,55 @@ def _mixed_buckets(suspects: DataFrame, name: str, keep: Keep) -> DataFrame:
 def _around_centres(suspects: DataFrame, keep: Keep) -> DataFrame:
     """A bucket for each central set, which is active, and the sets whose best partner it is."""
     nearest = _mixed_buckets(suspects, "remoteness", keep).where("least < remoteness")
-    followers = keep(nearest.groupBy("node", "n_shingles").agg(F.min("least").alias("bucket")))
-    centres = suspects.select("node", "n_shingles", F.col("remoteness").alias("bucket"))
+    followers = keep(nearest.groupBy(*_SET).agg(F.min("least").alias("bucket")))
+    centres = suspects.select(*_SET, F.col("remoteness").alias("bucket"))
     centres = centres.join(followers.select("bucket").distinct(), "bucket", "left_semi")
     followers = followers.withColumn("active", F.lit(False))
     return followers.unionByName(centres.withColumn("active", F.lit(True)))
 
 
-def _able_to_link(texts: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    """The nodes with enough shingles in other components to reach the threshold with one."""
+def _unsettled(suspects: DataFrame, keep: Keep) -> DataFrame:
+    """The sets that share a key with another component.
+
+    A set's ``hubs`` are the least components of those buckets, so any two of a bucket share one.
+    """
+    members = _mixed_buckets(suspects, "component", keep)
+    return members.groupBy(*_SET, "component").agg(F.collect_set("least").alias("hubs"))
+
+
+def _able_to_link(unsettled: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """The sets with enough shingles in other components to reach the threshold with one."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sets = _shingle_sets(batch["text"], similarity)
-            rows = batch.select(["node", "component"]).append_column("size", pa.array(sets.counts))
             shingles = pa.array(sets.values.view(np.int64))
-            yield rows.take(sets.owners).append_column("shingle", shingles)
+            yield batch.drop_columns("text").take(sets.owners).append_column("shingle", shingles)
 
-    shingles = texts.mapInArrow(explode, "node long, component long, size long, shingle long")
+    # Texts with one hash would pool their counts, which can only let more sets through.
+    texts = unsettled.select("text_hash", "component", "text")
+    shingles = texts.mapInArrow(explode, "text_hash long, component long, shingle long")
     is_foreign = (F.min("component") < F.max("component")).alias("is_foreign")
     foreign = keep(shingles.groupBy("shingle").agg(is_foreign).where("is_foreign"))
-    counts = shingles.join(foreign, "shingle", "left_semi").groupBy("node", "size").count()
-    return counts.where(100 * F.col("count") >= similarity.percent * F.col("size")).select("node")
+    counts = shingles.join(foreign, "shingle", "left_semi").groupBy("text_hash").count()
+    is_able = 100 * F.col("count") >= similarity.percent * F.col("n_shingles")
+    return unsettled.join(counts, "text_hash").where(is_able).drop("count")
 
 
-def _neighbourhoods(suspects: DataFrame, keep: Keep) -> DataFrame:
-    """A bucket for each web of sets that share keys, so no pair is tried once for every table.
+def _neighbourhoods(unsettled: DataFrame, keep: Keep) -> DataFrame:
+    """A bucket for each web of sets that share hubs, so no pair is tried once for every table.
 
     The largest component of a bucket is passive: its members need no comparing with each other.
     """
-    mixed = keep(_mixed_buckets(suspects, "component", keep).drop("key", "remoteness").distinct())
-    webs = connected_components(mixed.selectExpr("component AS a", "least AS b").distinct(), keep)
-    webs = webs.toDF("component", "bucket")
-    members = keep(mixed.drop("least").distinct().join(webs, "component"))
-    sizes = members.groupBy("bucket", "component").count()
-    largest = keep(sizes.groupBy("bucket").agg(F.max_by("component", "count").alias("largest")))
+    ties = unsettled.selectExpr("component AS a", "explode(hubs) AS b")
+    webs = connected_components(ties, keep).toDF("component", "bucket")
+    sizes = unsettled.groupBy("component").count().join(webs, "component")
+    largest = sizes.groupBy("bucket").agg(
+        F.max_by("component", "count").alias("largest"), F.count("*").alias("n_components")
+    )
+    mixed = webs.join(keep(largest.where("n_components > 1")), "bucket")
     is_active = (F.col("component") != F.col("largest")).alias("active")
-    return members.join(largest, "bucket").select("node", "n_shingles", "bucket", is_active)
+    return unsettled.join(mixed, "component").select(*_SET, "text", "bucket", is_active)
 
 
 def _shingle_sets(strings: pa.Array, similarity: Similarity) -> Ragged:
@@ -248,6 +262,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
+                "text_hash": batch["text_hash"],
                 "n_shingles": sets.counts,
                 "low": group_sums(sets.values.view(np.int64), sets.offsets),
                 "high": group_sums(mix(sets.values).view(np.int64), sets.offsets),

@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from tableferry.llm.components import connected_components
-from tableferry.llm.corpus import store
+from tableferry.llm.corpus import Steps, store
 from tableferry.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from tableferry.llm.tiles import tiled
 from tests.llm import brute_force
@@ -46,6 +46,24 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns and bag(kept) == bag(documents(spark, stay))
 
 
+def test_the_texts_of_one_id_are_not_paired_with_each_other(spark, monkeypatch):
+    rng = random.Random(12)
+    texts = [prose(rng, n_words) for n_words in range(100, 160)]
+    rows = [*((0, text) for text in texts), *enumerate((f"{text} more" for text in texts), 1)]
+    keep, stored_texts = Steps.keep, []
+
+    def keep_and_count(steps, df):
+        stored = keep(steps, df)
+        if "text" in stored.columns:
+            stored_texts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Steps, "keep", keep_and_count)
+    groups = near_duplicate_groups(documents(spark, rows))
+    assert bag(groups.select("component_id")) == bag([(0,)] * len(rows))
+    assert max(stored_texts) <= len(rows)
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
