@@ -71,6 +71,11 @@ def is_batch(path: str) -> bool:
     return path.startswith(f"{_BATCH}=")
 
 
+def in_batch() -> Column:
+    """Whether a row's ``_stored_file`` lies in a slice for which :func:`is_batch` holds."""
+    return F.col(STORED_FILE).startswith(f"{_BATCH}=")
+
+
 def files_of(rows: DataFrame) -> list[str]:
     """The distinct ``_stored_file`` of some rows: no more names than their table has files."""
     return [file for (file,) in rows.select(STORED_FILE).dropna().distinct().collect()]
