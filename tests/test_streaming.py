@@ -240,6 +240,26 @@ def test_a_late_line_exactly_one_gap_from_two_sessions_joins_them(deliver, open_
     assert bag(open_table().read()) == bag([("feed", hour(0), hour(12), 2, 3)])
 
 
+def test_new_lines_do_not_read_the_days_of_closed_sessions(deliver, open_table, monkeypatch):
+    activity, opened = open_table("activity"), set()
+
+    def start(lines, run):
+        return feeds.track_feed_sessions(lines, open_table(), activity, run)
+
+    def read_and_note_files(*arguments):
+        rows = open_table("activity").read(*arguments)
+        opened.update(rows.inputFiles())
+        return rows
+
+    schema = "file_path string, line_no int, feed string, written_at timestamp_ntz"
+    deliver(start, schema, [("a", 1, "feed", hour(0))])
+    closed = activity.read().inputFiles()
+    monkeypatch.setattr(activity, "read", read_and_note_files)
+    deliver(start, schema, [("b", 1, "feed", hour(72))])
+    assert opened and opened.isdisjoint(closed)
+    assert values(open_table().read(), "first_written_at") == [hour(0), hour(72)]
+
+
 def test_a_continuous_stream_picks_up_new_files_and_leaves_settings_alone(
     spark, frame, tmp_path, target
 ):
