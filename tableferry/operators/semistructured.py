@@ -16,15 +16,18 @@ from tableferry.functions.json import json_at, json_elements, json_scalar, parse
 _NUMBER_PARTS = r"(\d+)\.?(\d*)[eE]?(.*)"
 
 
-def json_to_variant(df: DataFrame, json_columns: Iterable[str]) -> DataFrame:
+def json_to_variant(df: DataFrame, json_columns: Iterable[str], large: bool = True) -> DataFrame:
     """Turn JSON text columns into variants, in which JSON null stays distinct from SQL null.
 
     Text that is not valid JSON, or that repeats a key, gives a null variant and is kept in a new
     column ``<name>_invalid``, so neither the row nor the text is lost.
+
+    For stored rows in which ``has_large_json`` found nothing beyond the limits of Spark's parser,
+    turning ``large`` off keeps Python out of the plan.
     """
     for name in json_columns:
         invalid = f"{name}_invalid"
-        df = df.withColumns({name: parse_variant(column(name)), invalid: column(name)})
+        df = df.withColumns({name: parse_variant(column(name), large), invalid: column(name)})
         df = df.withColumn(invalid, F.when(column(name).isNull(), column(invalid)))
     return df
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.frames import spread, union_all
-from tableferry.functions.json import json_at, json_elements, json_kind, json_scalar
+from tableferry.functions.json import has_large_json, json_at, json_elements, json_kind, json_scalar
 from tableferry.model import ColumnSpec, Selection
 from tableferry.operators import conform, projection, semistructured
 from tableferry.operators.profiling import name_columns
@@ -197,9 +197,9 @@ def json_to_variant(spark: SparkSession, data_dir: str) -> DataFrame:
     JSON is parsed once, at load time, and not by every query.
     """
     target = Workspace(spark).table("trade")
-    trade = spread(read_table(spark, data_dir, "trade"))
-    target.replace(semistructured.json_to_variant(trade, ["details"]))
-    details = F.col("details")
+    trade, details = read_table(spark, data_dir, "trade"), F.col("details")
+    large = has_large_json(trade, details)
+    target.replace(semistructured.json_to_variant(spread(trade), ["details"], large))
     kind = F.when(F.isnotnull("details_invalid"), "invalid").otherwise(json_kind(details))
     return target.read().select(
         "id",

@@ -11,15 +11,16 @@ from pyspark.sql import types as T
 
 from tableferry import ColumnSpec, TableName
 from tableferry.errors import SchemaMismatch
-from tableferry.functions.json import is_json, json_members, json_scalar
+from tableferry.functions.json import has_large_json, is_json, json_members, json_scalar
 from tableferry.functions.large_json import is_well_formed
 from tableferry.functions.lineage import run_started_at
 from tableferry.operators import history
 from tableferry.operators.inference import profile_json_paths
 from tableferry.operators.loading import load_new_files
 from tableferry.operators.semistructured import json_child_rows, json_to_variant
+from tableferry.queries import conversions
 from tableferry.sinks.database import DatabaseTable
-from tests.support import bag, values
+from tests.support import bag, plan_of, values
 
 PEOPLE = TableName("hr", "people")
 
@@ -48,6 +49,22 @@ def test_json_beyond_the_parsers_limits_is_valid_and_readable(frame, target):
     assert values(paths.where("json_path IN ('$', '$.name')"), "document_count") == [4, 4]
 
 
+def test_only_json_beyond_the_limits_brings_python_into_a_load(spark, frame, tmp_path):
+    long = json.dumps({"channel": "web", "note": "x" * 5_000})
+    folder, schema = str(tmp_path / "trade.parquet"), "id long, details string"
+    # The second text is cut off on purpose.
+    frame(schema, [(1, long), (2, long[:-1]), (3, None)]).write.parquet(folder)
+    ordinary = spark.read.parquet(folder)
+    large = has_large_json(ordinary, F.col("details"))
+    assert "EvalPython" not in plan_of(json_to_variant(ordinary, ["details"], large))
+
+    deep = f'{{{LARGE_MEMBERS[0]}, "channel": "app"}}'
+    frame(schema, [(4, deep)]).write.parquet(folder, mode="append")
+    loaded = conversions.json_to_variant(spark, str(tmp_path)).select("id", "json_kind", "channel")
+    kinds = [(1, "object", "web"), (2, "invalid", None), (3, None, None), (4, "object", "app")]
+    assert bag(loaded) == bag(kinds)
+
+
 def test_the_check_without_limits_agrees_with_a_parser(frame):
     def parses(text: str) -> bool:
         try:
