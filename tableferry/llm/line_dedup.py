@@ -84,19 +84,30 @@ def dedup_lines(
 
 
 def drop_repeated_lines(
-    docs: DataFrame, closeness: Closeness = Closeness(), min_copies: int = 2
+    docs: DataFrame,
+    closeness: Closeness = Closeness(),
+    min_copies: int = 2,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows with the text of :func:`dedup_lines`, but for those that lost their last word."""
-    cleaned = _without_repeats(docs, closeness, min_copies)
+    """The rows with the text of :func:`dedup_lines`, but for those that lost their last word.
+
+    ``groups`` gives a ``doc_id`` the smallest id of its group as ``component_id``. A repeat stays
+    if its document and its source's are two different members of one group.
+    """
+    cleaned = _without_repeats(docs, closeness, min_copies, groups)
     kept = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD))
     return kept.select(input_columns(docs, {"text": F.col("text")}))
 
 
-def _without_repeats(docs: DataFrame, closeness: Closeness, min_copies: int) -> DataFrame:
+def _without_repeats(
+    docs: DataFrame, closeness: Closeness, min_copies: int, groups: DataFrame | None = None
+) -> DataFrame:
     repeats = _repeats(docs, closeness)
     if min_copies > 2:
         frequent = store(repeats.groupBy("source").count().where(F.col("count") + 1 >= min_copies))
         repeats = repeats.join(frequent, "source", "left_semi")
+    if groups is not None:
+        repeats = _not_between_members(repeats, groups)
     removals = repeats.groupBy(*DOCUMENT_KEY).agg(
         F.collect_list("line_no").alias("removed"),
         F.count_if(F.col("distance") > 0).alias("n_inexact"),
@@ -114,6 +125,20 @@ def _without_repeats(docs: DataFrame, closeness: Closeness, min_copies: int) ->
     )
 
 
+def _not_between_members(repeats: DataFrame, groups: DataFrame) -> DataFrame:
+    """The repeats whose source is in their own document, or outside that document's group."""
+    later = groups.where("doc_id != component_id").select("doc_id", "component_id")
+    later = store(later.distinct())
+    labelled = (
+        repeats.withColumn("source_rank", F.col("source.rank"))
+        .join(later.toDF("source_rank", "source_component"), "source_rank", "left")
+        .join(later.toDF("rank", "component"), "rank", "left")
+    )
+    in_one_group = F.col("component").eqNullSafe(F.coalesce("source_component", "source_rank"))
+    in_one_document = F.col("rank") == F.col("source_rank")
+    return labelled.where(in_one_document | ~in_one_group).select(repeats.columns)
+
+
 def _repeats(docs: DataFrame, closeness: Closeness) -> DataFrame:
     """The stored position of each repeated line, with its ``source`` and ``distance``."""
     schema = (
