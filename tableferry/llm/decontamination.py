@@ -58,8 +58,9 @@ class Matching:
       a common subsequence, and ``answer_share`` of the words of the answer.
     - An ``excerpt`` has ``excerpt_words`` words of the item in a row, or all of a shorter one.
 
-    A few common words meet by chance, and more often in a larger corpus. So unless words match in
-    a row, their IDFs must add up to ``rare_words`` times that of a word which the corpus lacks.
+    Scattered common words meet by chance. So where the shared words weigh less than
+    ``scattered_weight``, the item's share, in ``min_item_words`` words or more, must be present
+    within twice its length. No limit depends on the size of the corpus.
 
     Passages from a cosine of ``min_cosine`` are checked. An item with fewer than ``min_item_words``
     words would match by chance, and matches nothing. About ``block_bytes`` of the benchmark are
@@ -72,7 +73,7 @@ class Matching:
     paraphrase_share: float = 0.25
     answer_share: float = 0.6
     excerpt_words: int = 13
-    rare_words: float = 3.0
+    scattered_weight: float = 30.0
     min_item_words: int = 5
     block_bytes: int = 4 << 20
 
@@ -132,7 +133,6 @@ class Items:
         self.ids = block["item_id"].to_pylist()
         self._space, self._matching = space, matching
         self._passages = Passages(block["text"])
-        self._least_weight = matching.rare_words * space.unseen_idf
         self._answers = plain_words(block["answer"])
         self._vectors = self._passages.embed(space.term_vectors)
         # An item that fills little of a passage cannot have a high cosine with it.
@@ -164,8 +164,11 @@ class Items:
         total, shared = float(weights.sum()), float(weights @ is_present)
         run = min(limits.excerpt_words, len(words))
         is_excerpt = b"\1" * run in is_present.tobytes() and _share_a_run(words, stretch, run)
-        needed = max(total * min(limits.word_share, limits.copy_share), self._least_weight)
-        if shared < needed and not is_excerpt:
+        needed = total * min(limits.word_share, limits.copy_share)
+        is_enough = shared >= needed and (
+            shared >= limits.scattered_weight or self._is_compact(words, weights, stretch, needed)
+        )
+        if not is_enough and not is_excerpt:
             return None
 
         in_order = heaviest_common_subsequence(words[is_present], weights[is_present], stretch)
@@ -183,6 +186,16 @@ class Items:
         kind = next(filter(kinds.get, kinds), None)
         return kind and Evidence(round(lcs_share, 6), round(word_share, 6), answer_found, kind)
 
+    def _is_compact(
+        self, words: np.ndarray, weights: np.ndarray, stretch: np.ndarray, needed: float
+    ) -> bool:
+        """Whether some window of twice the item's length has enough of its words and weight."""
+        width = 2 * len(words)
+        seen = np.pad(words[:, None] == stretch, ((0, 0), (width, 0))).cumsum(axis=1)
+        inside = seen[:, width:] > seen[:, :-width]
+        has_words = inside.sum(axis=0) >= self._matching.min_item_words
+        return bool((has_words & (weights @ inside >= needed)).any())
+
     def _presence(self, words: np.ndarray, present: set[int]) -> tuple[np.ndarray, np.ndarray]:
         """Which of the words are present, and the weight of each."""
         weights = self._space.idf[terms_of(words)].astype(np.float64)

@@ -88,14 +88,13 @@ class LatentSpace(NamedTuple):
 
     idf: np.ndarray
     term_vectors: np.ndarray
-    unseen_idf: float
 
 
 def fit_latent_space(
     corpus: DataFrame, queries: DataFrame, settings: Decomposition = Decomposition()
 ) -> LatentSpace:
     """Fit a space to two frames with a ``text``. Term frequencies are those of the whole corpus."""
-    idf, unseen_idf, corpus_bytes = inverse_frequencies(corpus)
+    idf, corpus_bytes = inverse_frequencies(corpus)
     query_bytes = queries.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def sampled(texts: DataFrame, size: int) -> DataFrame:
@@ -117,11 +116,11 @@ def fit_latent_space(
     variances, axes = np.linalg.eigh(scatter)
     typical = variances.mean() if variances.size else 1.0
     damped = axes * np.sqrt(typical / np.maximum(variances, typical))
-    return LatentSpace(idf, (vectors @ damped).astype(np.float32), unseen_idf)
+    return LatentSpace(idf, (vectors @ damped).astype(np.float32))
 
 
-def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, float, int]:
-    """The inverse passage frequency of each term and of an unseen one, and the texts' bytes."""
+def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """The inverse passage frequency of each term, and the texts' bytes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies, n_passages, n_bytes = np.zeros(TERMS + 1), 0, 0
@@ -136,7 +135,7 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, float, int]:
     totals = _added_up(texts.select("text"), count, np.zeros(TERMS + 3))
     idf = np.log1p((totals[-2] + 1) / (totals[:-2] + 1)).astype(np.float32)
     idf[_NO_TERM] = 0
-    return idf, float(np.log1p(totals[-2] + 1)), int(totals[-1])
+    return idf, int(totals[-1])
 
 
 def randomized_svd(

@@ -78,12 +78,23 @@ def test_recall_against_checking_every_document_with_its_item(spark, frame):
     assert pairs >= {(n, n) for n in range(0, len(items), 4)}
 
 
+@pytest.mark.parametrize("n_clean", [20, 10_000])
+def test_short_reworded_items_are_found_in_a_corpus_of_any_size(spark, frame, n_clean):
+    rng = random.Random(20)
+    words = rng.sample(VOCABULARY[200:400], 140)
+    items = [words[start : start + 7] for start in range(0, len(words), 7)]
+    texts = [" ".join([*item[:3], VOCABULARY[0], *item[4:]]) for item in items]
+    docs = documents(spark, enumerate(texts + [prose(rng, 200) for _ in range(n_clean)]))
+    found = find_contamination(docs, frame(BENCHMARK, list(enumerate(map(" ".join, items)))))
+    assert bag(found.select("doc_id", "item_id")) == bag((n, n) for n in range(len(items)))
+
+
 def test_the_decomposition_agrees_with_an_exact_one(spark):
     rng = random.Random(7)
     topics = [rng.sample(VOCABULARY, 30) for _ in range(4)]
     texts = [" ".join(rng.choices(topics[n % 4], k=30 + 9 * (n % 4))) for n in range(120)]
     docs = documents(spark, enumerate(texts)).select("text")
-    idf, _, size = inverse_frequencies(docs)
+    idf, size = inverse_frequencies(docs)
     assert size == len("".join(texts).encode())
     values, vectors = randomized_svd(docs, idf, Decomposition(rank=4, power_iterations=2))
 
