@@ -1,8 +1,9 @@
 """Find the documents that hold benchmark items, word for word or reworded.
 
 Every passage of the corpus is compared with every passage of the benchmark in a latent semantic
-space. Only where the cosine is high are the words around it checked against the item, by longest
-common subsequence and by its answer. The corpus is never shuffled for this.
+space, and every run of words is looked up among the benchmark's excerpts. Where the cosine is high
+or a run is found, the words around it are checked against the item, by longest common subsequence
+and by its answer. The corpus is never shuffled for this.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tableferry.frames import union_all
-from tableferry.llm.arrays import offsets_of, run_offsets
+from tableferry.llm.arrays import expand, offsets_of, run_offsets
 from tableferry.llm.corpus import DOCUMENT_KEY, id_of_rank, keyed, store, texts_of
 from tableferry.llm.latent_space import (
     HALF,
@@ -34,6 +35,8 @@ from tableferry.llm.texts import Ragged, ngram_hashes, small_batches
 
 # The side of the squares in which a matrix of cosines is computed.
 _TILE = 1024
+# A sieve of this many flags stops most runs of words before they are looked up.
+_SIEVE = 1 << 22
 
 _MATCH = pa.schema(
     {
@@ -62,9 +65,10 @@ class Matching:
     ``scattered_weight``, the item's share, in ``min_item_words`` words or more, must be present
     within twice its length. No limit depends on the size of the corpus.
 
-    Passages from a cosine of ``min_cosine`` are checked. An item with fewer than ``min_item_words``
-    words would match by chance, and matches nothing. About ``block_bytes`` of the benchmark are
-    broadcast at a time, and each such block takes one pass over the corpus.
+    Passages from a cosine of ``min_cosine`` are checked, and those with an excerpt at any cosine.
+    An item with fewer than ``min_item_words`` words would match by chance, and matches nothing.
+    About ``block_bytes`` of the benchmark are broadcast at a time, and each such block takes one
+    pass over the corpus.
     """
 
     min_cosine: float = 0.42
@@ -126,6 +130,25 @@ def heaviest_common_subsequence(item: np.ndarray, weights: np.ndarray, other: np
     return float(best[-1])
 
 
+class Excerpts:
+    """An exact index of the runs of ``width`` words in the chosen items."""
+
+    def __init__(self, items: Passages, is_chosen: np.ndarray, width: int):
+        runs = ngram_hashes(items.words, width)
+        self._width = width
+        self._hashes, self._holders = _held_runs(items, runs, is_chosen[runs.owners])
+        self._sieve = np.zeros(_SIEVE, bool)
+        self._sieve[self._hashes & (_SIEVE - 1)] = True
+
+    def pairs(self, passages: Passages) -> np.ndarray:
+        """Two rows: the given passages and the items' passages with which they share a run."""
+        runs = ngram_hashes(passages.words, self._width)
+        hashes, holders = _held_runs(passages, runs, self._sieve[runs.values & (_SIEVE - 1)])
+        first = np.searchsorted(self._hashes, hashes)
+        hit, place = expand(np.searchsorted(self._hashes, hashes, "right") - first)
+        return np.stack([holders[hit], self._holders[first[hit] + place]])
+
+
 class Items:
     """A block of benchmark items, with the latent vectors of their passages."""
 
@@ -139,9 +162,14 @@ class Items:
         sizes = self._passages.words.counts[self._passages.owners]
         least = matching.min_cosine * np.sqrt(np.minimum(sizes / HALF, 1))
         self._least = np.where(sizes < matching.min_item_words, np.inf, least).astype(np.float32)
+        counts = self._passages.words.counts
+        widths = np.minimum(counts, matching.excerpt_words) * (counts >= matching.min_item_words)
+        self._excerpts = [
+            Excerpts(self._passages, widths == width, width) for width in set(widths.tolist()) - {0}
+        ]
 
     def candidates(self, passages: Passages) -> Iterator[tuple[int, int, float, np.ndarray]]:
-        """Each text, item, cosine and stretch of words where a passage is close to an item's."""
+        """Each text, item, cosine and stretch of words where a passage may hold an item's."""
         found, wanted, cosines = self._close_pairs(passages)
         texts, items = passages.owners[found], self._passages.owners[wanted]
         # Passages that put the start of an item at about the same word are checked together.
@@ -202,13 +230,18 @@ class Items:
         return np.array([word in present for word in words.tolist()]), weights
 
     def _close_pairs(self, passages: Passages) -> tuple[np.ndarray, ...]:
+        """The passages and item passages with a high cosine or a common excerpt, and the cosine."""
         parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+        exact = [excerpts.pairs(passages) for excerpts in self._excerpts]
+        tiles, cells = np.divmod(np.hstack([np.zeros((2, 0), np.int64), *exact]), _TILE)
         for top in range(0, len(passages.owners), _TILE):
             vectors = passages.embed(self._space.term_vectors, top, top + _TILE)
             for left in range(0, len(self._vectors), _TILE):
                 cosines = vectors @ self._vectors[left : left + _TILE].T
-                close = np.flatnonzero(cosines >= self._least[left : left + _TILE])
-                rows, columns = np.divmod(close, cosines.shape[1])
+                is_close = cosines >= self._least[left : left + _TILE]
+                in_tile = (tiles[0] == top // _TILE) & (tiles[1] == left // _TILE)
+                is_close[tuple(cells[:, in_tile])] = True
+                rows, columns = np.divmod(np.flatnonzero(is_close), cosines.shape[1])
                 parts.append((rows + top, columns + left, cosines[rows, columns]))
         return tuple(map(np.concatenate, zip(*parts)))
 
@@ -262,6 +295,18 @@ def _search(texts: DataFrame, block: pa.Table, space: LatentSpace, matching: Mat
         shared.destroy()
 
 
+def _held_runs(
+    passages: Passages, runs: Ragged, is_wanted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a wanted run's hash and its passage, in order of hash."""
+    wanted = np.flatnonzero(is_wanted)
+    texts = np.searchsorted(runs.offsets, wanted, "right") - 1
+    hashes, holders = runs.values[wanted], passages.holding(texts, wanted - runs.offsets[texts])
+    order = np.lexsort([holders, hashes])
+    distinct = order[run_offsets(hashes[order], holders[order])[:-1]]
+    return hashes[distinct], holders[distinct]
+
+
 def _share_a_run(first: np.ndarray, second: np.ndarray, width: int) -> bool:
     both = Ragged(np.append(first, second), offsets_of([len(first), len(second)]))
     runs = ngram_hashes(both, width)

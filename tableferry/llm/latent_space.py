@@ -60,6 +60,11 @@ class Passages:
         self.first_words = place * HALF
         self._first_halves = first_half[self.owners] + place
 
+    def holding(self, texts: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The last passage that holds the word at each of these places in these texts."""
+        last = np.searchsorted(self.owners, texts, "right") - 1
+        return np.minimum(np.searchsorted(self.owners, texts) + places // HALF, last)
+
     def terms(self) -> np.ndarray:
         """One row of term numbers per passage, filled up with a term of no weight."""
         return np.hstack([self._halves[self._first_halves], self._halves[self._first_halves + 1]])

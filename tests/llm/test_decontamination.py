@@ -89,6 +89,21 @@ def test_short_reworded_items_are_found_in_a_corpus_of_any_size(spark, frame, n_
     assert bag(found.select("doc_id", "item_id")) == bag((n, n) for n in range(len(items)))
 
 
+def test_every_excerpt_of_common_words_amid_rare_ones_is_found(spark, frame):
+    rng = random.Random(21)
+
+    def amid_rare(words: list[str]) -> str:
+        before, after = (rng.sample(VOCABULARY[500:], rng.randrange(40)) for _ in range(2))
+        return " ".join(before + words + after)
+
+    runs = [rng.sample(VOCABULARY[:40], 5 + n % 16) for n in range(800)]
+    items = [amid_rare(run) if len(run) >= 13 else " ".join(run) for run in runs]
+    texts = [amid_rare(run) for run in runs] + [prose(rng, 200) for _ in range(100)]
+    docs, benchmark = documents(spark, enumerate(texts)), frame(BENCHMARK, list(enumerate(items)))
+    pairs = {(row.doc_id, row.item_id) for row in find_contamination(docs, benchmark).collect()}
+    assert sum((n, n) in pairs for n in range(len(runs))) == len(runs)
+
+
 def test_the_decomposition_agrees_with_an_exact_one(spark):
     rng = random.Random(7)
     topics = [rng.sample(VOCABULARY, 30) for _ in range(4)]
