@@ -78,6 +78,16 @@ def test_patterns_equal_a_plain_search(spark):
     assert bag(find_secrets(documents(spark, rows))) == bag(expected)
 
 
+def test_an_assignment_spans_its_name_and_value(spark):
+    texts = ['😀 "API_key": "0123456789abcdef"', "token=AKIAMADEUPMADEUP00", "secret = only11chars"]
+    expected = [
+        (0, [("assign", 3, 30), ("hex", 14, 30)]),
+        (1, [("assign", 0, 24), ("access", 6, 24)]),
+        (2, []),
+    ]
+    assert bag(find_secrets(documents(spark, enumerate(texts)))) == bag(expected)
+
+
 def test_keys_and_tokens_are_confirmed_in_every_encoding(spark):
     encodings = armoured, wrapped, b64, bytes.hex, lambda key: b64(armoured(key).encode())
     cases = [(kind, encode(key)) for kind, key in KEYS.items() for encode in encodings]
