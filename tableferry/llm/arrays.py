@@ -52,6 +52,20 @@ def group_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def equal_groups(offsets: np.ndarray, budget: int) -> Iterator[np.ndarray]:
+    """The members of consecutive groups, none empty, as matrices with one column per group.
+
+    A matrix holds groups of one size: as many as have ``budget`` members, or else a single one.
+    """
+    sizes = np.diff(offsets)
+    order = np.argsort(sizes, kind="stable")
+    starts, sizes = offsets[order], sizes[order]
+    for low, high in pairwise(run_offsets(sizes).tolist()):
+        places, step = np.arange(sizes[low])[:, None], max(1, budget // sizes[low])
+        for first in range(low, high, step):
+            yield starts[first : min(first + step, high)] + places
+
+
 def dense_ids(values: np.ndarray | pa.Array) -> np.ndarray:
     """Number the distinct values from zero, in order of first appearance."""
     return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)

@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.arrays import expand, offsets_of
+from tableferry.frames import spread
+from tableferry.llm.arrays import equal_groups, expand, offsets_of, run_offsets
 from tableferry.llm.corpus import Steps
 from tableferry.llm.texts import Ragged, Texts, small_batches
 
@@ -28,26 +29,37 @@ HALF = 12
 PASSAGE_WORDS = 2 * HALF
 
 _NO_TERM = TERMS
+_TERM = np.dtype("<u2")
 _SUM_PIECES = 256
-_SAMPLE_TASK_BYTES = 1 << 20
+# Each task returns a whole matrix of sums, so it gets as much text as leaves no core idle.
+_LEAST_TASK_BYTES = 1 << 20
+_FULL_TASK_BYTES = 128 << 20
+# This many vectors are gathered at a time, so that they stay in the processor's cache.
+_BLOCK = 768
 
 
 @dataclass(frozen=True)
 class Decomposition:
-    """How to fit a space. The SVD sees about ``sample_bytes`` of whole texts from each input."""
+    """How to fit a space. The SVD sees every distinct text, unless ``sample_bytes`` is set.
+
+    It then sees about that much of each input, and terms outside the sample get no vector.
+    """
 
     rank: int = 128
     oversampling: int = 8
     power_iterations: int = 1
-    sample_bytes: int = 6 << 20
+    sample_bytes: int | None = None
     seed: int = 0
 
 
 class Passages:
-    """The passages of some texts. Every word is in one or two, and none spans two texts."""
+    """The passages of some texts. Every word is in one or two, and none spans two texts.
+
+    The texts are strings, or else their words' hashes or terms.
+    """
 
-    def __init__(self, strings: pa.Array):
-        self.words = plain_words(strings)
+    def __init__(self, strings: pa.Array | Ragged):
+        self.words = strings if isinstance(strings, Ragged) else plain_words(strings)
         counts = self.words.counts
         n_passages = np.maximum(-(-counts // HALF) - 1, counts > 0)
         first_half = offsets_of(n_passages + 1)
@@ -72,20 +84,49 @@ class Passages:
     def tf_idf(self, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sparse rows of unit length, as terms and their weights. A repeated term adds up."""
         terms = self.terms()
-        weights = idf[terms]
-        frequencies = sum(terms == column[:, None] for column in terms.T).astype(np.float32)
-        return terms, weights / np.sqrt((frequencies * weights**2).sum(axis=1, keepdims=True))
+        return terms, idf[terms] / self.lengths(idf)
+
+    def lengths(self, idf: np.ndarray) -> np.ndarray:
+        """A column with the length of each passage's TF-IDF vector before it is scaled."""
+        places = self.terms().T.astype(_TERM, order="C")
+        frequencies = np.zeros(places.shape, np.uint8)
+        for terms in places:
+            frequencies += (places == terms).view(np.uint8)
+        return np.sqrt((frequencies * (idf**2).take(places)).sum(axis=0))[:, None]
+
+    def sums(self, term_vectors: np.ndarray, start: int = 0, stop: int | None = None) -> np.ndarray:
+        """The sum of the term vectors of each passage in a range."""
+        firsts = self._first_halves[start:stop]
+        low, high = (firsts[0], firsts[-1] + 2) if len(firsts) else (0, 0)
+        halves, step = self._halves[low:high], _BLOCK // HALF
+        sums = np.empty((len(halves), term_vectors.shape[1]), np.float32)
+        for top in range(0, len(halves), step):
+            gathered = term_vectors.take(halves[top : top + step].T, axis=0)
+            gathered.sum(axis=0, out=sums[top : top + step])
+        both = sums.take(firsts - low, axis=0)
+        for top in range(0, len(both), _BLOCK):
+            both[top : top + _BLOCK] += sums.take(firsts[top : top + _BLOCK] - low + 1, axis=0)
+        return both
 
     def embed(
         self, term_vectors: np.ndarray, start: int = 0, stop: int | None = None
     ) -> np.ndarray:
         """The direction of the sum of the term vectors of each passage in a range."""
-        firsts = self._first_halves[start:stop]
-        low, high = (firsts[0], firsts[-1] + 2) if len(firsts) else (0, 0)
-        sums = np.zeros((high - low, term_vectors.shape[1]), np.float32)
-        for terms in self._halves[low:high].T:
-            sums += term_vectors.take(terms, axis=0)
-        return _unit_rows(sums[firsts - low] + sums[firsts - low + 1])
+        sums = self.sums(term_vectors, start, stop)
+        sums *= 1 / _row_lengths(sums)
+        return sums
+
+    def add_to_terms(self, vectors: np.ndarray, totals: np.ndarray) -> None:
+        """Add each passage's vector to the total of each of its terms, once for every use."""
+        of_halves = np.zeros((len(self._halves), vectors.shape[1]), np.float32)
+        of_halves[self._first_halves] = vectors
+        for top in range(0, len(vectors), _BLOCK):
+            of_halves[self._first_halves[top : top + _BLOCK] + 1] += vectors[top : top + _BLOCK]
+        terms = self._halves.ravel().astype(_TERM)
+        order = np.argsort(terms, kind="stable")
+        terms, halves = terms[order], order // HALF
+        for uses in equal_groups(run_offsets(terms), _BLOCK):
+            totals[terms.take(uses[0])] += of_halves.take(halves.take(uses), axis=0).sum(axis=0)
 
 
 class LatentSpace(NamedTuple):
@@ -99,23 +140,30 @@ def fit_latent_space(
     corpus: DataFrame, queries: DataFrame, settings: Decomposition = Decomposition()
 ) -> LatentSpace:
     """Fit a space to two frames with a ``text``. Term frequencies are those of the whole corpus."""
-    idf, corpus_bytes = inverse_frequencies(corpus)
-    query_bytes = queries.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
-    def sampled(texts: DataFrame, size: int) -> DataFrame:
-        draw = F.pmod(F.xxhash64(F.lit(settings.seed), "text"), 1 << 53) / (1 << 53)
-        return texts.select("text").where(draw * size < settings.sample_bytes)
+    def add_scatter(rows: Passages, vectors: np.ndarray, total: np.ndarray) -> None:
+        embedded = rows.embed(vectors)
+        total += embedded.T @ embedded
 
-    size = min(corpus_bytes, settings.sample_bytes) + min(query_bytes, settings.sample_bytes)
-    sample = sampled(corpus, corpus_bytes).union(sampled(queries, query_bytes)).distinct()
-    with Steps(corpus.sparkSession) as steps:
-        sample = steps.keep(sample.repartition(max(1, size // _SAMPLE_TASK_BYTES)))
-        _, directions = randomized_svd(sample, idf, settings)
+    spark = corpus.sparkSession
+    query_bytes = queries.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    with Steps(spark) as steps:
+        corpus = steps.keep(_as_terms(corpus, settings.seed))
+        queries = _as_terms(queries, settings.seed)
+        idf, corpus_bytes = inverse_frequencies(corpus)
+        if settings.sample_bytes is not None:
+            corpus, corpus_bytes = _sampled(corpus, corpus_bytes, settings.sample_bytes)
+            queries, query_bytes = _sampled(queries, query_bytes, settings.sample_bytes)
+
+        size, cores = corpus_bytes + query_bytes, spark.sparkContext.defaultParallelism
+        tasks = max(1, min(size // _LEAST_TASK_BYTES, cores), size // _FULL_TASK_BYTES)
+        texts = spread(steps.keep(corpus.union(queries).distinct().select("terms"))).coalesce(tasks)
+        _, directions = randomized_svd(texts, idf, settings)
 
         # Singular vectors all but ignore rare terms, which are what identifies a passage. So each
         # term keeps its direction and gets its IDF as its length (Husbands et al., 2005).
-        vectors = _unit_rows(directions) * idf[:, None]
-        scatter = _sum_over(sample, lambda rows, v: _gram(rows.embed(v)), vectors, vectors.shape[1])
+        vectors = directions / _row_lengths(directions) * idf[:, None]
+        scatter = _sum_over(texts, add_scatter, vectors, vectors.shape[1])
 
     # Directions that many passages share, such as their language, say little about any of them.
     variances, axes = np.linalg.eigh(scatter)
@@ -129,15 +177,16 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies, n_passages, n_bytes = np.zeros(TERMS + 1), 0, 0
-        for batch in small_batches(batches):
-            terms = np.sort(Passages(batch["text"]).terms(), axis=1)
-            terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = _NO_TERM
-            frequencies += np.bincount(terms.ravel(), minlength=TERMS + 1)
-            n_passages += len(terms)
-            n_bytes += pc.sum(pc.binary_length(batch["text"]), min_count=0).as_py()
+        for batch in small_batches(batches, column="terms"):
+            places = Passages(_unpacked(batch["terms"])).terms().T.astype(_TERM, order="C")
+            for place, terms in enumerate(places):
+                terms[(places[:place] == terms).any(axis=0)] = _NO_TERM
+            frequencies += np.bincount(places.ravel(), minlength=TERMS + 1)
+            n_passages += places.shape[1]
+            n_bytes += pc.sum(batch["n_bytes"], min_count=0).as_py()
         yield _in_pieces(np.append(frequencies, [n_passages, n_bytes]))
 
-    totals = _added_up(texts.select("text"), count, np.zeros(TERMS + 3))
+    totals = _added_up(_as_terms(texts), count, np.zeros(TERMS + 3))
     idf = np.log1p((totals[-2] + 1) / (totals[:-2] + 1)).astype(np.float32)
     idf[_NO_TERM] = 0
     return idf, int(totals[-1])
@@ -148,26 +197,27 @@ def randomized_svd(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The largest singular values of the passage matrix, and their right singular vectors."""
 
-    def times(terms: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-        return sum(basis[column] * weight[:, None] for column, weight in zip(terms.T, weights.T))
+    def there_and_back(rows: Passages, weighted: np.ndarray, total: np.ndarray) -> None:
+        projected = rows.sums(weighted)
+        projected *= 1 / rows.lengths(idf) ** 2
+        rows.add_to_terms(projected, total)
 
-    def there_and_back(rows: Passages, basis: np.ndarray) -> np.ndarray:
-        terms, weights = rows.tf_idf(idf)
-        flat, product = terms.ravel().astype(np.intp), np.empty(basis.shape[::-1], np.float32)
-        for sums, column in zip(product, times(terms, weights, basis).T):
-            sums[:] = np.bincount(flat, (weights * column[:, None]).ravel(), TERMS + 1)
-        return product.T
-
-    def projected_gram(rows: Passages, basis: np.ndarray) -> np.ndarray:
-        return _gram(times(*rows.tf_idf(idf), basis))
+    def projected_gram(rows: Passages, weighted: np.ndarray, total: np.ndarray) -> None:
+        projected = rows.sums(weighted)
+        projected *= 1 / rows.lengths(idf)
+        total += projected.T @ projected
 
+    texts = _as_terms(texts)
+    # Weighing each term here spares the tasks a multiplication for every word.
+    weights = idf[:, None]
     shape = (TERMS + 1, settings.rank + settings.oversampling)
     basis = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
     for _ in range(max(1, settings.power_iterations)):
-        sketch = _sum_over(texts, there_and_back, basis, TERMS + 1)
+        sketch = _sum_over(texts, there_and_back, basis * weights, TERMS + 1) * weights
         squares, axes = _principal_axes(_gram(sketch))
         basis = sketch @ (axes / np.sqrt(squares)).astype(np.float32)
-    squares, axes = _principal_axes(_sum_over(texts, projected_gram, basis, basis.shape[1]))
+    gram = _sum_over(texts, projected_gram, basis * weights, basis.shape[1])
+    squares, axes = _principal_axes(gram)
     return np.sqrt(squares[: settings.rank]), basis @ axes[:, : settings.rank].astype(np.float32)
 
 
@@ -187,19 +237,50 @@ def terms_of(word_hashes: np.ndarray) -> np.ndarray:
     return (word_hashes & (TERMS - 1)).astype(np.int32)
 
 
+def _as_terms(texts: DataFrame, seed: int = 0) -> DataFrame:
+    """Each text as a hash, a size and packed ``terms``, which are quicker to read again.
+
+    A frame without a ``text`` is taken to be packed already.
+    """
+    if "text" not in map(str.lower, texts.columns):
+        return texts
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            hashes, offsets = plain_words(batch["text"])
+            terms = Ragged(terms_of(hashes).astype(_TERM), offsets)
+            packed = pa.array([terms.of(text).tobytes() for text in range(len(batch))])
+            yield batch.drop_columns("text").append_column("terms", packed)
+
+    text_hash = F.xxhash64(F.lit(seed), "text").alias("text_hash")
+    measured = texts.select("text", text_hash, F.octet_length("text").alias("n_bytes"))
+    return measured.mapInArrow(pack, "text_hash long, n_bytes int, terms binary")
+
+
+def _sampled(packed: DataFrame, size: int, wanted: int) -> tuple[DataFrame, int]:
+    """About ``wanted`` bytes of whole texts out of ``size``, and their expected size."""
+    draw = F.pmod("text_hash", 1 << 53) / (1 << 53)
+    return packed.where(draw * size < wanted), min(size, wanted)
+
+
+def _unpacked(packed: pa.Array) -> Ragged:
+    counts = pc.binary_length(packed).to_numpy() // _TERM.itemsize
+    return Ragged(np.frombuffer(b"".join(packed.to_pylist()), _TERM), offsets_of(counts))
+
+
 def _sum_over(
     texts: DataFrame,
-    product: Callable[[Passages, np.ndarray], np.ndarray],
+    add_product: Callable[[Passages, np.ndarray, np.ndarray], None],
     basis: np.ndarray,
     height: int,
 ) -> np.ndarray:
-    """The sum of ``product(passages, basis)``, a matrix of this height, over all the texts."""
+    """The matrix of this height that ``add_product(passages, basis, total)`` sums over texts."""
     shape, shared = (height, basis.shape[1]), texts.sparkSession.sparkContext.broadcast(basis)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, np.float32)
-        for batch in small_batches(batches):
-            total += product(Passages(batch["text"]), shared.value)
+        for batch in small_batches(batches, 1 << 20, "terms"):
+            add_product(Passages(_unpacked(batch["terms"])), shared.value, total)
         yield _in_pieces(total)
 
     try:
@@ -240,6 +321,6 @@ def _principal_axes(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[real], vectors[:, real]
 
 
-def _unit_rows(rows: np.ndarray) -> np.ndarray:
-    lengths = np.sqrt(np.einsum("ij,ij->i", rows, rows))
-    return rows / np.maximum(lengths, 1e-20)[:, None]
+def _row_lengths(rows: np.ndarray) -> np.ndarray:
+    """A column with the length of each row, which is safe to divide by."""
+    return np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows)), 1e-20)[:, None]

@@ -14,11 +14,14 @@ from tableferry.llm.decontamination import (
     heaviest_common_subsequence,
 )
 from tableferry.llm.latent_space import (
+    TERMS,
     Decomposition,
     Passages,
     fit_latent_space,
     inverse_frequencies,
+    plain_words,
     randomized_svd,
+    terms_of,
 )
 from tests.llm.support import ODD_TEXTS, VOCABULARY, documents, prose, reworded, with_clashes
 from tests.support import bag
@@ -122,6 +125,30 @@ def test_the_decomposition_agrees_with_an_exact_one(spark):
     assert np.linalg.norm(matrix @ vectors, axis=0) == pytest.approx(exact, rel=0.01)
 
 
+def test_every_text_of_a_large_corpus_shapes_the_space(spark, frame):
+    # Each of these texts, 12 MB in all, has a word that no other has.
+    own_words = [f"word{n}" for n in range(300)]
+    filler = " ".join(VOCABULARY[:10] * 1300)
+    docs = documents(spark, enumerate(f"{word} {filler}" for word in own_words))
+    space = fit_latent_space(docs, frame(BENCHMARK))
+    vectors = space.term_vectors[terms_of(plain_words(pa.array(own_words)).values)]
+    assert np.count_nonzero(vectors.any(axis=1)) == len(own_words)
+
+
+def test_products_with_passages_equal_plain_ones():
+    rng, numbers = random.Random(22), np.random.default_rng(22)
+    passages = Passages(pa.array([*ODD_TEXTS, *(prose(rng, n) for n in [*range(60), 30_000])]))
+    terms, vectors = passages.terms(), numbers.integers(-9, 9, (TERMS + 1, 3)).astype(np.float32)
+    sums = passages.sums(vectors)
+    assert np.array_equal(sums, vectors[terms].sum(axis=1))
+    assert np.array_equal(passages.sums(vectors, 50, 1500), sums[50:1500])
+
+    totals, expected = np.ones_like(vectors), np.ones_like(vectors)
+    passages.add_to_terms(sums, totals)
+    np.add.at(expected, terms, sums[:, None])
+    assert np.array_equal(totals, expected)
+
+
 def test_the_common_subsequence_counts_weights():
     item, other = np.array([1, 2, 3, 4]), np.array([4, 1, 9, 2, 3])
     assert heaviest_common_subsequence(item, np.ones(4), other) == 3
